@@ -1,0 +1,16 @@
+"""Listing files on whichever file system a path names."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside ``folder`` that match a glob pattern, sorted; none if the folder is missing."""
+    context = spark.sparkContext
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(match.getPath().toString() for match in matches or ())
