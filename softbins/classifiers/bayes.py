@@ -8,22 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softbins.classifiers.votes import elect
+from softbins.classifiers.votes import CONSTANT, elect, with_constant_feature
 from softbins.operators.grid import Grid
 from softbins.operators.membership import list_sets, memberships, set_masses
 from softbins.operators.pinned import Pinned, pin
 from softbins.operators.values import feature_values
 
-# The class prior is treated as one more feature, with a single set to which every row belongs.
-_PRIOR = -1
-
 
 @dataclass(frozen=True)
 class FuzzyBayes:
     """A trained classifier.
 
     Attributes:
-        sets: The fuzzy sets, with the prior's single set.
+        sets: The fuzzy sets, with a constant feature that carries the class prior.
         factors: ``feature, set_id, candidate, factor``: the smoothed share of a class's rows that lie
             in a set, or for the prior the number of those rows.
     """
@@ -34,12 +31,11 @@ class FuzzyBayes:
     @classmethod
     def train(cls, rows: DataFrame, sets: Grid) -> FuzzyBayes:
         """Learn from usable labelled rows in one pass, with add-one smoothing."""
-        prior_set = rows.sparkSession.sql(f"SELECT {_PRIOR} AS feature, 0 AS pos, 0D AS edge")
-        sets = Grid.of_edges(sets.edges().unionByName(prior_set), longest=max(sets.longest, 1))
+        sets = with_constant_feature(sets)
         masses = pin(set_masses(_values(rows, ["label"]), sets, ["label"])).df
-        is_prior = F.col("feature") == _PRIOR
+        is_prior = F.col("feature") == CONSTANT
         classes = masses.groupBy("feature", "label").agg(F.round(F.sum("mass")).alias("n_rows"))
-        cells = sets.extents().attach(list_sets(sets), ["feature"]).join(classes, "feature")
+        cells = sets.extents.attach(list_sets(sets), ["feature"]).join(classes, "feature")
         smoothed = (F.zeroifnull("mass") + 1) / (F.col("n_rows") + F.col("n_edges"))
         factors = cells.join(masses, ["feature", "set_id", "label"], "left").withColumn(
             "factor", F.when(is_prior, F.col("n_rows")).otherwise(smoothed)
@@ -63,4 +59,4 @@ class FuzzyBayes:
 
 def _values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     padded = rows.withColumn("features", F.concat(F.array(F.lit(0.0)), "features"))
-    return feature_values(padded, keep).withColumn("feature", F.col("feature") + _PRIOR)
+    return feature_values(padded, keep).withColumn("feature", F.col("feature") + CONSTANT)

@@ -2,6 +2,7 @@
 
 An inner node tests one feature and has a child for each of its fuzzy sets. A row reaches a node
 with the product of its memberships along the path, so it ends in several leaves, which all vote.
+A node is named by its path of ``/feature:set_id`` steps, and the root by the empty string.
 """
 
 from __future__ import annotations
@@ -9,18 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from softbins.classifiers.votes import elect
+from softbins.classifiers.votes import CONSTANT, elect, with_constant_feature
 from softbins.functions.entropy import entropy
 from softbins.operators.grid import Grid
 from softbins.operators.membership import memberships, set_masses
 from softbins.operators.pinned import Pinned, pin
 from softbins.operators.values import feature_values
 
-# A node is named by its path of "/feature:set_id" steps.
-_ROOT = ""
+_CHILD = "concat(node, '/', feature, ':', set_id)"
 
 
 @dataclass(frozen=True)
@@ -31,43 +31,33 @@ class FuzzyTree:
         sets: The fuzzy sets.
         nodes: ``node, depth, feature, label, mass``: the training mass of each class in each node
             that rows reached. ``feature`` is the one tested there, null in a leaf.
-        depth: The number of tests on the longest path.
     """
 
     sets: Grid
-    nodes: DataFrame
-    depth: int
+    nodes: Pinned
 
     @classmethod
     def train(
-        cls,
-        rows: DataFrame,
-        sets: Grid,
-        max_depth: int = 3,
-        min_mass: float = 10.0,
-        min_gain: float = 1e-3,
+        cls, rows: DataFrame, sets: Grid, max_depth: int = 3, min_mass: float = 200.0, min_gain: float = 0.01
     ) -> FuzzyTree:
         """Grow a tree on usable labelled rows.
 
         A node tests the feature, unused on its path, with the highest fuzzy information gain. It
         stays a leaf if that gain is at most ``min_gain`` or its own mass is below ``min_mass``.
         """
-        classes = rows.groupBy("label").agg(F.count("*").cast("double").alias("mass"))
-        masses = pin(classes.select(F.lit(_ROOT).alias("node"), "label", "mass")).df
-        tests = masses.select("node", F.lit(0).alias("feature")).limit(0)
-        reached, level, depth = _at_root(rows, ["label"]), masses, 0
-        while depth < max_depth:
+        level = pin(rows.groupBy("label").count().selectExpr("'' AS node", "label", "double(count) AS mass"))
+        masses, tests = level.df, level.df.selectExpr("node", "0 AS feature").limit(0)
+        reached = _at_root(rows, ["label"])
+        for _ in range(max_depth):
             level = pin(_children(reached, level, sets, min_mass, min_gain))
             if not level.n_rows:
                 break
-            new_tests = pin(level.df.select(F.col("parent").alias("node"), "feature").distinct())
-            reached = _descend(new_tests.attach(reached, ["node"]), sets).drop("parent")
-            level, depth = level.df.select("node", "label", "mass"), depth + 1
-            masses, tests = masses.unionByName(level), tests.unionByName(new_tests.df)
-        nodes = masses.join(tests, "node", "left").select(
-            "node", F.regexp_count("node", F.lit("/")).alias("depth"), "feature", "label", "mass"
-        )
-        return cls(sets, pin(nodes).df, depth)
+            new_tests = level.reduced_to(level.df.selectExpr("parent AS node", "feature").distinct())
+            masses = masses.unionByName(level.df.select("node", "label", "mass"))
+            tests = tests.unionByName(new_tests.df)
+            reached = _descend(new_tests.attach(reached, ["node"]), sets)
+        nodes = masses.join(tests, "node", "left")
+        return cls._of(sets, nodes.selectExpr("node", "regexp_count(node, '/') AS depth", "feature", "label", "mass"))
 
     def predict(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """The class with the most votes for each usable row: ``row_id, predicted``.
@@ -75,78 +65,68 @@ class FuzzyTree:
         A leaf votes its class shares, weighted by how strongly the row reaches it. A branch that
         no training row took leaves the vote to its parent.
         """
-        known = pin(self.nodes.select("node", "feature", F.lit(True).alias("is_known")).distinct())
-        totals = self.nodes.groupBy("node").agg(F.sum("mass").alias("total"))
-        shares = self.nodes.join(totals, "node").selectExpr(
-            "node", "label AS candidate", "mass / total AS share"
-        )
-        voter = F.when(F.col("is_known"), F.col("node")).otherwise(F.col("parent")).alias("node")
-
-        reached = _at_root(rows, row_id).withColumn("parent", F.col("node"))
-        stops = None
-        for _ in range(self.depth + 1):
-            looked_up = known.attach(reached, ["node"], "left")
-            stopped = looked_up.where(F.col("feature").isNull()).select(*row_id, voter, "weight")
-            stops = stopped if stops is None else stops.unionByName(stopped)
-            reached = _descend(looked_up.drop("is_known"), self.sets)
-        votes = pin(shares).attach(stops, ["node"]).groupBy(*row_id, "candidate")
-        scores = votes.agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
-        return elect(scores, row_id).select(*row_id, F.col("winner").alias("predicted"))
+        nodes, sets = self.nodes.df, with_constant_feature(self.sets)
+        tests = self.nodes.reduced_to(nodes.selectExpr("node", "feature", "true AS is_known").distinct())
+        share = "mass / sum(mass) OVER (PARTITION BY node) AS share"
+        shares = self.nodes.reduced_to(nodes.selectExpr("node", "label AS candidate", share))
+
+        def arrive(reached: DataFrame) -> DataFrame:
+            # A row that has stopped goes on through the constant feature, which keeps its weight.
+            voter, feature = F.expr("if(is_known, node, voter)"), F.expr(f"coalesce(feature, {CONSTANT})")
+            looked_up = tests.attach(reached, ["node"], "left")
+            return looked_up.withColumns({"voter": voter, "feature": feature}).drop("is_known")
+
+        reached = arrive(_at_root(rows, row_id).selectExpr("*", "node AS voter"))
+        for _ in range(self.nodes.stats["depth"]):
+            reached = arrive(_descend(reached, sets))
+        votes = shares.attach(reached.select(*row_id, "weight", F.expr("voter AS node")), ["node"])
+        scores = votes.groupBy(*row_id, "candidate").agg(F.expr("sum(weight * share) AS score"))
+        return elect(scores, row_id).select(*row_id, F.expr("winner AS predicted"))
 
     def save(self, folder: str) -> None:
         """Write the nodes with their class masses, and the sets, to a new folder."""
-        self.nodes.write.parquet(f"{folder}/nodes")
+        self.nodes.df.write.parquet(f"{folder}/nodes")
         self.sets.edges().write.parquet(f"{folder}/sets")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FuzzyTree:
         """Read a tree that ``save`` wrote."""
-        nodes = pin(spark.read.parquet(f"{folder}/nodes"), depth=F.max("depth"))
-        return cls(Grid.of_edges(spark.read.parquet(f"{folder}/sets")), nodes.df, nodes.stats["depth"])
+        sets = Grid.of_edges(spark.read.parquet(f"{folder}/sets"))
+        return cls._of(sets, spark.read.parquet(f"{folder}/nodes"))
+
+    @classmethod
+    def _of(cls, sets: Grid, nodes: DataFrame) -> FuzzyTree:
+        return cls(sets, pin(nodes, depth=F.max("depth")))
 
 
 def _at_root(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     # Spark would fold a literal key and turn the first lookup into a nested-loop join.
-    node = F.explode(F.array(F.lit(_ROOT))).alias("node")
-    return rows.select(*keep, "features", node, F.lit(1.0).alias("weight"))
+    return rows.select(*keep, "features", F.expr("explode(array('')) AS node"), F.expr("1D AS weight"))
 
 
 def _descend(tested: DataFrame, sets: Grid) -> DataFrame:
     """Move rows from their ``node``, which tests ``feature``, to the children that they reach."""
-    values = tested.withColumn("value", F.get("features", "feature").cast("double"))
-    step = {
-        "parent": F.col("node"),
-        "node": _child(),
-        "weight": F.col("weight") * F.col("membership"),
-    }
+    values = tested.selectExpr("*", "coalesce(double(get(features, feature)), 0D) AS value")
+    step = {"node": F.expr(_CHILD), "weight": F.expr("weight * membership")}
     return memberships(values, sets).withColumns(step).drop("feature", "set_id", "membership")
 
 
-def _children(
-    reached: DataFrame, level: DataFrame, sets: Grid, min_mass: float, min_gain: float
-) -> DataFrame:
+def _children(reached: DataFrame, level: Pinned, sets: Grid, min_mass: float, min_gain: float) -> DataFrame:
     """Split the nodes of a level: ``parent, feature, node, label, mass`` for each new child."""
-    mass = F.col("mass")
-    parents = level.groupBy("node").agg(F.sum(mass).alias("total"), entropy(mass).alias("prior"))
-    parents = pin(parents.where((F.col("total") >= min_mass) & (F.col("prior") > min_gain)))
+    sizes = level.df.groupBy("node").agg(F.sum("mass").alias("total"), entropy("mass").alias("prior"))
+    parents = level.reduced_to(sizes.where((sizes["total"] >= min_mass) & (sizes["prior"] > min_gain)))
     values = feature_values(parents.attach(reached, ["node"]), ["node", "label", "weight"])
     trials = set_masses(values, sets, ["node", "label"], weight="weight")
-    trials = pin(trials).df.where(~F.expr("contains(node, concat('/', feature, ':'))"))
-    winners = (
-        trials.groupBy("node", "feature", "set_id")
-        .agg((F.sum(mass) * entropy(mass)).alias("bits"))
-        .groupBy("node", "feature")
-        .agg(F.sum("bits").alias("bits"))
-        .groupBy("node")
-        .agg(F.min(F.struct("bits", "feature")).alias("best"))
-        .join(parents.df, "node")
-        .where(F.col("prior") - F.col("best.bits") / F.col("total") > min_gain)
-        .select("node", "best.feature")
-    )
-    return trials.join(winners, ["node", "feature"]).select(
-        F.col("node").alias("parent"), "feature", _child().alias("node"), "label", "mass"
-    )
-
 
-def _child() -> Column:
-    return F.expr("concat(node, '/', feature, ':', set_id)")
+    # A node has one trial row per set and class, so these windows are as small as the model.
+    set_mass = F.sum("mass").over(Window.partitionBy("node", "feature", "set_id"))
+    bits = F.sum(F.expr("mass * log2(set_mass / mass)")).over(Window.partitionBy("node", "feature"))
+    unused = F.expr("if(contains(node, concat('/', feature, ':')), NULL, struct(bits, feature))")
+    return (
+        parents.attach(trials.repartition("node"), ["node"], skewed=False)
+        .withColumn("set_mass", set_mass)
+        .withColumn("bits", bits)
+        .withColumn("best", F.min(unused).over(Window.partitionBy("node")))
+        .where(F.expr("feature = best.feature") & (F.expr("prior - bits / total") > min_gain))
+        .selectExpr("node AS parent", "feature", f"{_CHILD} AS node", "label", "mass")
+    )

@@ -7,8 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from softbins.operators.grid import Grid
+
 # Scores that differ by no more than this share of the best are tied.
 RELATIVE_TIE = 1e-9
+# An extra feature with a single set, to which every row belongs in full.
+CONSTANT = -1
+
+
+def with_constant_feature(sets: Grid) -> Grid:
+    """The sets together with that of feature ``CONSTANT``."""
+    constant = sets.pages.df.sparkSession.sql(f"SELECT {CONSTANT} AS feature, 0 AS pos, 0D AS edge")
+    return Grid.of_edges(sets.edges().unionByName(constant), longest=max(sets.longest, 1))
 
 
 def elect(scores: DataFrame, by: Sequence[str], logarithmic: bool = False) -> DataFrame:

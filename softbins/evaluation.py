@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softbins.fitting import fit_each, fit_model
+from softbins.functions.numeric import index_array
 from softbins.functions.sampling import ticket
 from softbins.model import FuzzyModel
 from softbins.operators.membership import information_gain
+from softbins.operators.reports import with_features
 from softbins.operators.scoring import reported_gain
 from softbins.operators.validation import TrainingSet
 from softbins.operators.values import feature_values
@@ -28,7 +30,7 @@ _RANK_DECIMALS = 9
 def model_gains(model: FuzzyModel, rows: DataFrame) -> DataFrame:
     """What each feature's sets tell about the class of usable rows: ``by, feature, n_sets, gain``."""
     gains = information_gain(feature_values(rows, [*model.by, "label"]), model.sets)
-    return _set_counts(model).join(gains, [*model.by, "feature"], "left").fillna(0.0, "gain")
+    return _set_counts(model.cores).join(gains, [*model.by, "feature"], "left").fillna(0.0, "gain")
 
 
 def rank_features(model: FuzzyModel, rows: DataFrame) -> DataFrame:
@@ -85,9 +87,11 @@ def cross_validate(data: TrainingSet, settings: FitSettings, key: str, n_folds:
     gains = information_gain(values, models.sets, ["held_out"]).groupBy("fold", "feature").agg(
         *(F.max(F.when(side, F.col("gain"))).alias(name) for name, side in sides.items())
     )
-    judged = _set_counts(models).join(gains, ["fold", "feature"], "left")
-    return judged.withColumns({name: reported_gain(F.col(name)) for name in sides})
+    folds = data.rows.sparkSession.range(0, n_folds, numPartitions=1).selectExpr("int(id) AS fold")
+    cores = with_features(models.cores, folds, index_array(settings.continuous(data.n_features)))
+    judged = _set_counts(cores).join(gains, ["fold", "feature"], "left")
+    return judged.withColumns({name: reported_gain(name) for name in sides})
 
 
-def _set_counts(model: FuzzyModel) -> DataFrame:
-    return model.cores.select(*model.by, "feature", F.size("cores").alias("n_sets"))
+def _set_counts(cores: DataFrame) -> DataFrame:
+    return cores.withColumn("n_sets", F.size("cores")).drop("cores")

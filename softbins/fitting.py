@@ -15,12 +15,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from softbins.functions.numeric import index_array
 from softbins.functions.sampling import is_drawn, ticket
 from softbins.model import FuzzyModel
 from softbins.operators.contingency import ContingencyTable, assign_bins, contingency_table, count_cells
 from softbins.operators.edges import approx_frequency_edges, candidate_edges
 from softbins.operators.grid import Grid
 from softbins.operators.pinned import pin
+from softbins.operators.reports import with_features
 from softbins.operators.search import partition_cores
 from softbins.operators.validation import TrainingSet, screen
 from softbins.operators.values import as_vectors, feature_values, finite_values
@@ -80,11 +82,10 @@ def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ())
     data.require_shape(settings.num_features, settings.num_classes)
     continuous = settings.continuous(data.n_features)
     rows = _with_draw(data.rows.dropna(subset=list(by)), settings)
-    keep = [*by, *(settings.shard_by or ()), "label", "drawn"]
-    cores = _learn_cores(feature_values(rows, keep, settings.categorical), settings, by, data)
+    cores = _learn_cores(rows, settings, by, data)
     if settings.sample_fraction < 1:
         groups = rows.select(*by).distinct() if by else _one_row(rows)
-        cores = _with_features(cores, groups, _indexes(continuous))
+        cores = with_features(cores, groups, index_array(continuous))
     return FuzzyModel(cores, _as_found(settings, data))
 
 
@@ -113,8 +114,8 @@ def fit_approx(data: TrainingSet, settings: FitSettings) -> FuzzyModel:
     grid = Grid.of_points(edges, "edge", longest=n_bins + 1)
     table = contingency_table(values, grid, max_classes=data.n_classes)
     cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
-    continuous = _indexes(settings.continuous(data.n_features))
-    return FuzzyModel(_with_features(cores, _one_row(cores), continuous), _as_found(settings, data))
+    continuous = index_array(settings.continuous(data.n_features))
+    return FuzzyModel(with_features(cores, _one_row(cores), continuous), _as_found(settings, data))
 
 
 def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings) -> FuzzyModel:
@@ -123,10 +124,9 @@ def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings)
     Features are numbered by their place in ``columns``. Rows with a null ``label`` are left out.
     """
     rows = _with_draw(as_vectors(table.dropna(subset="label"), columns), settings)
-    keep = [*(settings.shard_by or ()), "label", "drawn"]
-    cores = _learn_cores(finite_values(rows, keep, settings.categorical), settings)
-    continuous = _indexes(settings.continuous(len(columns)))
-    return FuzzyModel(_with_features(cores, _one_row(cores), continuous), settings)
+    cores = _learn_cores(rows, settings)
+    continuous = index_array(settings.continuous(len(columns)))
+    return FuzzyModel(with_features(cores, _one_row(cores), continuous), settings)
 
 
 def fit_rolling(rows: DataFrame, grid: Grid, month: str, n_months: int) -> FuzzyModel:
@@ -139,7 +139,7 @@ def fit_rolling(rows: DataFrame, grid: Grid, month: str, n_months: int) -> Fuzzy
     monthly = pin(count_cells(binned, [month, *grid.keys])).df
     models = monthly.select(month, *grid.keys).distinct()
     windows = (
-        monthly.withColumn("age", F.explode(_indexes(range(n_months))))
+        monthly.withColumn("age", F.explode(index_array(range(n_months))))
         .withColumn(month, F.add_months(month, "age"))
         .join(models, models.columns, "semi")
         .groupBy(*models.columns, "bin", "label")
@@ -149,7 +149,7 @@ def fit_rolling(rows: DataFrame, grid: Grid, month: str, n_months: int) -> Fuzzy
 
 
 def _learn_cores(
-    values: DataFrame,
+    rows: DataFrame,
     settings: FitSettings,
     by: Sequence[str] = (),
     sizes: TrainingSet | None = None,
@@ -158,14 +158,16 @@ def _learn_cores(
     """Propose edges, count and search. ``per_group`` overrides settings that vary with ``by``."""
     chosen = vars(settings) | per_group
     grid = candidate_edges(
-        values,
+        rows,
         settings.strategy,
         chosen["max_bins"],
+        chosen["categorical"],
         by=by,
         shard_by=settings.shard_by,
         drawn=F.col("drawn"),
         n_rows=sizes and sizes.n_rows,
     )
+    values = finite_values(rows, [*by, "label"], chosen["categorical"])
     table = contingency_table(values, grid, settings.strategy == EQUI_WIDTH, sizes and sizes.n_classes)
     return partition_cores(table, chosen["min_instances_ratio"], chosen["min_info_gain"])
 
@@ -183,22 +185,21 @@ def _fit_family(data: TrainingSet, family: dict[int, FitSettings], id_column: st
     rows = data.rows.withColumn(
         "ticket", ticket(shared.sample_key, shared.seed) if is_sampled else F.lit(0.0)
     ).select("*", F.posexplode(F.array(*draws)).alias("member", "drawn"))
-    values = feature_values(rows, ["member", *(shared.shard_by or ()), "label", "drawn"])
-    categorical = of_member(_indexes(member.categorical) for member in members)
     cores = _learn_cores(
-        values.where(~F.array_contains(categorical, F.col("feature"))),
+        rows,
         shared,
         ["member"],
         data,
+        categorical=of_member(index_array(member.categorical) for member in members),
         **{
             name: of_member(getattr(member, name) for member in members)
             for name in ("max_bins", "min_info_gain", "min_instances_ratio")
         },
     )
     if is_sampled:
-        everyone = _one_row(cores).select(F.explode(_indexes(range(len(members)))).alias("member"))
-        continuous = of_member(_indexes(member.continuous(data.n_features)) for member in members)
-        cores = _with_features(cores, everyone, continuous)
+        everyone = _one_row(cores).select(F.explode(index_array(range(len(members)))).alias("member"))
+        continuous = of_member(index_array(member.continuous(data.n_features)) for member in members)
+        cores = with_features(cores, everyone, continuous)
     return cores.select(of_member(family).cast("long").alias(id_column), "feature", "cores")
 
 
@@ -207,20 +208,9 @@ def _with_draw(rows: DataFrame, settings: FitSettings) -> DataFrame:
     return rows.withColumn("drawn", drawn)
 
 
-def _with_features(cores: DataFrame, groups: DataFrame, features: Column) -> DataFrame:
-    """List as discarded the features that never reached the search because they had no edges."""
-    expected = groups.withColumn("feature", F.explode(features))
-    listed = expected.join(cores, expected.columns, "left")
-    return listed.withColumn("cores", F.coalesce("cores", F.array()))
-
-
 def _as_found(settings: FitSettings, data: TrainingSet) -> FitSettings:
     return replace(settings, num_features=data.n_features, num_classes=data.n_classes)
 
 
-def _indexes(numbers: Iterable[int]) -> Column:
-    return F.expr(f"array({', '.join(str(int(number)) for number in numbers)})").cast("array<int>")
-
-
 def _one_row(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(0, 1, numPartitions=1).drop("id")

@@ -1,25 +1,31 @@
-"""Entropy and description length as column expressions."""
+"""Entropy and description length as column expressions. The arguments are column names."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def entropy(mass: Column) -> Column:
+def entropy(mass: str) -> Column:
     """Aggregate over one row per class: the entropy in bits, exactly 0 below two classes."""
-    total = F.sum(mass)
-    bits = F.log2(total) - F.try_divide(F.sum(mass * F.log2(mass)), total)
-    return F.when(F.count_if(mass > 0) > 1, F.greatest(bits, F.lit(0.0))).otherwise(0.0)
+    return F.expr(_entropy(mass))
+
+
+def total_bits(mass: str) -> Column:
+    """Aggregate over one row per class: the total mass times the entropy."""
+    return F.expr(f"sum({mass}) * {_entropy(mass)}")
 
 
-def mdl_threshold(n_rows: Column, n_classes: Column, prior: Column, set_cost: Column) -> Column:
+def mdl_threshold(n_rows: str, n_classes: str, prior: str, set_cost: str) -> Column:
     """The gain per row at which a split pays for its own description.
 
     ``set_cost`` sums, over the sets of the split, each set's class count times its entropy.
     ``log2(3^c - 2)`` is factored so that it doesn't overflow with hundreds of classes.
     """
-    class_code = n_classes * math.log2(3) + F.log2(1 - 2 * F.pow(3.0, -n_classes))
-    return (F.log2(n_rows - 1) + class_code - n_classes * prior + set_cost) / n_rows
+    class_code = f"{n_classes} * log2(3) + log2(1 - 2 * pow(3, -{n_classes}))"
+    return F.expr(f"(log2({n_rows} - 1) + {class_code} - {n_classes} * {prior} + {set_cost}) / {n_rows}")
+
+
+def _entropy(mass: str) -> str:
+    bits = f"log2(sum({mass})) - try_divide(sum({mass} * log2({mass})), sum({mass}))"
+    return f"if(count_if({mass} > 0) > 1, greatest({bits}, 0D), 0D)"

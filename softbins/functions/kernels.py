@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Split(NamedTuple):
-    """The bins ``[lo, hi)`` were split into ``[lo, k)`` and ``[k, hi)``."""
+    """The bins ``[lo, hi)`` were split into ``[lo, k)`` and ``[k, hi)``, at ``edge``."""
 
     k: int
     depth: int
@@ -31,10 +31,12 @@ class Split(NamedTuple):
     hi: int
     gain: float
     threshold: float
+    edge: float
 
 
 def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """The minimum, the equal-frequency cuts and the maximum of some values."""
+    """The minimum, the equal-frequency cuts and the maximum of the finite values."""
+    values = values[np.isfinite(values)].astype(np.float64)
     distinct, counts = np.unique(values, return_counts=True)
     at_most = np.cumsum(counts)
     due = (n_bins * (at_most[:-1] + at_most[1:]) - 1) // (2 * len(values))
@@ -47,23 +49,25 @@ def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def split_tree(
-    edges: np.ndarray, counts: np.ndarray, depth: int, min_rows: int, min_gain: float, crisp: bool
+    edges: np.ndarray, counts: np.ndarray, lo: int, depth: int, min_rows: int, min_gain: float, crisp: bool
 ) -> Iterator[Split]:
     """Every accepted split of a node at ``depth`` and of its descendants.
 
-    ``counts`` has one row per class and one column per bin; bin ``b`` stands at ``edges[b]``.
+    ``counts`` has one row per class and one column per bin of the node, which starts at bin
+    ``lo``. ``edges`` tells where those bins stand.
     """
     pending = [(0, counts.shape[1], depth)]
     while pending:
-        lo, hi, level = pending.pop()
-        node = counts[:, lo:hi]
-        best = _best_split(edges[lo:hi], node[node.any(axis=1)], level == 0, min_rows, crisp)
+        start, stop, level = pending.pop()
+        node = counts[:, start:stop]
+        best = _best_split(edges[start:stop], node[node.any(axis=1)], level == 0, min_rows, crisp)
         if best is None:
             continue
         offset, gain, threshold = best
         if gain > min_gain and gain >= threshold:
-            yield Split(lo + offset, level, lo, hi, gain, threshold)
-            pending += [(lo, lo + offset, level + 1), (lo + offset, hi, level + 1)]
+            k = start + offset
+            yield Split(lo + k, level, lo + start, lo + stop, gain, threshold, edges[k - 1 if crisp else k])
+            pending += [(start, k, level + 1), (k, stop, level + 1)]
 
 
 def _best_split(
@@ -74,56 +78,57 @@ def _best_split(
     if n_classes < 2:
         return None
     left = counts.cumsum(axis=1)
-    totals = left[:, -1:]
-    right = totals - left
-    allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) > min_rows
+    totals, n_left = left[:, -1], left.sum(axis=0)
+    n_rows = n_left[-1]
+    allowed = (n_left > min_rows) & (n_rows - n_left > min_rows)
     if not crisp:
         allowed &= (edges[0] < edges) & (edges < edges[-1])
-    peaks = np.flatnonzero(allowed)
-    if not len(peaks):
+    if not allowed.any():
         return None
+    first = int(allowed.argmax())
+    peaks = slice(first, first + int(allowed.sum()))
 
     if crisp:
-        unsplit, masses = totals, np.stack([left[:, peaks], right[:, peaks]], axis=1)
+        unsplit, sets = [totals], [left[:, peaks], totals[:, None] - left[:, peaks]]
     else:
-        two_sets, masses = _triangle_masses(edges, counts, left, right, peaks)
-        unsplit = totals if is_root else two_sets
-    n_rows = totals.sum()
-    prior = (unsplit.sum(axis=0) * _entropy(unsplit)).sum() / n_rows
-    entropies = _entropy(masses)
-    scores = (masses.sum(axis=0) * entropies).sum(axis=0) / n_rows
-    best = np.argmax(scores <= scores.min() + TIE)
-
-    set_cost = (masses[:, :, best] > 0).sum(axis=0) @ entropies[:, best]
+        two_sets, sets = _triangle_masses(edges, counts, left, peaks)
+        unsplit = [totals] if is_root else two_sets
+    prior = sum(map(_bits, unsplit)) / n_rows
+    scores = sum(map(_bits, sets)) / n_rows
+    best = int(np.argmax(scores <= scores.min() + TIE))
+
+    chosen = [masses[:, best] for masses in sets if masses[:, best].any()]
+    set_cost = sum(np.count_nonzero(masses) * _bits(masses) / masses.sum() for masses in chosen)
     class_code = math.log2(3**n_classes - 2)
     threshold = (math.log2(n_rows - 1) + class_code - n_classes * prior + set_cost) / n_rows
-    return int(peaks[best]) + 1, float(prior - scores[best]), float(threshold)
+    return first + best + 1, float(prior - scores[best]), float(threshold)
 
 
 def _triangle_masses(
-    edges: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray, peaks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Masses by (class, set) for two sets, and by (class, set, peak) for three.
+    edges: np.ndarray, counts: np.ndarray, left: np.ndarray, peaks: slice
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The masses of two sets by class, and of three sets by class and middle peak.
 
     Every mass is a running sum of non-negative terms, so all peaks cost one pass together and a
-    class that is absent from a set gets exactly 0 there.
+    class that is absent from a set gets exactly 0 there. Scaling the edges by a power of two is
+    exact, and keeps the sums from overflowing.
     """
-    _, exponent = np.frexp(max(abs(edges[0]), abs(edges[-1])))
-    edges = np.ldexp(edges, -exponent)
-    rise, fall, gaps = edges - edges[0], edges[-1] - edges, np.diff(edges)
+    edges = np.ldexp(edges, -math.frexp(max(abs(edges[0]), abs(edges[-1])))[1])
+    rise, fall, gaps = edges - edges[0], edges[-1] - edges, edges[1:] - edges[:-1]
+    before, after = (slice(peaks.start + step, peaks.stop + step) for step in (-1, 1))
     rising, falling = (counts * rise).cumsum(axis=1), _suffix_sums(counts * fall)
-    first = (left[:, :-1] * gaps).cumsum(axis=1)[:, peaks - 1] / rise[peaks]
-    middle = rising[:, peaks] / rise[peaks] + falling[:, peaks + 1] / fall[peaks]
-    last = _suffix_sums(right[:, :-1] * gaps)[:, peaks] / fall[peaks]
-    two_sets = np.stack([falling[:, 0], rising[:, -1]], axis=1) / rise[-1]
-    return two_sets, np.stack([first, middle, last], axis=1)
+    return [falling[:, 0] / fall[0], rising[:, -1] / rise[-1]], [
+        (left[:, :-1] * gaps).cumsum(axis=1)[:, before] / rise[peaks],
+        rising[:, peaks] / rise[peaks] + falling[:, after] / fall[peaks],
+        _suffix_sums((left[:, -1:] - left[:, :-1]) * gaps)[:, peaks] / fall[peaks],
+    ]
 
 
 def _suffix_sums(terms: np.ndarray) -> np.ndarray:
     return terms[:, ::-1].cumsum(axis=1)[:, ::-1]
 
 
-def _entropy(masses: np.ndarray) -> np.ndarray:
-    """Entropy in bits along the first axis, 0 for an empty set."""
-    shares = np.divide(masses, masses.sum(axis=0), out=np.ones_like(masses), where=masses > 0)
-    return -(shares * np.log2(shares)).sum(axis=0)
+def _bits(masses: np.ndarray) -> np.ndarray:
+    """A set's total mass times its class entropy, with the classes along the first axis."""
+    shares = masses / np.maximum(masses.sum(axis=0), sys.float_info.min)
+    return -(masses * np.log2(np.maximum(shares, sys.float_info.min))).sum(axis=0)

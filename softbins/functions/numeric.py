@@ -1,52 +1,62 @@
-"""Floating-point expressions that stay right on null, NaN, infinite and huge input."""
+"""Floating-point expressions that stay right on null, NaN, infinite and huge input.
+
+The arguments are column names.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_INFINITY = "double('inf')"
 # A theta sketch of this size counts exactly up to 2**16 distinct values, in bounded memory.
 _CLASS_SKETCH_BITS = 16
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> Column:
     """True for a real number, false for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({value}) < {_INFINITY}")
 
 
-def all_finite(vector: Column | str) -> Column:
+def all_finite(vector: str) -> Column:
     """True if every entry of a non-empty array is finite; false or null otherwise.
 
     This avoids ``forall``, whose lambda would take the scan out of whole-stage code generation.
     ``array_contains`` is null when the array holds a null, which covers that case too.
     """
-    return (
-        ~F.array_contains(vector, math.nan)
-        & (F.array_min(vector) > -math.inf)
-        & (F.array_max(vector) < math.inf)
+    return F.expr(
+        f"""NOT array_contains({vector}, float('nan'))
+            AND array_min({vector}) > -{_INFINITY} AND array_max({vector}) < {_INFINITY}"""
     )
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: str) -> Column:
     """The nearest double, with -0.0 turned into 0.0 so that the two never count separately."""
-    return value.cast("double") + 0.0
+    return F.expr(f"double({value}) + 0D")
 
 
-def midpoint(low: Column, high: Column) -> Column:
+def midpoint(low: str, high: str) -> Column:
     """``(low + high) / 2``, also where the sum would overflow."""
-    return F.when(is_finite(low + high), (low + high) / 2).otherwise(low / 2 + high / 2)
+    return F.expr(f"if(abs({low} + {high}) < {_INFINITY}, ({low} + {high}) / 2, {low} / 2 + {high} / 2)")
 
 
-def progress(value: Column, start: Column, end: Column) -> Column:
+def progress(value: str, start: str, end: str) -> Column:
     """How far ``value`` lies on the way from ``start`` (0) to ``end`` (1); null if they coincide."""
-    return F.when(is_finite(end - start), F.try_divide(value - start, end - start)).otherwise(
-        (value / 2 - start / 2) / (end / 2 - start / 2)
+    return F.expr(
+        f"""abs(if(abs({end} - {start}) < {_INFINITY},
+                   try_divide({value} - {start}, {end} - {start}),
+                   try_divide({value} / 2 - {start} / 2, {end} / 2 - {start} / 2)))"""
     )
 
 
-def count_classes(label: Column) -> Column:
+def index_array(indexes: Iterable[int]) -> Column:
+    """A literal array of integers, typed even when it is empty."""
+    return F.expr(f"CAST(array({', '.join(str(int(index)) for index in indexes)}) AS array<int>)")
+
+
+def count_classes(label: str) -> Column:
     """Aggregate: the number of distinct non-null labels, usable as an observed metric."""
-    hashed = F.when(label.isNotNull(), F.xxhash64(label))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _CLASS_SKETCH_BITS))
+    hashed = f"if({label} IS NULL, NULL, xxhash64({label}))"
+    return F.expr(f"theta_sketch_estimate(theta_sketch_agg({hashed}, {_CLASS_SKETCH_BITS}))")

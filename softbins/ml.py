@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softbins.fitting import fit
@@ -92,24 +96,45 @@ class FuzzyEncoder(Model, _EncodingParams):
         return cls(cores=[[feature, peaks] for feature, peaks in cores.items() if peaks], **params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoding, output = self.getOrDefault(self.encoding), self.getOutputCol()
+        encoding, cores = self.getOrDefault(self.encoding), dict(self.getOrDefault(self.cores))
         if encoding not in ENCODINGS:
             raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}, not {encoding!r}")
-        entries = []
-        for feature, peaks in self.getOrDefault(self.cores):
-            value = f"double(`{output}`[{feature}])"
-            entries += [value] if encoding == "raw" else _set_entries(value, peaks, encoding)
-        encoded = F.expr(f"array({', '.join(entries)})").cast("array<double>")
-        vectors = dataset.withColumn(output, vector_column(dataset, self.getFeaturesCol()))
-        return vectors.withColumn(output, array_to_vector(encoded))
-
-
-def _set_entries(value: str, peaks: list[float], encoding: str) -> list[str]:
-    """SQL for each set's entry: how far the value has passed the gap before it, less the gap after."""
-    passed = ["1D"]
-    for low, high in zip(peaks, peaks[1:]):
-        if encoding == "crisp" or low == high:
-            passed.append(f"double({value} > {low / 2 + high / 2!r}D OR {value} >= {high!r}D)")
-        else:
-            passed.append(f"least(greatest(({value} - {low!r}D) / {high - low!r}D, 0D), 1D)")
-    return [f"{before} - {after}" for before, after in zip(passed, [*passed[1:], "0D"])]
+        vector = vector_column(dataset, self.getFeaturesCol())
+        # Spark's learners reject empty vectors, so a model without sets encodes every row as one 0.
+        kept = F.array([F.get(vector, feature) for feature in cores] or [F.lit(0)]).cast("array<double>")
+        encode = array_to_vector
+        if cores and encoding != "raw":
+            encode = _set_encoder(list(cores.values()), crisp=encoding == "crisp")
+        return dataset.withColumn(self.getOutputCol(), encode(kept))
+
+
+def _set_encoder(cores: list[list[float]], crisp: bool) -> Callable[[Column], Column]:
+    """A function from one value per list of cores to a sparse vector, which no built-in can make.
+
+    A value lies between two neighbouring peaks, so each feature fills two entries.
+    """
+    starts = np.cumsum([0, *map(len, cores)])
+
+    @F.arrow_udf(VectorUDT())
+    def encode(vectors: pa.Array) -> pa.Array:
+        n_rows = len(vectors)
+        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(n_rows, len(cores))
+        indices, entries = np.empty((n_rows, len(cores), 2), np.int32), np.empty((n_rows, len(cores), 2))
+        for column, peaks in enumerate(map(np.array, cores)):
+            value = values[:, column]
+            lower = np.searchsorted(peaks[1:-1], value)
+            low, high = peaks[lower] / 2, peaks[lower + 1] / 2
+            in_upper = value > low + high if crisp else np.clip((value / 2 - low) / (high - low), 0, 1)
+            indices[:, column] = starts[column] + lower[:, None] + [0, 1]
+            entries[:, column] = np.column_stack([1 - in_upper, in_upper])
+        entries[~np.isfinite(values)] = 0
+        offsets = pa.array(np.arange(n_rows + 1) * 2 * len(cores), pa.int32())
+        fields = {
+            "type": np.zeros(n_rows, np.int8),
+            "size": np.full(n_rows, starts[-1], np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, indices.ravel()),
+            "values": pa.ListArray.from_arrays(offsets, entries.ravel()),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return encode

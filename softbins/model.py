@@ -16,6 +16,8 @@ from softbins.operators.pinned import pin
 from softbins.operators.values import finite_values
 from softbins.settings import FitSettings
 
+_MAX_LOCAL_BYTES = 64 * 2**20
+
 
 class FuzzyModel:
     """Triangular fuzzy sets for each continuous feature, possibly for many groups at once.
@@ -61,8 +63,8 @@ class FuzzyModel:
         return reports.describe_model(self.cores, self.by)
 
     def to_dict(self) -> dict[int, list[float]]:
-        """The cores by feature, in index order. Only for a single model of broadcast size."""
-        if self.by or not self._saved.is_small:
+        """The cores by feature, in index order. Only for a single model of moderate size."""
+        if self.by or self._saved.n_bytes > _MAX_LOCAL_BYTES:
             raise ValueError("only a single, small model fits in local memory; use the cores table")
         return dict(sorted(tuple(row) for row in self.cores.collect()))
 

@@ -29,16 +29,15 @@ def assign_uniform_bins(values: DataFrame, grid: Grid, clamp: bool = False) -> D
     The last bin includes its upper edge. A value outside the grid is an error, unless ``clamp``
     sends it to the nearest bin.
     """
-    value, low, high = F.col("value"), F.col("first_edge"), F.col("last_edge")
-    n_bins = F.col("n_edges") - 1
+    outside = "raise_error('a value lies outside the range of its edges')"
     if clamp:
-        inside = F.least(F.greatest(value, low), high)
-    else:
-        outside = F.raise_error("a value lies outside the range of its feature's edges")
-        inside = F.when(value.between(low, high), value).otherwise(outside)
-    position = F.zeroifnull(F.floor(progress(inside, low, high) * n_bins))
-    binned = grid.extents().attach(values, grid.keys)
-    return binned.select(*values.columns, F.least(position, n_bins - 1).cast("int").alias("bin"))
+        outside = "if(value < first_edge, first_edge, last_edge)"
+    return (
+        grid.extents.attach(values, grid.keys)
+        .selectExpr("*", f"if(first_edge <= value AND value <= last_edge, value, {outside}) AS inside")
+        .withColumn("share", F.zeroifnull(progress("inside", "first_edge", "last_edge")))
+        .select(*values.columns, F.expr("int(least(floor(share * (n_edges - 1)), n_edges - 2)) AS bin"))
+    )
 
 
 def count_cells(binned: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
@@ -63,7 +62,7 @@ class ContingencyTable:
     @cached_property
     def saved(self) -> Pinned:
         """The counts, computed once for the steps that read them repeatedly."""
-        return pin(self.counts, n_classes=count_classes(F.col("label")))
+        return pin(self.counts, n_classes=count_classes("label"))
 
     @property
     def n_classes(self) -> int:
@@ -78,17 +77,17 @@ class ContingencyTable:
     def cells(self) -> DataFrame:
         """Every cell, empty ones too: ``keys, bin, edge, label, n``. The top bin has no edge."""
         keys = self.grid.keys
-        top_bins = self.grid.extents().df.select(*keys, F.col("n_edges").alias("bin"))
+        top_bins = self.grid.extents.df.select(*keys, F.col("n_edges").alias("bin"))
         bins = self.grid.edges().withColumnRenamed("pos", "bin")
         bins = bins.unionByName(top_bins, allowMissingColumns=True)
-        every_cell = pin(self.classes()).attach(bins, keys)
-        return every_cell.join(self.saved.df, [*keys, "bin", "label"], "left").fillna(0, "n")
+        every_cell = self.saved.reduced_to(self.classes()).attach(bins, keys)
+        return pin(every_cell.join(self.saved.df, [*keys, "bin", "label"], "left").fillna(0, "n")).df
 
     def within(self, nodes: DataFrame, dense: bool = True) -> DataFrame:
         """Each node with the cells of its bins; with only the non-empty ones unless ``dense``."""
-        first, last = _block(F.col("lo")), _block(F.col("hi") - 1)
-        blocks = nodes.where("lo < hi").withColumn("block", F.explode(F.sequence(first, last)))
-        cells = (self.cells if dense else self.saved.df).withColumn("block", _block(F.col("bin")))
+        spanned = f"explode(sequence(lo div {_BLOCK_BINS}, (hi - 1) div {_BLOCK_BINS})) AS block"
+        blocks = nodes.where("lo < hi").selectExpr("*", spanned)
+        cells = (self.cells if dense else self.saved.df).selectExpr("*", f"bin div {_BLOCK_BINS} AS block")
         met = cells.join(blocks, [*self.grid.keys, "block"])
         return met.where("lo <= bin AND bin < hi").drop("block")
 
@@ -169,10 +168,6 @@ def range_class_counts(
 
 
 def _judge(table: ContingencyTable, ranges: DataFrame) -> DataFrame:
-    sized = table.grid.extents().attach(ranges, table.grid.keys, "left")
+    sized = table.grid.extents.attach(ranges, table.grid.keys, "left")
     legal = F.expr("0 <= lo AND lo <= hi AND lo <= n_edges AND hi <= n_edges + 1")
     return sized.select(*ranges.columns, legal.eqNullSafe(True).alias("is_legal"))
-
-
-def _block(bin_number: Column) -> Column:
-    return F.floor(bin_number / _BLOCK_BINS)

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from softbins.functions.kernels import frequency_edges
 from softbins.functions.numeric import as_double, is_finite, midpoint
 from softbins.operators.grid import Grid
-from softbins.operators.ordered import SLICE, Running, longest_group, numbered, running, with_slices
+from softbins.operators.ordered import (
+    SLICE,
+    Running,
+    longest_group,
+    numbered,
+    running,
+    scan_pieces,
+    slice_keys,
+    with_slices,
+)
 from softbins.operators.pinned import pin
+from softbins.operators.values import continuous_features, finite_values
 from softbins.session import Limits
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
 
@@ -24,34 +36,37 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def candidate_edges(
-    values: DataFrame,
+    rows: DataFrame,
     strategy: str,
     max_bins: int | Column,
+    categorical: Sequence[int] | Column = (),
     *,
     by: Sequence[str] = (),
     shard_by: Sequence[str] | None = None,
-    drawn: Column | None = None,
+    drawn: Column | bool = True,
     n_rows: int | None = None,
 ) -> Grid:
-    """Propose edges for each feature of each ``by`` group under the named strategy.
+    """Propose edges for each continuous feature of each ``by`` group under the named strategy.
 
     Args:
-        values: The table ``by, feature, value`` and any columns that the other arguments name.
+        rows: A table with equally wide vectors in ``features``.
         strategy: ``EquiFreqPerPartition`` or ``EquiWidth``.
         max_bins: The bin budget: a number, or an expression of the ``by`` columns.
+        categorical: The features to leave out: a list, or an expression of the ``by`` columns.
         by: Columns that tell separate models apart.
         shard_by: Columns naming the equal-frequency shards; ``None`` for the input's splits.
-        drawn: Which values propose edges; by default all.
-        n_rows: A known bound on the number of values per feature, which saves measuring it.
+        drawn: Which rows propose edges.
+        n_rows: A known bound on the number of rows per group, which saves measuring it.
     """
-    if canonical_name("strategy", strategy) == EQUI_WIDTH:
-        n_bins = max_bins if isinstance(max_bins, int) else n_rows
-        edges = equi_width_edges(values, max_bins, by, drawn)
-        return Grid.of_edges(edges, by, None if n_bins is None else n_bins + 1)
-    sample = values if drawn is None else values.where(drawn)
-    if shard_by is None:
-        return split_frequency_edges(sample, max_bins, by, n_rows)
-    return equi_frequency_edges(sample, max_bins, by, shard_by, n_rows)
+    is_uniform = canonical_name("strategy", strategy) == EQUI_WIDTH
+    rows = rows.withColumn("drawn", F.lit(drawn))
+    if shard_by is None and not is_uniform:
+        return split_frequency_edges(rows.where("drawn"), max_bins, categorical, by, n_rows)
+    values = finite_values(rows, [*by, *(shard_by or ()), "drawn"], categorical)
+    if not is_uniform:
+        return equi_frequency_edges(values.where("drawn"), max_bins, by, shard_by, n_rows)
+    n_bins = max_bins if isinstance(max_bins, int) else n_rows
+    return Grid.of_edges(equi_width_edges(values, max_bins, by, F.col("drawn")), by, n_bins and n_bins + 1)
 
 
 def equi_width_edges(
@@ -74,16 +89,18 @@ def spaced_edges(ranges: DataFrame, n_bins: int | Column, by: Sequence[str] = ()
     The last edge is exactly the maximum, and a constant feature gets its value twice. A reversed
     range is an error.
     """
-    low, high, pos, last = (F.col(name) for name in ("min_value", "max_value", "pos", "n_bins"))
-    bins = F.when(low < high, _budget(n_bins).cast("int")).when(low == high, 1)
-    inner = F.when(is_finite(high - low), low + (high - low) / last * pos).otherwise(
-        low * (1 - pos / last) + high * (pos / last)
-    )
+    last = """CASE WHEN min_value < max_value THEN int(n_bins) WHEN min_value = max_value THEN 1
+                   ELSE raise_error('the maximum of a range is below its minimum') END"""
+    edge = """CASE WHEN pos = last_pos THEN max_value
+                   WHEN max_value - min_value < double('inf')
+                   THEN min_value + (max_value - min_value) / last_pos * pos
+                   ELSE min_value * (1 - pos / last_pos) + max_value * (pos / last_pos) END"""
     return (
-        ranges.where(low.isNotNull())
-        .withColumn("n_bins", bins.otherwise(F.raise_error("a range's maximum is below its minimum")))
-        .withColumn("pos", F.explode(F.sequence(F.lit(0), last)))
-        .select(*by, "feature", "pos", F.when(pos < last, inner).otherwise(high).alias("edge"))
+        ranges.where("min_value IS NOT NULL")
+        .withColumn("n_bins", _budget(n_bins))
+        .selectExpr("*", f"{last} AS last_pos")
+        .selectExpr("*", "explode(sequence(0, last_pos)) AS pos")
+        .select(*by, "feature", "pos", F.expr(f"{edge} AS edge"))
     )
 
 
@@ -117,20 +134,21 @@ def equi_frequency_edges(
         with_slices(tally, keys, "value", n_rows),
         keys,
         "value",
+        index=Running("sum", "1", "before"),
         below=Running("sum", "n", "before"),
         total=Running("sum", "n", "whole"),
         previous=Running("max", "value", "before"),
     )
-    below, total, n = F.col("below"), F.col("total"), F.col("n")
-    due = F.call_function("div", budget * (2 * below + n) - 1, 2 * total)
-    gaps = ranked.withColumns(
-        {"due": F.when(below > 0, due).otherwise(0), "is_last": below + n == total}
+    gaps = ranked.withColumn("n_bins", budget).selectExpr(
+        *slice_keys(ranked, keys),
+        "previous",
+        "value",
+        "below + n = total AS is_last",
+        "if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due",
+        "index",
     )
-    if SLICE in gaps.columns:
-        gaps = _greedy_cuts(gaps, [*keys, SLICE])
-    value = F.col("value")
-    cut = F.when(F.col("is_cut"), F.coalesce(midpoint(F.col("previous"), value), value))
-    edge = F.explode(F.array(cut, F.when(F.col("is_last"), value)))
+    cut = F.when(F.expr("is_cut"), F.coalesce(midpoint("previous", "value"), "value"))
+    edge = F.explode(F.array(cut, F.expr("if(is_last, value, NULL)")))
     return Grid.of_points(_greedy_cuts(gaps, keys).withColumn("edge", edge), "edge", by, longest)
 
 
@@ -138,54 +156,69 @@ def _greedy_cuts(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first value, the values whose gap below is cut, and the last value.
 
     The cuts made obey ``made[i] = min(made[i-1] + 1, due[i])``, so gap ``i`` is cut exactly when
-    ``due[i] - i`` sets no new minimum. An uncut gap doesn't affect later ones. The rule can
-    therefore thin each slice first, which leaves a group about as many rows as it has bins.
+    its slack ``due[i] - i`` sets no new minimum.
     """
-    ascending = Window.partitionBy(*keys).orderBy("value")
-    lowest = F.min("slack").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        gaps.withColumn("slack", F.col("due") - F.row_number().over(ascending))
-        .withColumn("is_cut", F.coalesce(F.col("slack") >= lowest, F.lit(True)))
-        .where("is_cut OR is_last")
+    piece = slice_keys(gaps, keys)
+    gaps = scan_pieces(
+        gaps.selectExpr("*", "due - index AS slack"),
+        piece,
+        "value",
+        lowest=Running("min", "slack", "before"),
+        piece_lowest=Running("min", "slack", "whole"),
+        place=Running("sum", "1", "before"),
     )
+    if SLICE in piece:
+        # Cuts owed by earlier slices can claim only the first `due` gaps of a slice, so the
+        # minimum is carried across slices after all but those and the local cuts are gone.
+        gaps = pin(gaps.where("slack >= lowest OR place <= due OR is_last")).df
+        slices = gaps.where("place = 0")
+        earlier = scan_pieces(slices, keys, SLICE, carried=Running("min", "piece_lowest", "before"))
+        gaps = gaps.join(earlier.select(*piece, "carried"), piece)
+        gaps = gaps.withColumn("lowest", F.least("lowest", "carried"))
+    return gaps.selectExpr("*", "coalesce(slack >= lowest, true) AS is_cut").where("is_cut OR is_last")
 
 
 def split_frequency_edges(
-    values: DataFrame, max_bins: int | Column, by: Sequence[str] = (), n_rows: int | None = None
+    rows: DataFrame,
+    max_bins: int | Column,
+    categorical: Sequence[int] | Column = (),
+    by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> Grid:
     """Equal-frequency edges of each physical input split, united over the splits.
 
-    Only the edges are shuffled, which makes this the cheapest exact strategy, but the result
-    depends on how the input is laid out. A split too large to hold proposes edges piece by piece.
+    Only the edges are shuffled, which a window can't achieve, but the result depends on how the
+    input is laid out. A split too large to hold proposes edges piece by piece.
     """
-    keys = [*by, "feature"]
-    piece_size = _VALUES_PER_TASK_ROW * Limits.of(values.sparkSession).task_rows
+    piece_size = _VALUES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
 
-    def edges_of(piece: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(piece).group_by([*keys, "n_bins"], use_threads=False)
-        groups = grouped.aggregate([("value", "list")])
+    def edges_of(piece: pa.Table) -> Iterator[pa.RecordBatch]:
+        entries = pc.list_flatten(piece["features"]).to_numpy().reshape(len(piece), -1)
+        indexed = piece.drop_columns("features").append_column("row", [np.arange(len(piece))])
+        groups = indexed.group_by([*by, "n_bins"], use_threads=False).aggregate([("row", "list")])
         edges = [
-            frequency_edges(column.values.to_numpy(), n_bins.as_py())
-            for column, n_bins in zip(groups["value_list"], groups["n_bins"])
+            [frequency_edges(column[members.values.to_numpy()], n_bins.as_py()) for column in entries.T]
+            for members, n_bins in zip(groups["row_list"], groups["n_bins"])
         ]
-        packed = pa.array(edges, pa.list_(pa.float64()))
-        return groups.select(keys).append_column("edges", packed).to_batches()
+        packed = pa.array(edges, pa.list_(pa.list_(pa.float64())))
+        yield from groups.append_column("edges", packed).select([*by, "edges"]).to_batches()
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, held = [], 0
         for batch in batches:
             piece.append(batch)
-            held += batch.num_rows
+            held += len(batch["features"].values)
             if held >= piece_size:
-                yield from edges_of(piece)
+                yield from edges_of(pa.Table.from_batches(piece))
                 piece, held = [], 0
         if held:
-            yield from edges_of(piece)
+            yield from edges_of(pa.Table.from_batches(piece))
 
-    narrow = values.select(*keys, _budget(max_bins).alias("n_bins"), "value")
-    schema = StructType([*narrow.schema[: len(keys)], StructField("edges", ArrayType(DoubleType()))])
-    proposed = narrow.mapInArrow(propose, schema).withColumn("edge", F.explode("edges"))
-    return Grid.of_points(proposed, "edge", by, None if n_rows is None else 2 * n_rows)
+    narrow = rows.select(*by, _budget(max_bins).alias("n_bins"), "features")
+    schema = narrow.schema[: len(by)].add("edges", ArrayType(ArrayType(DoubleType())))
+    proposed = narrow.mapInArrow(propose, schema).select(*by, F.posexplode("edges").alias("feature", "edges"))
+    edges = continuous_features(proposed, categorical).withColumn("edge", F.explode("edges"))
+    return Grid.of_points(edges, "edge", by, n_rows and 2 * n_rows)
 
 
 def approx_frequency_edges(values: DataFrame, n_bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -211,7 +244,7 @@ def merge_edges(edges: DataFrame, source: str) -> DataFrame:
     """
     merged = pin(
         edges.where(is_finite("edge"))
-        .groupBy("feature", as_double(F.col("edge")).alias("edge"))
+        .groupBy("feature", as_double("edge").alias("edge"))
         .agg(F.count_distinct(source).cast("int").alias("n_sources"))
     )
     ordered = numbered(merged.df, ["feature"], "edge", "pos", merged.n_rows)

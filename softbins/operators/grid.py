@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Grid:
         """
         keys = (*by, "feature")
         page_size = Limits.of(points.sparkSession).slice_rows
-        edges = points.where(is_finite(column)).select(*keys, as_double(F.col(column)).alias("edge"))
+        edges = points.where(is_finite(column)).select(*keys, as_double(column).alias("edge"))
         if longest is None or longest > page_size:
             edges, longest = _measured(edges.distinct(), keys, page_size)
         if longest > page_size:
@@ -70,20 +71,19 @@ class Grid:
         if longest > page_size:
             edges = lists.df.select(*keys, F.posexplode(column).alias("pos", "edge"))
             return cls._paged(edges, keys, page_size)
-        pages = lists.df.select(*keys, F.lit(0).alias("page"), F.col(column).alias("points"))
-        return cls(replace(lists, df=pages.where(F.size("points") > 0)), keys, longest, page_size)
+        pages = lists.df.withColumnRenamed(column, "points").where("size(points) > 0")
+        return cls(replace(lists, df=pages.withColumn("page", F.lit(0))), keys, longest, page_size)
 
     @classmethod
     def _paged(cls, edges: DataFrame, keys: tuple[str, ...], page_size: int) -> Grid:
-        pos = F.col("pos")
-        homes = F.sequence(_page_of(F.greatest(pos - 1, F.lit(0)), page_size), _page_of(pos, page_size))
+        homes = F.expr(f"sequence(int(greatest(pos - 1, 0) div {page_size}), int(pos div {page_size}))")
         return cls._packed(edges.withColumn("page", F.explode(homes)), keys, page_size, F.collect_list)
 
     @classmethod
-    def _packed(cls, edges: DataFrame, keys: tuple[str, ...], page_size: int, gather) -> Grid:
+    def _packed(cls, edges: DataFrame, keys: tuple[str, ...], page_size: int, gather: Callable[[str], Column]) -> Grid:
         pages = pin(
             edges.groupBy(*keys, "page").agg(F.sort_array(gather("edge")).alias("points")),
-            longest=F.max(F.col("page") * page_size + F.size("points")),
+            longest=F.expr(f"max(page * {page_size} + size(points))"),
         )
         return cls(pages, keys, pages.stats["longest"] or 0, page_size)
 
@@ -92,33 +92,25 @@ class Grid:
         """Whether some key needs more than one page."""
         return self.longest > self.page_size
 
-    def page_of(self, pos: Column) -> Column:
-        """The page on which a position, or the bin with that number, starts."""
-        return _page_of(pos, self.page_size)
-
     def edges(self) -> DataFrame:
         """One row per edge: ``keys, pos, edge``."""
-        spread = self.pages.df.select(*self.keys, "page", F.posexplode("points").alias("i", "edge"))
-        pos = F.col("page") * self.page_size + F.col("i")
-        return spread.where(F.col("i") < self.page_size).select(*self.keys, pos.alias("pos"), "edge")
+        spread = self.pages.df.selectExpr("*", "posexplode(points) AS (i, edge)")
+        pos = F.expr(f"page * {self.page_size} + i AS pos")
+        return spread.where(f"i < {self.page_size}").select(*self.keys, pos, "edge")
 
+    @cached_property
     def extents(self) -> Pinned:
         """One row per key: ``keys, n_edges, first_edge, last_edge``."""
-        per_page = self.pages.df.select(
+        ends = self.pages.df.select(
             *self.keys,
-            (F.col("page") * self.page_size + F.size("points")).alias("n_edges"),
-            F.element_at("points", 1).alias("first_edge"),
-            F.element_at("points", -1).alias("last_edge"),
-        )
-        if not self.is_paged and self.pages.is_small:
-            return replace(self.pages, df=per_page)
-        return pin(
-            per_page.groupBy(*self.keys).agg(
-                F.max("n_edges").alias("n_edges"),
-                F.min("first_edge").alias("first_edge"),
-                F.max("last_edge").alias("last_edge"),
-            )
+            F.expr(f"page * {self.page_size} + size(points) AS n_edges"),
+            F.expr("element_at(points, 1) AS first_edge"),
+            F.expr("element_at(points, -1) AS last_edge"),
         )
+        if self.is_paged:
+            extremes = {"n_edges": F.max, "first_edge": F.min, "last_edge": F.max}
+            ends = ends.groupBy(*self.keys).agg(*(pick(name).alias(name) for name, pick in extremes.items()))
+        return self.pages.reduced_to(ends)
 
     def locate(self, values: DataFrame) -> DataFrame:
         """Place each ``value`` among its key's edges, so that ``lower < value <= upper``.
@@ -140,10 +132,11 @@ class Grid:
             }
         ).drop("page", "points")
 
-    def edge_at(self, rows: DataFrame, pos: Column, name: str) -> DataFrame:
-        """Add column ``name``: the edge at position ``pos``, which must exist, of each row's key."""
-        joined = self.pages.attach(rows.withColumn("page", self.page_of(pos)), [*self.keys, "page"])
-        return joined.withColumn(name, F.get("points", pos % self.page_size)).drop("page", "points")
+    def edge_at(self, rows: DataFrame, pos: str, name: str) -> DataFrame:
+        """Add column ``name``: the edge of each row's key at the position that SQL ``pos`` gives."""
+        asking = rows.selectExpr("*", f"int(({pos}) div {self.page_size}) AS page")
+        joined = self.pages.attach(asking, [*self.keys, "page"], "left", skewed=False)
+        return joined.select(*rows.columns, F.expr(f"get(points, ({pos}) % {self.page_size}) AS {name}"))
 
     def repeated_for(self, groups: DataFrame) -> Grid:
         """A copy of the edges for each row of ``groups``, which has this grid's keys and more."""
@@ -162,10 +155,6 @@ class Grid:
         return count_below(fenced, "fences", "value", "page", n_fences).drop("fences")
 
 
-def _page_of(pos: Column, page_size: int) -> Column:
-    return F.floor(pos / page_size).cast("int")
-
-
 def _measured(edges: DataFrame, keys: Sequence[str], page_size: int) -> tuple[DataFrame, int]:
     """The edges, computed once, and a bound on their number per key."""
     saved = pin(edges)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softbins.functions.entropy import entropy
+from softbins.functions.entropy import entropy, total_bits
 from softbins.functions.numeric import as_double, midpoint, progress
 from softbins.operators.grid import Grid
 from softbins.operators.pinned import pin
@@ -35,12 +35,11 @@ def memberships(values: DataFrame, sets: Grid, above: float = NEGLIGIBLE_MEMBERS
 
 def strongest_sets(values: DataFrame, sets: Grid) -> DataFrame:
     """Replace ``value`` with ``set_id, membership`` of its strongest set; the lower wins a tie."""
-    value, lower, upper = F.col("value"), F.col("lower"), F.col("upper")
-    takes_lower = upper.isNull() | ((value <= midpoint(lower, upper)) & (value < upper))
-    return _between_peaks(values, sets).select(
+    takes_lower = "upper IS NULL OR (value <= middle AND value < upper)"
+    return _between_peaks(values, sets).withColumn("middle", midpoint("lower", "upper")).select(
         *_other_columns(values),
-        F.when(takes_lower, F.col("bin") - 1).otherwise(F.col("bin")).alias("set_id"),
-        F.when(takes_lower, F.col("in_lower")).otherwise(F.col("in_upper")).alias("membership"),
+        F.expr(f"if({takes_lower}, bin - 1, bin) AS set_id"),
+        F.expr(f"if({takes_lower}, in_lower, in_upper) AS membership"),
     )
 
 
@@ -51,16 +50,16 @@ def list_sets(sets: Grid) -> DataFrame:
 
 def triangles(sets: Grid) -> DataFrame:
     """The sets as ``keys, set_id, left_foot, peak, right_foot``. An outer foot is the peak itself."""
-    set_id = F.col("set_id")
-    peaks = sets.extents().attach(list_sets(sets), sets.keys)
-    peaks = sets.edge_at(peaks, F.greatest(set_id - 1, F.lit(0)), "left_foot")
-    peaks = sets.edge_at(peaks, F.least(set_id + 1, F.col("n_edges") - 1), "right_foot")
-    return peaks.select(*sets.keys, "set_id", "left_foot", "peak", "right_foot")
+    peaks = sets.edge_at(list_sets(sets), "greatest(set_id - 1, 0)", "left_foot")
+    right_foot = F.coalesce("next_peak", "peak").alias("right_foot")
+    return sets.edge_at(peaks, "set_id + 1", "next_peak").select(
+        *sets.keys, "set_id", "left_foot", "peak", right_foot
+    )
 
 
 def with_terms(rows: DataFrame, sets: Grid, named_cores: DataFrame) -> DataFrame:
     """Add each set's ``term``: the smallest that ``named_cores`` (``keys, core, term``) gives it."""
-    names = named_cores.groupBy(*sets.keys, as_double(F.col("core")).alias("peak")).agg(
+    names = named_cores.groupBy(*sets.keys, as_double("core").alias("peak")).agg(
         F.min("term").alias("term")
     )
     terms = pin(list_sets(sets).join(names, [*sets.keys, "peak"]).drop("peak"))
@@ -101,7 +100,7 @@ def score_sets(values: DataFrame, sets: Grid) -> DataFrame:
     scored = (
         set_masses(values, sets, ["label"])
         .groupBy(*keys, "set_id")
-        .agg(F.sum(mass).alias("mass"), entropy(mass).alias("entropy"))
+        .agg(F.sum(mass).alias("mass"), entropy("mass").alias("entropy"))
     )
     every_set = list_sets(sets).drop("peak").join(scored, [*keys, "set_id"], "left")
     every_set = pin(every_set.fillna(0.0, ["mass", "entropy"])).df
@@ -122,7 +121,7 @@ def information_gain(values: DataFrame, sets: Grid, by: Sequence[str] = ()) -> D
         .groupBy(*group, "set_id", "label")
         .agg(F.sum(mass).alias("mass"))
         .groupBy(*group, "set_id")
-        .agg(F.sum(mass).alias("mass"), (F.sum(mass) * entropy(mass)).alias("bits"))
+        .agg(F.sum(mass).alias("mass"), total_bits("mass").alias("bits"))
     )
     is_whole = F.col("set_id") == _ALL_SETS
     saved_bits = F.sum(F.when(is_whole, F.col("bits")).otherwise(-F.col("bits")))
@@ -154,11 +153,10 @@ def membership_drift(train: DataFrame, new: DataFrame, sets: Grid) -> DataFrame:
 
 def _between_peaks(values: DataFrame, sets: Grid) -> DataFrame:
     """Located values with their memberships ``in_lower`` (set ``bin - 1``) and ``in_upper``."""
-    value, lower, upper = F.col("value"), F.col("lower"), F.col("upper")
     return sets.locate(values).withColumns(
         {
-            "in_lower": F.coalesce(progress(value, upper, lower), upper.isNull().cast("double")),
-            "in_upper": F.coalesce(progress(value, lower, upper), lower.isNull().cast("double")),
+            "in_lower": F.coalesce(progress("value", "upper", "lower"), F.expr("double(upper IS NULL)")),
+            "in_upper": F.coalesce(progress("value", "lower", "upper"), F.expr("double(lower IS NULL)")),
         }
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softbins.operators.pinned import pin
@@ -19,15 +19,21 @@ from softbins.session import SLICES_PER_TASK, Limits
 SLICE = "slice"
 
 _MAX_SLICES_PER_GROUP = 100_000
-_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
-_FRAME_ENDS = {"before": -1, "after": -1, "through": 0, "whole": Window.unboundedFollowing}
+# Spark evaluates a frame that ends at the last row in quadratic time, so "after" scans backward.
+_FRAMES = {
+    "before": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "through": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+    "after": "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "whole": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+}
+_MERGES = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 class Running(NamedTuple):
-    """An aggregate of the rows before a row, through it, after it, or of its whole group."""
+    """An aggregate of a SQL expression over the rows before a row, through it, after it, or all."""
 
     aggregate: Literal["sum", "min", "max"]
-    column: Column | str
+    expression: str
     frame: Literal["before", "through", "after", "whole"]
 
 
@@ -81,44 +87,36 @@ def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [*keys, SLICE] if SLICE in rows.columns else list(keys)
 
 
+def scan_pieces(rows: DataFrame, piece: Sequence[str], order: str, **columns: Running) -> DataFrame:
+    """Add running aggregates within pieces that are known to fit in a task."""
+    partition = "PARTITION BY " + ", ".join(f"`{column}`" for column in piece) if piece else ""
+
+    def windowed(aggregate: str, expression: str, frame: str) -> str:
+        result = f"{aggregate}({expression}) OVER ({partition} ORDER BY `{order}` {_FRAMES[frame]})"
+        return f"coalesce({result}, 0)" if aggregate == "sum" else result
+
+    return rows.withColumns({name: F.expr(windowed(*spec)) for name, spec in columns.items()})
+
+
 def running(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
-    """Add running aggregates per group. Over no rows a sum is 0 and an extreme is null."""
-    pieces = slice_keys(rows, keys)
-    scanned = rows.withColumns({name: _over(spec, pieces, order) for name, spec in columns.items()})
-    if SLICE not in pieces:
+    """Add running aggregates per group, sliced or not. Over no rows a sum is 0 and an extreme null."""
+    piece = slice_keys(rows, keys)
+    scanned = scan_pieces(rows, piece, order, **columns)
+    if SLICE not in piece:
         return scanned
 
-    summaries = rows.groupBy(*pieces).agg(
-        *(_AGGREGATES[spec.aggregate](spec.column).alias(name) for name, spec in columns.items())
-    )
-    carried, merged = {}, {}
-    for name, (aggregate, _, frame) in columns.items():
-        other_slices = Running(aggregate, name, "before" if frame == "through" else frame)
-        carried[f"carried_{name}"] = _over(other_slices, keys, SLICE)
-        merged[name] = _merge(aggregate, frame, F.col(name), F.col(f"carried_{name}"))
-    offsets = summaries.withColumns(carried).drop(*columns)
-    return scanned.join(offsets, pieces).withColumns(merged).drop(*carried)
+    totals, carried, merged = [], {}, {}
+    for name, (aggregate, expression, frame) in columns.items():
+        carry = f"carried_{name}"
+        totals.append(F.expr(f"{aggregate}({expression}) AS {carry}"))
+        carried[carry] = Running(aggregate, carry, "before" if frame == "through" else frame)
+        merged[name] = F.expr(carry if frame == "whole" else _MERGES[aggregate].format(name, carry))
+    offsets = scan_pieces(rows.groupBy(*piece).agg(*totals), keys, SLICE, **carried)
+    return scanned.join(offsets, piece).withColumns(merged).drop(*carried)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: str, name: str, longest: int) -> DataFrame:
     """Add column ``name``: each row's position in its group, from 0."""
-    position = {name: Running("sum", F.lit(1), "before")}
-    scanned = running(with_slices(rows, keys, order, longest), keys, order, **position)
-    return scanned.withColumn(name, F.col(name).cast("int")).drop(SLICE)
-
-
-def _over(spec: Running, keys: Sequence[str], order: str) -> Column:
-    # Spark evaluates a frame that ends at the last row in quadratic time, so "after" scans backward.
-    ordering = F.desc(order) if spec.frame == "after" else F.asc(order)
-    window = Window.partitionBy(*keys).orderBy(ordering)
-    frame = window.rowsBetween(Window.unboundedPreceding, _FRAME_ENDS[spec.frame])
-    result = _AGGREGATES[spec.aggregate](spec.column).over(frame)
-    return F.coalesce(result, F.lit(0)) if spec.aggregate == "sum" else result
-
-
-def _merge(aggregate: str, frame: str, local: Column, carried: Column) -> Column:
-    if frame == "whole":
-        return carried
-    if aggregate == "sum":
-        return local + carried
-    return F.least(local, carried) if aggregate == "min" else F.greatest(local, carried)
+    sliced = with_slices(rows, keys, order, longest)
+    scanned = running(sliced, keys, order, **{name: Running("sum", "1", "before")})
+    return scanned.withColumn(name, F.expr(f"int({name})")).drop(SLICE)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,14 +29,21 @@ class Pinned:
         """Whether the table is within the session's broadcast limit."""
         return self.n_bytes <= Limits.of(self.df.sparkSession).broadcast_bytes
 
-    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join this table to ``rows``: by broadcast if it is small, by a salted shuffle if not."""
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
+        """Join this table to ``rows``: by broadcast if it is small, by a shuffle if not.
+
+        The shuffle looks for hot keys and salts them, unless ``rows`` is known not to be ``skewed``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.df), list(on), how)
-        if rows.isStreaming:
+        if rows.isStreaming or not skewed:
             return rows.join(self.df.hint("merge"), list(on), how)
         return _salted_join(rows, self.df, list(on), how)
 
+    def reduced_to(self, df: DataFrame) -> Pinned:
+        """A table derived from this one that can't be larger. It is measured only if that matters."""
+        return replace(self, df=df) if self.is_small else pin(df)
+
 
 def pin(df: DataFrame, **stats: Column) -> Pinned:
     """Checkpoint a table, measuring its size and the given aggregates in the same pass."""
@@ -44,23 +51,23 @@ def pin(df: DataFrame, **stats: Column) -> Pinned:
     observation = Observation()
     saved = df.observe(
         observation,
-        F.count("*").alias("pinned_rows"),
-        F.sum(_row_bytes(df.schema)).alias("pinned_bytes"),
+        F.expr("count(*) AS pinned_rows"),
+        F.expr(f"sum({_row_bytes(df.schema)}) AS pinned_bytes"),
         *(aggregate.alias(name) for name, aggregate in stats.items()),
     ).checkpoint()
     seen = dict(observation.get)
     return Pinned(saved, seen.pop("pinned_rows"), seen.pop("pinned_bytes") or 0, seen)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """A row's size in a hash table, for scalars, strings and arrays of numbers."""
-    size = F.lit(8 * (len(schema) + 4)).cast("long")
+def _row_bytes(schema: StructType) -> str:
+    """SQL for a row's size in a hash table, for scalars, strings and arrays of numbers."""
+    terms = [f"{8 * (len(schema) + 4)}L"]
     for field in schema:
         if isinstance(field.dataType, ArrayType):
-            size += 8 * F.zeroifnull(F.array_size(field.name)).cast("long")
+            terms.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
         elif isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name))
-    return size
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+    return " + ".join(terms)
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:

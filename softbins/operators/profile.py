@@ -53,7 +53,7 @@ def class_entropy(rows: DataFrame, by: Sequence[str], weight: str | None = None)
     return per_class.groupBy(*by).agg(
         F.sum(mass).alias("mass"),
         F.count_if(mass > 0).cast("int").alias("n_classes"),
-        entropy(mass).alias("entropy"),
+        entropy("class_mass").alias("entropy"),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,13 @@ def list_cores(cores: DataFrame) -> DataFrame:
     return cores.select(*others, F.posexplode_outer("cores").alias("pos", "core")).fillna(0, "pos")
 
 
+def with_features(cores: DataFrame, groups: DataFrame, features: Column) -> DataFrame:
+    """List each of ``groups`` with all its ``features``. Those that had no edges are discarded."""
+    expected = groups.withColumn("feature", F.explode(features))
+    listed = expected.join(cores, expected.columns, "left")
+    return listed.withColumn("cores", F.coalesce("cores", F.array()))
+
+
 def model_complexity(cores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All complexity figures in one row. The narrower reports below describe them."""
     feature, n_sets = F.col("feature"), F.size("cores")

@@ -11,14 +11,15 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from softbins.functions.entropy import entropy, mdl_threshold
+from softbins.functions.entropy import entropy, mdl_threshold, total_bits
 from softbins.functions.kernels import TIE
 from softbins.functions.numeric import progress
 from softbins.operators.contingency import ContingencyTable
-from softbins.operators.ordered import SLICE, Running, running, slice_keys
+from softbins.operators.ordered import SLICE, Running, running, scan_pieces, slice_keys
+from softbins.session import Limits
 
 # A gain below this is floating-point residue and is reported as 0.
 NEGLIGIBLE_GAIN = 1e-9
@@ -26,7 +27,7 @@ NEGLIGIBLE_GAIN = 1e-9
 
 def valid_nodes(table: ContingencyTable, ranges: DataFrame) -> DataFrame:
     """The ranges that can be scored: they aren't empty and each of their bins has an edge."""
-    sized = table.grid.extents().attach(ranges, table.grid.keys)
+    sized = table.grid.extents.attach(ranges, table.grid.keys)
     return sized.where("0 <= lo AND lo < hi AND hi <= n_edges").select(*ranges.columns)
 
 
@@ -34,32 +35,30 @@ def eligible_splits(table: ContingencyTable, nodes: DataFrame, min_ratio: float
     """The positions ``k`` with more than ``min_ratio`` of all rows on both sides, with those counts."""
     node = [*nodes.columns, "min_rows"]
     cells = _node_cells(table, table.with_min_rows(nodes, min_ratio), node)
-    bins = cells.groupBy(*slice_keys(cells, node), F.col("bin").alias("k")).agg(F.sum("n").alias("n"))
-    sides = running(
-        bins, node, "k", n_left=Running("sum", "n", "before"), total=Running("sum", "n", "whole")
-    ).withColumn("n_right", F.col("total") - F.col("n_left"))
-    return sides.where(_is_eligible()).select(*nodes.columns, "k", "n_left", "n_right")
+    bins = cells.groupBy(*slice_keys(cells, node), F.expr("bin AS k")).agg(F.expr("sum(n) AS n"))
+    sides = running(bins, node, "k", n_left=Running("sum", "n", "before"), total=Running("sum", "n", "whole"))
+    eligible = sides.where("least(n_left, total - n_left) > min_rows")
+    return eligible.select(*nodes.columns, "k", "n_left", F.expr("total - n_left AS n_right"))
 
 
 def two_set_cardinality(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
     """Each class's mass in the two sets that peak at a node's ends: ``set_id, label, cardinality``."""
-    cells = _triangle_cells(table, nodes)
-    per_class = cells.groupBy(*nodes.columns, "label").agg(
-        F.array(*(F.sum(F.col("n") * F.col(side)) for side in ("fall", "rise"))).alias("masses")
-    )
-    sets = per_class.select("*", F.posexplode("masses").alias("set_id", "cardinality"))
+    per_class = _class_totals(_triangle_cells(table, nodes), nodes.columns)
+    sets = per_class.selectExpr("*", "posexplode(array(fall, rise)) AS (set_id, cardinality)")
     return sets.select(*nodes.columns, "set_id", "label", "cardinality")
 
 
 def three_set_cardinality(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
     """Each class's mass in the three sets of every split: ``k, set_id, label, cardinality``."""
-    return _fuzzy_masses(table, nodes).select(*nodes.columns, "k", "set_id", "label", "cardinality")
+    masses = _fuzzy_masses(_triangle_cells(table, nodes), nodes.columns)
+    return masses.select(*nodes.columns, "k", "set_id", "label", "cardinality")
 
 
 def weighted_fuzzy_entropy(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
     """The mass-weighted mean class entropy of every split of a node with rows: ``k, entropy``."""
-    scores = _scores(_fuzzy_masses(table, nodes), nodes.columns)
-    return scores.where("n_left + n_right > 0").select(*nodes.columns, "k", "entropy")
+    node = nodes.columns
+    scores = _scores(_fuzzy_masses(_triangle_cells(table, nodes), node), node)
+    return scores.where("n_left + n_right > 0").select(*node, "k", "entropy")
 
 
 def best_split(table: ContingencyTable, nodes: DataFrame, crisp: bool = False) -> DataFrame:
@@ -68,153 +67,121 @@ def best_split(table: ContingencyTable, nodes: DataFrame, crisp: bool = False) -
     A candidate leaves more than ``min_rows`` rows on both sides, or any if ``nodes`` has no such
     column. Adds ``k``, ``prior_entropy``, ``split_entropy`` and ``gain``, and for ``mdl_test``
     also ``n_rows``, ``n_classes`` and ``set_cost``. With ``crisp`` the sets are two sharp halves.
+
+    The prior is the plain class entropy, except that a fuzzy node other than its feature's root
+    already carries two sets, and starts from their entropy.
     """
-    node = nodes.columns
-    masses = _crisp_masses(table, nodes) if crisp else _fuzzy_masses(table, nodes)
-    scores = _scores(masses, node)
-    if "min_rows" not in node:
-        scores = scores.withColumn("min_rows", F.lit(0))
-    scores = scores.where(_is_eligible())
+    node, cells = nodes.columns, _triangle_cells(table, nodes)
+    scores = _scores((_crisp_masses if crisp else _fuzzy_masses)(cells, node), node)
+    scores = scores.where(f"least(n_left, n_right) > {'min_rows' if 'min_rows' in node else 0}")
     if SLICE in scores.columns:
         scores = _contenders(scores, [*node, SLICE])
-    winner = F.min(F.struct("k", F.col("entropy").alias("split_entropy"), "set_cost"))
-    best = _contenders(scores, node).groupBy(*node).agg(winner.alias("best")).select(*node, "best.*")
-    gain = F.col("prior_entropy") - F.col("split_entropy")
-    return best.join(_priors(table, nodes, crisp), node).withColumn("gain", gain)
+    leftmost = F.expr("min(struct(k, entropy AS split_entropy, set_cost)) AS best")
+    best = _contenders(scores, node).groupBy(*node).agg(leftmost)
+
+    unsplit = _class_totals(cells, node).groupBy(*node).agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("count_if(n > 0) AS n_classes"),
+        entropy("n").alias("plain"),
+        (total_bits("fall") + total_bits("rise")).alias("two_set_bits"),
+    )
+    prior = f"if({crisp} OR (lo = 0 AND hi = n_edges - 1), plain, two_set_bits / n_rows) AS prior_entropy"
+    return (
+        table.grid.extents.attach(best.join(unsplit.hint("merge"), node), table.grid.keys, skewed=False)
+        .select(*node, "best.*", "n_rows", "n_classes", F.expr(prior))
+        .selectExpr("*", "prior_entropy - split_entropy AS gain")
+    )
 
 
 def mdl_test(best: DataFrame, min_gain: float | Column = 1e-6) -> DataFrame:
     """Add ``threshold`` and ``accepted``: whether a best split shortens the data's description."""
-    terms = (F.col(name) for name in ("n_rows", "n_classes", "prior_entropy", "set_cost"))
-    gain = F.col("gain")
-    tested = best.withColumn("threshold", mdl_threshold(*terms))
-    return tested.withColumn("accepted", (gain > min_gain) & (gain >= F.col("threshold")))
+    tested = best.withColumn("threshold", mdl_threshold("n_rows", "n_classes", "prior_entropy", "set_cost"))
+    return tested.withColumn("accepted", (tested["gain"] > min_gain) & F.expr("gain >= threshold"))
 
 
-def reported_gain(gain: Column) -> Column:
-    """A gain with losses and floating-point residue shown as 0."""
-    return F.when(gain >= NEGLIGIBLE_GAIN, gain).otherwise(0.0)
-
-
-def _is_eligible() -> Column:
-    return F.least("n_left", "n_right") > F.col("min_rows")
+def reported_gain(gain: str) -> Column:
+    """A gain with nulls, losses and floating-point residue shown as 0."""
+    return F.expr(f"if({gain} >= {NEGLIGIBLE_GAIN}, {gain}, 0D)")
 
 
 def _node_cells(table: ContingencyTable, nodes: DataFrame, node: Sequence[str]) -> DataFrame:
     """The cells of each node, partitioned once for all the windows and aggregates that follow."""
-    cells = table.within(nodes)
-    if table.grid.is_paged:
-        cells = cells.withColumn(SLICE, table.grid.page_of(F.col("bin")))
+    cells, limits = table.within(nodes), Limits.of(nodes.sparkSession)
+    if (table.grid.longest + 1) * table.n_classes > limits.task_rows:
+        cells = cells.withColumn(SLICE, F.expr(f"bin div {max(limits.slice_rows // table.n_classes, 1)}"))
     return cells.repartition(*slice_keys(cells, node))
 
 
 def _triangle_cells(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
     """Node cells with their memberships ``fall`` and ``rise`` in the sets at the node's ends."""
-    ends = table.grid.edge_at(table.grid.edge_at(nodes, F.col("lo"), "start"), F.col("hi") - 1, "end")
-    edge, start, end = F.col("edge"), F.col("start"), F.col("end")
+    ends = table.grid.edge_at(table.grid.edge_at(nodes, "lo", "low_end"), "hi - 1", "high_end")
     return _node_cells(table, ends, nodes.columns).withColumns(
         {
-            "rise": F.zeroifnull(progress(edge, start, end)),
-            "fall": F.abs(F.zeroifnull(progress(edge, end, start))),
+            "rise": F.zeroifnull(progress("edge", "low_end", "high_end")),
+            "fall": F.zeroifnull(progress("edge", "high_end", "low_end")),
         }
     )
 
 
-def _fuzzy_masses(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
+def _class_totals(cells: DataFrame, node: Sequence[str]) -> DataFrame:
+    """Each class's rows ``n`` in a node, and their masses ``fall`` and ``rise`` in its end sets."""
+    sums = ("sum(n) AS n", "sum(n * fall) AS fall", "sum(n * rise) AS rise")
+    return cells.groupBy(*node, "label").agg(*map(F.expr, sums))
+
+
+def _fuzzy_masses(cells: DataFrame, node: Sequence[str]) -> DataFrame:
     """Three masses per cell, taking the cell's bin as the middle peak."""
-    n, rise, fall = F.col("n"), F.col("rise"), F.col("fall")
     peaks = running(
-        _triangle_cells(table, nodes),
-        [*nodes.columns, "label"],
+        cells,
+        [*node, "label"],
         "bin",
-        before=Running("sum", n, "before"),
-        after=Running("sum", n, "after"),
-        risen=Running("sum", n * rise, "before"),
-        fallen=Running("sum", n * fall, "after"),
-    ).where((rise > 0) & (fall > 0))
-    from_left, from_right = F.try_divide("risen", rise), F.try_divide("fallen", fall)
+        n_before=Running("sum", "n", "before"),
+        n_after=Running("sum", "n", "after"),
+        risen=Running("sum", "n * rise", "before"),
+        fallen=Running("sum", "n * fall", "after"),
+    ).where("rise > 0 AND fall > 0")
+
+    def outer(n_rows: str, in_middle: str) -> str:
+        # Whether a class is present must follow from the exact counts, not from a rounded difference.
+        return f"if({n_rows} > 0, greatest({n_rows} - {in_middle}, {sys.float_info.min}), 0D)"
+
     return _one_row_per_set(
         peaks,
-        _outer_mass(F.col("before"), from_left),
-        from_left + n + from_right,
-        _outer_mass(F.col("after"), from_right),
+        outer("n_before", "risen / rise"),
+        "risen / rise + n + fallen / fall",
+        outer("n_after", "fallen / fall"),
     )
 
 
-def _outer_mass(n_rows: Column, in_middle: Column) -> Column:
-    """What the rows on one side of the peak leave to the outer set: positive if there are any."""
-    remainder = F.greatest(n_rows - in_middle, F.lit(sys.float_info.min))
-    return F.when(n_rows > 0, remainder).otherwise(0.0)
-
-
-def _crisp_masses(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
+def _crisp_masses(cells: DataFrame, node: Sequence[str]) -> DataFrame:
     """Two masses per cell, cutting just above the cell's bin."""
-    cuts = running(
-        _node_cells(table, nodes, nodes.columns),
-        [*nodes.columns, "label"],
-        "bin",
-        before=Running("sum", "n", "before"),
-        after=Running("sum", "n", "after"),
-    )
-    return _one_row_per_set(cuts, F.col("before") + F.col("n"), F.col("after"))
+    sides = {"n_before": Running("sum", "n", "before"), "n_after": Running("sum", "n", "after")}
+    return _one_row_per_set(running(cells, [*node, "label"], "bin", **sides), "n_before + n", "n_after")
 
 
-def _one_row_per_set(cells: DataFrame, *masses: Column) -> DataFrame:
-    return cells.select(
-        "*",
-        (F.col("bin") + 1).alias("k"),
-        F.posexplode(F.array(*masses)).alias("set_id", "cardinality"),
-    )
+def _one_row_per_set(cells: DataFrame, *masses: str) -> DataFrame:
+    sets = f"posexplode(array({', '.join(masses)})) AS (set_id, cardinality)"
+    return cells.selectExpr("*", "bin + 1 AS k", sets)
 
 
 def _scores(masses: DataFrame, node: Sequence[str]) -> DataFrame:
     """One row per split: ``k, n_left, n_right, entropy, set_cost``."""
     split = [*slice_keys(masses, node), "k"]
-    mass = F.col("cardinality")
     sets = masses.groupBy(*split, "set_id").agg(
-        F.sum(F.col("before") + F.col("n")).alias("n_left"),
-        F.sum("after").alias("n_right"),
-        (entropy(mass) * F.sum(mass)).alias("bits"),
-        (entropy(mass) * F.count_if(mass > 0)).alias("cost"),
+        F.expr("sum(n_before + n) AS n_left"),
+        F.expr("sum(n_after) AS n_right"),
+        F.expr("sum(cardinality) AS mass"),
+        F.expr("count_if(cardinality > 0) AS n_classes"),
+        entropy("cardinality").alias("bits"),
     )
     return sets.groupBy(*split, "n_left", "n_right").agg(
-        F.try_divide(F.sum("bits"), F.col("n_left") + F.col("n_right")).alias("entropy"),
-        F.sum("cost").alias("set_cost"),
+        F.expr("try_divide(sum(mass * bits), n_left + n_right) AS entropy"),
+        F.expr("sum(n_classes * bits) AS set_cost"),
     )
 
 
 def _contenders(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The splits that tie with their group's best and beat every split to their left."""
-    in_order = Window.partitionBy(*group).orderBy("k")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    score = F.col("entropy")
-    leads = F.coalesce(score < F.min(score).over(earlier), F.lit(True))
-    ties = score <= F.min(score).over(everywhere) + TIE
-    return scores.withColumn("contends", leads & ties).where("contends")
-
-
-def _priors(table: ContingencyTable, nodes: DataFrame, crisp: bool) -> DataFrame:
-    """Each node before its split: ``n_rows, n_classes, prior_entropy``.
-
-    A fuzzy node other than its feature's root already carries two sets, whose entropy is the prior.
-    """
-    node = nodes.columns
-    n = F.col("n")
-    sizes = [F.sum(n).alias("n_rows"), F.count_if(n > 0).alias("n_classes")]
-    if crisp:
-        per_class = _node_cells(table, nodes, node).groupBy(*node, "label").agg(F.sum(n).alias("n"))
-        return per_class.groupBy(*node).agg(*sizes, entropy(n).alias("prior_entropy"))
-
-    per_class = (
-        _triangle_cells(table, nodes)
-        .groupBy(*node, "label")
-        .agg(F.sum(n).alias("n"), *(F.sum(n * F.col(side)).alias(side) for side in ("fall", "rise")))
-    )
-    bits = F.sum("fall") * entropy(F.col("fall")) + F.sum("rise") * entropy(F.col("rise"))
-    unsplit = per_class.groupBy(*node).agg(
-        *sizes, entropy(n).alias("plain"), F.try_divide(bits, F.sum(n)).alias("two_sets")
-    )
-    prior = F.expr("if(lo = 0 AND hi = n_edges - 1, plain, two_sets)")
-    sized = table.grid.extents().attach(unsplit, table.grid.keys)
-    return sized.select(*node, "n_rows", "n_classes", prior.alias("prior_entropy"))
+    lows = {"earlier": Running("min", "entropy", "before"), "lowest": Running("min", "entropy", "whole")}
+    compared = scan_pieces(scores, group, "k", **lows)
+    return compared.where(f"entropy <= lowest + {TIE} AND (earlier IS NULL OR entropy < earlier)")

@@ -7,24 +7,25 @@ which avoids a Spark job for each of the many small levels. Tasks see counts, ne
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from softbins.functions.kernels import split_tree
 from softbins.operators.contingency import ContingencyTable
 from softbins.operators.ordered import numbered
 from softbins.operators.pinned import pin
 from softbins.operators.scoring import best_split, mdl_test
-from softbins.session import Limits
+from softbins.session import Limits, max_tasks
 
-_SPLIT_FIELDS = "k int, depth int, lo int, hi int, gain double, threshold double, edge double"
+_SPLITS = "array<struct<k int, depth int, lo int, hi int, gain double, threshold double, edge double>>"
+# The search is heavy for the bytes that it reads, so its tasks are sized by cells instead.
+_CELLS_PER_TASK = 50_000
 
 
 def recursive_splits(
@@ -44,9 +45,31 @@ def recursive_splits(
     Both sides of a split must exceed ``min_ratio`` of the feature's rows, and its gain must
     exceed ``min_gain``. Either may be an expression of the key columns.
     """
-    if (table.grid.longest + 1) * table.n_classes <= Limits.of(table.counts.sparkSession).task_rows:
-        return _search_features(table, F.lit(min_ratio), F.lit(min_gain), crisp)
-    return _search_by_level(table, F.lit(min_ratio), F.lit(min_gain), crisp)
+    max_bins = Limits.of(table.counts.sparkSession).task_rows // max(table.n_classes, 1)
+    if table.grid.longest < max_bins and not table.grid.is_paged:
+        return _finish_in_tasks(_packed_roots(table, min_ratio, crisp), table, min_gain, crisp)
+
+    is_wide = F.expr(f"hi - lo > {max_bins}")
+    halves = "inline(array(struct(lo, k AS hi), struct(k AS lo, hi)))"
+    keys = table.grid.keys
+    nodes = table.with_min_rows(table.grid.extents.df.selectExpr(*keys, *_root("n_edges", crisp)), min_ratio)
+    found, narrow = [], []
+    while True:
+        level = pin(nodes, n_wide=F.count_if(is_wide))
+        narrow.append(level.df.where(~is_wide))
+        if not level.stats["n_wide"]:
+            break
+        tested = mdl_test(best_split(table, level.df.where(is_wide), crisp), min_gain)
+        accepted = pin(tested.where("accepted")).df
+        found.append(accepted)
+        nodes = accepted.selectExpr(*keys, "depth + 1 AS depth", halves, "min_rows")
+
+    leaves = _packed_nodes(table, reduce(DataFrame.unionByName, narrow))
+    splits = _finish_in_tasks(leaves, table, min_gain, crisp)
+    if found:
+        placed = table.grid.edge_at(reduce(DataFrame.unionByName, found), "k - 1" if crisp else "k", "edge")
+        splits = splits.unionByName(placed.select(*splits.columns))
+    return splits
 
 
 def partition_cores(
@@ -59,109 +82,69 @@ def partition_cores(
     """
     keys = list(table.grid.keys)
     splits = recursive_splits(table, min_ratio, min_gain)
-    inner = splits.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("inner"))
-    cores = F.concat(F.array("first_edge"), F.col("inner"), F.array("last_edge"))
-    features = table.grid.extents().df.join(inner, keys, "left")
-    return features.select(*keys, F.coalesce(cores, F.array()).alias("cores"))
+    peaks = splits.groupBy(*keys).agg(F.expr("sort_array(collect_list(edge)) AS peaks"))
+    cores = "coalesce(concat(array(first_edge), peaks, array(last_edge)), array()) AS cores"
+    return table.grid.extents.df.join(peaks.hint("merge"), keys, "left").selectExpr(*keys, cores)
 
 
 def crisp_cuts(table: ContingencyTable, min_ratio: float = 0.0, min_gain: float = 1e-6) -> DataFrame:
     """The classical sharp minimum-description-length cut points: ``keys, pos, cut``."""
     keys = table.grid.keys
     splits = pin(recursive_splits(table, min_ratio, min_gain, crisp=True))
-    cuts = numbered(splits.df, keys, "k", "pos", splits.n_rows)
-    return cuts.select(*keys, "pos", F.col("edge").alias("cut"))
+    return numbered(splits.df, keys, "k", "pos", splits.n_rows).selectExpr(*keys, "pos", "edge AS cut")
 
 
-def _search_features(
-    table: ContingencyTable, min_ratio: Column, min_gain: Column, crisp: bool
-) -> DataFrame:
-    """Search every feature from its root, each in one task."""
-    keys, page_size = table.grid.keys, table.grid.page_size
-    finish = _subtree_search(keys, crisp)
-
-    def search(counts: pa.Table, pages: pa.Table) -> pa.Table:
-        in_order = pages.sort_by("page")["points"]
-        edges = np.concatenate([page.values.to_numpy()[:page_size] for page in in_order])
-        min_rows = math.floor(pages["min_ratio"][0].as_py() * counts["n"].to_numpy().sum())
-        hi = len(edges) + 1 if crisp else len(edges) - 1
-        return finish(pages, counts, edges, 0, hi, 0, min_rows)
-
-    pages = table.grid.pages.df.select(
-        *(F.col(key).alias(key) for key in keys),
-        "page",
-        "points",
-        min_ratio.alias("min_ratio"),
-        min_gain.alias("min_gain"),
-    )
+def _root(n_edges: str, crisp: bool) -> list[str]:
+    return ["0 AS depth", "0 AS lo", f"{n_edges} {'+' if crisp else '-'} 1 AS hi"]
+
+
+def _packed_roots(table: ContingencyTable, min_ratio: float | Column, crisp: bool) -> DataFrame:
+    """One row per feature, whose size has been checked, with all its ``edges`` and ``cells``."""
+    keys = list(table.grid.keys)
     counts = table.counts if table.max_classes else table.saved.df
-    together = counts.groupBy(*keys).cogroup(pages.groupBy(*keys))
-    return together.applyInArrow(search, _split_schema(table))
+    packed = _by_key(counts, table, keys).agg(
+        F.expr("collect_list(struct(bin, label, n)) AS cells"),
+        F.floor(F.sum("n") * min_ratio).alias("min_rows"),
+    )
+    return packed.join(table.grid.pages.df.hint("merge"), keys).selectExpr(
+        *keys, *_root("size(points)", crisp), "min_rows", "points AS edges", "cells"
+    )
 
 
-def _search_by_level(
-    table: ContingencyTable, min_ratio: Column, min_gain: Column, crisp: bool
-) -> DataFrame:
-    """Split oversized nodes across the cluster until each remaining node fits in a task."""
-    grid, schema = table.grid, _split_schema(table)
-    max_bins = Limits.of(table.counts.sparkSession).task_rows // table.n_classes
-    is_wide = F.col("hi") - F.col("lo") > max_bins
-    roots = grid.extents().df.select(
-        *grid.keys,
-        F.lit(0).alias("depth"),
-        F.lit(0).alias("lo"),
-        (F.col("n_edges") + (1 if crisp else -1)).alias("hi"),
+def _packed_nodes(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
+    """One row per node, whose size has been checked, with its ``edges`` and ``cells``."""
+    return _by_key(table.within(nodes), table, nodes.columns).agg(
+        F.expr("sort_array(collect_set(struct(bin, edge))).edge AS edges"),
+        F.expr("collect_list(struct(bin, label, n)) FILTER (WHERE n > 0) AS cells"),
     )
-    halves = F.expr("inline(array(struct(lo, k AS hi), struct(k AS lo, hi)))")
 
-    found, narrow = [], []
-    nodes = table.with_min_rows(roots, min_ratio)
-    while True:
-        level = pin(nodes, n_wide=F.count_if(is_wide))
-        narrow.append(level.df.where(~is_wide))
-        if not level.stats["n_wide"]:
-            break
-        tested = mdl_test(best_split(table, level.df.where(is_wide), crisp), min_gain)
-        accepted = pin(tested.where("accepted")).df
-        found.append(grid.edge_at(accepted, F.col("k") - int(crisp), "edge").select(*schema.names))
-        nodes = accepted.select(*grid.keys, (F.col("depth") + 1).alias("depth"), halves, "min_rows")
-
-    finish = _subtree_search(grid.keys, crisp)
-
-    def search(cells: pa.Table) -> pa.Table:
-        lo, hi, depth, min_rows = (cells[name][0].as_py() for name in ("lo", "hi", "depth", "min_rows"))
-        edges = np.empty(hi - lo)
-        edges[cells["bin"].to_numpy() - lo] = cells["edge"].to_numpy()
-        return finish(cells, cells, edges, lo, hi, depth, min_rows)
-
-    cells = table.within(reduce(DataFrame.unionByName, narrow)).withColumn("min_gain", min_gain)
-    found.append(cells.groupBy(*grid.keys, "lo").applyInArrow(search, schema))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _subtree_search(keys: Sequence[str], crisp: bool) -> Callable[..., pa.Table]:
-    """The function with which a task turns one node's cells into the splits of its subtree."""
-
-    def finish(
-        node: pa.Table, cells: pa.Table, edges: np.ndarray, lo: int, hi: int, depth: int, min_rows: int
-    ) -> pa.Table:
-        bins = cells["bin"].to_numpy()
-        labels, classes = np.unique(cells["label"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(labels), hi - lo))
-        inside = bins < hi
-        counts[classes[inside], bins[inside] - lo] = cells["n"].to_numpy()[inside]
-        splits = list(split_tree(edges, counts, depth, min_rows, node["min_gain"][0].as_py(), crisp))
-        columns = {key: pa.repeat(node[key][0], len(splits)) for key in keys}
-        for name, shift in (("k", lo), ("depth", 0), ("lo", lo), ("hi", lo)):
-            columns[name] = pa.array([getattr(split, name) + shift for split in splits], pa.int32())
-        for name in ("gain", "threshold"):
-            columns[name] = pa.array([getattr(split, name) for split in splits], pa.float64())
-        columns["edge"] = pa.array([edges[split.k - crisp] for split in splits], pa.float64())
-        return pa.table(columns)
-
-    return finish
-
-
-def _split_schema(table: ContingencyTable) -> StructType:
-    keys = [table.grid.pages.df.schema[key] for key in table.grid.keys]
-    return StructType([*keys, *StructType.fromDDL(_SPLIT_FIELDS)])
+
+def _by_key(cells: DataFrame, table: ContingencyTable, keys: list[str]) -> GroupedData:
+    n_cells = table.grid.pages.n_bytes // 8 * table.n_classes
+    n_tasks = min(n_cells // _CELLS_PER_TASK + 1, max_tasks(cells.sparkSession))
+    return cells.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def _finish_in_tasks(
+    packed: DataFrame, table: ContingencyTable, min_gain: float | Column, crisp: bool
+) -> DataFrame:
+    """The splits of the whole subtree below each packed node."""
+    result_type = DataType.fromDDL(_SPLITS)
+    arrow_type = to_arrow_type(result_type)
+
+    def subtree(node: pa.StructScalar) -> list[tuple]:
+        depth, lo, hi, min_rows, gain = (node[field].as_py() for field in range(5))
+        bins, labels, n = (field.to_numpy(zero_copy_only=False) for field in node["cells"].values.flatten())
+        classes, class_ids = np.unique(labels, return_inverse=True)
+        counts, inside = np.zeros((len(classes), hi - lo)), bins < hi
+        counts[class_ids[inside], bins[inside] - lo] = n[inside]
+        edges = node["edges"].values.to_numpy(zero_copy_only=False)
+        return list(split_tree(edges, counts, lo, depth, min_rows, gain, crisp))
+
+    @F.arrow_udf(result_type)
+    def subtrees(nodes: pa.Array) -> pa.Array:
+        return pa.array([subtree(node) for node in nodes], arrow_type)
+
+    node = F.struct("depth", "lo", "hi", "min_rows", F.lit(min_gain).alias("min_gain"), "edges", "cells")
+    # Unlike `inline`, `inline_outer` brings no filter that would call the function a second time.
+    return packed.select(*table.grid.keys, F.inline_outer(subtrees(node))).where("k IS NOT NULL")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from softbins.functions.numeric import all_finite, count_classes, is_finite
+from softbins.functions.numeric import all_finite, count_classes
 from softbins.operators.pinned import pin
 from softbins.settings import NAMES, RANGES, FitSettings
 
@@ -30,13 +29,17 @@ SETTING_COLUMNS = (
 )
 
 
+
 class InvalidInput(ValueError):
     """The data is empty or contradicts what was declared about it."""
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The usable rows of a labelled table, with the sizes that a fit plans by."""
+    """The usable rows of a labelled table, with the sizes that a fit plans by.
+
+    The sizes also bound every group of a grouped fit.
+    """
 
     rows: DataFrame
     n_rows: int
@@ -53,10 +56,8 @@ class TrainingSet:
 
 def is_usable(rows: DataFrame, width: int, labeled: bool = True) -> Column:
     """Whether a row has exactly ``width`` finite features and, if labelled, a proper label."""
-    usable = (F.size("features") == width) & all_finite("features")
-    if labeled:
-        usable = usable & F.col("label").isNotNull() & ~_non_finite_label(rows)
-    return F.coalesce(usable, F.lit(False))
+    has_label = f"label IS NOT NULL AND NOT {_non_finite_label(rows)}" if labeled else "true"
+    return (F.expr(f"{has_label} AND size(features) = {width}") & all_finite("features")).eqNullSafe(True)
 
 
 def usable_rows(rows: DataFrame, width: int, labeled: bool = True) -> DataFrame:
@@ -66,9 +67,7 @@ def usable_rows(rows: DataFrame, width: int, labeled: bool = True) -> DataFrame:
 
 def rejected_rows(rows: DataFrame, width: int, labeled: bool = True) -> DataFrame:
     """The other rows; ``reason`` lists the checks that each fails."""
-    checks = _row_checks(rows, width, labeled)
-    reason = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
-    return rows.where(~is_usable(rows, width, labeled)).withColumn("reason", reason)
+    return _with_reason(rows.where(~is_usable(rows, width, labeled)), width, labeled)
 
 
 def screen(
@@ -84,17 +83,19 @@ def screen(
     """
     width = num_features or _commonest_width(rows)
     usable = is_usable(rows, width)
+    marked = rows.withColumn("is_usable", usable)
     metrics = [
-        F.count("*").alias("n_read"),
-        F.count_if(F.size("features") == width).alias("n_of_width"),
-        F.count_if(usable).alias("n_rows"),
-        count_classes(F.when(usable, F.col("label"))).alias("n_classes"),
+        F.expr("count(*) AS n_read"),
+        F.expr(f"count_if(size(features) = {width}) AS n_of_width"),
+        F.expr("count_if(is_usable) AS n_rows"),
+        count_classes("if(is_usable, label, NULL)").alias("n_classes"),
     ]
     if quarantine is None:
-        seen = rows.agg(*metrics).first()
+        seen = marked.agg(*metrics).first()
     else:
         observation = Observation()
-        rejected_rows(rows.observe(observation, *metrics), width).write.parquet(quarantine, "append")
+        rejected = marked.observe(observation, *metrics).where("NOT is_usable")
+        _with_reason(rejected.drop("is_usable"), width).write.parquet(quarantine, "append")
         seen = observation.get
 
     if not seen["n_read"]:
@@ -120,10 +121,12 @@ def validate_input(
     ``unknown_label`` rows whose label no usable row has, and ``class_count`` is the distance from
     the declared number of classes. Empty input is refused; ``strict`` refuses any violation.
     """
-    checks = {**_row_checks(rows, num_features), "invalid_rows": ~is_usable(rows, num_features)}
-    label = F.when(~_non_finite_label(rows), F.col("label")).alias("class")
-    per_class = rows.groupBy(label).agg(
-        F.count("*").alias("n"), *(F.count_if(fails).alias(name) for name, fails in checks.items())
+    checks = {**_row_checks(rows, num_features), "invalid_rows": "true"}
+    counts = (F.expr(f"count_if(NOT is_usable AND ({fails})) AS {name}") for name, fails in checks.items())
+    per_class = (
+        rows.withColumn("is_usable", is_usable(rows, num_features))
+        .groupBy(F.expr(f"if({_non_finite_label(rows)}, NULL, label) AS class"))
+        .agg(F.count("*").alias("n"), *counts)
     )
     known = F.col("n") > F.col("invalid_rows")
     unknown = F.when(F.col("class").isNotNull() & ~known, F.col("n")).otherwise(0)
@@ -168,24 +171,26 @@ def validate_settings(settings: DataFrame, n_features: int, n_classes: int) -> D
     )
 
 
-def _row_checks(rows: DataFrame, width: int, labeled: bool = True) -> dict[str, Column]:
-    """For each check, a condition that is true where a row fails it."""
-    features = F.col("features")
-    checks = {}
-    if labeled:
-        checks = {"null_label": F.col("label").isNull(), "non_finite_label": _non_finite_label(rows)}
+def _with_reason(rows: DataFrame, width: int, labeled: bool = True) -> DataFrame:
+    failed = (f"if({fails}, '{name}', NULL)" for name, fails in _row_checks(rows, width, labeled).items())
+    return rows.withColumn("reason", F.expr(f"concat_ws(',', {', '.join(failed)})"))
+
+
+def _row_checks(rows: DataFrame, width: int, labeled: bool = True) -> dict[str, str]:
+    """For each check, a SQL condition that is true where a row fails it."""
+    checks = {"null_label": "label IS NULL", "non_finite_label": _non_finite_label(rows)} if labeled else {}
     return checks | {
-        "null_features": features.isNull(),
-        "wrong_width": F.array_size(features) != width,
-        "null_value": F.exists(features, F.isnull),
-        "nan_value": F.array_contains(features, math.nan),
-        "infinite_value": F.array_contains(features, math.inf) | F.array_contains(features, -math.inf),
+        "null_features": "features IS NULL",
+        "wrong_width": f"array_size(features) != {width}",
+        "null_value": "exists(features, entry -> entry IS NULL)",
+        "nan_value": "array_contains(features, double('nan'))",
+        "infinite_value": "arrays_overlap(features, array(double('inf'), double('-inf')))",
     }
 
 
-def _non_finite_label(rows: DataFrame) -> Column:
+def _non_finite_label(rows: DataFrame) -> str:
     is_float = isinstance(rows.schema["label"].dataType, (DoubleType, FloatType))
-    return ~is_finite("label") if is_float else F.lit(False)
+    return "(label IN (double('nan'), double('inf'), double('-inf')))" if is_float else "false"
 
 
 def _commonest_width(rows: DataFrame) -> int:

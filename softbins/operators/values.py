@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -28,25 +28,27 @@ def as_vectors(table: DataFrame, features: str | Sequence[str] = "features") ->
 
 
 def feature_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Iterable[int] = ()
+    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] | Column = ()
 ) -> DataFrame:
-    """One row per vector entry: ``keep, feature, value``.
-
-    Categorical features are left out, and the others keep their original indexes.
-    """
-    values = rows.select(*dict.fromkeys(keep), F.posexplode("features").alias("feature", "value"))
-    if left_out := list(categorical):
-        values = values.where(~F.col("feature").isin(left_out))
-    return values.withColumn("value", as_double(F.col("value")))
+    """One row per vector entry, ``keep, feature, value``, without the categorical features."""
+    values = rows.select(*dict.fromkeys(keep), F.expr("posexplode(features) AS (feature, value)"))
+    return continuous_features(values, categorical).withColumn("value", as_double("value"))
 
 
 def finite_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Iterable[int] = ()
+    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] | Column = ()
 ) -> DataFrame:
     """``feature_values`` of unscreened rows. A missing entry doesn't affect the rest of its row."""
     return feature_values(rows, keep, categorical).where(is_finite("value"))
 
 
+def continuous_features(table: DataFrame, categorical: Sequence[int] | Column) -> DataFrame:
+    """Drop the rows of the listed features. The others keep their original indexes."""
+    if isinstance(categorical, Column):
+        return table.where(~F.array_contains(categorical, table["feature"]))
+    return table.where(~table["feature"].isin(list(categorical))) if categorical else table
+
+
 def select_features(rows: DataFrame, features: Sequence[int]) -> DataFrame:
     """Reduce each vector to the given features, in that order."""
     entries = ", ".join(f"features[{int(feature)}]" for feature in features)

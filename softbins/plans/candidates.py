@@ -47,13 +47,17 @@ def candidate_edges(
 ) -> DataFrame:
     """Propose edges from a repeatable tenth of the readings, under each strategy."""
     names = [canonical_name("strategy", strategy) for strategy in strategies]
-    drawn = is_drawn(inputs.SAMPLE_FRACTION, "point_id")
-    points = inputs.labeled_points(spark, data_dir).withColumn("drawn", drawn)
-    values, n_rows = _continuous(points, "batch_id", "drawn"), _n_stored(spark, data_dir)
+    points, n_rows = inputs.labeled_points(spark, data_dir), _n_stored(spark, data_dir)
 
     def propose(strategy: str) -> DataFrame:
         grid = edges.candidate_edges(
-            values, strategy, BY_BATCH.max_bins, shard_by=["batch_id"], drawn=F.col("drawn"), n_rows=n_rows
+            points,
+            strategy,
+            BY_BATCH.max_bins,
+            BY_BATCH.categorical,
+            shard_by=BY_BATCH.shard_by,
+            drawn=is_drawn(inputs.SAMPLE_FRACTION, BY_BATCH.sample_key),
+            n_rows=n_rows,
         )
         return grid.edges().select(F.lit(strategy).alias("strategy"), "*")
 

@@ -26,9 +26,8 @@ def assign_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_uniform_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every continuous value into one of equally wide, left-closed bins over its range."""
     points = inputs.labeled_points(spark, data_dir)
-    values = feature_values(points, ["point_id"], inputs.BY_BATCH.categorical)
-    grid = candidate_edges(values, EQUI_WIDTH, inputs.BY_BATCH.max_bins)
-    return contingency.assign_uniform_bins(values, grid).drop("value")
+    grid = candidate_edges(points, EQUI_WIDTH, inputs.BY_BATCH.max_bins, inputs.BY_BATCH.categorical)
+    return contingency.assign_uniform_bins(feature_values(points, ["point_id"]), grid).drop("value")
 
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:

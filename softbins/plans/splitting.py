@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from softbins.operators import scoring, search
 from softbins.operators.contingency import ContingencyTable
@@ -39,14 +38,14 @@ def weighted_fuzzy_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best middle peak in each range, with the entropy before and after and the gain."""
     best = scoring.best_split(*_requested_nodes(spark, data_dir))
-    gain = scoring.reported_gain(F.col("gain")).alias("gain")
+    gain = scoring.reported_gain("gain").alias("gain")
     return best.select("range_id", "k", "prior_entropy", "split_entropy", gain)
 
 
 def mdl_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide by minimum description length whether each range's best split is worth making."""
     tested = scoring.mdl_test(scoring.best_split(*_requested_nodes(spark, data_dir)))
-    gain = scoring.reported_gain(F.col("gain")).alias("gain")
+    gain = scoring.reported_gain("gain").alias("gain")
     return tested.select("range_id", "k", "n_rows", gain, "threshold", "accepted")
 
 

@@ -17,12 +17,14 @@ def add_counts(folder: str, load: int, table: ContingencyTable, classes: DataFra
     """Add a load's counts to those stored in ``folder`` and return the stored table.
 
     The first load also stores its edges and its declared ``classes`` (a table of ``label``), and
-    a later load is refused if either differs. The result is ``keys, bin, label, n_stored,
-    n_added, n``, where ``n_added`` is the share of the latest load.
+    a later load is refused if either differs, as is a load with an undeclared label. The result is
+    ``keys, bin, label, n_stored, n_added, n``, where ``n_added`` is the share of the latest load.
     """
     spark = table.counts.sparkSession
     counts = VersionedTable(spark, f"{folder}/counts")
     if _is_new(counts, load):
+        if not table.counts.join(classes, "label", "anti").isEmpty():
+            raise InvalidInput(f"load {load} has a label that was not declared")
         for name, declared in {"edges": table.grid.edges(), "classes": classes}.items():
             stored = VersionedTable(spark, f"{folder}/{name}")
             if not stored.commit(declared, 0):

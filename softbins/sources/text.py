@@ -47,7 +47,7 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
         "malformed_line": numbers.isNull(),
         "index_out_of_range": (F.array_min(indexes) < 1) | (F.array_max(indexes) > num_features),
         "indexes_not_ascending": indexes != F.sort_array(F.array_distinct(indexes)),
-        "number_too_large": ~all_finite(numbers),
+        "number_too_large": ~all_finite("numbers"),
     }
     features = F.concat(F.flatten(F.transform(indexes, entry)), tail)
     skipped = (line == "") | line.startswith("#")
@@ -69,7 +69,7 @@ def parse_csv(lines: DataFrame, num_features: int) -> DataFrame:
     problems = {
         "wrong_field_count": F.size("fields") != num_features + 1,
         "not_a_number": numbers.isNull(),
-        "number_too_large": ~all_finite(numbers),
+        "number_too_large": ~all_finite("numbers"),
     }
     label, features = numbers[num_features], F.slice(numbers, 1, num_features)
     return _judged(tokenized, lines.columns, line == "", problems, label, features)

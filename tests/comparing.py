@@ -1,6 +1,8 @@
 """Comparing a DataFrame with expected rows or with a DuckDB query."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def rows_of(df, *columns):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def assert_rows(df, expected):
     """The DataFrame holds these rows, in any order, up to rounding in computed doubles."""
     found, expected = rows_of(df), sorted(map(tuple, expected), key=_sort_key)
