@@ -19,7 +19,7 @@ def train_linear(
     rows: DataFrame,
     encoder: FuzzyEncoder,
     classes: StringIndexerModel | None = None,
-    max_iterations: int = 30,
+    max_iterations: int = 15,
     regularization: float = 1e-4,
 ) -> PipelineModel:
     """Train on usable labelled rows. The result adds ``predicted``, a label, and can be saved."""

@@ -38,7 +38,7 @@ class FuzzyTree:
 
     @classmethod
     def train(
-        cls, rows: DataFrame, sets: Grid, max_depth: int = 3, min_mass: float = 200.0, min_gain: float = 0.01
+        cls, rows: DataFrame, sets: Grid, max_depth: int = 3, min_mass: float = 20.0, min_gain: float = 0.01
     ) -> FuzzyTree:
         """Grow a tree on usable labelled rows.
 

@@ -18,7 +18,9 @@ from softbins.session import SLICES_PER_TASK, Limits
 
 SLICE = "slice"
 
-_MAX_SLICES_PER_GROUP = 100_000
+# Together these bound the sample that is gathered for a group, however large the group is.
+_MAX_SLICES_PER_GROUP = 50_000
+_SAMPLES_PER_SLICE = 32
 # Spark evaluates a frame that ends at the last row in quadratic time, so "after" scans backward.
 _FRAMES = {
     "before": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
@@ -60,18 +62,20 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: str, longest: int)
     """Add a ``slice`` column if a group is too large for one task; otherwise change nothing.
 
     ``order`` must be unique within a group, and no group may exceed ``longest`` rows. The slice
-    boundaries are values picked by hash, so they follow any distribution of the data.
+    boundaries are evenly spaced in a sample picked by hash, so they follow any distribution.
     """
     limits = Limits.of(rows.sparkSession)
     if longest <= limits.task_rows:
         return rows
-    spacing = max(limits.slice_rows, longest // _MAX_SLICES_PER_GROUP)
+    slice_rows = max(limits.slice_rows, longest // _MAX_SLICES_PER_GROUP)
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    spaced = f"filter(sort_array(collect_set(`{order}`)), (_, i) -> (i + 1) % {samples} = 0) AS pivots"
     pivots = pin(
-        rows.where(F.pmod(F.xxhash64(*keys, order), F.lit(spacing)) == 0)
+        rows.where(F.xxhash64(*keys, order) % (slice_rows // samples) == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(order)).alias("pivots"))
-        .where(F.size("pivots") >= SLICES_PER_TASK),
-        longest=F.max(F.size("pivots")),
+        .agg(F.expr(spaced))
+        .where(f"size(pivots) >= {SLICES_PER_TASK // 2}"),
+        longest=F.expr("max(size(pivots))"),
     )
     if not pivots.n_rows:
         return rows

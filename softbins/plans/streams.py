@@ -5,14 +5,16 @@ Running one again with the same ``out_dir`` resumes from its checkpoints.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from softbins.model import FuzzyModel
 from softbins.plans import inputs
 from softbins.plans.inputs import POINT_WIDTH
-from softbins.sources.files import glob
 from softbins.sources.tables import SCHEMAS, read_table, table_path
 from softbins.sources.text import write_line_files
+from softbins.sources.versioned import VersionedTable
 from softbins.streaming import jobs
 from softbins.streaming.run import catch_up, replay_table, watch_lines
 
@@ -22,9 +24,8 @@ N_BATCHES = 3
 def stream_ingest_libsvm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest arriving LibSVM files into a table of vectors, and count each file's lines by status."""
     job = jobs.LibsvmIngest(spark, inputs.output_folder(spark, out_dir), inputs.LIBSVM_WIDTH)
-    inbox = f"{job.folder}/inbox"
-    if not glob(spark, job.folder, "inbox"):
-        write_line_files(read_table(spark, data_dir, "libsvm_lines"), inbox)
+    export = partial(write_line_files, read_table(spark, data_dir, "libsvm_lines"))
+    inbox = VersionedTable(spark, f"{job.folder}/inbox").write_once(export)
     n_files = len(spark.read.text(inbox).inputFiles())
     catch_up(spark, job.writers(watch_lines(spark, inbox, max(n_files // N_BATCHES, 1))))
     return job.file_report()
@@ -58,9 +59,10 @@ def stream_refit_cores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_fuzzify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each value of a stream of new readings its strongest set in the saved default model."""
     folder = inputs.output_folder(spark, out_dir)
-    if not glob(spark, folder, "model"):
-        inputs.default_model(spark, data_dir, f"{folder}/fit").save(f"{folder}/model")
-    model = FuzzyModel.load(spark, f"{folder}/model")
+    saved = VersionedTable(spark, f"{folder}/model").write_once(
+        lambda path: inputs.default_model(spark, data_dir, path).save(path)
+    )
+    model = FuzzyModel.load(spark, saved)
     job = jobs.Discretizer(spark, folder, POINT_WIDTH, model, "point_id")
     catch_up(spark, job.writers(_replay(job, data_dir, "new_points")))
     return job.strongest_sets()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from softbins.fitting import fit_model, fit_rolling
 from softbins.functions.dates import utc_month
 from softbins.operators import reports
+from softbins.operators.validation import screen
 from softbins.plans import inputs
 from softbins.sources.stores import upsert_models
 
@@ -44,7 +45,7 @@ def min_fuzzy_sets(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def upsert_station_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the first load's station models, then replace those of stations that delivered again."""
     folder = inputs.output_folder(spark, out_dir)
-    data = inputs.training_set(spark, data_dir, folder)
+    data = screen(inputs.labeled_points(spark, data_dir), inputs.POINT_WIDTH)
     by_load = replace(data, rows=data.rows.withColumn("load", inputs.load_number()))
     cores = fit_model(by_load, inputs.SINGLE_SHARD, ["load", *STATION]).cores
 

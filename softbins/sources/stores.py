@@ -27,8 +27,10 @@ def add_counts(folder: str, load: int, table: ContingencyTable, classes: DataFra
             raise InvalidInput(f"load {load} has a label that was not declared")
         for name, declared in {"edges": table.grid.edges(), "classes": classes}.items():
             stored = VersionedTable(spark, f"{folder}/{name}")
-            if not stored.commit(declared, 0):
+            if stored.versions():
                 require_same_rows(stored.snapshot(), declared, name)
+            else:
+                stored.commit(declared, 0)
         earlier = counts.snapshot() if counts.versions() else table.counts.limit(0)
         counts.commit(merge_counts(earlier, table.counts, table.grid.keys), load)
     return counts.snapshot()

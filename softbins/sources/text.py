@@ -30,9 +30,11 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
     """
     line, numbers, indexes = F.col("line"), F.col("numbers"), F.col("indexes")
     well_formed = line.rlike(rf"\A{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+\z")
+    # Splitting at one character is far cheaper than at a pattern, which is compiled for every line.
+    tokens = F.expr("array_remove(split(replace(line, ':', ' '), ' '), '')")
     tokenized = (
         lines.withColumn("line", _stripped())
-        .withColumn("numbers", F.when(well_formed, F.split(line, "[ :]+").try_cast("array<double>")))
+        .withColumn("numbers", F.when(well_formed, tokens.try_cast("array<double>")))
         .withColumn("indexes", F.filter(numbers, lambda _, i: i % 2 == 1))
     )
 

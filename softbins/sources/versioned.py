@@ -1,22 +1,24 @@
-"""A Parquet table written in numbered versions, so that a repeated write changes nothing."""
+"""A table written in numbered versions, so that a repeated write changes nothing."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softbins.sources.files import glob
+_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The folders ``version=N/attempt=ID`` under a path.
+    """The folders ``version=N/attempt=ID`` under a path, on any file system that Spark can reach.
 
-    Every attempt writes a fresh folder and counts once Spark has marked it successful. Nothing is
+    Every attempt writes a fresh folder and counts once a marker file has been added. Nothing is
     overwritten or deleted, so readers never see half a version and a crash loses nothing. A
     version may be a full snapshot, appended rows or changed rows; read it accordingly.
     """
@@ -26,30 +28,35 @@ class VersionedTable:
 
     def versions(self) -> dict[int, str]:
         """The folder of each committed version."""
-        found = {}
-        for marker in glob(self.spark, self.path, "version=*/attempt=*/_SUCCESS"):
-            version = int(marker.split("/")[-3].removeprefix("version="))
-            found.setdefault(version, marker.removesuffix("/_SUCCESS"))
-        return found
+        return self._find("*")
+
+    def folder_of(self, version: int) -> str | None:
+        """The folder of one version, if it has been committed."""
+        return self._find(str(version)).get(version)
+
+    def write_once(self, write: Callable[[str], object], version: int = 0) -> str:
+        """Have ``write`` fill the folder of a version unless it exists already; return that folder."""
+        folder = self.folder_of(version)
+        if folder is None:
+            folder = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
+            write(folder)
+            file_system, marker = self._resolve(f"{folder}/{_MARKER}")
+            file_system.create(marker).close()
+        return folder
 
-    def commit(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> bool:
-        """Write a version unless it exists already, and tell whether it was written."""
-        if version in self.versions():
-            return False
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        attempt = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
-        writer.parquet(attempt, partitionBy=list(partition_by) or None)
-        return True
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Write rows as a Parquet version unless it exists already."""
+        self.write_once(rows.write.parquet, version)
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the newest."""
-        versions = self._committed()
-        return self.spark.read.parquet(versions[max(versions) if version is None else version])
+        found = self._require("*" if version is None else str(version))
+        return self.spark.read.parquet(found[max(found)])
 
     def history(self) -> DataFrame:
         """The rows of all versions, with their ``version``."""
         reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*self._committed().values()).drop("attempt")
+        return reader.parquet(*self._require("*").values()).drop("attempt")
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key."""
@@ -58,8 +65,19 @@ class VersionedTable:
         newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("newest"))
         return newest.select(*keys, "newest.*")
 
-    def _committed(self) -> dict[int, str]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no version has been committed to {self.path}")
-        return versions
+    def _require(self, pattern: str) -> dict[int, str]:
+        found = self._find(pattern)
+        if not found:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}/version={pattern}")
+        return found
+
+    def _find(self, pattern: str) -> dict[int, str]:
+        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        file_system, markers = self._resolve(f"{literal_path}/version={pattern}/attempt=*/{_MARKER}")
+        folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers))
+        return {int(folder.split("/")[-2].removeprefix("version=")): folder for folder in sorted(folders)}
+
+    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        context = self.spark.sparkContext
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path

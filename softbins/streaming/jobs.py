@@ -29,6 +29,8 @@ from softbins.operators.values import feature_values
 from softbins.sources import text
 from softbins.sources.versioned import VersionedTable
 
+_TALLIES = "file_id bigint, status string, label double, n bigint, n_nonzero bigint"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -52,7 +54,9 @@ class StreamJob:
         """Commit each batch of an aggregate as a version of table ``name``."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if not self._table(name).commit(batch, batch_id):
+            if self._table(name).folder_of(batch_id) is None:
+                self._table(name).commit(batch, batch_id)
+            else:
                 # The state advances only if a replayed batch is computed again.
                 batch.write.format("noop").mode("append").save()
             if then is not None:
@@ -88,7 +92,9 @@ class LibsvmIngest(StreamJob):
         )
         n_classes = F.count_distinct("label").cast("int").alias("n_classes")
         n_nonzero = F.zeroifnull(F.sum("n_nonzero")).alias("n_nonzero")
-        return self._table("tallies").history().groupBy("file_id").agg(*by_status, n_classes, n_nonzero)
+        stored = self._table("tallies")
+        tallies = stored.history() if stored.versions() else self.spark.createDataFrame([], _TALLIES)
+        return tallies.groupBy("file_id").agg(*by_status, n_classes, n_nonzero)
 
     def _store(self, parsed: DataFrame, batch_id: int) -> None:
         n_nonzero = F.array_size(F.array_remove("features", 0.0))

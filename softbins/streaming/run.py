@@ -61,10 +61,9 @@ def replay_table(
     reader = spark.readStream.schema(schema)
     n_files = len(table.inputFiles())
     if n_files < max(n_batches, 2):
-        staged = VersionedTable(spark, staging)
-        lot = F.pmod(F.monotonically_increasing_id(), F.lit(n_batches))
-        staged.commit(table.withColumn("lot", lot), 0, partition_by=["lot"])
-        path = staged.versions()[0]
+        lots = table.withColumn("lot", F.pmod(F.monotonically_increasing_id(), F.lit(n_batches)))
+        writer = table.write if table.isEmpty() else lots.write.partitionBy("lot")
+        path = VersionedTable(spark, staging).write_once(writer.parquet)
         reader = reader.option("recursiveFileLookup", True)
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return reader.option("maxFilesPerTrigger", max(n_files // n_batches, 1)).parquet(path)

@@ -76,11 +76,15 @@ def usable_rows(n_rows=300, seed=1):
     return rows + rows[:5]
 
 
-def table(spark, rows, schema):
-    """A DataFrame held in the JVM, which spares each action a trip through Python workers."""
+def arrow_table(rows, schema):
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark, rows, schema):
+    """A DataFrame held in the JVM, which spares each action a trip through Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def grid_of(spark, edges):

@@ -17,12 +17,12 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path / "with space"))
     with pytest.raises(FileNotFoundError):
         stored.snapshot()
-    assert stored.commit(spark.range(2).selectExpr("id", "'old' AS word"), 9)
+    stored.commit(spark.range(2).selectExpr("id", "'old' AS word"), 9)
     with pytest.raises(SparkRuntimeException):
         stored.commit(spark.range(1, 3).selectExpr("id", "if(id = 2, raise_error('stop'), 'lost') AS word"), 10)
     assert list(stored.versions()) == [9]
-    assert stored.commit(spark.range(1, 3).selectExpr("id", "'new' AS word"), 10)
-    assert not stored.commit(spark.range(7).selectExpr("id", "'again' AS word"), 10)
+    stored.commit(spark.range(1, 3).selectExpr("id", "'new' AS word"), 10)
+    stored.commit(spark.range(7).selectExpr("id", "'again' AS word"), 10)
     assert rows_of(stored.snapshot()) == [(1, "new"), (2, "new")]
     assert rows_of(stored.current(["id"])) == [(0, "old"), (1, "new"), (2, "new")]
     assert stored.history().count() == 4
