@@ -88,7 +88,7 @@ def cross_validate(data: TrainingSet, settings: FitSettings, key: str, n_folds:
         *(F.max(F.when(side, F.col("gain"))).alias(name) for name, side in sides.items())
     )
     folds = data.rows.sparkSession.range(0, n_folds, numPartitions=1).selectExpr("int(id) AS fold")
-    cores = with_features(models.cores, folds, index_array(settings.continuous(data.n_features)))
+    cores = with_features(models.cores, index_array(settings.continuous(data.n_features)), folds)
     judged = _set_counts(cores).join(gains, ["fold", "feature"], "left")
     return judged.withColumns({name: reported_gain(name) for name in sides})
 

@@ -25,7 +25,7 @@ from softbins.operators.pinned import pin
 from softbins.operators.reports import with_features
 from softbins.operators.search import partition_cores
 from softbins.operators.validation import TrainingSet, screen
-from softbins.operators.values import as_vectors, feature_values, finite_values
+from softbins.operators.values import as_vectors, feature_values, finite_values, require_free_names
 from softbins.settings import EQUI_WIDTH, FitSettings
 
 
@@ -79,14 +79,13 @@ def fit(
 
 def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ()) -> FuzzyModel:
     """Fit screened rows. Rows with a null in a ``by`` column belong to no group."""
-    data.require_shape(settings.num_features, settings.num_classes)
-    continuous = settings.continuous(data.n_features)
+    settings = _confirmed(settings, data)
     rows = _with_draw(data.rows.dropna(subset=list(by)), settings)
     cores = _learn_cores(rows, settings, by, data)
     if settings.sample_fraction < 1:
-        groups = rows.select(*by).distinct() if by else _one_row(rows)
-        cores = with_features(cores, groups, index_array(continuous))
-    return FuzzyModel(cores, _as_found(settings, data))
+        groups = rows.select(*by).distinct() if by else None
+        cores = with_features(cores, index_array(settings.continuous(data.n_features)), groups)
+    return FuzzyModel(cores, settings)
 
 
 def fit_each(data: TrainingSet, settings: Mapping[int, FitSettings], id_column: str) -> FuzzyModel:
@@ -102,20 +101,24 @@ def fit_each(data: TrainingSet, settings: Mapping[int, FitSettings], id_column:
     return FuzzyModel(reduce(DataFrame.unionByName, parts))
 
 
+def fit_on_grid(data: TrainingSet, settings: FitSettings, grid: Grid) -> FuzzyModel:
+    """Fit on given edges instead of proposing any. A feature without edges is discarded."""
+    settings = _confirmed(settings, data)
+    values = feature_values(data.rows, ["label"], settings.categorical)
+    table = contingency_table(values, grid, num_classes=data.n_classes)
+    cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
+    return FuzzyModel(with_features(cores, index_array(settings.continuous(data.n_features))), settings)
+
+
 def fit_approx(data: TrainingSet, settings: FitSettings) -> FuzzyModel:
     """Fit on approximate quantiles instead of the edges of ``settings.strategy``.
 
     No value is shuffled and the number of edges is fixed, so this is the fit for the largest tables.
     """
-    data.require_shape(settings.num_features, settings.num_classes)
-    values = feature_values(_with_draw(data.rows, settings), ["label", "drawn"], settings.categorical)
+    sample = feature_values(_with_draw(data.rows, settings).where("drawn"), [], settings.categorical)
     n_bins = min(settings.max_bins, data.n_rows)
-    edges = approx_frequency_edges(values.where("drawn"), n_bins)
-    grid = Grid.of_points(edges, "edge", longest=n_bins + 1)
-    table = contingency_table(values, grid, max_classes=data.n_classes)
-    cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
-    continuous = index_array(settings.continuous(data.n_features))
-    return FuzzyModel(with_features(cores, _one_row(cores), continuous), _as_found(settings, data))
+    grid = Grid.of_points(approx_frequency_edges(sample, n_bins), "edge", longest=n_bins + 1)
+    return fit_on_grid(data, settings, grid)
 
 
 def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings) -> FuzzyModel:
@@ -125,8 +128,7 @@ def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings)
     """
     rows = _with_draw(as_vectors(table.dropna(subset="label"), columns), settings)
     cores = _learn_cores(rows, settings)
-    continuous = index_array(settings.continuous(len(columns)))
-    return FuzzyModel(with_features(cores, _one_row(cores), continuous), settings)
+    return FuzzyModel(with_features(cores, index_array(settings.continuous(len(columns)))), settings)
 
 
 def fit_rolling(rows: DataFrame, grid: Grid, month: str, n_months: int) -> FuzzyModel:
@@ -156,6 +158,7 @@ def _learn_cores(
     **per_group: Column,
 ) -> DataFrame:
     """Propose edges, count and search. ``per_group`` overrides settings that vary with ``by``."""
+    require_free_names([*by, *(settings.shard_by or ())])
     chosen = vars(settings) | per_group
     grid = candidate_edges(
         rows,
@@ -174,17 +177,16 @@ def _learn_cores(
 
 def _fit_family(data: TrainingSet, family: dict[int, FitSettings], id_column: str) -> DataFrame:
     """Fit, in the same passes, settings that differ only in numbers and categorical features."""
-    shared = next(iter(family.values()))
     members = list(family.values())
+    shared = members[0]
 
     def of_member(values: Iterable) -> Column:
         return F.array(*(F.lit(value) for value in values))[F.col("member")]
 
-    draws = (F.col("ticket") < member.sample_fraction for member in members)
     is_sampled = any(member.sample_fraction < 1 for member in members)
-    rows = data.rows.withColumn(
-        "ticket", ticket(shared.sample_key, shared.seed) if is_sampled else F.lit(0.0)
-    ).select("*", F.posexplode(F.array(*draws)).alias("member", "drawn"))
+    rows = data.rows.withColumn("ticket", ticket(shared.sample_key, shared.seed) if is_sampled else F.lit(0.0))
+    draws = F.array(*(F.col("ticket") < member.sample_fraction for member in members))
+    rows = rows.select("*", F.posexplode(draws).alias("member", "drawn"))
     cores = _learn_cores(
         rows,
         shared,
@@ -197,9 +199,9 @@ def _fit_family(data: TrainingSet, family: dict[int, FitSettings], id_column: st
         },
     )
     if is_sampled:
-        everyone = _one_row(cores).select(F.explode(index_array(range(len(members)))).alias("member"))
+        everyone = rows.sparkSession.range(0, len(members), numPartitions=1).selectExpr("int(id) AS member")
         continuous = of_member(index_array(member.continuous(data.n_features)) for member in members)
-        cores = with_features(cores, everyone, continuous)
+        cores = with_features(cores, continuous, everyone)
     return cores.select(of_member(family).cast("long").alias(id_column), "feature", "cores")
 
 
@@ -208,9 +210,7 @@ def _with_draw(rows: DataFrame, settings: FitSettings) -> DataFrame:
     return rows.withColumn("drawn", drawn)
 
 
-def _as_found(settings: FitSettings, data: TrainingSet) -> FitSettings:
-    return replace(settings, num_features=data.n_features, num_classes=data.n_classes)
-
-
-def _one_row(like: DataFrame) -> DataFrame:
-    return like.sparkSession.range(0, 1, numPartitions=1).drop("id")
+def _confirmed(settings: FitSettings, data: TrainingSet) -> FitSettings:
+    """The settings, checked against the data and completed from it."""
+    data.require_shape(settings.num_features, settings.num_classes)
+    return replace(settings, num_features=data.n_features, num_classes=data.n_classes or None)

@@ -1,8 +1,8 @@
-"""Array arithmetic for two steps that run inside a task on a piece of bounded size.
+"""Array arithmetic that runs inside a task, on a piece of bounded size.
 
-``frequency_edges`` lets an input split propose edges without a shuffle, and ``split_tree``
-finishes the recursive search on an aggregated histogram. Both also exist as DataFrame operators,
-which take over when a piece is too large for one task.
+``frequency_edges`` lets an input split propose edges without a shuffle. The rest scores splits of
+a histogram: ``counts`` has a row per class and a column per bin, and bin ``b`` stands at
+``edges[b]``.
 """
 
 from __future__ import annotations
@@ -34,6 +34,15 @@ class Split(NamedTuple):
     edge: float
 
 
+class Contender(NamedTuple):
+    """A split just above bin ``peak``, with the gain that it brings and the gain that it needs."""
+
+    peak: int
+    entropy: float
+    gain: float
+    threshold: float
+
+
 def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """The minimum, the equal-frequency cuts and the maximum of the finite values."""
     values = values[np.isfinite(values)].astype(np.float64)
@@ -51,79 +60,90 @@ def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
 def split_tree(
     edges: np.ndarray, counts: np.ndarray, lo: int, depth: int, min_rows: int, min_gain: float, crisp: bool
 ) -> Iterator[Split]:
-    """Every accepted split of a node at ``depth`` and of its descendants.
-
-    ``counts`` has one row per class and one column per bin of the node, which starts at bin
-    ``lo``. ``edges`` tells where those bins stand.
-    """
-    pending = [(0, counts.shape[1], depth)]
+    """Every accepted split of a node that starts at bin ``lo``, and of its descendants."""
+    pending = [(0, len(edges), depth)]
     while pending:
         start, stop, level = pending.pop()
-        node = counts[:, start:stop]
-        best = _best_split(edges[start:stop], node[node.any(axis=1)], level == 0, min_rows, crisp)
-        if best is None:
-            continue
-        offset, gain, threshold = best
-        if gain > min_gain and gain >= threshold:
-            k = start + offset
-            yield Split(lo + k, level, lo + start, lo + stop, gain, threshold, edges[k - 1 if crisp else k])
+        best = next(contenders(edges[start:stop], counts[:, start:stop], level == 0, min_rows, crisp), None)
+        if best and best.gain > min_gain and best.gain >= best.threshold:
+            k = start + best.peak + 1
+            edge = edges[k - 1 if crisp else k]
+            yield Split(lo + k, level, lo + start, lo + stop, best.gain, best.threshold, edge)
             pending += [(start, k, level + 1), (k, stop, level + 1)]
 
 
-def _best_split(
-    edges: np.ndarray, counts: np.ndarray, is_root: bool, min_rows: int, crisp: bool
-) -> tuple[int, float, float] | None:
-    """Position, gain and threshold of a node's best candidate, if any could be accepted."""
+def contenders(
+    edges: np.ndarray,
+    counts: np.ndarray,
+    is_root: bool,
+    min_rows: int,
+    crisp: bool,
+    among: np.ndarray | bool = True,
+) -> Iterator[Contender]:
+    """A node's best split ``among`` some bins, then the ties to its right that are better still."""
+    counts = counts[counts.any(axis=1)]
     n_classes = len(counts)
     if n_classes < 2:
-        return None
+        return
     left = counts.cumsum(axis=1)
-    totals, n_left = left[:, -1], left.sum(axis=0)
+    totals, n_left = left[:, -1], np.rint(left.sum(axis=0))
     n_rows = n_left[-1]
-    allowed = (n_left > min_rows) & (n_rows - n_left > min_rows)
+    allowed = among & (n_left > min_rows) & (n_rows - n_left > min_rows)
     if not crisp:
         allowed &= (edges[0] < edges) & (edges < edges[-1])
     if not allowed.any():
-        return None
+        return
     first = int(allowed.argmax())
     peaks = slice(first, first + int(allowed.sum()))
 
     if crisp:
-        unsplit, sets = [totals], [left[:, peaks], totals[:, None] - left[:, peaks]]
+        sets = [left[:, peaks], totals[:, None] - left[:, peaks]]
     else:
-        two_sets, sets = _triangle_masses(edges, counts, left, peaks)
-        unsplit = [totals] if is_root else two_sets
-    prior = sum(map(_bits, unsplit)) / n_rows
+        sets = _triangle_masses(_scaled(edges), counts, left, peaks)
+    prior = sum(map(_bits, [totals] if crisp or is_root else end_masses(edges, counts))) / n_rows
     scores = sum(map(_bits, sets)) / n_rows
-    best = int(np.argmax(scores <= scores.min() + TIE))
+    fixed_cost = math.log2(n_rows - 1) + math.log2(3**n_classes - 2) - n_classes * prior
+
+    tied = np.flatnonzero(scores <= scores.min() + TIE)
+    lowest_before = np.minimum.accumulate(np.concatenate([[np.inf], scores[tied[:-1]]]))
+    for i in tied[scores[tied] < lowest_before]:
+        chosen = [masses[:, i] for masses in sets if masses[:, i].any()]
+        set_cost = sum(np.count_nonzero(masses) * _bits(masses) / masses.sum() for masses in chosen)
+        yield Contender(first + int(i), scores[i], prior - scores[i], (fixed_cost + set_cost) / n_rows)
+
 
-    chosen = [masses[:, best] for masses in sets if masses[:, best].any()]
-    set_cost = sum(np.count_nonzero(masses) * _bits(masses) / masses.sum() for masses in chosen)
-    class_code = math.log2(3**n_classes - 2)
-    threshold = (math.log2(n_rows - 1) + class_code - n_classes * prior + set_cost) / n_rows
-    return first + best + 1, float(prior - scores[best]), float(threshold)
+def end_masses(edges: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Each class's mass in two sets that peak at the ends; all in the first if there is no span."""
+    if not edges[0] < edges[-1]:
+        return [counts.sum(axis=1), np.zeros(len(counts))]
+    edges = _scaled(edges)
+    span = edges[-1] - edges[0]
+    return [(counts * (distance / span)).sum(axis=1) for distance in (edges[-1] - edges, edges - edges[0])]
 
 
 def _triangle_masses(
     edges: np.ndarray, counts: np.ndarray, left: np.ndarray, peaks: slice
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The masses of two sets by class, and of three sets by class and middle peak.
+) -> list[np.ndarray]:
+    """The masses of three sets by class and middle peak.
 
     Every mass is a running sum of non-negative terms, so all peaks cost one pass together and a
-    class that is absent from a set gets exactly 0 there. Scaling the edges by a power of two is
-    exact, and keeps the sums from overflowing.
+    class that is absent from a set gets exactly 0 there.
     """
-    edges = np.ldexp(edges, -math.frexp(max(abs(edges[0]), abs(edges[-1])))[1])
     rise, fall, gaps = edges - edges[0], edges[-1] - edges, edges[1:] - edges[:-1]
     before, after = (slice(peaks.start + step, peaks.stop + step) for step in (-1, 1))
     rising, falling = (counts * rise).cumsum(axis=1), _suffix_sums(counts * fall)
-    return [falling[:, 0] / fall[0], rising[:, -1] / rise[-1]], [
+    return [
         (left[:, :-1] * gaps).cumsum(axis=1)[:, before] / rise[peaks],
         rising[:, peaks] / rise[peaks] + falling[:, after] / fall[peaks],
         _suffix_sums((left[:, -1:] - left[:, :-1]) * gaps)[:, peaks] / fall[peaks],
     ]
 
 
+def _scaled(edges: np.ndarray) -> np.ndarray:
+    """Edges divided by a power of two, which is exact and keeps sums of them from overflowing."""
+    return np.ldexp(edges, -math.frexp(max(abs(edges[0]), abs(edges[-1])))[1])
+
+
 def _suffix_sums(terms: np.ndarray) -> np.ndarray:
     return terms[:, ::-1].cumsum(axis=1)[:, ::-1]
 

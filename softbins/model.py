@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from softbins.operators import membership, reports
 from softbins.operators.grid import Grid
 from softbins.operators.pinned import pin
-from softbins.operators.values import finite_values
+from softbins.operators.values import as_vectors, finite_values, require_free_names
 from softbins.settings import FitSettings
 
 _MAX_LOCAL_BYTES = 64 * 2**20
@@ -79,11 +79,11 @@ class FuzzyModel:
 
     def fuzzify(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The memberships of the vectors in ``features``: ``keep, by, feature, set_id, membership``."""
-        return membership.memberships(finite_values(rows, [*keep, *self.by]), self.sets)
+        return membership.memberships(self._values(rows, keep), self.sets)
 
     def strongest_sets(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``fuzzify``, but only the strongest set of each value."""
-        return membership.strongest_sets(finite_values(rows, [*keep, *self.by]), self.sets)
+        return membership.strongest_sets(self._values(rows, keep), self.sets)
 
     def save(self, folder: str) -> None:
         """Write the cores, discarded features included, and the settings to a new folder."""
@@ -97,3 +97,7 @@ class FuzzyModel:
         """Read a model that ``save`` wrote."""
         settings = json.loads(spark.read.text(f"{folder}/settings").first().value)
         return cls(spark.read.parquet(f"{folder}/cores"), settings and FitSettings(**settings))
+
+    def _values(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        require_free_names(keep)
+        return finite_values(as_vectors(rows), [*keep, *self.by])

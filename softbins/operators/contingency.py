@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from softbins.functions.numeric import count_classes, progress
 from softbins.operators.grid import Grid
-from softbins.operators.pinned import Pinned, pin
+from softbins.operators.pinned import Pinned, pin, stage
 from softbins.operators.validation import InvalidInput
 
 # Ranges meet their bins through an equi-join on blocks of this many bins.
@@ -52,12 +52,12 @@ class ContingencyTable:
     Attributes:
         grid: The edges. A key with ``m`` edges has bins 0 to ``m``; bin ``b`` stands at edge ``b``.
         counts: The non-empty cells ``keys, bin, label, n``.
-        max_classes: A known bound on the number of classes, which saves measuring it.
+        num_classes: The declared number of classes, if any. Knowing it saves measuring it.
     """
 
     grid: Grid
     counts: DataFrame
-    max_classes: int | None = None
+    num_classes: int | None = None
 
     @cached_property
     def saved(self) -> Pinned:
@@ -66,8 +66,8 @@ class ContingencyTable:
 
     @property
     def n_classes(self) -> int:
-        """A bound on the number of classes."""
-        return self.max_classes or self.saved.stats["n_classes"]
+        """The number of classes, declared or measured."""
+        return self.num_classes or self.saved.stats["n_classes"]
 
     def classes(self) -> DataFrame:
         """The labels that occur under each key."""
@@ -81,7 +81,8 @@ class ContingencyTable:
         bins = self.grid.edges().withColumnRenamed("pos", "bin")
         bins = bins.unionByName(top_bins, allowMissingColumns=True)
         every_cell = self.saved.reduced_to(self.classes()).attach(bins, keys)
-        return pin(every_cell.join(self.saved.df, [*keys, "bin", "label"], "left").fillna(0, "n")).df
+        filled = every_cell.join(self.saved.df, [*keys, "bin", "label"], "left").fillna(0, "n")
+        return pin(filled).df if self.saved.is_small else stage(filled)
 
     def within(self, nodes: DataFrame, dense: bool = True) -> DataFrame:
         """Each node with the cells of its bins; with only the non-empty ones unless ``dense``."""
@@ -100,7 +101,7 @@ class ContingencyTable:
 
 
 def contingency_table(
-    values: DataFrame, grid: Grid, uniform: bool = False, max_classes: int | None = None
+    values: DataFrame, grid: Grid, uniform: bool = False, num_classes: int | None = None
 ) -> ContingencyTable:
     """Count labelled values by bin and class; ``uniform`` selects clamped, left-closed bins."""
     if uniform:
@@ -109,10 +110,10 @@ def contingency_table(
         counts = count_cells(assign_bins(values, grid), grid.keys)
     else:
         # The values must be shuffled to their edges, so equal ones travel as a single row.
-        tally = pin(values.groupBy(*grid.keys, "value", "label").count()).df
+        tally = stage(values.groupBy(*grid.keys, "value", "label").count())
         cells = assign_bins(tally, grid).groupBy(*grid.keys, "bin", "label")
         counts = cells.agg(F.sum("count").alias("n"))
-    return ContingencyTable(grid, counts, max_classes)
+    return ContingencyTable(grid, counts, num_classes)
 
 
 def merge_counts(stored: DataFrame, added: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
@@ -127,11 +128,11 @@ def merge_counts(stored: DataFrame, added: DataFrame, keys: Sequence[str] = ("fe
 
 def merge_contingency(stored: ContingencyTable, added: ContingencyTable) -> ContingencyTable:
     """The table of both inputs' rows together. Different edges or declared classes are refused."""
-    if stored.max_classes != added.max_classes:
+    if stored.num_classes != added.num_classes:
         raise InvalidInput("can't merge tables whose declared classes differ")
     require_same_rows(stored.grid.edges(), added.grid.edges(), "edges")
     merged = merge_counts(stored.counts, added.counts, stored.grid.keys)
-    return ContingencyTable(stored.grid, merged.drop("n_stored", "n_added"), stored.max_classes)
+    return ContingencyTable(stored.grid, merged.drop("n_stored", "n_added"), stored.num_classes)
 
 
 def require_same_rows(stored: DataFrame, added: DataFrame, what: str) -> None:
@@ -157,9 +158,7 @@ def range_counts(table: ContingencyTable, ranges: DataFrame, range_id: str = "ra
     return counted.select(range_id, "is_legal", n_rows.alias("n_rows"))
 
 
-def range_class_counts(
-    table: ContingencyTable, ranges: DataFrame, range_id: str = "range_id"
-) -> DataFrame:
+def range_class_counts(table: ContingencyTable, ranges: DataFrame, range_id: str = "range_id") -> DataFrame:
     """The class distribution of each legal range, zeros included: ``range_id, label, n_rows``."""
     legal = _judge(table, ranges).where("is_legal")
     zeros = legal.join(table.classes(), list(table.grid.keys)).withColumn("n", F.lit(0))

@@ -124,8 +124,8 @@ def equi_frequency_edges(
         n_rows = longest_group(values, keys)
     longest = 2 * n_rows
     if shard_by:
-        values = values.withColumn("shard", F.xxhash64(*shard_by))
-        keys.append("shard")
+        values = values.withColumn("shard_hash", F.xxhash64(*shard_by))
+        keys.append("shard_hash")
     elif isinstance(max_bins, int):
         longest = min(longest, max_bins + 1)
 
@@ -139,13 +139,13 @@ def equi_frequency_edges(
         total=Running("sum", "n", "whole"),
         previous=Running("max", "value", "before"),
     )
-    gaps = ranked.withColumn("n_bins", budget).selectExpr(
+    gaps = ranked.withColumn("n_bins", budget).select(
         *slice_keys(ranked, keys),
+        "index",
         "previous",
         "value",
-        "below + n = total AS is_last",
-        "if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due",
-        "index",
+        F.expr("below + n = total AS is_last"),
+        F.expr("if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due"),
     )
     cut = F.when(F.expr("is_cut"), F.coalesce(midpoint("previous", "value"), "value"))
     edge = F.explode(F.array(cut, F.expr("if(is_last, value, NULL)")))
@@ -221,19 +221,24 @@ def split_frequency_edges(
     return Grid.of_points(edges, "edge", by, n_rows and 2 * n_rows)
 
 
-def approx_frequency_edges(values: DataFrame, n_bins: int, by: Sequence[str] = ()) -> DataFrame:
+def approx_frequency_edges(values: DataFrame, max_bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Nearly equal-frequency edges from a mergeable sketch: ``by, feature, pos, edge``.
 
-    One pass and no sort give ``n_bins + 1`` edges however many shards there are. The ends are the
-    exact extremes, every edge is a value of the data, and a frequent value repeats.
+    One pass and no sort give as many bins as values, up to ``max_bins``, however many shards there
+    are. The ends are the exact extremes, every edge is a value of the data, and a frequent value
+    repeats.
     """
-    require_in_range("max_bins", n_bins)
-    edges = [F.array(F.min("value")), F.array(F.max("value"))]
-    if n_bins > 1:
-        shares = F.expr(f"array({', '.join(f'{pos / n_bins!r}D' for pos in range(1, n_bins))})")
-        edges.insert(1, F.percentile_approx("value", shares, _QUANTILE_ACCURACY))
-    sketched = values.groupBy(*by, "feature").agg(F.concat(*edges).alias("edges"))
-    return sketched.select(*by, "feature", F.posexplode("edges").alias("pos", "edge"))
+    require_in_range("max_bins", max_bins)
+    quantiles = [F.array(F.min("value")), F.array(F.max("value"))]
+    if max_bins > 1:
+        shares = ", ".join(f"{pos / max_bins!r}D" for pos in range(1, max_bins))
+        quantiles.insert(1, F.expr(f"percentile_approx(value, array({shares}), {_QUANTILE_ACCURACY})"))
+    return (
+        values.groupBy(*by, "feature")
+        .agg(F.concat(*quantiles).alias("edges"), F.expr(f"int(least(count(*), {max_bins})) AS n_bins"))
+        .selectExpr("*", "explode(sequence(0, n_bins)) AS pos")
+        .select(*by, "feature", "pos", F.expr(f"edges[pos * {max_bins}L div n_bins] AS edge"))
+    )
 
 
 def merge_edges(edges: DataFrame, source: str) -> DataFrame:

@@ -74,7 +74,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: str, longest: int)
         rows.where(F.xxhash64(*keys, order) % (slice_rows // samples) == 0)
         .groupBy(*keys)
         .agg(F.expr(spaced))
-        .where(f"size(pivots) >= {SLICES_PER_TASK // 2}"),
+        .where(f"size(pivots) >= {SLICES_PER_TASK}"),
         longest=F.expr("max(size(pivots))"),
     )
     if not pivots.n_rows:

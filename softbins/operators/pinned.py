@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from softbins.session import Limits, shared_folder
+from softbins.session import Limits, new_folder, shared_folder
+from softbins.sources.tables import write_table
 
 _MAX_HOT_KEYS = 100_000
 
@@ -29,7 +30,9 @@ class Pinned:
         """Whether the table is within the session's broadcast limit."""
         return self.n_bytes <= Limits.of(self.df.sparkSession).broadcast_bytes
 
-    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
+    ) -> DataFrame:
         """Join this table to ``rows``: by broadcast if it is small, by a shuffle if not.
 
         The shuffle looks for hot keys and salts them, unless ``rows`` is known not to be ``skewed``.
@@ -59,6 +62,11 @@ def pin(df: DataFrame, **stats: Column) -> Pinned:
     return Pinned(saved, seen.pop("pinned_rows"), seen.pop("pinned_bytes") or 0, seen)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet in the shared folder, and read it back."""
+    return write_table(df, new_folder(df.sparkSession, "stage"))
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for a row's size in a hash table, for scalars, strings and arrays of numbers."""
     terms = [f"{8 * (len(schema) + 4)}L"]

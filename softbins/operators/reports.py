@@ -18,8 +18,10 @@ def list_cores(cores: DataFrame) -> DataFrame:
     return cores.select(*others, F.posexplode_outer("cores").alias("pos", "core")).fillna(0, "pos")
 
 
-def with_features(cores: DataFrame, groups: DataFrame, features: Column) -> DataFrame:
-    """List each of ``groups`` with all its ``features``. Those that had no edges are discarded."""
+def with_features(cores: DataFrame, features: Column, groups: DataFrame | None = None) -> DataFrame:
+    """List all ``features``, for each of ``groups`` if given. Those that had no edges are discarded."""
+    if groups is None:
+        groups = cores.sparkSession.range(0, 1, numPartitions=1).drop("id")
     expected = groups.withColumn("feature", F.explode(features))
     listed = expected.join(cores, expected.columns, "left")
     return listed.withColumn("cores", F.coalesce("cores", F.array()))

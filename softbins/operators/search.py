@@ -1,29 +1,37 @@
 """The top-down search that turns a contingency table into fuzzy set peaks.
 
-A node with more cells than one task should hold is split by the DataFrame operators of
-``scoring``, one level at a time. Once a node fits, a single task finishes its whole subtree,
-which avoids a Spark job for each of the many small levels. Tasks see counts, never raw rows.
+The counts are packed into blocks of neighbouring bins. A node that spans more cells than one task
+should hold is split across the cluster, one level at a time: every block summarizes itself, then
+scores its own candidates against the summaries of the others. The blocks stay where they are.
+Once a node fits, one task finishes its whole subtree, which saves a job for each small level.
+Tasks see counts, never raw rows. ``scoring`` offers the single steps as DataFrame operators.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from softbins.functions.kernels import split_tree
+from softbins.functions.blocks import best_of_block, outline, subtree
+from softbins.functions.kernels import TIE
 from softbins.operators.contingency import ContingencyTable
-from softbins.operators.ordered import numbered
-from softbins.operators.pinned import pin
-from softbins.operators.scoring import best_split, mdl_test
+from softbins.operators.grid import Grid
+from softbins.operators.ordered import Running, numbered, scan_pieces
+from softbins.operators.pinned import Pinned, pin
 from softbins.session import Limits, max_tasks
 
-_SPLITS = "array<struct<k int, depth int, lo int, hi int, gain double, threshold double, edge double>>"
+_SPLIT = "k int, depth int, lo int, hi int, gain double, threshold double, edge double"
+_STAND_IN = "bin int, class bigint, n double, edge double"
+_CONTENDER = "k int, entropy double, gain double, threshold double"
+_BLOCK = "struct(start, stop, edges, cells)"
+_CELLS = "collect_list(struct(bin, xxhash64(label) AS class, n)) AS cells"
+
 # The search is heavy for the bytes that it reads, so its tasks are sized by cells instead.
 _CELLS_PER_TASK = 50_000
 
@@ -45,31 +53,18 @@ def recursive_splits(
     Both sides of a split must exceed ``min_ratio`` of the feature's rows, and its gain must
     exceed ``min_gain``. Either may be an expression of the key columns.
     """
-    max_bins = Limits.of(table.counts.sparkSession).task_rows // max(table.n_classes, 1)
+    root = {
+        "depth": F.expr("0"),
+        "lo": F.expr("0"),
+        "hi": F.expr("n_edges + 1" if crisp else "n_edges - 1"),
+        "min_gain": F.lit(min_gain),
+        "crisp": F.lit(crisp),
+    }
+    max_bins = max(Limits.of(table.counts.sparkSession).task_rows // max(table.n_classes, 1), 1)
     if table.grid.longest < max_bins and not table.grid.is_paged:
-        return _finish_in_tasks(_packed_roots(table, min_ratio, crisp), table, min_gain, crisp)
-
-    is_wide = F.expr(f"hi - lo > {max_bins}")
-    halves = "inline(array(struct(lo, k AS hi), struct(k AS lo, hi)))"
-    keys = table.grid.keys
-    nodes = table.with_min_rows(table.grid.extents.df.selectExpr(*keys, *_root("n_edges", crisp)), min_ratio)
-    found, narrow = [], []
-    while True:
-        level = pin(nodes, n_wide=F.count_if(is_wide))
-        narrow.append(level.df.where(~is_wide))
-        if not level.stats["n_wide"]:
-            break
-        tested = mdl_test(best_split(table, level.df.where(is_wide), crisp), min_gain)
-        accepted = pin(tested.where("accepted")).df
-        found.append(accepted)
-        nodes = accepted.selectExpr(*keys, "depth + 1 AS depth", halves, "min_rows")
-
-    leaves = _packed_nodes(table, reduce(DataFrame.unionByName, narrow))
-    splits = _finish_in_tasks(leaves, table, min_gain, crisp)
-    if found:
-        placed = table.grid.edge_at(reduce(DataFrame.unionByName, found), "k - 1" if crisp else "k", "edge")
-        splits = splits.unionByName(placed.select(*splits.columns))
-    return splits
+        return _for_each(_whole_features(table, min_ratio).withColumns(root), subtree, _SPLIT, table.grid.keys)
+    roots = table.grid.extents.df.withColumns(root).select(*table.grid.keys, *root)
+    return _search_by_level(table, table.with_min_rows(roots, min_ratio), max_bins)
 
 
 def partition_cores(
@@ -83,68 +78,120 @@ def partition_cores(
     keys = list(table.grid.keys)
     splits = recursive_splits(table, min_ratio, min_gain)
     peaks = splits.groupBy(*keys).agg(F.expr("sort_array(collect_list(edge)) AS peaks"))
-    cores = "coalesce(concat(array(first_edge), peaks, array(last_edge)), array()) AS cores"
-    return table.grid.extents.df.join(peaks.hint("merge"), keys, "left").selectExpr(*keys, cores)
+    cores = F.expr("coalesce(concat(array(first_edge), peaks, array(last_edge)), array()) AS cores")
+    return table.grid.extents.df.join(peaks.hint("merge"), keys, "left").select(*keys, cores)
 
 
 def crisp_cuts(table: ContingencyTable, min_ratio: float = 0.0, min_gain: float = 1e-6) -> DataFrame:
     """The classical sharp minimum-description-length cut points: ``keys, pos, cut``."""
     keys = table.grid.keys
     splits = pin(recursive_splits(table, min_ratio, min_gain, crisp=True))
-    return numbered(splits.df, keys, "k", "pos", splits.n_rows).selectExpr(*keys, "pos", "edge AS cut")
-
-
-def _root(n_edges: str, crisp: bool) -> list[str]:
-    return ["0 AS depth", "0 AS lo", f"{n_edges} {'+' if crisp else '-'} 1 AS hi"]
+    return numbered(splits.df, keys, "k", "pos", splits.n_rows).select(*keys, "pos", F.expr("edge AS cut"))
 
 
-def _packed_roots(table: ContingencyTable, min_ratio: float | Column, crisp: bool) -> DataFrame:
-    """One row per feature, whose size has been checked, with all its ``edges`` and ``cells``."""
+def _whole_features(table: ContingencyTable, min_ratio: float | Column) -> DataFrame:
+    """One row per feature, whose size has been checked, with all its bins in one block."""
     keys = list(table.grid.keys)
-    counts = table.counts if table.max_classes else table.saved.df
-    packed = _by_key(counts, table, keys).agg(
-        F.expr("collect_list(struct(bin, label, n)) AS cells"),
-        F.floor(F.sum("n") * min_ratio).alias("min_rows"),
-    )
-    return packed.join(table.grid.pages.df.hint("merge"), keys).selectExpr(
-        *keys, *_root("size(points)", crisp), "min_rows", "points AS edges", "cells"
+    counts = table.counts if table.num_classes else table.saved.df
+    min_rows = F.floor(F.sum("n") * min_ratio).alias("min_rows")
+    cells = counts.repartition(_n_tasks(table), *keys).groupBy(*keys).agg(F.expr(_CELLS), min_rows)
+    edges = table.grid.pages.df.withColumnRenamed("points", "edges")
+    return (
+        cells.join(edges.hint("merge"), keys)
+        .selectExpr("*", "size(edges) AS n_edges", "0 AS start", "size(edges) + 1 AS stop")
+        .selectExpr("*", f"array({_BLOCK}) AS blocks")
     )
 
 
-def _packed_nodes(table: ContingencyTable, nodes: DataFrame) -> DataFrame:
-    """One row per node, whose size has been checked, with its ``edges`` and ``cells``."""
-    return _by_key(table.within(nodes), table, nodes.columns).agg(
-        F.expr("sort_array(collect_set(struct(bin, edge))).edge AS edges"),
-        F.expr("collect_list(struct(bin, label, n)) FILTER (WHERE n > 0) AS cells"),
+def _search_by_level(table: ContingencyTable, roots: DataFrame, max_bins: int) -> DataFrame:
+    """Split nodes of more than ``max_bins`` bins level by level, and finish the others in tasks."""
+    grid, node = table.grid, roots.columns
+    blocks = pin(_blocks(table, min(max_bins, grid.page_size))).df
+    is_wide = F.expr(f"hi - lo > {max_bins}")
+    halves = {"depth": F.expr("depth + 1"), "lo": F.expr("half.lo"), "hi": F.expr("half.hi")}
+
+    accepted, narrow = [], []
+    level = pin(roots, n_wide=F.count_if(is_wide))
+    while level.stats["n_wide"]:
+        narrow.append(level.df.where(~is_wide))
+        accepted.append(pin(_accepted_splits(level.reduced_to(level.df.where(is_wide)), blocks, grid)).df)
+        split = accepted[-1].selectExpr("*", "explode(array(struct(lo, k AS hi), struct(k AS lo, hi))) half")
+        level = pin(split.withColumns(halves).select(*node), n_wide=F.count_if(is_wide))
+
+    pieces = _pieces(pin(reduce(DataFrame.unionByName, narrow, level.df)), blocks, grid)
+    gathered = pieces.repartition(_n_tasks(table), *node).groupBy(*node)
+    splits = _for_each(gathered.agg(F.expr(f"collect_list({_BLOCK}) AS blocks")), subtree, _SPLIT, grid.keys)
+    if accepted:
+        placed = grid.edge_at(reduce(DataFrame.unionByName, accepted), "if(crisp, k - 1, k)", "edge")
+        splits = splits.unionByName(placed.select(*splits.columns))
+    return splits
+
+
+def _blocks(table: ContingencyTable, size: int) -> DataFrame:
+    """The table cut, within the grid's pages, into blocks of up to ``size`` bins."""
+    keys, page_size = list(table.grid.keys), table.grid.page_size
+    length = f"least({size}, {page_size} - start % {page_size})"
+    starts = f"explode(sequence(page * {page_size}, page * {page_size} + size(points) - 1, {size}))"
+    edges = (
+        table.grid.pages.df.selectExpr("*", f"{starts} AS start")
+        .where(f"start div {page_size} = page")
+        .select(*keys, "start", F.expr(f"slice(points, start % {page_size} + 1, {length}) AS edges"))
+    )
+    counts = table.saved.df.selectExpr("*", f"bin - bin % {page_size} % {size} AS start")
+    cells = counts.repartition(_n_tasks(table), *keys, "start").groupBy(*keys, "start").agg(F.expr(_CELLS))
+    return cells.join(edges, [*keys, "start"], "full").withColumns(
+        {
+            "page": F.expr(f"int(start div {page_size})"),
+            "stop": F.expr(f"start + {length}"),
+            "edges": F.expr("coalesce(edges, array())"),
+            "cells": F.expr("coalesce(cells, array())"),
+        }
     )
 
 
-def _by_key(cells: DataFrame, table: ContingencyTable, keys: list[str]) -> GroupedData:
-    n_cells = table.grid.pages.n_bytes // 8 * table.n_classes
-    n_tasks = min(n_cells // _CELLS_PER_TASK + 1, max_tasks(cells.sparkSession))
-    return cells.repartition(n_tasks, *keys).groupBy(*keys)
+def _pieces(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
+    """One row per node and block that overlap."""
+    pages = f"explode(sequence(int(lo div {grid.page_size}), int((hi - 1) div {grid.page_size}))) AS page"
+    spanning = nodes.df.where("lo < hi")
+    if nodes.is_small:
+        met = nodes.reduced_to(spanning).attach(blocks, grid.keys)
+    else:
+        met = blocks.join(spanning.selectExpr("*", pages).hint("merge"), [*grid.keys, "page"])
+    return met.where("start < hi AND lo < stop").selectExpr("*", f"array({_BLOCK}) AS blocks")
+
+
+def _accepted_splits(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
+    """The nodes whose best split passes the test, with its ``k, gain, threshold``."""
+    node = nodes.df.columns
+    stand_ins = _for_each(_pieces(nodes, blocks, grid), outline, _STAND_IN, node)
+    outlined = pin(stand_ins.groupBy(*node).agg(F.expr("collect_list(struct(bin, class, n, edge)) outline")))
+    contenders = _for_each(_pieces(outlined, blocks, grid), best_of_block, _CONTENDER, node)
+    return (
+        scan_pieces(contenders, node, "k", lowest=Running("min", "entropy", "whole"))
+        .where(f"entropy <= lowest + {TIE}")
+        .groupBy(*node)
+        .agg(F.expr("min(struct(k, gain, threshold)) AS best"))
+        .select(*node, "best.*")
+        .where("gain > min_gain AND gain >= threshold")
+    )
 
 
-def _finish_in_tasks(
-    packed: DataFrame, table: ContingencyTable, min_gain: float | Column, crisp: bool
+def _for_each(
+    nodes: DataFrame, task: Callable[[pa.StructScalar], list], fields: str, keep: list[str] | tuple[str, ...]
 ) -> DataFrame:
-    """The splits of the whole subtree below each packed node."""
-    result_type = DataType.fromDDL(_SPLITS)
+    """Run a function of ``functions.blocks`` on each row and spread the rows that it returns."""
+    result_type = DataType.fromDDL(f"array<struct<{fields}>>")
     arrow_type = to_arrow_type(result_type)
 
-    def subtree(node: pa.StructScalar) -> list[tuple]:
-        depth, lo, hi, min_rows, gain = (node[field].as_py() for field in range(5))
-        bins, labels, n = (field.to_numpy(zero_copy_only=False) for field in node["cells"].values.flatten())
-        classes, class_ids = np.unique(labels, return_inverse=True)
-        counts, inside = np.zeros((len(classes), hi - lo)), bins < hi
-        counts[class_ids[inside], bins[inside] - lo] = n[inside]
-        edges = node["edges"].values.to_numpy(zero_copy_only=False)
-        return list(split_tree(edges, counts, lo, depth, min_rows, gain, crisp))
-
     @F.arrow_udf(result_type)
-    def subtrees(nodes: pa.Array) -> pa.Array:
-        return pa.array([subtree(node) for node in nodes], arrow_type)
+    def search(batch: pa.Array) -> pa.Array:
+        return pa.array([task(node) for node in batch], arrow_type)
 
-    node = F.struct("depth", "lo", "hi", "min_rows", F.lit(min_gain).alias("min_gain"), "edges", "cells")
+    given = {"depth", "lo", "hi", "min_rows", "min_gain", "crisp", "blocks", "outline"} & set(nodes.columns)
     # Unlike `inline`, `inline_outer` brings no filter that would call the function a second time.
-    return packed.select(*table.grid.keys, F.inline_outer(subtrees(node))).where("k IS NOT NULL")
+    return nodes.select(*keep, F.inline_outer(search(F.struct(*sorted(given))))).dropna(subset=fields.split()[0])
+
+
+def _n_tasks(table: ContingencyTable) -> int:
+    n_cells = table.grid.pages.n_bytes // 8 * table.n_classes
+    return min(n_cells // _CELLS_PER_TASK + 1, max_tasks(table.counts.sparkSession))

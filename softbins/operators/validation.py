@@ -75,11 +75,13 @@ def screen(
     num_features: int | None = None,
     num_classes: int | None = None,
     quarantine: str | None = None,
+    allow_empty: bool = False,
 ) -> TrainingSet:
     """Measure a labelled table and set its unusable rows aside, in one pass.
 
-    Those rows are appended to the Parquet table ``quarantine``, if given. Empty input is refused,
-    and so is a declared width or class count that the data contradicts.
+    Those rows are appended to the Parquet table ``quarantine``, if given. A declared width or
+    class count that the data contradicts is refused, and so, unless ``allow_empty``, is input
+    without a usable row.
     """
     width = num_features or _commonest_width(rows)
     usable = is_usable(rows, width)
@@ -98,12 +100,14 @@ def screen(
         _with_reason(rejected.drop("is_usable"), width).write.parquet(quarantine, "append")
         seen = observation.get
 
-    if not seen["n_read"]:
-        raise InvalidInput("the input is empty")
-    if not seen["n_of_width"]:
-        raise InvalidInput(f"no row has {width} features")
-    if not seen["n_rows"]:
-        raise InvalidInput("no row has a proper label and finite features")
+    shortages = {
+        "n_read": "the input is empty",
+        "n_of_width": f"no row has {width} features",
+        "n_rows": "no row has a proper label and finite features",
+    }
+    for count, problem in shortages.items():
+        if not seen[count] and not allow_empty:
+            raise InvalidInput(problem)
     if seen["n_rows"] < seen["n_read"]:
         level = logging.INFO if quarantine else logging.WARNING
         log.log(level, "%d of %d rows are unusable", seen["n_read"] - seen["n_rows"], seen["n_read"])

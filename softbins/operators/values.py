@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,21 @@ from pyspark.sql.types import ArrayType
 from softbins.functions.numeric import as_double, is_finite
 from softbins.functions.sampling import is_drawn
 
+# Columns that the operators add on their way. A caller's column that travels along can't share one.
+_WORKING_COLUMNS = frozenset(
+    """below bin blocks carried cells core cores count crisp depth drawn due edge edges feature features fences
+    first_edge gain half hi i in_lower in_upper index inside is_cut is_last k last_edge last_pos lo lower
+    lowest membership middle min_gain min_rows n n_bins n_edges n_rows outline page peak peaks pivots place
+    points pos previous row salt set_id shard_hash share slack slice start stop threshold total upper value
+    ways""".split()
+)
+
+
+def require_free_names(columns: Iterable[str]) -> None:
+    """Refuse group, shard or id columns that an operator would overwrite."""
+    if taken := [column for column in columns if column.lower() in _WORKING_COLUMNS]:
+        raise ValueError(f"rename these columns, whose names the library uses itself: {', '.join(taken)}")
+
 
 def vector_column(table: DataFrame, features: str | Sequence[str]) -> Column:
     """An array of features from an array, a dense or sparse ML vector, or named numeric columns."""

@@ -68,8 +68,7 @@ def approx_frequency_edges(
     spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins
 ) -> DataFrame:
     """Propose nearly equal-frequency edges, whose number doesn't grow with the shards."""
-    points = inputs.labeled_points(spark, data_dir)
-    return edges.approx_frequency_edges(_continuous(points), min(max_bins, max(points.count(), 1)))
+    return edges.approx_frequency_edges(_continuous(inputs.labeled_points(spark, data_dir)), max_bins)
 
 
 def merge_edges(spark: SparkSession, data_dir: str) -> DataFrame:

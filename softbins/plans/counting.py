@@ -43,13 +43,10 @@ def merge_contingency(spark: SparkSession, data_dir: str, out_dir: str | None =
     binned = contingency.assign_bins(feature_values(points, ["load", "label"]), grid)
     counts = pin(contingency.count_cells(binned, ["load", "feature"])).df
     classes = counts.select("label").distinct()
-
-    def add(load: int) -> DataFrame:
+    for load in inputs.LOADS:
         increment = contingency.ContingencyTable(grid, counts.where(F.col("load") == load).drop("load"))
-        return add_counts(folder, load, increment, classes)
-
-    add(0)
-    return add(1)
+        stored = add_counts(folder, load, increment, classes)
+    return stored
 
 
 def range_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ SINGLE_SHARD = replace(BY_BATCH, shard_by=())
 # The recommended share of rows that both sides of a split must exceed.
 MIN_RATIO = 1e-4
 SAMPLE_FRACTION = 0.1
+LOADS = (0, 1)
 SECOND_LOAD_STARTS = datetime(2025, 4, 1, tzinfo=UTC)
 
 
@@ -54,10 +55,10 @@ def point_values(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return feature_values(labeled_points(spark, data_dir), keep)
 
 
-def new_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable unlabelled readings, each once: ``point_id, features``."""
+def new_points(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The usable unlabelled readings, each once: ``point_id, keep, features``."""
     usable = usable_rows(read_table(spark, data_dir, "new_points"), POINT_WIDTH, labeled=False)
-    return usable.select("point_id", "features").dropDuplicates(["point_id"])
+    return usable.select("point_id", *keep, "features").dropDuplicates(["point_id"])
 
 
 def training_set(
@@ -77,7 +78,7 @@ def default_model(
 
 def preset_grid(spark: SparkSession, data_dir: str) -> Grid:
     """The hand-set bin edges."""
-    return Grid.of_points(of_point_features(read_table(spark, data_dir, "preset_edges")), "edge")
+    return _hand_kept_grid(read_table(spark, data_dir, "preset_edges"), "edge")
 
 
 def preset_counts(spark: SparkSession, data_dir: str) -> ContingencyTable:
@@ -87,7 +88,7 @@ def preset_counts(spark: SparkSession, data_dir: str) -> ContingencyTable:
 
 def expert_sets(spark: SparkSession, data_dir: str) -> Grid:
     """The hand-drawn fuzzy sets."""
-    return Grid.of_points(of_point_features(read_table(spark, data_dir, "expert_cores")), "core")
+    return _hand_kept_grid(read_table(spark, data_dir, "expert_cores"), "core")
 
 
 def of_point_features(table: DataFrame) -> DataFrame:
@@ -98,3 +99,7 @@ def of_point_features(table: DataFrame) -> DataFrame:
 def load_number() -> Column:
     """0 for a reading of the first load and 1 for a later one."""
     return F.when(F.col("received_at") < F.lit(SECOND_LOAD_STARTS), 0).otherwise(1)
+
+
+def _hand_kept_grid(table: DataFrame, column: str) -> Grid:
+    return Grid.of_points(of_point_features(table), column, longest=table.count())

@@ -104,8 +104,10 @@ settings AS (
         if(lower(strategy) IN ('equifreqperpartition', 'equiwidth') AND strlen(strategy) = len(strategy),
            NULL, 'strategy'),
         if(min_info_gain >= 0 AND NOT isnan(min_info_gain), NULL, 'min_info_gain'),
-        if(sample_fraction > 0 AND sample_fraction <= 1, NULL, 'sample_fraction'),
-        if(min_instances_ratio BETWEEN 0 AND 1, NULL, 'min_instances_ratio')) AS problems
+        if(sample_fraction > 0 AND sample_fraction <= 1 AND NOT isnan(sample_fraction),
+           NULL, 'sample_fraction'),
+        if(min_instances_ratio BETWEEN 0 AND 1 AND NOT isnan(min_instances_ratio),
+           NULL, 'min_instances_ratio')) AS problems
     FROM completed)"""
 
 

@@ -16,7 +16,7 @@ from softbins.sources.tables import SCHEMAS, read_table, table_path
 from softbins.sources.text import write_line_files
 from softbins.sources.versioned import VersionedTable
 from softbins.streaming import jobs
-from softbins.streaming.run import catch_up, replay_table, watch_lines
+from softbins.streaming.run import batch_size, catch_up, replay_table, watch_lines
 
 N_BATCHES = 3
 
@@ -27,7 +27,7 @@ def stream_ingest_libsvm(spark: SparkSession, data_dir: str, out_dir: str | None
     export = partial(write_line_files, read_table(spark, data_dir, "libsvm_lines"))
     inbox = VersionedTable(spark, f"{job.folder}/inbox").write_once(export)
     n_files = len(spark.read.text(inbox).inputFiles())
-    catch_up(spark, job.writers(watch_lines(spark, inbox, max(n_files // N_BATCHES, 1))))
+    catch_up(spark, job.writers(watch_lines(spark, inbox, batch_size(n_files, N_BATCHES))))
     return job.file_report()
 
 

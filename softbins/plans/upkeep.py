@@ -2,59 +2,59 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softbins.fitting import fit_model, fit_rolling
 from softbins.functions.dates import utc_month
+from softbins.model import FuzzyModel
 from softbins.operators import reports
 from softbins.operators.validation import screen
 from softbins.plans import inputs
 from softbins.sources.stores import upsert_models
+from softbins.sources.tables import read_table
 
 STATION = ("station_id",)
 
 
-def fit_per_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a separate model for every station in one job."""
-    return reports.list_cores(_station_cores(spark, data_dir, out_dir))
+    return _station_models(spark, data_dir).list_cores()
+
+
+def apply_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each value of a new reading its strongest set in the model of the reading's own station."""
+    arrivals = inputs.new_points(spark, data_dir, *STATION)
+    return _station_models(spark, data_dir).strongest_sets(arrivals, ["point_id"])
 
 
-def total_fuzzy_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def total_fuzzy_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fuzzy sets of each station's model."""
-    return reports.total_fuzzy_sets(_station_cores(spark, data_dir, out_dir), STATION)
+    return reports.total_fuzzy_sets(_station_models(spark, data_dir).cores, STATION)
 
 
-def average_fuzzy_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def average_fuzzy_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's mean number of sets per continuous feature, discarded ones included."""
-    return reports.average_fuzzy_sets(_station_cores(spark, data_dir, out_dir), STATION)
+    return reports.average_fuzzy_sets(_station_models(spark, data_dir).cores, STATION)
 
 
-def max_fuzzy_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def max_fuzzy_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the feature with the most sets at each station."""
-    return reports.max_fuzzy_sets(_station_cores(spark, data_dir, out_dir), STATION)
+    return reports.max_fuzzy_sets(_station_models(spark, data_dir).cores, STATION)
 
 
-def min_fuzzy_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def min_fuzzy_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the feature with the fewest sets at each station, ignoring discarded features."""
-    return reports.min_fuzzy_sets(_station_cores(spark, data_dir, out_dir), STATION)
+    return reports.min_fuzzy_sets(_station_models(spark, data_dir).cores, STATION)
 
 
 def upsert_station_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the first load's station models, then replace those of stations that delivered again."""
-    folder = inputs.output_folder(spark, out_dir)
-    data = screen(inputs.labeled_points(spark, data_dir), inputs.POINT_WIDTH)
-    by_load = replace(data, rows=data.rows.withColumn("load", inputs.load_number()))
-    cores = fit_model(by_load, inputs.SINGLE_SHARD, ["load", *STATION]).cores
-
-    def upsert(load: int) -> DataFrame:
-        delivered = cores.where(F.col("load") == load).drop("load")
-        return upsert_models(f"{folder}/station_models", load, delivered)
-
-    upsert(0)
-    return reports.list_cores(upsert(1)).select(*STATION, "feature", "pos", "core", "model_state")
+    folder = f"{inputs.output_folder(spark, out_dir)}/station_models"
+    cores = _station_models(spark, data_dir, "load").cores
+    for load in inputs.LOADS:
+        stored = upsert_models(folder, load, cores.where(F.col("load") == load).drop("load"))
+    return reports.list_cores(stored).select(*STATION, "feature", "pos", "core", "model_state")
 
 
 def rolling_refit_cores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,8 @@ def rolling_refit_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_rolling(points, grid, "month_start", n_months=2).list_cores()
 
 
-def _station_cores(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    data = inputs.training_set(spark, data_dir, out_dir)
-    return fit_model(data, inputs.SINGLE_SHARD, STATION).cores
+def _station_models(spark: SparkSession, data_dir: str, *also_by: str) -> FuzzyModel:
+    """One model per station that has usable readings, which may be none at all."""
+    points = read_table(spark, data_dir, "labeled_points").withColumn("load", inputs.load_number())
+    data = screen(points, inputs.POINT_WIDTH, allow_empty=True)
+    return fit_model(data, inputs.SINGLE_SHARD, [*also_by, *STATION])

@@ -5,8 +5,12 @@ from softbins.plans.inputs_sql import (
     COMPLEXITY,
     CONTINUOUS,
     CORES,
+    IS_STRONGEST,
+    MEMBERSHIP,
+    NEW_POINTS,
     POINTS,
     PRESET_BINS,
+    TRIANGLES,
     proposed_edges,
     query,
 )
@@ -16,6 +20,14 @@ _STATION_FITS = f"{POINTS}, {proposed_edges(_OF_STATIONS, model='station_id')},
 
 FIT_PER_STATION = query(_STATION_FITS, "SELECT model AS station_id, feature, pos, core FROM listed")
 
+APPLY_STATION_MODELS = query(
+    _STATION_FITS,
+    NEW_POINTS,
+    TRIANGLES,
+    f"""SELECT point_id, station_id, feature, set_id, {MEMBERSHIP} AS membership
+        FROM new_values JOIN triangles USING (feature) WHERE model = station_id AND {IS_STRONGEST}""",
+)
+
 TOTAL_FUZZY_SETS = query(_STATION_FITS, "SELECT model AS station_id, total_sets FROM complexity")
 
 AVERAGE_FUZZY_SETS = query(_STATION_FITS, "SELECT model AS station_id, average_sets FROM complexity")

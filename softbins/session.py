@@ -52,6 +52,11 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def max_tasks(spark: SparkSession) -> int:
     """The most tasks worth starting for one stage."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -67,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="softbins-")
     if in_use is None:

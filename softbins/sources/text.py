@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softbins.functions.numeric import all_finite
-from softbins.session import new_folder
-from softbins.sources.tables import write_table
+from softbins.operators.pinned import stage
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
@@ -98,8 +97,7 @@ def good_lines(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
     The lines are staged as Parquet in the shared folder, so a fit's passes parse them only once.
     """
     text_if_bad = F.when(F.col("status") == BAD, F.col("raw_line"))
-    folder = new_folder(parsed.sparkSession, "parsed")
-    staged = write_table(parsed.withColumn("raw_line", text_if_bad), folder)
+    staged = stage(parsed.withColumn("raw_line", text_if_bad))
     if quarantine is not None:
         bad_lines(staged).write.parquet(quarantine, "append")
     return vectors(staged)

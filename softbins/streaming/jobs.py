@@ -8,10 +8,12 @@ No job sets a watermark, because a late row or a late copy must still be handled
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,6 +34,20 @@ from softbins.sources.versioned import VersionedTable
 _TALLIES = "file_id bigint, status string, label double, n bigint, n_nonzero bigint"
 
 
+def first_arrivals(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each id once, however late its copies come.
+
+    Streaming deduplication sends every copy of an id to one task and has no partial step of its
+    own, so copies that arrive together are thinned out before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[row_id]), batch[row_id]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([row_id])
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """The folder of a job and the sinks that write into it."""
@@ -138,16 +154,16 @@ class RunningCounts(StreamJob):
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """The queries over a stream of labelled rows: the counts and the quarantine."""
-        once = usable_rows(rows, self.num_features).select(self.row_id, "label", "features")
-        binned = assign_bins(feature_values(once.dropDuplicates([self.row_id])), self.grid)
+        usable = usable_rows(rows, self.num_features).select(self.row_id, "label", "features")
+        binned = assign_bins(feature_values(first_arrivals(usable, self.row_id)), self.grid)
         return [
-            self._publish(count_cells(binned), "counts", "update"),
+            self._publish(count_cells(binned), "counts", "complete"),
             self._append(rejected_rows(rows, self.num_features), "quarantine"),
         ]
 
     def counts(self) -> DataFrame:
         """The current non-empty cells: ``feature, bin, label, n``."""
-        return self._table("counts").current(["feature", "bin", "label"])
+        return self._table("counts").snapshot()
 
 
 @dataclass(frozen=True)
@@ -183,7 +199,7 @@ class Discretizer(StreamJob):
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """The queries over a stream of unlabelled rows: the sets and the quarantine."""
         usable = usable_rows(rows, self.num_features, labeled=False)
-        once = usable.select(self.row_id, *self.model.by, "features").dropDuplicates([self.row_id])
+        once = first_arrivals(usable.select(self.row_id, *self.model.by, "features"), self.row_id)
         return [
             self._append(self.model.strongest_sets(once, [self.row_id]), "sets"),
             self._append(rejected_rows(rows, self.num_features, labeled=False), "quarantine"),
@@ -217,7 +233,7 @@ class DailySetMass(StreamJob):
         timely = judged.where(F.col("reason").isNull()).select(
             self.row_id, utc_day("observed_at").alias("observed_day"), "features"
         )
-        values = feature_values(timely.dropDuplicates([self.row_id]), ["observed_day"])
+        values = feature_values(first_arrivals(timely, self.row_id), ["observed_day"])
         set_aside = judged.where(F.col("reason").isNotNull()).unionByName(
             rejected_rows(rows, self.num_features, labeled=False)
         )

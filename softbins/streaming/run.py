@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from softbins.session import is_local
 from softbins.sources.versioned import VersionedTable
 
+_MAX_FILES_PER_BATCH = 1000
+
 # Remembered ids grow with the stream, so state lives in RocksDB unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,11 +27,15 @@ def start(
     spark: SparkSession, writers: Iterable[DataStreamWriter], **trigger: Any
 ) -> list[StreamingQuery]:
     """Start a job's queries with a trigger such as ``processingTime="1 minute"``."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    preferred = dict(_STATE_STORE)
+    if is_local(spark):
+        # Adaptive execution can't merge the partitions of a stateful query, and each opens a store.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in preferred if spark.conf.get(key, None) is None]
     queries = []
     try:
         for key in unset:
-            spark.conf.set(key, _STATE_STORE[key])
+            spark.conf.set(key, preferred[key])
         for writer in writers:
             queries.append((writer.trigger(**trigger) if trigger else writer).start())
     except Exception:
@@ -53,7 +60,7 @@ def catch_up(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
 def replay_table(
     spark: SparkSession, path: str, schema: str, staging: str, n_batches: int = 3
 ) -> DataFrame:
-    """A Parquet table as a stream of about ``n_batches`` micro-batches.
+    """A Parquet table as a stream of ``n_batches`` micro-batches or, if it is large, more.
 
     A table of many files is read in place. One with too few is first dealt out into ``staging``.
     """
@@ -66,10 +73,15 @@ def replay_table(
         path = VersionedTable(spark, staging).write_once(writer.parquet)
         reader = reader.option("recursiveFileLookup", True)
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return reader.option("maxFilesPerTrigger", max(n_files // n_batches, 1)).parquet(path)
+    return reader.option("maxFilesPerTrigger", batch_size(n_files, n_batches)).parquet(path)
+
+
+def batch_size(n_files: int, n_batches: int) -> int:
+    """The number of files per micro-batch that gives at least so many batches, each of bounded size."""
+    return min(max(n_files // n_batches, 1), _MAX_FILES_PER_BATCH)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
     """The lines of the text files that arrive in ``folder/file_id=N``, as ``raw_line, file_id``."""
     reader = spark.readStream.schema("raw_line string, file_id bigint")
     return reader.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")

@@ -6,8 +6,9 @@ no usable row, some edges are adjacent doubles, and dates cross the epoch and sk
 
 import math
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 
@@ -22,6 +23,7 @@ MOMENTS = [
     datetime(2025, 4, 1, tzinfo=UTC),
     datetime(2025, 4, 8, tzinfo=UTC),
 ]
+TERMS = ["b", "B", "é", "𝒜", "ﬁ", "", None]
 BROKEN_VECTORS = [None, [], [1.0] * 11, [1.0] * 4000, [None] * 12, [NAN, -INF, *[1.0] * 10]]
 ADJACENT = [1 + i * math.ulp(1) for i in range(8)]
 
@@ -37,13 +39,13 @@ def write_tables(folder, n_usable=240):
     tables = {
         "labeled_points": readings + unlabeled,
         "new_points": [(row[0], *row[2:5], row[6] and [x and x * 2 for x in row[6]]) for row in readings],
-        "wide_points": [(i, c, [round(rng.gauss(c * (f % 40 == 0), 0.3)) for f in range(160)]) for i, c in enumerate(classes)],
+        "wide_points": [(i, c, _scan(rng, c)) for i, c in enumerate(classes)],
         "lab_assays": [_assay(rng, i, c) for i, c in enumerate(classes)],
         "libsvm_lines": _lines(f"{c} 1:{rng.gauss(c, 0.3):.2f} 020:{-c:e}" for c in classes),
         "csv_lines": _lines(f"{rng.gauss(c, 0.3):.2f}, -0,{rng.random()},{c}e300,{c}." for c in classes),
         "preset_edges": [(f, name, x) for f, xs in _EDGES.items() for x in xs for name in ("a", "A")[: 1 + f % 2]],
         "bin_ranges": [(i, *bounds) for i, bounds in enumerate(_RANGES)],
-        "expert_cores": [(f, x, rng.choice(["b", "B", "é", "𝒜", "ﬁ", "", None])) for f, xs in _EDGES.items() for x in xs * 3],
+        "expert_cores": [(f, x, rng.choice(TERMS)) for f, xs in _EDGES.items() for x in xs * 3],
         "fit_settings": [(i, *setting) for i, setting in enumerate(_SETTINGS)],
     }
     for name, rows in tables.items():
@@ -61,7 +63,7 @@ _EDGES = {
     6: [100.0, 200.0, 300.0, 400.0],
     12: [1.0, 2.0],
 }
-_RANGES = [(f, lo, hi) for f in (None, 0, 1, 3, 4, 5, 6, 12) for lo in (None, -1, 0, 2) for hi in (1, 2, 4, 5, 7, 8, 14)]
+_RANGES = list(product((None, 0, 1, 3, 4, 5, 6, 12), (None, -1, 0, 2), (1, 2, 4, 5, 7, 8, 14)))
 _SETTINGS = [
     (12, 5, None, None, None, None, None, None, None),
     (12, 5, [0, 11], "entropy", 2**31 - 1, "EQUIWIDTH", 0.0, 0.5, 0.05),
@@ -91,7 +93,12 @@ def _reading(rng, point_id):
 
 def _assay(rng, assay_id, kind):
     grade = rng.choice([["été", " ÉTÉ "], ["a", "A", "\ta"], ["b", "b", None, "  "]][kind])
-    return assay_id, grade, rng.gauss(kind, 0.3), rng.choice([None, INF]), kind, 2**62 + 700 * kind, Decimal(kind) / 10, None
+    measures = rng.gauss(kind, 0.3), rng.choice([None, INF]), kind, 2**62 + 700 * kind, Decimal(kind) / 10
+    return assay_id, grade, *measures, None
+
+
+def _scan(rng, kind):
+    return [round(rng.gauss(kind * (feature % 40 == 0), 0.3)) for feature in range(160)]
 
 
 def _lines(good):

@@ -13,11 +13,12 @@ from softbins.session import BROADCAST_BYTES, CHECKPOINT_DIR, TASK_ROWS, build_s
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", options)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -33,7 +33,8 @@ def share(row, feature, set_id):
 
 def test_near_ties_go_to_the_smallest_label_and_tiny_scores_do_not_underflow(spark):
     schema = "g int, candidate double, score double"
-    assert_rows(elect(table(spark, [(0, 10.0, 1 + 1e-12), (0, 2.0, 1.0), (0, 1.0, 0.5)], schema), ["g"]), [(0, 2.0, 0.4, 2.5)])
+    scores = table(spark, [(0, 10.0, 1 + 1e-12), (0, 2.0, 1.0), (0, 1.0, 0.5)], schema)
+    assert_rows(elect(scores, ["g"]), [(0, 2.0, 0.4, 2.5)])
     logs = table(spark, [(0, 1.0, -5000.0), (0, 2.0, -5000 + math.log(3))], schema)
     assert_rows(elect(logs, ["g"], logarithmic=True).drop("total"), [(0, 2.0, 0.75)])
 
@@ -94,7 +95,8 @@ def test_a_tree_without_sets_predicts_the_commonest_class(spark):
 
 def test_encodings(spark):
     cores = {0: [0.0, 2.0, 4.0], 1: [], 2: [-1.0, 0.0, 1.0]}
-    rows = table(spark, [(0, [1.0, 7.0, 9.0]), (1, [3.5, 7.0, 0.0]), (2, [-5.0, 7.0, NAN])], "id int, features array<double>")
+    raw = [[1.0, 7.0, 9.0], [3.5, 7.0, 0.0], [-5.0, 7.0, NAN]]
+    rows = table(spark, enumerate(raw), "id int, features array<double>")
     expected = {
         "fuzzy": [[0.5, 0.5, 0, 0, 0, 1], [0, 0.25, 0.75, 0, 1, 0], [1, 0, 0, 0, 0, 0]],
         "crisp": [[1, 0, 0, 0, 0, 1], [0, 0, 1, 0, 1, 0], [1, 0, 0, 0, 0, 0]],
@@ -116,7 +118,8 @@ def test_the_discretizer_works_in_a_saved_pipeline(spark, tmp_path):
 
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_a_linear_pipeline_takes_raw_rows(spark, tmp_path, encoding):
-    train_linear(table(spark, TRAINING, ROW_SCHEMA), FuzzyEncoder.of(CORES, encoding=encoding)).save(str(tmp_path / "m"))
+    encoder = FuzzyEncoder.of(CORES, encoding=encoding)
+    train_linear(table(spark, TRAINING, ROW_SCHEMA), encoder).save(str(tmp_path / "m"))
     predictions = PipelineModel.load(str(tmp_path / "m")).transform(table(spark, HELD_OUT, ROW_SCHEMA))
     assert rows_of(accuracy(predictions))[0][2] > 0.85
 

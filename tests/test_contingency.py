@@ -1,12 +1,16 @@
 """Bins, counts, and the masses and scores of ranges of bins."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from softbins import InvalidInput
 from softbins.operators import contingency, scoring, search
+from softbins.session import TASK_ROWS
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
+from tests.conftest import configured
 from tests.samples import counted, grid_of, points, table, usable_rows
 
 EDGES = [0, 1.5, 2.5, 19.5, 98.5, 99]
@@ -51,7 +55,7 @@ def test_tables_that_differ_are_not_merged(spark):
     with pytest.raises(InvalidInput, match="edges differ"):
         contingency.merge_contingency(alternating(spark), alternating(spark, edges=[0, 1.5, 3, 19.5, 98.5, 99]))
     with pytest.raises(InvalidInput, match="classes differ"):
-        contingency.merge_contingency(alternating(spark, max_classes=2), alternating(spark, max_classes=3))
+        contingency.merge_contingency(alternating(spark, num_classes=2), alternating(spark, num_classes=3))
 
 
 def test_range_counts(spark, either_plan):
@@ -107,5 +111,26 @@ def test_the_search_matches_its_definition(spark, either_plan, crisp):
     assert_rows(found, [(0, *split, edges[split[0] - crisp]) for split in expected])
 
 
+@pytest.mark.parametrize("crisp", [False, True])
+@pytest.mark.parametrize("n_classes, n_edges", [(3, 160), (11, 147)])
+def test_blockwise_search_with_empty_blocks_and_many_classes(spark, crisp, n_classes, n_edges):
+    rng = random.Random(n_classes)
+    xs = [rng.choice([rng.uniform(45, 80), rng.uniform(125, 170)]) for _ in range(4000)]
+    pairs = [(x, int(rng.gauss(x, 2)) // 8 % n_classes) for x in xs]
+    expected = rows_of(search.recursive_splits(counted(spark, pairs, range(n_edges)), crisp=crisp))
+    assert len(expected) > 5
+    with configured(spark, {TASK_ROWS: 160}):
+        assert_rows(search.recursive_splits(counted(spark, pairs, range(n_edges)), crisp=crisp), expected)
+
+
+@pytest.mark.parametrize("crisp", [False, True])
+def test_the_single_steps_agree_with_the_search_at_every_node(spark, either_plan, crisp):
+    counts = counted(spark, points(usable_rows(900), 0), [x / 4 for x in range(-6, 28)])
+    splits = rows_of(search.recursive_splits(counts, crisp=crisp), "lo", "hi", "k", "gain", "threshold")
+    visited = {bounds for lo, hi, k, *_ in splits for bounds in [(lo, hi), (lo, k), (k, hi)]}
+    tested = scoring.mdl_test(scoring.best_split(counts, ranges_of(spark, visited), crisp))
+    assert_rows(tested.where("accepted").select("lo", "hi", "k", "gain", "threshold"), splits)
+
+
 def test_a_feature_without_rows_keeps_an_empty_list(spark):
     assert rows_of(search.partition_cores(alternating(spark, []))) == [(0, [])]

@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from softbins import FitSettings, FuzzyModel, InvalidInput, fit, fit_each, screen
+from softbins import FitSettings, FuzzyModel, InvalidInput, fit, fit_each, fit_model, screen
 from softbins.fitting import fit_approx, fit_columns, fit_rolling
 from softbins.operators import reports
 from softbins.operators.grid import Grid
@@ -181,6 +182,23 @@ def test_a_model_does_not_read_its_training_rows_again(spark):
     assert reads.value == after_fit > 0
 
 
+def test_failed_and_retried_tasks_change_nothing(spark, labeled, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    settings = FitSettings(WIDTH, max_bins=12, shard_by=["shard"])
+    data = screen(labeled.coalesce(2).mapInArrow(fail_once, labeled.schema), WIDTH, quarantine=str(tmp_path))
+    assert (data.n_rows, spark.read.parquet(str(tmp_path)).count()) == (len(ROWS), len(UNUSABLE_ROWS))
+    assert fit_model(data, settings).to_dict() == expected_cores(ROWS, settings)
+
+
+def test_a_group_column_that_would_be_overwritten_is_refused(labeled):
+    with pytest.raises(ValueError, match="rename.*Page"):
+        fit(labeled.withColumnRenamed("shard", "Page"), by=["Page"])
+
+
 def test_saving_and_loading_change_nothing(spark, labeled, tmp_path):
     model = fit(labeled, categorical=[2], max_bins=20, shard_by=["shard"], min_instances_ratio=0.01)
     model.save(str(tmp_path))

@@ -35,7 +35,8 @@ def test_the_strongest_set_is_the_lower_one_at_a_tie_and_its_own_at_a_peak(spark
     low = math.nextafter(1, 2)
     high = math.nextafter(low, 2)
     model = model_of(spark, {0: [-4.0, 0.0, low, high]})
-    probes = {-9.0: (0, 1.0), -2.0: (0, 0.5), -1.0: (1, 0.75), -0.0: (1, 1.0), low: (2, 1.0), high: (3, 1.0), 9.0: (3, 1.0)}
+    probes = {-9.0: (0, 1.0), -2.0: (0, 0.5), -1.0: (1, 0.75), -0.0: (1, 1.0)}
+    probes |= {low: (2, 1.0), high: (3, 1.0), 9.0: (3, 1.0)}
     rows = table(spark, [(x, [x]) for x in probes], "x double, features array<double>")
     assert [row[2:] for row in rows_of(model.strongest_sets(rows, ["x"]))] == list(probes.values())
 
@@ -43,7 +44,8 @@ def test_the_strongest_set_is_the_lower_one_at_a_tie_and_its_own_at_a_peak(spark
 def test_a_set_takes_its_smallest_term(spark):
     sets = model_of(spark, {0: [0.0, 1.0]}).sets
     names = [(0, -0.0, "Zero "), (0, 0.0, "nil"), (0, 0.0, None), (0, 1.0, None), (0, NAN, "A")]
-    named = membership.with_terms(membership.list_sets(sets), sets, table(spark, names, "feature int, core double, term string"))
+    named_cores = table(spark, names, "feature int, core double, term string")
+    named = membership.with_terms(membership.list_sets(sets), sets, named_cores)
     assert rows_of(named, "set_id", "term") == [(0, "Zero "), (1, None)]
 
 
@@ -62,7 +64,8 @@ def test_sets_are_scored_by_their_entropy(spark, either_plan):
     for feature, peaks in CORES.items():
         masses = brute_force.class_masses(points(ROWS, feature), peaks)
         for set_id, classes in enumerate(masses):
-            expected.append((feature, set_id, sum(classes), brute_force.entropy(classes), brute_force.mean_entropy(masses)))
+            entropies = brute_force.entropy(classes), brute_force.mean_entropy(masses)
+            expected.append((feature, set_id, sum(classes), *entropies))
     assert_rows(membership.score_sets(values, sets), expected)
     assert_rows(membership.score_sets(values.limit(0), sets), [(*row[:2], 0.0, 0.0, 0.0) for row in expected])
 
@@ -70,7 +73,8 @@ def test_sets_are_scored_by_their_entropy(spark, either_plan):
 def test_drift_is_the_distance_between_mean_memberships(spark):
     sets = model_of(spark, {0: [0.0, 4.0, 8.0]}).sets
     train, new = (table(spark, [(0, x) for x in xs], "feature int, value double") for xs in ([0.0, 2.0], [4.0]))
-    assert_rows(membership.membership_drift(train, new, sets), [(0, 0, 0.75, 0, 0.75), (0, 1, 0.25, 1, 0.75), (0, 2, 0, 0, 0.75)])
+    expected = [(0, 0, 0.75, 0, 0.75), (0, 1, 0.25, 1, 0.75), (0, 2, 0, 0, 0.75)]
+    assert_rows(membership.membership_drift(train, new, sets), expected)
     assert rows_of(membership.membership_drift(train, new.limit(0), sets), "new_share", "drift") == [(None, None)] * 3
 
 
@@ -106,7 +110,8 @@ def test_cross_validation_fits_without_the_fold(spark, step):
     for fold in range(3):
         train, test = (points([row for row in rows if (row[0] % 3 == fold) == held], 0) for held in (False, True))
         cores = brute_force.cores(train, brute_force.frequency_edges([x for x, _ in train], 20))
-        expected.append((fold, 0, len(cores), *(brute_force.gain(part, cores) if part else 0.0 for part in (train, test))))
+        gains = (brute_force.gain(part, cores) if part else 0.0 for part in (train, test))
+        expected.append((fold, 0, len(cores), *gains))
     settings = FitSettings(categorical=[1, 2, 3], max_bins=20, shard_by=())
     data = screen(table(spark, rows + UNUSABLE_ROWS, ROW_SCHEMA))
     assert_rows(evaluation.cross_validate(data, settings, "row_id", n_folds=3), expected)

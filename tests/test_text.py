@@ -61,9 +61,10 @@ def lines_of(spark, raw_lines):
 
 @formats
 def test_every_line_gets_a_status(spark, parse, read, good, bad, skipped):
-    found = rows_of(parse(lines_of(spark, [*good, *bad, *skipped]), 3), "line_id", "status", "reason", "label", "features")
+    parsed = parse(lines_of(spark, [*good, *bad, *skipped]), 3)
+    found = rows_of(parsed, "line_id", "status", "reason", "label", "features")
     assert [row[1:] for row in found] == [
-        *(("good", None, *parsed) for parsed in good.values()),
+        *(("good", None, *vector) for vector in good.values()),
         *(("bad", reason, None, None) for reason in bad.values()),
         *[("skipped", None, None, None)] * len(skipped),
     ]

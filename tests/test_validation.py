@@ -98,11 +98,13 @@ def test_classes_are_numbered_by_value_and_their_entropy_is_in_bits(spark):
     rows = table(spark, [("a", 10.0, 0.5), ("a", 2.0, 1.5), (None, 2.0, 0.3)], "site string, label double, w double")
     assert rows_of(profile.class_index(rows)) == [(2.0, 0, 2), (10.0, 1, 1)]
     assert rows_of(profile.class_entropy(rows, ["site"])) == [("a", 2, 2, 1.0), (None, 1, 1, 0.0)]
-    assert_rows(profile.class_entropy(rows, ["site"], "w"), [("a", 2.0, 2, 2 - 0.75 * math.log2(3)), (None, 0.3, 1, 0.0)])
+    weighted = [("a", 2.0, 2, 2 - 0.75 * math.log2(3)), (None, 0.3, 1, 0.0)]
+    assert_rows(profile.class_entropy(rows, ["site"], "w"), weighted)
 
 
 def test_ranges_merge_and_an_empty_summary_changes_nothing(spark):
-    half, nothing, last = (profile.feature_ranges(feature_values(ramps(spark, *ids))) for ids in [(0, 500), (0, 0), (999, 1000)])
+    parts = (ramps(spark, *ids) for ids in [(0, 500), (0, 0), (999, 1000)])
+    half, nothing, last = (profile.feature_ranges(feature_values(part)) for part in parts)
     assert rows_of(half) == [(0, 500, 0, 499), (1, 500, 500, 999)]
     assert rows_of(profile.merge_ranges(half, nothing, last)) == [(0, 501, 0, 999), (1, 501, 0, 999)]
     with pytest.raises(InvalidInput, match="1 and of 2 features"):
