@@ -1,27 +1,23 @@
-"""Experiments that judge a fit: feature ranks, strategies, data size and cross-validation.
-
-Each fits all its models together, as groups of one job.
-"""
+"""Experiments that judge a fit: feature ranks, strategies, data size and cross-validation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from softbins.fitting import fit_each, fit_model
 from softbins.functions.numeric import index_array
 from softbins.functions.sampling import ticket
 from softbins.model import FuzzyModel
-from softbins.operators.membership import information_gain
-from softbins.operators.reports import with_features
+from softbins.operators.membership import gather_at_peaks, information_gain
 from softbins.operators.scoring import reported_gain
 from softbins.operators.validation import TrainingSet
 from softbins.operators.values import feature_values
 from softbins.settings import NAMES, FitSettings
+from softbins.sweeps import fit_each
 
 # Gains that agree to this many decimals rank as equal.
 _RANK_DECIMALS = 9
@@ -29,8 +25,7 @@ _RANK_DECIMALS = 9
 
 def model_gains(model: FuzzyModel, rows: DataFrame) -> DataFrame:
     """What each feature's sets tell about the class of usable rows: ``by, feature, n_sets, gain``."""
-    gains = information_gain(feature_values(rows, [*model.by, "label"]), model.sets)
-    return _set_counts(model.cores).join(gains, [*model.by, "feature"], "left").fillna(0.0, "gain")
+    return _beside_set_counts(model, information_gain(feature_values(rows, [*model.by, "label"]), model.sets))
 
 
 def rank_features(model: FuzzyModel, rows: DataFrame) -> DataFrame:
@@ -47,30 +42,23 @@ def compare_strategies(data: TrainingSet, settings: FitSettings, budgets: Sequen
         for strategy, max_bins in product(NAMES["strategy"], budgets)
     ]
     models = fit_each(data, dict(enumerate(trials)), "trial")
-    every_trial = F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1)).cast("array<bigint>"))
+    values = _values_for_each(models, range(len(trials)), data.rows)
+    gains = _beside_set_counts(models, information_gain(values, models.sets, weight="weight"))
     described = (
         F.lit([getattr(trial, name) for trial in trials])[F.col("trial")].alias(name)
         for name in ("strategy", "max_bins")
     )
-    gains = model_gains(models, data.rows.withColumn("trial", every_trial))
     return gains.select(*described, "feature", "n_sets", "gain")
 
 
-def complexity_by_data_size(
-    data: TrainingSet, settings: FitSettings, percents: Sequence[int], key: str
-) -> DataFrame:
-    """Fit nested shares of the rows, drawn by ``key``, and report each model's complexity."""
-    shares = (
-        data.rows.withColumn("ticket", ticket(key, settings.seed))
-        .withColumn(
-            "data_percent",
-            F.explode(F.array(*(F.when(F.col("ticket") < p / 100, p) for p in percents))),
-        )
-        .dropna(subset="data_percent")
-    )
-    models = fit_model(replace(data, rows=shares), settings, ["data_percent"])
-    sizes = shares.groupBy("data_percent").agg(F.count("*").alias("n_rows"))
-    return sizes.join(models.complexity(), "data_percent")
+def complexity_by_data_size(data: TrainingSet, settings: FitSettings, percents: Sequence[int], key: str) -> DataFrame:
+    """Fit nested shares of the rows, drawn by ``key``, and report the complexity of each that has rows."""
+    rows = data.rows.withColumn("share_ticket", ticket(key, settings.seed))
+    shares = {percent: f"share_ticket < {percent} / 100" for percent in percents}
+    models = fit_each(replace(data, rows=rows), dict.fromkeys(shares, settings), "data_percent", shares)
+    counts = ", ".join(f"{percent}, count_if({share})" for percent, share in shares.items())
+    sizes = rows.selectExpr(f"map({counts}) AS sizes").selectExpr("explode(sizes) AS (data_percent, n_rows)")
+    return sizes.where("n_rows > 0").join(models.complexity(), "data_percent")
 
 
 def cross_validate(data: TrainingSet, settings: FitSettings, key: str, n_folds: int = 5) -> DataFrame:
@@ -78,20 +66,30 @@ def cross_validate(data: TrainingSet, settings: FitSettings, key: str, n_folds:
 
     A row's fold is the remainder of its integer ``key``, so copies of a row stay together.
     """
-    in_every_fold = data.rows.withColumn(
-        "fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1)))
-    ).withColumn("held_out", F.pmod(key, F.lit(n_folds)) == F.col("fold"))
-    models = fit_model(replace(data, rows=in_every_fold.where("NOT held_out")), settings, ["fold"])
-    values = feature_values(in_every_fold, ["fold", "held_out", "label"])
-    sides = {"train_gain": ~F.col("held_out"), "test_gain": F.col("held_out")}
-    gains = information_gain(values, models.sets, ["held_out"]).groupBy("fold", "feature").agg(
-        *(F.max(F.when(side, F.col("gain"))).alias(name) for name, side in sides.items())
+    rows = data.rows.withColumn("own_fold", F.pmod(key, F.lit(n_folds)))
+    others = {fold: f"own_fold != {fold}" for fold in range(n_folds)}
+    models = fit_each(replace(data, rows=rows), dict.fromkeys(others, settings), "fold", others)
+    values = _values_for_each(models, others, rows, ["own_fold"]).selectExpr("*", "own_fold = fold AS held_out")
+    gains = (
+        information_gain(values, models.sets, ["held_out"], weight="weight")
+        .withColumn("gain", reported_gain("gain"))
+        .groupBy("fold", "feature")
+        .agg(
+            F.expr("max(gain) FILTER (WHERE NOT held_out) AS train_gain"),
+            F.expr("max(gain) FILTER (WHERE held_out) AS test_gain"),
+        )
     )
-    folds = data.rows.sparkSession.range(0, n_folds, numPartitions=1).selectExpr("int(id) AS fold")
-    cores = with_features(models.cores, index_array(settings.continuous(data.n_features)), folds)
-    judged = _set_counts(cores).join(gains, ["fold", "feature"], "left")
-    return judged.withColumns({name: reported_gain(name) for name in sides})
+    return _beside_set_counts(models, gains).withColumn("fold", F.expr("int(fold)"))
+
+
+def _values_for_each(models: FuzzyModel, ids: Iterable[int], rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A few weighted values that stand for the rows in all these models, repeated for each model."""
+    stand_ins = gather_at_peaks(feature_values(rows, [*by, "label"]), models.sets.united(), [*by, "label"])
+    return stand_ins.withColumn(models.by[0], F.explode(index_array(ids).cast("array<bigint>")))
 
 
-def _set_counts(cores: DataFrame) -> DataFrame:
-    return cores.withColumn("n_sets", F.size("cores")).drop("cores")
+def _beside_set_counts(model: FuzzyModel, gains: DataFrame) -> DataFrame:
+    """Every feature of a model with its ``n_sets`` and its gains, which are 0 without sets or rows."""
+    sizes = model.cores.select(*model.by, "feature", F.size("cores").alias("n_sets"))
+    measures = [column for column in gains.columns if column not in sizes.columns]
+    return sizes.join(gains, [*model.by, "feature"], "left").fillna(0.0, measures)

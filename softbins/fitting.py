@@ -1,22 +1,20 @@
 """The fit: from labelled rows to a model.
 
 It makes three passes over the rows: one to check and measure them, one to propose edges and one
-to count by bin and class. The search then works on the counts alone. Any number of groups or
-settings share those passes.
+to count by bin and class. The search then works on the counts alone. Any number of groups
+share those passes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softbins.functions.numeric import index_array
-from softbins.functions.sampling import is_drawn, ticket
+from softbins.functions.sampling import is_drawn
 from softbins.model import FuzzyModel
 from softbins.operators.contingency import ContingencyTable, assign_bins, contingency_table, count_cells
 from softbins.operators.edges import approx_frequency_edges, candidate_edges
@@ -80,27 +78,14 @@ def fit(
 def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ()) -> FuzzyModel:
     """Fit screened rows. Rows with a null in a ``by`` column belong to no group."""
     settings = _confirmed(settings, data)
-    rows = _with_draw(data.rows.dropna(subset=list(by)), settings)
-    cores = _learn_cores(rows, settings, by, data)
+    rows = data.rows.dropna(subset=list(by))
+    cores = _learn_cores(rows, settings, by, data.n_rows, data.n_classes)
     if settings.sample_fraction < 1:
         groups = rows.select(*by).distinct() if by else None
         cores = with_features(cores, index_array(settings.continuous(data.n_features)), groups)
     return FuzzyModel(cores, settings)
 
 
-def fit_each(data: TrainingSet, settings: Mapping[int, FitSettings], id_column: str) -> FuzzyModel:
-    """Fit the same rows under several numbered settings; ``id_column`` tells the models apart."""
-    families = defaultdict(dict)
-    for setting_id, one in settings.items():
-        data.require_shape(one.num_features, one.num_classes)
-        if one.continuous(data.n_features):
-            families[one.strategy, one.shard_by, one.sample_key, one.seed][setting_id] = one
-    schema = f"{id_column} bigint, feature int, cores array<double>"
-    parts = [_fit_family(data, family, id_column) for family in families.values()]
-    parts = parts or [data.rows.sparkSession.createDataFrame([], schema)]
-    return FuzzyModel(reduce(DataFrame.unionByName, parts))
-
-
 def fit_on_grid(data: TrainingSet, settings: FitSettings, grid: Grid) -> FuzzyModel:
     """Fit on given edges instead of proposing any. A feature without edges is discarded."""
     settings = _confirmed(settings, data)
@@ -115,7 +100,7 @@ def fit_approx(data: TrainingSet, settings: FitSettings) -> FuzzyModel:
 
     No value is shuffled and the number of edges is fixed, so this is the fit for the largest tables.
     """
-    sample = feature_values(_with_draw(data.rows, settings).where("drawn"), [], settings.categorical)
+    sample = feature_values(data.rows.where(_drawn(settings)), [], settings.categorical)
     n_bins = min(settings.max_bins, data.n_rows)
     grid = Grid.of_points(approx_frequency_edges(sample, n_bins), "edge", longest=n_bins + 1)
     return fit_on_grid(data, settings, grid)
@@ -126,8 +111,7 @@ def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings)
 
     Features are numbered by their place in ``columns``. Rows with a null ``label`` are left out.
     """
-    rows = _with_draw(as_vectors(table.dropna(subset="label"), columns), settings)
-    cores = _learn_cores(rows, settings)
+    cores = _learn_cores(as_vectors(table.dropna(subset="label"), columns), settings)
     return FuzzyModel(with_features(cores, index_array(settings.continuous(len(columns)))), settings)
 
 
@@ -154,60 +138,28 @@ def _learn_cores(
     rows: DataFrame,
     settings: FitSettings,
     by: Sequence[str] = (),
-    sizes: TrainingSet | None = None,
-    **per_group: Column,
+    n_rows: int | None = None,
+    n_classes: int | None = None,
 ) -> DataFrame:
-    """Propose edges, count and search. ``per_group`` overrides settings that vary with ``by``."""
+    """Propose edges, count and search. Sizes that aren't given are measured on the way."""
     require_free_names([*by, *(settings.shard_by or ())])
-    chosen = vars(settings) | per_group
     grid = candidate_edges(
         rows,
         settings.strategy,
-        chosen["max_bins"],
-        chosen["categorical"],
+        settings.max_bins,
+        settings.categorical,
         by=by,
         shard_by=settings.shard_by,
-        drawn=F.col("drawn"),
-        n_rows=sizes and sizes.n_rows,
-    )
-    values = finite_values(rows, [*by, "label"], chosen["categorical"])
-    table = contingency_table(values, grid, settings.strategy == EQUI_WIDTH, sizes and sizes.n_classes)
-    return partition_cores(table, chosen["min_instances_ratio"], chosen["min_info_gain"])
-
-
-def _fit_family(data: TrainingSet, family: dict[int, FitSettings], id_column: str) -> DataFrame:
-    """Fit, in the same passes, settings that differ only in numbers and categorical features."""
-    members = list(family.values())
-    shared = members[0]
-
-    def of_member(values: Iterable) -> Column:
-        return F.array(*(F.lit(value) for value in values))[F.col("member")]
-
-    is_sampled = any(member.sample_fraction < 1 for member in members)
-    rows = data.rows.withColumn("ticket", ticket(shared.sample_key, shared.seed) if is_sampled else F.lit(0.0))
-    draws = F.array(*(F.col("ticket") < member.sample_fraction for member in members))
-    rows = rows.select("*", F.posexplode(draws).alias("member", "drawn"))
-    cores = _learn_cores(
-        rows,
-        shared,
-        ["member"],
-        data,
-        categorical=of_member(index_array(member.categorical) for member in members),
-        **{
-            name: of_member(getattr(member, name) for member in members)
-            for name in ("max_bins", "min_info_gain", "min_instances_ratio")
-        },
+        drawn=_drawn(settings),
+        n_rows=n_rows,
     )
-    if is_sampled:
-        everyone = rows.sparkSession.range(0, len(members), numPartitions=1).selectExpr("int(id) AS member")
-        continuous = of_member(index_array(member.continuous(data.n_features)) for member in members)
-        cores = with_features(cores, continuous, everyone)
-    return cores.select(of_member(family).cast("long").alias(id_column), "feature", "cores")
+    values = finite_values(rows, [*by, "label"], settings.categorical)
+    table = contingency_table(values, grid, settings.strategy == EQUI_WIDTH, n_classes)
+    return partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
 
 
-def _with_draw(rows: DataFrame, settings: FitSettings) -> DataFrame:
-    drawn = is_drawn(settings.sample_fraction, settings.sample_key, settings.seed)
-    return rows.withColumn("drawn", drawn)
+def _drawn(settings: FitSettings) -> Column:
+    return is_drawn(settings.sample_fraction, settings.sample_key, settings.seed)
 
 
 def _confirmed(settings: FitSettings, data: TrainingSet) -> FitSettings:

@@ -40,9 +40,21 @@ def assign_uniform_bins(values: DataFrame, grid: Grid, clamp: bool = False) -> D
     )
 
 
-def count_cells(binned: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
-    """The non-empty cells ``keys, bin, label, n`` of binned values. Also for streams."""
-    return binned.groupBy(*keys, "bin", "label").agg(F.count("*").alias("n"))
+def count_cells(binned: DataFrame, keys: Sequence[str] = ("feature",), weight: str | None = None) -> DataFrame:
+    """The non-empty cells ``keys, bin, label, n`` of binned values, each worth 1 or its ``weight``.
+
+    Also for streams.
+    """
+    return binned.groupBy(*keys, "bin", "label").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+
+
+def condense(values: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
+    """One value per bin and group, whose ``weight`` counts the values that it stands for.
+
+    Any grid whose edges are among those of this one bins the result as it would the input.
+    """
+    bins = assign_bins(values, grid).groupBy(*by, *grid.keys, "bin")
+    return bins.agg(F.expr("max(value) AS value"), F.expr("count(*) AS weight")).drop("bin")
 
 
 @dataclass(frozen=True)
@@ -101,19 +113,14 @@ class ContingencyTable:
 
 
 def contingency_table(
-    values: DataFrame, grid: Grid, uniform: bool = False, num_classes: int | None = None
+    values: DataFrame, grid: Grid, uniform: bool = False, num_classes: int | None = None, weight: str | None = None
 ) -> ContingencyTable:
     """Count labelled values by bin and class; ``uniform`` selects clamped, left-closed bins."""
-    if uniform:
-        counts = count_cells(assign_uniform_bins(values, grid, clamp=True), grid.keys)
-    elif grid.pages.is_small:
-        counts = count_cells(assign_bins(values, grid), grid.keys)
-    else:
+    if weight is None and not (grid.extents if uniform else grid.pages).is_small:
         # The values must be shuffled to their edges, so equal ones travel as a single row.
-        tally = stage(values.groupBy(*grid.keys, "value", "label").count())
-        cells = assign_bins(tally, grid).groupBy(*grid.keys, "bin", "label")
-        counts = cells.agg(F.sum("count").alias("n"))
-    return ContingencyTable(grid, counts, num_classes)
+        values, weight = stage(values.groupBy(*grid.keys, "value", "label").count()), "count"
+    binned = assign_uniform_bins(values, grid, clamp=True) if uniform else assign_bins(values, grid)
+    return ContingencyTable(grid, count_cells(binned, grid.keys, weight), num_classes)
 
 
 def merge_counts(stored: DataFrame, added: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:

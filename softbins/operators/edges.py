@@ -21,7 +21,6 @@ from softbins.operators.ordered import (
     numbered,
     running,
     scan_pieces,
-    slice_keys,
     with_slices,
 )
 from softbins.operators.pinned import pin
@@ -34,12 +33,19 @@ _VALUES_PER_TASK_ROW = 8
 # The rank of an approximate quantile is off by at most the row count over this number.
 _QUANTILE_ACCURACY = 10_000
 
+_RANKS = {
+    "index": Running("sum", "1", "before"),
+    "previous": Running("max", "value", "before"),
+    "below": Running("sum", "n", "before"),
+    "total": Running("sum", "n", "whole"),
+}
+
 
 def candidate_edges(
     rows: DataFrame,
     strategy: str,
     max_bins: int | Column,
-    categorical: Sequence[int] | Column = (),
+    categorical: Sequence[int] = (),
     *,
     by: Sequence[str] = (),
     shard_by: Sequence[str] | None = None,
@@ -52,7 +58,7 @@ def candidate_edges(
         rows: A table with equally wide vectors in ``features``.
         strategy: ``EquiFreqPerPartition`` or ``EquiWidth``.
         max_bins: The bin budget: a number, or an expression of the ``by`` columns.
-        categorical: The features to leave out: a list, or an expression of the ``by`` columns.
+        categorical: The features to leave out.
         by: Columns that tell separate models apart.
         shard_by: Columns naming the equal-frequency shards; ``None`` for the input's splits.
         drawn: Which rows propose edges.
@@ -118,70 +124,64 @@ def equi_frequency_edges(
     made. These aren't quantiles: after a very frequent value, every gap is cut until the count
     catches up. A shard with fewer rows than bins has every gap cut, so the budget needs no cap.
     """
-    budget = _budget(max_bins).cast("long")
-    keys = [*by, "feature"]
+    budget = _budget(max_bins)
     if n_rows is None:
-        n_rows = longest_group(values, keys)
+        n_rows = longest_group(values, [*by, "feature"])
     longest = 2 * n_rows
+    if not shard_by and isinstance(max_bins, int):
+        longest = min(longest, max_bins + 1)
+    return Grid.of_points(cut_ranked_values(rank_values(values, by, shard_by, n_rows), budget), "edge", by, longest)
+
+
+def rank_values(values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n_rows: int) -> DataFrame:
+    """One row per distinct value of each shard and feature, of at most ``n_rows`` values each.
+
+    It tells the value's ``index``, the ``previous`` value, and how many values are equal (``n``),
+    how many lie ``below`` and how many there are in ``total``.
+    """
+    keys = [*by, "feature"]
     if shard_by:
         values = values.withColumn("shard_hash", F.xxhash64(*shard_by))
         keys.append("shard_hash")
-    elif isinstance(max_bins, int):
-        longest = min(longest, max_bins + 1)
+    tally = values.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
+    return running(with_slices(tally, keys, "value", n_rows), keys, "value", **_RANKS)
 
-    tally = values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    ranked = running(
-        with_slices(tally, keys, "value", n_rows),
-        keys,
-        "value",
-        index=Running("sum", "1", "before"),
-        below=Running("sum", "n", "before"),
-        total=Running("sum", "n", "whole"),
-        previous=Running("max", "value", "before"),
-    )
-    gaps = ranked.withColumn("n_bins", budget).select(
-        *slice_keys(ranked, keys),
-        "index",
-        "previous",
-        "value",
-        F.expr("below + n = total AS is_last"),
-        F.expr("if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due"),
-    )
-    cut = F.when(F.expr("is_cut"), F.coalesce(midpoint("previous", "value"), "value"))
-    edge = F.explode(F.array(cut, F.expr("if(is_last, value, NULL)")))
-    return Grid.of_points(_greedy_cuts(gaps, keys).withColumn("edge", edge), "edge", by, longest)
 
+def cut_ranked_values(ranked: DataFrame, n_bins: Column) -> DataFrame:
+    """Each shard's equal-frequency edges, in column ``edge`` and with repeats, from ``rank_values``.
 
-def _greedy_cuts(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first value, the values whose gap below is cut, and the last value.
+    A column added to ``ranked`` divides the shards further, so several budgets can share one sort.
 
-    The cuts made obey ``made[i] = min(made[i-1] + 1, due[i])``, so gap ``i`` is cut exactly when
-    its slack ``due[i] - i`` sets no new minimum.
+    The cuts made obey ``made[i] = min(made[i-1] + 1, due[i])``, so the gap below value ``i`` is cut
+    exactly when its slack ``due[i] - i`` sets no new minimum.
     """
-    piece = slice_keys(gaps, keys)
+    piece = [column for column in ranked.columns if column not in ("value", "n", *_RANKS)]
+    due = "if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due"
     gaps = scan_pieces(
-        gaps.selectExpr("*", "due - index AS slack"),
+        ranked.withColumn("n_bins", n_bins).selectExpr("*", due, "below + n = total AS is_last"),
         piece,
         "value",
-        lowest=Running("min", "slack", "before"),
-        piece_lowest=Running("min", "slack", "whole"),
+        lowest=Running("min", "due - index", "before"),
+        piece_lowest=Running("min", "due - index", "whole"),
         place=Running("sum", "1", "before"),
     )
+    is_cut = "coalesce(due - index >= lowest, true)"
     if SLICE in piece:
         # Cuts owed by earlier slices can claim only the first `due` gaps of a slice, so the
         # minimum is carried across slices after all but those and the local cuts are gone.
-        gaps = pin(gaps.where("slack >= lowest OR place <= due OR is_last")).df
-        slices = gaps.where("place = 0")
-        earlier = scan_pieces(slices, keys, SLICE, carried=Running("min", "piece_lowest", "before"))
-        gaps = gaps.join(earlier.select(*piece, "carried"), piece)
-        gaps = gaps.withColumn("lowest", F.least("lowest", "carried"))
-    return gaps.selectExpr("*", "coalesce(slack >= lowest, true) AS is_cut").where("is_cut OR is_last")
+        gaps = pin(gaps.where(f"{is_cut} OR place <= due OR is_last")).df
+        shard = [column for column in piece if column != SLICE]
+        earlier = scan_pieces(gaps.where("place = 0"), shard, SLICE, carried=Running("min", "piece_lowest", "before"))
+        gaps = gaps.join(earlier.select(*piece, "carried"), piece).withColumn("lowest", F.least("lowest", "carried"))
+    cut = F.when(F.expr(is_cut), F.coalesce(midpoint("previous", "value"), "value"))
+    edge = F.explode(F.array(cut, F.expr("if(is_last, value, NULL)"))).alias("edge")
+    return gaps.where(f"{is_cut} OR is_last").select(*piece, edge).dropna(subset="edge")
 
 
 def split_frequency_edges(
     rows: DataFrame,
     max_bins: int | Column,
-    categorical: Sequence[int] | Column = (),
+    categorical: Sequence[int] = (),
     by: Sequence[str] = (),
     n_rows: int | None = None,
 ) -> Grid:

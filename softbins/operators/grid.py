@@ -138,6 +138,10 @@ class Grid:
         joined = self.pages.attach(asking, [*self.keys, "page"], "left", skewed=False)
         return joined.select(*rows.columns, F.expr(f"get(points, ({pos}) % {self.page_size}) AS {name}"))
 
+    def united(self) -> Grid:
+        """For each feature, the edges of all its lists together."""
+        return Grid.of_points(self.edges(), "edge", longest=self.pages.n_bytes // 8)
+
     def repeated_for(self, groups: DataFrame) -> Grid:
         """A copy of the edges for each row of ``groups``, which has this grid's keys and more."""
         keys = (*(column for column in groups.columns if column not in self.keys), *self.keys)

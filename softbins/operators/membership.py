@@ -74,10 +74,9 @@ def gap_masses(
     Gives ``keys, by, bin, n, in_lower, in_upper``, also for streams. Summing before a value is
     shared out between its two sets halves the rows to aggregate.
     """
-    factor = F.col(weight) if weight else 1
-    sums = (F.sum(F.col(side) * factor).alias(side) for side in ("in_lower", "in_upper"))
-    gaps = _between_peaks(values, sets).groupBy(*sets.keys, *by, "bin")
-    return gaps.agg(F.count("*").alias("n"), *sums)
+    factor = weight or 1
+    sums = (f"sum({factor}) AS n", f"sum(in_lower * {factor}) AS in_lower", f"sum(in_upper * {factor}) AS in_upper")
+    return _between_peaks(values, sets).groupBy(*sets.keys, *by, "bin").agg(*map(F.expr, sums))
 
 
 def share_out(gaps: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -94,6 +93,15 @@ def set_masses(
     return share_out(gap_masses(values, sets, by, weight), [*sets.keys, *by])
 
 
+def gather_at_peaks(values: DataFrame, sets: Grid, by: Sequence[str]) -> DataFrame:
+    """Share out the values between their neighbouring peaks: ``keys, by, value, weight``.
+
+    In any sets whose peaks are among these, the result has the same masses as the input.
+    """
+    masses = set_masses(values, sets, by).withColumnRenamed("mass", "weight")
+    return sets.edge_at(masses, "set_id", "value").drop("set_id")
+
+
 def score_sets(values: DataFrame, sets: Grid) -> DataFrame:
     """Every set's ``mass`` and class ``entropy``, and their weighted mean ``feature_entropy``."""
     keys, mass = list(sets.keys), F.col("mass")
@@ -108,7 +116,7 @@ def score_sets(values: DataFrame, sets: Grid) -> DataFrame:
     return every_set.join(every_set.groupBy(*keys).agg(mean.alias("feature_entropy")), keys)
 
 
-def information_gain(values: DataFrame, sets: Grid, by: Sequence[str] = ()) -> DataFrame:
+def information_gain(values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The class entropy that each feature's sets remove, in bits: ``keys, by, gain``."""
     group, mass = [*sets.keys, *by], F.col("mass")
     # All rows together are scored as one more set, so both entropies come from the same pass.
@@ -116,7 +124,7 @@ def information_gain(values: DataFrame, sets: Grid, by: Sequence[str] = ()) -> D
         f"stack(3, bin - 1, in_lower, bin, in_upper, {_ALL_SETS}, double(n)) AS (set_id, mass)"
     )
     per_set = (
-        gap_masses(values, sets, [*by, "label"])
+        gap_masses(values, sets, [*by, "label"], weight)
         .select(*group, "label", shares)
         .groupBy(*group, "set_id", "label")
         .agg(F.sum(mass).alias("mass"))

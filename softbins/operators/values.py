@@ -43,7 +43,7 @@ def as_vectors(table: DataFrame, features: str | Sequence[str] = "features") ->
 
 
 def feature_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] | Column = ()
+    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()
 ) -> DataFrame:
     """One row per vector entry, ``keep, feature, value``, without the categorical features."""
     values = rows.select(*dict.fromkeys(keep), F.expr("posexplode(features) AS (feature, value)"))
@@ -51,17 +51,15 @@ def feature_values(
 
 
 def finite_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] | Column = ()
+    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()
 ) -> DataFrame:
     """``feature_values`` of unscreened rows. A missing entry doesn't affect the rest of its row."""
     return feature_values(rows, keep, categorical).where(is_finite("value"))
 
 
-def continuous_features(table: DataFrame, categorical: Sequence[int] | Column) -> DataFrame:
+def continuous_features(table: DataFrame, categorical: Sequence[int]) -> DataFrame:
     """Drop the rows of the listed features. The others keep their original indexes."""
-    if isinstance(categorical, Column):
-        return table.where(~F.array_contains(categorical, table["feature"]))
-    return table.where(~table["feature"].isin(list(categorical))) if categorical else table
+    return table.where(f"feature NOT IN ({', '.join(map(str, categorical))})") if categorical else table
 
 
 def select_features(rows: DataFrame, features: Sequence[int]) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from softbins.fitting import fit_approx, fit_columns, fit_each, fit_model
+from softbins.fitting import fit_approx, fit_columns, fit_model
 from softbins.model import FuzzyModel
 from softbins.operators.validation import SETTING_COLUMNS, screen, validate_settings
 from softbins.operators.values import with_feature_names
@@ -20,6 +20,7 @@ from softbins.plans.inputs import BY_BATCH, SINGLE_SHARD
 from softbins.settings import EQUI_WIDTH, FitSettings
 from softbins.sources import text
 from softbins.sources.tables import read_table
+from softbins.sweeps import fit_each
 
 log = logging.getLogger(__name__)
 

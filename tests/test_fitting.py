@@ -1,5 +1,6 @@
 """Whole fits, against known results and against the definitions."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -73,6 +74,24 @@ def test_several_settings_fitted_together_equal_separate_fits(labeled):
     assert_rows(fit_each(screen(labeled), settings, "setting_id").cores, expected)
 
 
+def test_overlapping_subsets_that_share_a_sort_equal_separate_fits(labeled, either_plan):
+    base = FitSettings(categorical=[2, 3], shard_by=(), min_instances_ratio=0.05)
+    settings = [replace(base, max_bins=n_bins) for n_bins in (5, 9, 9)]
+    settings.append(replace(base, max_bins=8, strategy="EquiWidth"))
+    limits = [250, 250, 120, 200]
+    subsets = {i: f"row_id < {limit}" for i, limit in enumerate(limits)}
+    expected = []
+    for i, (one, limit) in enumerate(zip(settings, limits)):
+        expected += [(i, *entry) for entry in expected_cores([row for row in ROWS if row[0] < limit], one).items()]
+    assert_rows(fit_each(screen(labeled), dict(enumerate(settings)), "trial", subsets).cores, expected)
+
+
+def test_a_sweep_by_input_layout_equals_separate_fits(labeled):
+    data, settings = screen(labeled), {n_bins: FitSettings(max_bins=n_bins) for n_bins in (2, 7)}
+    expected = [(i, *row) for i, one in settings.items() for row in rows_of(fit_model(data, one).cores)]
+    assert_rows(fit_each(data, settings, "trial").cores, expected)
+
+
 def test_groups_get_their_own_models(spark):
     lonely = [(1000, 5, 1.0, [1.0, 2.0, 3.0, 4.0])]
     settings = FitSettings(max_bins=25, shard_by=(), min_instances_ratio=0.05, sample_fraction=0.6, sample_key="row_id")
