@@ -31,9 +31,7 @@ def train_linear(
         maxIter=max_iterations,
         regParam=regularization,
     ).fit(encoder.transform(classes.transform(rows)))
-    as_text = IndexToString(
-        inputCol="predicted_id", outputCol="predicted_text", labels=list(classes.labelsArray[0])
-    )
+    as_text = IndexToString(inputCol="predicted_id", outputCol="predicted_text", labels=list(classes.labelsArray[0]))
     label_type = rows.schema["label"].dataType.simpleString()
     as_label = SQLTransformer(
         statement=f"SELECT * EXCEPT (predicted_text), CAST(predicted_text AS {label_type})"

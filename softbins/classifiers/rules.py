@@ -13,9 +13,7 @@ from softbins.operators.membership import memberships
 from softbins.operators.values import feature_values
 
 
-def rule_base(
-    rows: DataFrame, sets: Grid, features: Sequence[int], min_support: float = 1e-6
-) -> DataFrame:
+def rule_base(rows: DataFrame, sets: Grid, features: Sequence[int], min_support: float = 1e-6) -> DataFrame:
     """Learn one rule per combination of sets: ``set_<feature>..., rule_label, support, confidence``.
 
     A row matches a rule with the product of its memberships, and so matches at most two sets per

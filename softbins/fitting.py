@@ -2,7 +2,8 @@
 
 It makes three passes over the rows: one to check and measure them, one to propose edges and one
 to count by bin and class. The search then works on the counts alone. Any number of groups
-share those passes.
+share those passes. Exact equal-frequency edges of a large table take a fourth, which shuffles only
+a small sample, to find the shards that must be sliced.
 """
 
 from __future__ import annotations

@@ -121,9 +121,7 @@ def end_masses(edges: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [(counts * (distance / span)).sum(axis=1) for distance in (edges[-1] - edges, edges - edges[0])]
 
 
-def _triangle_masses(
-    edges: np.ndarray, counts: np.ndarray, left: np.ndarray, peaks: slice
-) -> list[np.ndarray]:
+def _triangle_masses(edges: np.ndarray, counts: np.ndarray, left: np.ndarray, peaks: slice) -> list[np.ndarray]:
     """The masses of three sets by class and middle peak.
 
     Every mass is a running sum of non-negative terms, so all peaks cost one pass together and a

@@ -29,7 +29,7 @@ from softbins.session import Limits
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
 
 # An input split is held as bare Arrow columns, so a task can take more values than sorted rows.
-_VALUES_PER_TASK_ROW = 8
+_VALUES_PER_TASK_ROW = 16
 # The rank of an approximate quantile is off by at most the row count over this number.
 _QUANTILE_ACCURACY = 10_000
 

@@ -36,9 +36,7 @@ class Grid:
     page_size: int
 
     @classmethod
-    def of_points(
-        cls, points: DataFrame, column: str, by: Sequence[str] = (), longest: int | None = None
-    ) -> Grid:
+    def of_points(cls, points: DataFrame, column: str, by: Sequence[str] = (), longest: int | None = None) -> Grid:
         """The distinct finite values of ``column`` per feature, given in any order.
 
         ``longest`` is a known bound on their number per feature, which saves measuring it.

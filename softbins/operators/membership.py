@@ -20,15 +20,13 @@ from softbins.operators.pinned import pin
 # A membership up to this is floating-point residue and gets no row.
 NEGLIGIBLE_MEMBERSHIP = 1e-9
 
+# A set_id that no real set has.
 _ALL_SETS = -2
 
 
 def memberships(values: DataFrame, sets: Grid, above: float = NEGLIGIBLE_MEMBERSHIP) -> DataFrame:
     """Replace ``value`` with ``set_id, membership``: a row per set that the value belongs to."""
-    both = F.expr(
-        "inline(array(struct(bin - 1 AS set_id, in_lower AS membership),"
-        " struct(bin AS set_id, in_upper AS membership)))"
-    )
+    both = F.expr("stack(2, bin - 1, in_lower, bin, in_upper) AS (set_id, membership)")
     spread = _between_peaks(values, sets).select(*_other_columns(values), both)
     return spread.where(F.col("membership") > above)
 
@@ -36,7 +34,8 @@ def memberships(values: DataFrame, sets: Grid, above: float = NEGLIGIBLE_MEMBERS
 def strongest_sets(values: DataFrame, sets: Grid) -> DataFrame:
     """Replace ``value`` with ``set_id, membership`` of its strongest set; the lower wins a tie."""
     takes_lower = "upper IS NULL OR (value <= middle AND value < upper)"
-    return _between_peaks(values, sets).withColumn("middle", midpoint("lower", "upper")).select(
+    placed = _between_peaks(values, sets).withColumn("middle", midpoint("lower", "upper"))
+    return placed.select(
         *_other_columns(values),
         F.expr(f"if({takes_lower}, bin - 1, bin) AS set_id"),
         F.expr(f"if({takes_lower}, in_lower, in_upper) AS membership"),
@@ -52,23 +51,17 @@ def triangles(sets: Grid) -> DataFrame:
     """The sets as ``keys, set_id, left_foot, peak, right_foot``. An outer foot is the peak itself."""
     peaks = sets.edge_at(list_sets(sets), "greatest(set_id - 1, 0)", "left_foot")
     right_foot = F.coalesce("next_peak", "peak").alias("right_foot")
-    return sets.edge_at(peaks, "set_id + 1", "next_peak").select(
-        *sets.keys, "set_id", "left_foot", "peak", right_foot
-    )
+    return sets.edge_at(peaks, "set_id + 1", "next_peak").select(*sets.keys, "set_id", "left_foot", "peak", right_foot)
 
 
 def with_terms(rows: DataFrame, sets: Grid, named_cores: DataFrame) -> DataFrame:
     """Add each set's ``term``: the smallest that ``named_cores`` (``keys, core, term``) gives it."""
-    names = named_cores.groupBy(*sets.keys, as_double("core").alias("peak")).agg(
-        F.min("term").alias("term")
-    )
+    names = named_cores.groupBy(*sets.keys, as_double("core").alias("peak")).agg(F.min("term").alias("term"))
     terms = pin(list_sets(sets).join(names, [*sets.keys, "peak"]).drop("peak"))
     return terms.attach(rows, [*sets.keys, "set_id"], "left")
 
 
-def gap_masses(
-    values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def gap_masses(values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Sum the memberships, times any ``weight``, of the values between each two peaks.
 
     Gives ``keys, by, bin, n, in_lower, in_upper``, also for streams. Summing before a value is
@@ -86,9 +79,7 @@ def share_out(gaps: DataFrame, group: Sequence[str]) -> DataFrame:
     return shares.groupBy(*group, "set_id").agg(F.sum("mass").alias("mass"))
 
 
-def set_masses(
-    values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def set_masses(values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The summed memberships in each non-empty set: ``keys, by, set_id, mass``."""
     return share_out(gap_masses(values, sets, by, weight), [*sets.keys, *by])
 
@@ -120,9 +111,7 @@ def information_gain(values: DataFrame, sets: Grid, by: Sequence[str] = (), weig
     """The class entropy that each feature's sets remove, in bits: ``keys, by, gain``."""
     group, mass = [*sets.keys, *by], F.col("mass")
     # All rows together are scored as one more set, so both entropies come from the same pass.
-    shares = F.expr(
-        f"stack(3, bin - 1, in_lower, bin, in_upper, {_ALL_SETS}, double(n)) AS (set_id, mass)"
-    )
+    shares = F.expr(f"stack(3, bin - 1, in_lower, bin, in_upper, {_ALL_SETS}, double(n)) AS (set_id, mass)")
     per_set = (
         gap_masses(values, sets, [*by, "label"], weight)
         .select(*group, "label", shares)

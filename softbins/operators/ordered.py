@@ -54,7 +54,7 @@ def count_below(rows: DataFrame, points: str, value: str, name: str, longest: in
     for bit in reversed(range(longest.bit_length())):
         probe = f"get({points}, {name} + {2**bit - 1})"
         rows = rows.withColumn(name, F.expr(f"{name} + if({probe} < `{value}`, {2**bit}, 0)"))
-    # A later filter can't be pushed past a generator. Past the steps, it would double at each.
+    # The generator stops a later filter from being pushed through the steps, doubling in size at each.
     return rows.withColumn(name, F.explode(F.array(name)))
 
 

@@ -18,7 +18,10 @@ _MAX_HOT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Pinned:
-    """A table that was computed once and saved in the shared folder, with its measurements."""
+    """A table that was computed once and saved in the shared folder, with its measurements.
+
+    After ``reduced_to`` the sizes are upper bounds.
+    """
 
     df: DataFrame
     n_rows: int
@@ -30,9 +33,7 @@ class Pinned:
         """Whether the table is within the session's broadcast limit."""
         return self.n_bytes <= Limits.of(self.df.sparkSession).broadcast_bytes
 
-    def attach(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
-    ) -> DataFrame:
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
         """Join this table to ``rows``: by broadcast if it is small, by a shuffle if not.
 
         The shuffle looks for hot keys and salts them, unless ``rows`` is known not to be ``skewed``.

@@ -47,9 +47,7 @@ def class_entropy(rows: DataFrame, by: Sequence[str], weight: str | None = None)
     A row weighs 1, or its ``weight``, such as a degree of membership.
     """
     mass = F.col("class_mass")
-    per_class = rows.groupBy(*by, "label").agg(
-        (F.sum(weight) if weight else F.count("*")).alias("class_mass")
-    )
+    per_class = rows.groupBy(*by, "label").agg((F.sum(weight) if weight else F.count("*")).alias("class_mass"))
     return per_class.groupBy(*by).agg(
         F.sum(mass).alias("mass"),
         F.count_if(mass > 0).cast("int").alias("n_classes"),

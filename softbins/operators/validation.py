@@ -116,9 +116,7 @@ def screen(
     return data
 
 
-def validate_input(
-    rows: DataFrame, num_features: int, num_classes: int, strict: bool = False
-) -> DataFrame:
+def validate_input(rows: DataFrame, num_features: int, num_classes: int, strict: bool = False) -> DataFrame:
     """Count each kind of violation in a labelled table: ``check_name, violations``.
 
     Beside the checks on single rows, ``invalid_rows`` counts rows that fail any of them,

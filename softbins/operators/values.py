@@ -42,17 +42,13 @@ def as_vectors(table: DataFrame, features: str | Sequence[str] = "features") ->
     return table.withColumn("features", vector_column(table, features))
 
 
-def feature_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()
-) -> DataFrame:
+def feature_values(rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()) -> DataFrame:
     """One row per vector entry, ``keep, feature, value``, without the categorical features."""
     values = rows.select(*dict.fromkeys(keep), F.expr("posexplode(features) AS (feature, value)"))
     return continuous_features(values, categorical).withColumn("value", as_double("value"))
 
 
-def finite_values(
-    rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()
-) -> DataFrame:
+def finite_values(rows: DataFrame, keep: Sequence[str] = ("label",), categorical: Sequence[int] = ()) -> DataFrame:
     """``feature_values`` of unscreened rows. A missing entry doesn't affect the rest of its row."""
     return feature_values(rows, keep, categorical).where(is_finite("value"))
 

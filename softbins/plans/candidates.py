@@ -18,33 +18,25 @@ from softbins.settings import NAMES, canonical_name
 from softbins.sources.tables import read_table
 
 
-def equi_width_edges(
-    spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins
-) -> DataFrame:
+def equi_width_edges(spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins) -> DataFrame:
     """Propose evenly spaced edges between each continuous feature's extremes."""
     return edges.equi_width_edges(_continuous(inputs.labeled_points(spark, data_dir)), max_bins)
 
 
-def equi_frequency_edges(
-    spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins
-) -> DataFrame:
+def equi_frequency_edges(spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins) -> DataFrame:
     """Propose exact equal-frequency edges over the whole table."""
     values = _continuous(inputs.labeled_points(spark, data_dir))
     return edges.equi_frequency_edges(values, max_bins, n_rows=_n_stored(spark, data_dir)).edges()
 
 
-def sharded_frequency_edges(
-    spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins
-) -> DataFrame:
+def sharded_frequency_edges(spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins) -> DataFrame:
     """Propose equal-frequency edges within each batch and unite them."""
     values = _continuous(inputs.labeled_points(spark, data_dir), "batch_id")
     n_rows = _n_stored(spark, data_dir)
     return edges.equi_frequency_edges(values, max_bins, shard_by=["batch_id"], n_rows=n_rows).edges()
 
 
-def candidate_edges(
-    spark: SparkSession, data_dir: str, strategies: Sequence[str] = NAMES["strategy"]
-) -> DataFrame:
+def candidate_edges(spark: SparkSession, data_dir: str, strategies: Sequence[str] = NAMES["strategy"]) -> DataFrame:
     """Propose edges from a repeatable tenth of the readings, under each strategy."""
     names = [canonical_name("strategy", strategy) for strategy in strategies]
     points, n_rows = inputs.labeled_points(spark, data_dir), _n_stored(spark, data_dir)
@@ -64,9 +56,7 @@ def candidate_edges(
     return reduce(DataFrame.unionByName, map(propose, names))
 
 
-def approx_frequency_edges(
-    spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins
-) -> DataFrame:
+def approx_frequency_edges(spark: SparkSession, data_dir: str, max_bins: int = BY_BATCH.max_bins) -> DataFrame:
     """Propose nearly equal-frequency edges, whose number doesn't grow with the shards."""
     return edges.approx_frequency_edges(_continuous(inputs.labeled_points(spark, data_dir)), max_bins)
 

@@ -73,9 +73,7 @@ def compare_encodings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _report(predictions, folder, ["encoding"])
 
 
-def _split_and_fit(
-    spark: SparkSession, data_dir: str, folder: str
-) -> tuple[DataFrame, DataFrame, FuzzyModel]:
+def _split_and_fit(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame, FuzzyModel]:
     """The training rows, the held-out points once each, and the sets of the training rows."""
     points = read_table(spark, data_dir, "labeled_points").select(*_POINT, "features")
     is_held_out = F.col("point_id") % 10 == 0

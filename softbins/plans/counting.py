@@ -18,9 +18,7 @@ from softbins.sources.tables import read_table
 def assign_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every value into its right-closed bin under the hand-set edges."""
     values = inputs.point_values(spark, data_dir, "point_id")
-    return contingency.assign_bins(values, inputs.preset_grid(spark, data_dir)).select(
-        "point_id", "feature", "bin"
-    )
+    return contingency.assign_bins(values, inputs.preset_grid(spark, data_dir)).select("point_id", "feature", "bin")
 
 
 def assign_uniform_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, out_dir: str | None =
     return evaluation.compare_strategies(data, inputs.BY_BATCH, budgets=(30, 100, 1000))
 
 
-def complexity_by_data_size(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def complexity_by_data_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how the number of fuzzy sets grows with the amount of training data."""
     data = inputs.training_set(spark, data_dir, out_dir)
     sizes = evaluation.complexity_by_data_size(data, inputs.BY_BATCH, (25, 50, 75, 100), "point_id")

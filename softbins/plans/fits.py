@@ -147,9 +147,7 @@ def fit_csv_files(
     return _fit_as_files(lines, text.read_labeled_csv, settings, folder).list_cores()
 
 
-def _libsvm_model(
-    spark: SparkSession, data_dir: str, folder: str, num_classes: int | None
-) -> FuzzyModel:
+def _libsvm_model(spark: SparkSession, data_dir: str, folder: str, num_classes: int | None) -> FuzzyModel:
     lines = read_table(spark, data_dir, "libsvm_lines")
     settings = replace(LIBSVM_SETTINGS, num_classes=num_classes)
     return _fit_as_files(lines, text.read_libsvm, settings, folder)

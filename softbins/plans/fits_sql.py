@@ -17,9 +17,7 @@ from softbins.plans.inputs_sql import (
 )
 from softbins.plans.reading_sql import ASSAY_NAMES, ASSAY_VALUES
 
-_LIBSVM_EDGES = proposed_edges(
-    f"{unpacked('parsed')} WHERE {CONTINUOUS}", shard="file_id", ratio="1e-4"
-)
+_LIBSVM_EDGES = proposed_edges(f"{unpacked('parsed')} WHERE {CONTINUOUS}", shard="file_id", ratio="1e-4")
 
 FIT_PARTITIONS = query(DEFAULT_FIT, LISTED)
 
@@ -37,9 +35,7 @@ FIT_SINGLE_SHARD = query(POINTS, proposed_edges(), CORES, LISTED)
 
 FIT_EQUI_WIDTH = query(POINTS, proposed_edges(uniform="true"), CORES, LISTED)
 
-FIT_SAMPLED_EDGES = query(
-    POINTS, proposed_edges(shard="batch_id", drawn=f"{TICKET} < 0.1"), CORES, LISTED
-)
+FIT_SAMPLED_EDGES = query(POINTS, proposed_edges(shard="batch_id", drawn=f"{TICKET} < 0.1"), CORES, LISTED)
 
 FIT_BY_SETTINGS = query(
     POINTS,
@@ -69,8 +65,6 @@ FIT_NAMED_COLUMNS = query(
 
 FIT_LIBSVM_FILES = query(LIBSVM, _LIBSVM_EDGES, CORES, LISTED)
 
-MODEL_COMPLEXITY = query(
-    LIBSVM, _LIBSVM_EDGES, CORES, COMPLEXITY, "SELECT * EXCLUDE (model) FROM complexity"
-)
+MODEL_COMPLEXITY = query(LIBSVM, _LIBSVM_EDGES, CORES, COMPLEXITY, "SELECT * EXCLUDE (model) FROM complexity")
 
 FIT_CSV_FILES = query(CSV, proposed_edges(unpacked("parsed"), max_bins="30"), CORES, LISTED)

@@ -13,9 +13,7 @@ from softbins.plans import inputs
 from softbins.sources.tables import read_table
 
 
-def validate_input(
-    spark: SparkSession, data_dir: str, num_classes: int = 4, strict: bool = False
-) -> DataFrame:
+def validate_input(spark: SparkSession, data_dir: str, num_classes: int = 4, strict: bool = False) -> DataFrame:
     """Count every kind of labelled reading that a fit can't use."""
     points = read_table(spark, data_dir, "labeled_points")
     return validation.validate_input(points, inputs.POINT_WIDTH, num_classes, strict)

@@ -20,9 +20,7 @@ VALIDATE_INPUT = query(
     "SELECT * FROM totals UNPIVOT (violations FOR check_name IN (COLUMNS(*)))",
 )
 
-VALIDATE_SETTINGS = query(
-    POINTS, SETTINGS, "SELECT setting_id, problems = '' AS is_valid, problems FROM settings"
-)
+VALIDATE_SETTINGS = query(POINTS, SETTINGS, "SELECT setting_id, problems = '' AS is_valid, problems FROM settings")
 
 DATASET_PROFILE = query(
     POINTS,

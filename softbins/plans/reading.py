@@ -37,9 +37,7 @@ def continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuous.select("point_id", "feature", "value", "label")
 
 
-def sample_rows(
-    spark: SparkSession, data_dir: str, fraction: float = inputs.SAMPLE_FRACTION
-) -> DataFrame:
+def sample_rows(spark: SparkSession, data_dir: str, fraction: float = inputs.SAMPLE_FRACTION) -> DataFrame:
     """Draw a repeatable sample of whole labelled readings."""
     drawn = values.sample_rows(inputs.labeled_points(spark, data_dir), fraction, "point_id")
     return drawn.select("point_id", "batch_id", "label", "features")

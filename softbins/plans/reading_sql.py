@@ -20,10 +20,6 @@ FEATURE_VALUES = query(
         FROM assay_values""",
 )
 
-CONTINUOUS_FEATURES = query(
-    POINTS, f"SELECT point_id, feature, x AS value, label FROM point_values WHERE {CONTINUOUS}"
-)
+CONTINUOUS_FEATURES = query(POINTS, f"SELECT point_id, feature, x AS value, label FROM point_values WHERE {CONTINUOUS}")
 
-SAMPLE_ROWS = query(
-    POINTS, f"SELECT point_id, batch_id, label, features FROM points WHERE {TICKET} < 0.1"
-)
+SAMPLE_ROWS = query(POINTS, f"SELECT point_id, batch_id, label, features FROM points WHERE {TICKET} < 0.1")

@@ -64,9 +64,7 @@ THREE_SET_CARDINALITY = query(_NODES, "SELECT * FROM three_sets")
 
 WEIGHTED_FUZZY_ENTROPY = query(_NODES, "SELECT range_id, k, score AS entropy FROM scores")
 
-BEST_SPLIT = query(
-    _NODES, "SELECT range_id, k, prior AS prior_entropy, score AS split_entropy, gain FROM best"
-)
+BEST_SPLIT = query(_NODES, "SELECT range_id, k, prior AS prior_entropy, score AS split_entropy, gain FROM best")
 
 MDL_TEST = query(
     _NODES,

@@ -38,9 +38,7 @@ def stream_feature_ranges(spark: SparkSession, data_dir: str, out_dir: str | Non
     return job.ranges()
 
 
-def stream_contingency_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_contingency_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep bin-by-class counts current over a stream that delivers some readings twice."""
     folder, grid = inputs.output_folder(spark, out_dir), inputs.preset_grid(spark, data_dir)
     job = jobs.RunningCounts(spark, folder, POINT_WIDTH, grid, "point_id")

@@ -32,9 +32,7 @@ TOTAL_FUZZY_SETS = query(_STATION_FITS, "SELECT model AS station_id, total_sets
 
 AVERAGE_FUZZY_SETS = query(_STATION_FITS, "SELECT model AS station_id, average_sets FROM complexity")
 
-MAX_FUZZY_SETS = query(
-    _STATION_FITS, "SELECT model AS station_id, max_feature, max_sets FROM complexity"
-)
+MAX_FUZZY_SETS = query(_STATION_FITS, "SELECT model AS station_id, max_feature, max_sets FROM complexity")
 
 MIN_FUZZY_SETS = query(
     _STATION_FITS,

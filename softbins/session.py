@@ -13,14 +13,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.softbins.taskRows"
 BROADCAST_BYTES = "spark.softbins.broadcastBytes"
 
-SLICES_PER_TASK = 8
+SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Sizes beyond which an operator changes its plan. They never change a result."""
+    """Sizes beyond which an operator changes its plan."""
 
-    task_rows: int = 2_000_000
+    task_rows: int = 1_000_000
     broadcast_bytes: int = 64 * 2**20
 
     @classmethod

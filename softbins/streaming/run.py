@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from softbins.session import is_local
 from softbins.sources.versioned import VersionedTable
 
 _MAX_FILES_PER_BATCH = 1000
+_STARTING = threading.Lock()
 
 # Remembered ids grow with the stream, so state lives in RocksDB unless the session says otherwise.
 _STATE_STORE = {
@@ -23,27 +26,20 @@ _STATE_STORE = {
 }
 
 
-def start(
-    spark: SparkSession, writers: Iterable[DataStreamWriter], **trigger: Any
-) -> list[StreamingQuery]:
+def start(spark: SparkSession, writers: Iterable[DataStreamWriter], **trigger: Any) -> list[StreamingQuery]:
     """Start a job's queries with a trigger such as ``processingTime="1 minute"``."""
     preferred = dict(_STATE_STORE)
     if is_local(spark):
         # Adaptive execution can't merge the partitions of a stateful query, and each opens a store.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in preferred if spark.conf.get(key, None) is None]
     queries = []
-    try:
-        for key in unset:
-            spark.conf.set(key, preferred[key])
-        for writer in writers:
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
-    except Exception:
-        _stop(queries)
-        raise
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _session_defaults(spark, preferred):
+        try:
+            for writer in writers:
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        except Exception:
+            _stop(queries)
+            raise
     return queries
 
 
@@ -57,9 +53,7 @@ def catch_up(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
         _stop(queries)
 
 
-def replay_table(
-    spark: SparkSession, path: str, schema: str, staging: str, n_batches: int = 3
-) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, schema: str, staging: str, n_batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of ``n_batches`` micro-batches or, if it is large, more.
 
     A table of many files is read in place. One with too few is first dealt out into ``staging``.
@@ -87,6 +81,20 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = _MAX_FI
     return reader.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
 
 
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves unset, just while queries start and copy them."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def _stop(queries: Iterable[StreamingQuery]) -> None:
     for query in queries:
         query.stop()

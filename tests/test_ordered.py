@@ -73,7 +73,7 @@ def test_a_shuffled_join_spreads_a_hot_key(spark, how):
 
 def test_lookups_find_the_neighbouring_edges(spark, either_plan):
     rng = random.Random(3)
-    lists = {f: list(accumulate(rng.random() for _ in range(n))) for f, n in enumerate([1, 2, 4, 5, 8, 9, 150])}
+    lists = {f: list(accumulate(rng.random() for _ in range(n))) for f, n in enumerate([1, 2, 8, 9, 16, 17, 150])}
     lists[7] = [-1.0, 0.0, math.nextafter(0, 1)]
     given = [(f, edge) for f, edges in lists.items() for edge in edges * 2]
     given += [(7, -0.0), (7, NAN), (7, INF), (7, None), (8, NAN)]
