@@ -17,7 +17,7 @@ from softbins.classifiers.votes import CONSTANT, elect, with_constant_feature
 from softbins.functions.entropy import entropy
 from softbins.operators.grid import Grid
 from softbins.operators.membership import memberships, set_masses
-from softbins.operators.pinned import Pinned, pin
+from softbins.operators.pinned import Pinned, pin, pin_as_table
 from softbins.operators.values import feature_values
 
 _CHILD = "concat(node, '/', feature, ':', set_id)"
@@ -49,7 +49,7 @@ class FuzzyTree:
         masses, tests = level.df, level.df.selectExpr("node", "0 AS feature").limit(0)
         reached = _at_root(rows, ["label"])
         for _ in range(max_depth):
-            level = pin(_children(reached, level, sets, min_mass, min_gain))
+            level = pin_as_table(_children(reached, level, sets, min_mass, min_gain))
             if not level.n_rows:
                 break
             new_tests = level.reduced_to(level.df.selectExpr("parent AS node", "feature").distinct())

@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from softbins.fitting import fit
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.exit(2, f"softbins: {refusal}\n")
 
 

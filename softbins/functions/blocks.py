@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def subtree(node: pa.StructScalar) -> list[Split]:
     """Every accepted split of a node and its descendants, given all its blocks."""
     depth, min_rows, min_gain, crisp = _fields(node, "depth", "min_rows", "min_gain", "crisp")
-    bins, edges, cells = _unpack(node)
+    bins, edges, cells = _unpack(node, whole=True)
     _, counts = _dense(bins, *cells)
     return list(split_tree(edges, counts, node["lo"].as_py(), depth, min_rows, min_gain, crisp))
 
@@ -57,11 +57,16 @@ def best_of_block(node: pa.StructScalar) -> list[tuple]:
     return [(bins[peak] + 1, *scores) for peak, *scores in found]
 
 
-def _unpack(node: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The bins that a node has in its blocks, their edges, and the columns of their cells."""
+def _unpack(node: pa.StructScalar, whole: bool = False) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The bins that a node has in its blocks, their edges, and the columns of their cells.
+
+    The ``whole`` node may also have the top bin, which has no edge and, if it is empty, no block.
+    """
     blocks = sorted(node["blocks"], key=lambda block: block["start"].as_py())
     start, stop = blocks[0]["start"].as_py(), blocks[-1]["stop"].as_py()
-    lo, hi = max(node["lo"].as_py(), start), min(node["hi"].as_py(), stop)
+    lo, hi = _fields(node, "lo", "hi")
+    if not whole:
+        lo, hi = max(lo, start), min(hi, stop)
     edges = np.concatenate([*(block["edges"].values.to_numpy() for block in blocks), [np.nan]])
     cells = [np.concatenate(parts) for parts in zip(*(_columns(block["cells"]) for block in blocks))]
     inside = (lo <= cells[0]) & (cells[0] < hi)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -52,22 +52,36 @@ class Pinned:
 def pin(df: DataFrame, **stats: Column) -> Pinned:
     """Checkpoint a table, measuring its size and the given aggregates in the same pass."""
     shared_folder(df.sparkSession)
+    return _measure(df, lambda observed: observed.checkpoint(), stats)
+
+
+def pin_as_table(df: DataFrame, **stats: Column) -> Pinned:
+    """``pin`` for a table that is joined back into its own successors.
+
+    A checkpoint keeps Spark's size estimate, which multiplies with every join until planning
+    stalls on the arithmetic. A written table starts again from its true size.
+    """
+    return _measure(df, stage, stats)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet in the shared folder, and read it back."""
+    return write_table(df, new_folder(df.sparkSession, "stage"))
+
+
+def _measure(df: DataFrame, save: Callable[[DataFrame], DataFrame], stats: dict[str, Column]) -> Pinned:
     observation = Observation()
-    saved = df.observe(
+    observed = df.observe(
         observation,
         F.expr("count(*) AS pinned_rows"),
         F.expr(f"sum({_row_bytes(df.schema)}) AS pinned_bytes"),
         *(aggregate.alias(name) for name, aggregate in stats.items()),
-    ).checkpoint()
+    )
+    saved = save(observed)
     seen = dict(observation.get)
     return Pinned(saved, seen.pop("pinned_rows"), seen.pop("pinned_bytes") or 0, seen)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet in the shared folder, and read it back."""
-    return write_table(df, new_folder(df.sparkSession, "stage"))
-
-
 def _row_bytes(schema: StructType) -> str:
     """SQL for a row's size in a hash table, for scalars, strings and arrays of numbers."""
     terms = [f"{8 * (len(schema) + 4)}L"]
@@ -85,7 +99,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> D
     A hot key holds more than ``1 / _MAX_HOT_KEYS`` of the rows, which bounds their broadcast list.
     The salt depends on a row's content and partition only, so a retried task repeats it.
     """
-    census = pin(rows.groupBy(*on).count(), total=F.sum("count"))
+    census = pin_as_table(rows.groupBy(*on).count(), total=F.sum("count"))
     task_rows = Limits.of(rows.sparkSession).task_rows
     per_task = max(task_rows, (census.stats["total"] or 0) / _MAX_HOT_KEYS)
     hot = census.df.select(*on, F.ceil(F.col("count") / per_task).alias("ways")).where("ways > 1")

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -75,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="softbins-")
-    if in_use is None:
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

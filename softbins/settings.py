@@ -80,7 +80,7 @@ class FitSettings:
             declared = getattr(self, parameter)
             if declared is not None and declared < 1:
                 raise ValueError(f"{parameter} is out of range: {declared}")
-        object.__setattr__(self, "categorical", tuple(sorted(set(self.categorical))))
+        object.__setattr__(self, "categorical", tuple(sorted(set(map(int, self.categorical)))))
         if self.shard_by is not None:
             shards = [self.shard_by] if isinstance(self.shard_by, str) else self.shard_by
             object.__setattr__(self, "shard_by", tuple(shards))

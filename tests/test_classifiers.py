@@ -71,7 +71,7 @@ def test_rules_match_their_definition(spark, either_plan):
     assert_rows(rule_base(table(spark, TRAINING, ROW_SCHEMA), sets_of(spark), [0, 2]), expected)
 
 
-def test_a_tree_learns_an_interaction_and_survives_saving(spark, tmp_path):
+def test_a_tree_learns_an_interaction_and_survives_saving(spark, tmp_path, either_plan):
     rng = random.Random(4)
     vectors = [[rng.uniform(-1, 1) for _ in range(3)] for _ in range(2500)]
     rows = [(i, 0, float((x > -0.4) == (y > -0.4)), [x, y, z]) for i, (x, y, z) in enumerate(vectors)]
@@ -88,6 +88,14 @@ def test_a_tree_learns_an_interaction_and_survives_saving(spark, tmp_path):
     assert n_points == 501 and right > 0.95
 
 
+def test_a_deep_tree_can_be_grown(spark):
+    bits = list(product([0.0, 1.0], repeat=9))
+    rows = table(spark, [(i, 0, min(row), list(row)) for i, row in enumerate(bits)], ROW_SCHEMA)
+    sets = sets_of(spark, dict.fromkeys(range(9), [0.0, 1.0]))
+    tree = FuzzyTree.train(rows, sets, max_depth=9, min_mass=0.0, min_gain=0.0)
+    assert rows_of(accuracy(tree.predict(rows, ["row_id", "label"]))) == [(512, 512, 1.0)]
+
+
 def test_a_tree_without_sets_predicts_the_commonest_class(spark):
     tree = FuzzyTree.train(table(spark, TRAINING, ROW_SCHEMA), sets_of(spark, {0: []}))
     assert rows_of(tree.predict(table(spark, HELD_OUT, ROW_SCHEMA), ["row_id"]), "predicted") == [(1.0,)] * 150

@@ -23,7 +23,8 @@ def test_fit_describe_and_apply(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(out)) == [(7, 0, 1, 1.0), (7, 3, 4, 1.0)]
 
 
-def test_a_bad_parameter_ends_with_a_message(spark, capsys):
+@pytest.mark.parametrize("options, message", [(["--sample-fraction", "2"], "sample_fraction"), ([], "does not exist")])
+def test_a_mistake_ends_with_a_message(spark, tmp_path, capsys, options, message):
     with pytest.raises(SystemExit) as stop:
-        main(["fit", "missing", "model", "--sample-fraction", "2"])
-    assert stop.value.code == 2 and "sample_fraction" in capsys.readouterr().err
+        main(["fit", str(tmp_path / "missing"), str(tmp_path / "model"), *options])
+    assert stop.value.code == 2 and message in capsys.readouterr().err

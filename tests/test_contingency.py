@@ -123,6 +123,14 @@ def test_blockwise_search_with_empty_blocks_and_many_classes(spark, crisp, n_cla
         assert_rows(search.recursive_splits(counted(spark, pairs, range(n_edges)), crisp=crisp), expected)
 
 
+def test_a_search_with_many_levels_across_the_cluster(spark):
+    pairs = [(x, x // 2 % 2) for x in range(40) for _ in range(100)]
+    expected = search.recursive_splits(counted(spark, pairs, range(40)), crisp=True)
+    assert expected.where("hi - lo > 16").count() > 10
+    with configured(spark, {TASK_ROWS: 32}):
+        assert_rows(search.recursive_splits(counted(spark, pairs, range(40)), crisp=True), rows_of(expected))
+
+
 @pytest.mark.parametrize("crisp", [False, True])
 def test_the_single_steps_agree_with_the_search_at_every_node(spark, either_plan, crisp):
     counts = counted(spark, points(usable_rows(900), 0), [x / 4 for x in range(-6, 28)])
