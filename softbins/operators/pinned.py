@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from softbins.session import Limits, new_folder, shared_folder
 from softbins.sources.tables import write_table
@@ -83,14 +84,21 @@ def _measure(df: DataFrame, save: Callable[[DataFrame], DataFrame], stats: dict[
 
 
 def _row_bytes(schema: StructType) -> str:
-    """SQL for a row's size in a hash table, for scalars, strings and arrays of numbers."""
-    terms = [f"{8 * (len(schema) + 4)}L"]
-    for field in schema:
-        if isinstance(field.dataType, ArrayType):
-            terms.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
-        elif isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    return " + ".join(terms)
+    """SQL for a row's size in a hash table."""
+    return " + ".join(["32L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if not isinstance(kind, ArrayType):
+        return "8L"
+    entry = _value_bytes("entry", kind.elementType)
+    if entry == "8L":
+        return f"8L + 8L * coalesce(array_size({value}), 0)"
+    return f"8L + coalesce(aggregate({value}, 0L, (total, entry) -> total + {entry}), 0)"
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
@@ -108,6 +116,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> D
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return table.join(F.broadcast(hot), on, "left").withColumn("salt", salt).drop("ways")
 
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
     copies = salted(side, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
