@@ -8,6 +8,7 @@ met, so the ids are those of the ``tokenizers`` library whatever the lexicon hol
 from __future__ import annotations
 
 import heapq
+import json
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softbins.llm.rows import text_of
-from softbins.llm.tasks import distribute, list_array, local_copy, map_column, map_partitions
+from softbins.llm.rows import pack, text_of, unpack
+from softbins.llm.tasks import SLAB_BYTES, distribute, list_array, local_copy, map_column, map_partitions, slabs
 from softbins.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
 from softbins.llm.vocabulary import TEXT_SLAB_BYTES, Encoder, Vocabulary, read_vocabulary, spell, unspell
 from softbins.operators.pinned import stage
@@ -31,9 +32,9 @@ class Merger:
     """Applies a vocabulary's merges to one word: lowest rank first, leftmost among equals."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        ids, merges = vocabulary.spec["model"]["vocab"], vocabulary.spec["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        model = json.loads(vocabulary.tokenizer.to_str())["model"]
+        ids = model["vocab"]
+        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
         letters = [spell(bytes([byte])) for byte in range(256)]
         self._inner = [ids[letter] for letter in letters]
         self._final = [ids[letter + vocabulary.word_end] for letter in letters]
@@ -83,6 +84,17 @@ class Codec:
         """
         return docs.withColumn("decoded", map_column(ids, lambda lists: self._texts(lists, readable), "string"))
 
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``encode`` and then ``decode`` in one worker process, so that the ids leave it only once."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = _encoder(self).encode(texts)
+            decoded = pa.concat_arrays([self._texts(slab, False) for slab in slabs(ids, SLAB_BYTES)])
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        result = map_column(text_of(text), both, "struct<ids: array<int>, decoded: string>", TEXT_SLAB_BYTES)
+        return unpack(pack(docs, result=result), ids=F.col("result.ids"), decoded=F.col("result.decoded"))
+
     def _texts(self, lists: pa.ListArray, readable: bool) -> pa.Array:
         spellings, separator = _spellings(self.vocabulary_file, readable)
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -142,10 +154,9 @@ def _spellings(vocabulary_file: str, readable: bool) -> tuple[pa.Array, bytes]:
     """What each id decodes to, and what stands between two of them."""
     vocabulary = _vocabulary(vocabulary_file)
     tokens = list(map(vocabulary.tokenizer.id_to_token, range(vocabulary.tokenizer.get_vocab_size())))
-    decoder = (vocabulary.spec["decoder"] or {}).get("type")
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"the decoder {decoder} isn't supported")
-    if not (decoder or readable):
+    if vocabulary.decoder not in (None, "ByteLevel"):
+        raise ValueError(f"the decoder {vocabulary.decoder} isn't supported")
+    if not (vocabulary.decoder or readable):
         return pa.array(tokens, pa.binary()), b" "
     contents = [token.encode() if token.encode() in vocabulary.special_ids else unspell(token) for token in tokens]
     if readable and (word_end := vocabulary.word_end.encode()):

@@ -66,9 +66,9 @@ class Vocabulary:
     """A tokenizer file. Its *words* are what merges apply to, and its special tokens, in UTF-8."""
 
     def __init__(self, content: bytes) -> None:
-        self.spec = json.loads(content)
-        steps = [*_steps(self.spec["normalizer"], "normalizers"), *_steps(self.spec["pre_tokenizer"], "pretokenizers")]
-        model, added = self.spec["model"], self.spec["added_tokens"]
+        spec = json.loads(content)
+        steps = [*_steps(spec["normalizer"], "normalizers"), *_steps(spec["pre_tokenizer"], "pretokenizers")]
+        model, added = spec["model"], spec["added_tokens"]
         if (
             model["type"] != "BPE"
             or [step["type"] for step in steps[-1:]] != ["ByteLevel"]
@@ -78,6 +78,7 @@ class Vocabulary:
             raise ValueError("only byte-level BPE vocabularies with literal special tokens are supported")
         self.tokenizer = Tokenizer.from_buffer(content)
         self.word_end: str = model["end_of_word_suffix"] or ""
+        self.decoder: str | None = (spec["decoder"] or {}).get("type")
         self.special_ids = {token["content"].encode(): token["id"] for token in added}
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or r'\b\B'})")

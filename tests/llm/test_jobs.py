@@ -65,7 +65,9 @@ def test_encode_and_decode(spark, folder, token_ids, tokenizer):
         (n, len(ids), sha256(" ".join(map(str, ids))), sha256(tokenizer.decode(ids, skip_special_tokens=False)))
         for n, ids in token_ids.items()
     ]
-    assert_rows(jobs.encode_and_decode(spark, folder), expected)
+    result = jobs.encode_and_decode(spark, folder)
+    assert plan_of(result).count("EvalPython") == 1
+    assert_rows(result, expected)
 
 
 def test_score_quality(spark, folder, texts, tmp_path):
