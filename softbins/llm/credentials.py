@@ -23,7 +23,7 @@ DEFAULT_REACH = 200
 
 
 class Kind(NamedTuple):
-    """A kind of part. A match is ``lead`` followed by ``value``, and is dropped if that is too short.
+    """A kind of part. A match is ``lead`` followed by ``value``, which is the part unless it is too short.
 
     ``hint`` is a cheap pattern that every match contains. A text that has no hint is skipped, so
     kinds that can't be reported without a part of another kind need none.
@@ -64,17 +64,17 @@ KINDS = (
 
 
 def find_secrets(docs: DataFrame, text: str = "text", reach: int = DEFAULT_REACH) -> DataFrame:
-    """Add ``secrets``: a list of ``start, end, kind, role, value_start, linked_to``, ordered by start.
+    """Add ``secrets``: a list of ``start, end, kind, role, linked_to``, ordered by start.
 
-    Offsets count code points and exclude the end. A span covers the whole match, and the
-    sensitive part begins at ``value_start``. Matches of one kind are the leftmost that don't
-    overlap; those of different kinds may overlap. ``linked_to`` is the start of the nearest
-    complementary part, at most ``reach`` code points away, and null for a strong finding.
+    A span covers the value, not the name that it is assigned to. Offsets count code points and
+    exclude the end. Matches of one kind are the leftmost that don't overlap; those of different
+    kinds may overlap. ``linked_to`` is the start of the nearest complementary part, at most
+    ``reach`` code points away, and null for a strong finding.
 
     Every row stays, repeated or not. A null or empty text gets an empty list, no other column is
     read, and a column named ``secrets`` is replaced.
     """
-    span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "value_start", "linked_to")
+    span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "linked_to")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))["span"]
     lists = pin(_findings(docs, text, reach).groupBy("digest").agg(in_order.alias("secrets")))
     found = lists.attach(pack(docs, digest=_digest(text)), ["digest"], "left")
@@ -93,16 +93,16 @@ def redact_secrets(
     Every row stays. Endpoints and rows without a finding, null texts among them, are unchanged. So
     are other columns, except that the one named by ``length`` gets a changed text's code points.
     """
-    earlier = Window.partitionBy("digest").orderBy("value_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("digest").orderBy("start_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
     # The stretches to keep are cut by byte, since finding a code point means scanning up to it.
     kept = pin(
         _findings(docs, text, reach)
         .where("role != 'endpoint'")
         .withColumn("resume", F.max("end_byte").over(earlier))
-        .withColumn("stretch", F.expr("struct(coalesce(resume, 0) AS begin, value_byte AS stop)"))
+        .withColumn("stretch", F.expr("struct(coalesce(resume, 0) AS begin, start_byte AS stop)"))
         .groupBy("digest")
         .agg(
-            F.expr("sort_array(collect_list(stretch) FILTER (WHERE resume IS NULL OR resume < value_byte)) AS kept"),
+            F.expr("sort_array(collect_list(stretch) FILTER (WHERE resume IS NULL OR resume < start_byte)) AS kept"),
             F.max("end_byte").alias("tail"),
         )
     )
@@ -149,7 +149,6 @@ def _parts(docs: DataFrame, text: str) -> DataFrame:
             "kind",
             "nth",
             "length(gap) + length(whole) AS step",
-            "length(whole) AS whole_length",
             "length(value) AS value_length",
             "octet_length(gap) + octet_length(whole) AS byte_step",
             "octet_length(value) AS value_bytes",
@@ -167,10 +166,9 @@ def _parts(docs: DataFrame, text: str) -> DataFrame:
             "kind",
             "role",
             "is_strong",
-            "int(end - whole_length) AS start",
-            "int(end - value_length) AS value_start",
+            "int(end - value_length) AS start",
             "int(end) AS end",
-            "int(end_byte - value_bytes) AS value_byte",
+            "int(end_byte - value_bytes) AS start_byte",
             "int(end_byte) AS end_byte",
         )
         .withColumn("scope", F.expr("count_if(role = 'boundary') OVER (PARTITION BY digest ORDER BY start)"))
@@ -190,7 +188,7 @@ def _findings(docs: DataFrame, text: str, reach: int) -> DataFrame:
     def cells(margin: int) -> Column:
         return F.expr(f"explode(sequence((start - {margin}L) div {reach}, (end + {margin}L) div {reach})) AS cell")
 
-    completes = "(role = 'secret') != (other.role = 'secret') AND (other.end <= value_start OR end <= other.value_start)"
+    completes = "(role = 'secret') != (other.role = 'secret') AND (other.end <= start OR end <= other.start)"
     linked = (
         parts.where("NOT is_strong")
         .select("*", cells(reach))
@@ -200,7 +198,7 @@ def _findings(docs: DataFrame, text: str, reach: int) -> DataFrame:
         .groupBy(*parts.columns)
         .agg(
             F.expr(f"min_by(other.start, struct(distance, other.start)) FILTER (WHERE {completes}) AS linked_to"),
-            F.expr("bool_or(other.is_strong AND other.value_start <= value_start AND end <= other.end) AS is_known"),
+            F.expr("bool_or(other.is_strong AND other.start <= start AND end <= other.end) AS is_known"),
         )
         .where("linked_to IS NOT NULL AND NOT is_known")
     )

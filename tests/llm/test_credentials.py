@@ -22,13 +22,14 @@ LINKED = {
     "user: anna\npassword: hunter2": [("account", "anna"), ("password", "hunter2")],
     "Server=db.example.com;Pwd=s3cr3t!;": [("host", "db.example.com"), ("password", "s3cr3t!")],
     f"{ACCESS} 😀 {BARE_KEY}": [("access", ACCESS), ("bare_key", BARE_KEY)],
-    "postgres://anna:hunter2@db.example.com:5432/x": [("url", "db.example.com:5432"), ("url_password", "hunter2")],
+    "postgres://anna:hunter2@db.example.com:5432/x": [("url_password", "hunter2"), ("url", "db.example.com:5432")],
     f"10.0.0.7:22 takes {HEX}": [("ip_address", "10.0.0.7:22"), ("hex", HEX)],
     "user: anna\n\npassword: hunter2": [],
     "[one]\nuser = anna\n[two]\npassword = hunter2": [],
-    "user: anna" + " " * 200 + "password: hunter2": [("account", "anna"), ("password", "hunter2")],
-    "user: anna" + " " * 201 + "password: hunter2": [],
+    "user: anna" + "password: ".rjust(200) + "hunter2": [("account", "anna"), ("password", "hunter2")],
+    "user: anna" + "password: ".rjust(201) + "hunter2": [],
     "user: anna, password: ${PASSWORD}": [],
+    f"token={ACCESS}": [("assign", ACCESS), ("access", ACCESS)],
     "login=anna token=madeupmadeup": [("account", "anna"), ("assign", "madeupmadeup")],
 }
 
@@ -49,7 +50,7 @@ def test_strong_findings_agree_with_plain_regular_expressions(spark):
 
 def test_weak_candidates_need_a_complementary_part_in_scope_and_reach(spark):
     for (text, expected), spans in zip(LINKED.items(), scanned(spark, LINKED), strict=True):
-        assert [(span.kind, text[span.value_start : span.end]) for span in spans] == expected, text
+        assert [(span.kind, text[span.start : span.end]) for span in spans] == expected, text
         assert {span.linked_to for span in spans} <= {None, *(span.start for span in spans)}
 
 
