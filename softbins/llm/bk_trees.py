@@ -11,6 +11,7 @@ each choice of the remaining blocks. A fingerprint searches only the shards that
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from softbins.llm.components import spanning_stars
 from softbins.llm.tasks import list_array, map_partitions, ranges
-from softbins.operators.pinned import Pinned, pin, stage
+from softbins.operators.pinned import Pinned, pin
+from softbins.session import max_tasks
 
 BITS = 64
 
 # A node's edge is stored as one number: its parent's index times this, plus its distance to the parent.
 _FAN_OUT = BITS + 1
+_LINKS = "a bigint, b bigint"
 _MAX_MEAN_SHARD = 64
 _MAX_OPEN_PAIRS = 2**21
 
@@ -47,21 +50,20 @@ def hamming_links(fingerprints: Pinned, radius: int, tree_size: int = 2048) -> D
         divided.attach(members, ["shard"], "left")
         .groupBy("shard", "n_trees", F.expr("pmod(xxhash64(fingerprint), coalesce(n_trees, 1))").alias("tree"))
         .agg(F.collect_set("fingerprint").alias("nodes"))
-        .where("size(nodes) > 1 OR n_trees > 1")
     )
-    trees = map_partitions(groups, _plant, f"{groups.schema.toDDL()}, edges array<bigint>")
+    at_home = map_partitions(groups.where("size(nodes) > 1").select("nodes"), partial(_search_own_trees, radius), _LINKS)
     if not divided.n_rows:
-        return _search(trees.selectExpr("nodes AS probes", "nodes", "edges"), radius)
+        return at_home
 
-    trees = stage(trees)
-    siblings = pin(trees.where("n_trees > 1").drop("n_trees"))
+    siblings = groups.where("n_trees > 1").drop("n_trees")
+    trees = pin(map_partitions(siblings, _plant, f"{siblings.schema.toDDL()}, edges array<bigint>"))
     visitors = (
-        siblings.df.where("tree > 0")
+        trees.df.where("tree > 0")
         .selectExpr("shard", "tree AS home", "nodes AS probes", "explode(sequence(0, tree - 1)) AS tree")
-        .repartition("shard", "home", "tree")
+        .repartition(max_tasks(members.sparkSession), "shard", "home", "tree")
     )
-    visits = siblings.attach(visitors, ["shard", "tree"], skewed=False).select("probes", "nodes", "edges")
-    return _search(trees.selectExpr("nodes AS probes", "nodes", "edges").unionByName(visits), radius)
+    visits = trees.attach(visitors, ["shard", "tree"], skewed=False).select("probes", "nodes", "edges")
+    return at_home.unionByName(map_partitions(visits, partial(_search, radius), _LINKS))
 
 
 def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
@@ -127,16 +129,16 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("edges", list_array(grow_forest(values, sizes), sizes))
 
 
-def _search(visits: DataFrame, radius: int) -> DataFrame:
-    """The pairs that are found never leave the task, only stars that connect the same fingerprints."""
+def _search_own_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _search(radius, (batch.append_column("probes", batch["nodes"]) for batch in _plant(batches)))
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (values, sizes), (edges, _), (probes, n_probes) = (_unnest(batch[c]) for c in ("nodes", "edges", "probes"))
-            tree = np.repeat(np.arange(len(batch)), n_probes)
-            a = b = np.empty(0, np.int64)
-            for probe, value in search_forest(values, edges, sizes, probes, tree, radius):
-                a, b = spanning_stars(np.concatenate([a, probe]), np.concatenate([b, value]))
-            yield pa.record_batch({"a": a, "b": b})
 
-    return map_partitions(visits, links, "a bigint, b bigint")
+def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that are found never leave the task, only stars that connect the same fingerprints."""
+    for batch in batches:
+        (values, sizes), (edges, _), (probes, n_probes) = (_unnest(batch[c]) for c in ("nodes", "edges", "probes"))
+        tree = np.repeat(np.arange(len(batch)), n_probes)
+        a = b = np.empty(0, np.int64)
+        for probe, value in search_forest(values, edges, sizes, probes, tree, radius):
+            a, b = spanning_stars(np.concatenate([a, probe]), np.concatenate([b, value]))
+        yield pa.record_batch({"a": a, "b": b})
