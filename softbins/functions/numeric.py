@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INFINITY = "double('inf')"
-# A theta sketch of this size counts exactly up to 2**16 distinct values, in bounded memory.
 _CLASS_SKETCH_BITS = 16
+# The sketch keeps every label until it is full, so a count of no more than this is exact.
+MAX_EXACT_CLASSES = 2**_CLASS_SKETCH_BITS // 2
 
 
 def is_finite(value: str) -> Column:
@@ -57,6 +58,6 @@ def index_array(indexes: Iterable[int]) -> Column:
 
 
 def count_classes(label: str) -> Column:
-    """Aggregate: the number of distinct non-null labels, usable as an observed metric."""
+    """Aggregate, also as an observed metric: the distinct non-null labels; estimated beyond ``MAX_EXACT_CLASSES``."""
     hashed = f"if({label} IS NULL, NULL, xxhash64({label}))"
     return F.expr(f"theta_sketch_estimate(theta_sketch_agg({hashed}, {_CLASS_SKETCH_BITS}))")

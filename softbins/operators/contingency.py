@@ -78,7 +78,7 @@ class ContingencyTable:
 
     @property
     def n_classes(self) -> int:
-        """The number of classes, declared or measured."""
+        """The number of classes, declared or sketched. It only sizes tasks."""
         return self.num_classes or self.saved.stats["n_classes"]
 
     def classes(self) -> DataFrame:

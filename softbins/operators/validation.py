@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from softbins.functions.numeric import all_finite, count_classes
+from softbins.functions.numeric import MAX_EXACT_CLASSES, all_finite, count_classes
+from softbins.operators.ordered import longest_group
 from softbins.operators.pinned import pin
+from softbins.session import Limits
 from softbins.settings import NAMES, RANGES, FitSettings
 
 log = logging.getLogger(__name__)
@@ -29,7 +32,6 @@ SETTING_COLUMNS = (
 )
 
 
-
 class InvalidInput(ValueError):
     """The data is empty or contradicts what was declared about it."""
 
@@ -38,13 +40,23 @@ class InvalidInput(ValueError):
 class TrainingSet:
     """The usable rows of a labelled table, with the sizes that a fit plans by.
 
-    The sizes also bound every group of a grouped fit.
+    The sizes are exact, and also bound every group of a grouped fit. ``source`` has the unusable rows too.
     """
 
     rows: DataFrame
     n_rows: int
     n_features: int
     n_classes: int
+    source: DataFrame
+
+    def group_rows(self, columns: Sequence[str]) -> int:
+        """A bound on the rows that agree in these columns, measured if it could decide a plan.
+
+        Telling which rows are usable takes every feature, so all are counted and only these columns read.
+        """
+        if not columns or self.n_rows <= Limits.of(self.rows.sparkSession).task_rows:
+            return self.n_rows
+        return longest_group(self.source if set(columns) <= set(self.source.columns) else self.rows, columns)
 
     def require_shape(self, num_features: int | None, num_classes: int | None) -> None:
         """Refuse a declared width or class count that these rows contradict."""
@@ -111,7 +123,10 @@ def screen(
     if seen["n_rows"] < seen["n_read"]:
         level = logging.INFO if quarantine else logging.WARNING
         log.log(level, "%d of %d rows are unusable", seen["n_read"] - seen["n_rows"], seen["n_read"])
-    data = TrainingSet(rows.where(usable), seen["n_rows"], width, seen["n_classes"])
+    n_classes = seen["n_classes"]
+    if n_classes > MAX_EXACT_CLASSES:
+        n_classes = rows.where(usable).select("label").distinct().count()
+    data = TrainingSet(rows.where(usable), seen["n_rows"], width, n_classes, rows)
     data.require_shape(num_features, num_classes)
     return data
 

@@ -139,3 +139,11 @@ def test_samples_are_repeatable(spark):
 def test_a_fraction_outside_the_unit_interval_is_refused(spark, fraction):
     with pytest.raises(ValueError, match="sample_fraction"):
         sample_rows(spark.range(1), fraction)
+
+
+@pytest.mark.parametrize("n_classes", [32_768, 200_000])
+def test_any_number_of_classes_is_counted_exactly(spark, n_classes):
+    rows = spark.range(2 * n_classes).selectExpr("id div 2 AS label", "array(1D) AS features")
+    assert screen(rows, 1, num_classes=n_classes).n_classes == n_classes
+    with pytest.raises(InvalidInput, match=f"there are {n_classes}"):
+        screen(rows, 1, num_classes=n_classes - 1)
