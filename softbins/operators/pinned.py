@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from softbins.session import Limits, new_folder, shared_folder
+from softbins.session import Limits, max_tasks, new_folder, resolve, shared_folder
 from softbins.sources.tables import write_table
 
 _MAX_HOT_KEYS = 100_000
@@ -38,17 +39,27 @@ class Pinned:
         """Join this table to ``rows``: by broadcast if it is small, by a shuffle if not.
 
         The shuffle looks for hot keys and salts them, unless ``rows`` is known not to be ``skewed``.
+        A stream's keys can't be counted beforehand, so all of them are salted.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.df), list(on), how)
-        if rows.isStreaming or not skewed:
+        if not skewed:
             return rows.join(self.df.hint("merge"), list(on), how)
-        return _salted_join(rows, self.df, list(on), how)
+        if rows.isStreaming:
+            ways = F.lit(self._affordable_copies())
+            return _salted_join(rows.withColumn("ways", ways), self.df.withColumn("ways", ways), on, how)
+        hot = F.broadcast(_hot_keys(rows, on))
+        return _salted_join(rows.join(hot, list(on), "left"), self.df.join(hot, list(on), "left"), on, how)
 
     def reduced_to(self, df: DataFrame) -> Pinned:
         """A table derived from this one that can't be larger. It is measured only if that matters."""
         return replace(self, df=df) if self.is_small else pin(df)
 
+    def _affordable_copies(self) -> int:
+        """As many as keep a task's share within the broadcast limit, but at least the root of the task count."""
+        n_tasks = max_tasks(self.df.sparkSession)
+        return max(n_tasks * Limits.of(self.df.sparkSession).broadcast_bytes // self.n_bytes, math.isqrt(n_tasks) + 1)
+
 
 def pin(df: DataFrame, **stats: Column) -> Pinned:
     """Checkpoint a table, measuring its size and the given aggregates in the same pass."""
@@ -66,8 +77,15 @@ def pin_as_table(df: DataFrame, **stats: Column) -> Pinned:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet in the shared folder, and read it back."""
-    return write_table(df, new_folder(df.sparkSession, "stage"))
+    """Compute a large table once, as Parquet in the shared folder, and read it back.
+
+    Its folder, which this call creates, is removed when the application ends.
+    """
+    folder = new_folder(df.sparkSession, "stage")
+    staged = write_table(df, folder)
+    file_system, path = resolve(df.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return staged
 
 
 def _measure(df: DataFrame, save: Callable[[DataFrame], DataFrame], stats: dict[str, Column]) -> Pinned:
@@ -101,22 +119,24 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return f"8L + coalesce(aggregate({value}, 0L, (total, entry) -> total + {entry}), 0)"
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and how many ``ways`` each must be spread.
 
-    A hot key holds more than ``1 / _MAX_HOT_KEYS`` of the rows, which bounds their broadcast list.
-    The salt depends on a row's content and partition only, so a retried task repeats it.
+    A hot key holds more than ``1 / _MAX_HOT_KEYS`` of the rows, which bounds their number.
     """
     census = pin_as_table(rows.groupBy(*on).count(), total=F.sum("count"))
     task_rows = Limits.of(rows.sparkSession).task_rows
     per_task = max(task_rows, (census.stats["total"] or 0) / _MAX_HOT_KEYS)
-    hot = census.df.select(*on, F.ceil(F.col("count") / per_task).alias("ways")).where("ways > 1")
-    ways = F.coalesce("ways", F.lit(1))
+    return census.df.select(*on, F.ceil(F.col("count") / per_task).alias("ways")).where("ways > 1")
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(F.broadcast(hot), on, "left").withColumn("salt", salt).drop("ways")
 
+def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that spreads each key of ``rows`` as many ``ways`` as both tables say; null is one.
+
+    The salt depends on a row's content and partition only, so a retried task repeats it.
+    """
+    ways = F.coalesce("ways", F.lit(1))
     hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
-    copies = salted(side, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    spread = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
+    copies = side.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.drop("ways").join(copies.drop("ways").hint("merge"), [*on, "salt"], how).drop("salt")
