@@ -1,0 +1,108 @@
+"""Exact equal-frequency edges of an input split of any size, in bounded memory and without a shuffle.
+
+It is a merge sort. ``sorted_runs`` sorts the split piece by piece and cuts the results into short
+runs. Spark, whose sorter spills to disk, orders each list's runs by their first value. Then
+``merge_runs`` knows that nothing below the current run's first value is still to come.
+
+A row is ``by, feature, n_bins, values, counts``. One without values announces the size of a piece,
+and sorts before the runs. One without counts already holds the edges of a split that fit at once.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from softbins.functions.kernels import FrequencyCutter, frequency_edges, tally
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RUN_FIELDS = "feature int, n_bins bigint, values array<double>, counts array<bigint>"
+
+_RUN_LENGTH = 4096
+_VALUES, _COUNTS = pa.list_(pa.float64()), pa.list_(pa.int64())
+
+
+def sorted_runs(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str], skipped: Sequence[int], piece_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Runs from rows ``by, n_bins, features``, whose vectors lack the ``skipped`` features."""
+    piece, held, is_whole = [], 0, True
+    for batch in batches:
+        if held >= piece_size:
+            yield from _runs_of(pa.Table.from_batches(piece), by, skipped, False)
+            piece, held, is_whole = [], 0, False
+        piece.append(batch)
+        held += len(batch["features"].values) + len(batch)
+    if held:
+        yield from _runs_of(pa.Table.from_batches(piece), by, skipped, is_whole)
+
+
+def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``values`` of each ordered run with the edges that became certain when it came."""
+    merge = _Merge()
+    for batch in batches:
+        if not batch["counts"].null_count:
+            runs = zip(batch["n_bins"].to_pylist(), batch["values"], batch["counts"])
+            edges = [merge.add(n, values.values.to_numpy(), counts.values.to_numpy()) for n, values, counts in runs]
+            batch = batch.set_column(batch.schema.get_field_index("values"), "values", pa.array(edges, _VALUES))
+        yield batch.drop_columns(["n_bins", "counts"])
+
+
+class _Merge:
+    """Merges the runs of one list after another."""
+
+    def __init__(self) -> None:
+        self._n_awaited = self._n_held = self._patience = 0
+        self._held: list[tuple[np.ndarray, np.ndarray]] = []
+        self._cutter = FrequencyCutter(0, 1)
+
+    def add(self, n_bins: int, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        if not len(values):
+            self._n_awaited += int(counts[0])
+            self._cutter = FrequencyCutter(self._n_awaited, n_bins)
+            return values
+        self._held.append((values, counts))
+        self._n_held += len(values)
+        self._n_awaited -= int(counts.sum())
+        # Merging only when the held values have doubled keeps the total work near-linear.
+        if self._n_awaited and self._n_held < self._patience:
+            return values[:0]
+        every_value, every_count = map(np.concatenate, zip(*self._held))
+        distinct, places = np.unique(every_value, return_inverse=True)
+        sums = np.bincount(places, every_count).astype(np.int64)
+        n_certain = np.searchsorted(distinct, values[0]) if self._n_awaited else len(distinct)
+        self._held = [(distinct[n_certain:], sums[n_certain:])]
+        self._n_held = len(distinct) - n_certain
+        self._patience = 2 * self._n_held
+        return self._cutter.cut(distinct[:n_certain], sums[:n_certain])
+
+
+def _runs_of(piece: pa.Table, by: Sequence[str], skipped: Sequence[int], is_whole: bool) -> Iterator[pa.RecordBatch]:
+    entries = pc.list_flatten(piece["features"]).to_numpy().reshape(len(piece), -1)
+    indexed = piece.drop_columns("features").append_column("row", [np.arange(len(piece))])
+    groups = indexed.group_by([*by, "n_bins"], use_threads=False).aggregate([("row", "list")])
+
+    def rows_of(column: np.ndarray) -> Iterator[tuple]:
+        for group, (members, n_bins) in enumerate(zip(groups["row_list"], groups["n_bins"].to_pylist())):
+            values = column[members.values.to_numpy()]
+            if is_whole:
+                yield group, frequency_edges(values, n_bins), None
+                continue
+            distinct, counts = tally(values)
+            yield group, distinct[:0], counts.sum(keepdims=True)
+            for start in range(0, len(distinct), _RUN_LENGTH):
+                yield group, distinct[start : start + _RUN_LENGTH], counts[start : start + _RUN_LENGTH]
+
+    for feature, column in zip((index for index in count() if index not in skipped), entries.T):
+        owners, values, counts = zip(*rows_of(column))
+        runs = groups.select([*by, "n_bins"]).take(list(owners))
+        runs = runs.add_column(len(by), "feature", [np.full(len(runs), feature, np.int32)])
+        runs = runs.append_column("values", pa.array(values, _VALUES))
+        yield from runs.append_column("counts", pa.array(counts, _COUNTS)).to_batches()

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import StructType
 
-from softbins.functions.kernels import frequency_edges
 from softbins.functions.numeric import as_double, is_finite, midpoint
+from softbins.functions.runs import RUN_FIELDS, merge_runs, sorted_runs
 from softbins.operators.grid import Grid
 from softbins.operators.ordered import (
     SLICE,
@@ -24,21 +23,27 @@ from softbins.operators.ordered import (
     with_slices,
 )
 from softbins.operators.pinned import pin
-from softbins.operators.values import continuous_features, finite_values
-from softbins.session import Limits
+from softbins.operators.values import finite_values
+from softbins.session import Limits, max_tasks
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
 
 # An input split is held as bare Arrow columns, so a task can take more values than sorted rows.
 _VALUES_PER_TASK_ROW = 16
 # The rank of an approximate quantile is off by at most the row count over this number.
 _QUANTILE_ACCURACY = 10_000
+_EDGES_PER_BLOCK = 2**16
 
-_RANKS = {
-    "index": Running("sum", "1", "before"),
-    "previous": Running("max", "value", "before"),
+# A value's ``n`` counts its occurrences. Further rows of the same value, with ``n`` 0, change nothing.
+RANKS = {
+    "index": Running("sum", "int(n > 0)", "before"),
+    "previous": Running("max", "if(n > 0, value, NULL)", "before"),
     "below": Running("sum", "n", "before"),
     "total": Running("sum", "n", "whole"),
 }
+_IS_CUT = "n > 0 AND coalesce(due - index >= lowest, true)"
+# Cuts owed by earlier slices can claim only the first `due` gaps of a slice, so no other values
+# than these need the minimum that is carried across slices.
+MAY_HOLD_EDGE = f"{_IS_CUT} OR place <= due OR is_last"
 
 
 def candidate_edges(
@@ -51,6 +56,7 @@ def candidate_edges(
     shard_by: Sequence[str] | None = None,
     drawn: Column | bool = True,
     n_rows: int | None = None,
+    shard_rows: int | None = None,
 ) -> Grid:
     """Propose edges for each continuous feature of each ``by`` group under the named strategy.
 
@@ -63,6 +69,7 @@ def candidate_edges(
         shard_by: Columns naming the equal-frequency shards; ``None`` for the input's splits.
         drawn: Which rows propose edges.
         n_rows: A known bound on the number of rows per group, which saves measuring it.
+        shard_rows: A known bound on the number of rows per shard, which may save a pass.
     """
     is_uniform = canonical_name("strategy", strategy) == EQUI_WIDTH
     rows = rows.withColumn("drawn", F.lit(drawn))
@@ -70,7 +77,7 @@ def candidate_edges(
         return split_frequency_edges(rows.where("drawn"), max_bins, categorical, by, n_rows)
     values = finite_values(rows, [*by, *(shard_by or ()), "drawn"], categorical)
     if not is_uniform:
-        return equi_frequency_edges(values.where("drawn"), max_bins, by, shard_by, n_rows)
+        return equi_frequency_edges(values.where("drawn"), max_bins, by, shard_by, n_rows, shard_rows)
     n_bins = max_bins if isinstance(max_bins, int) else n_rows
     return Grid.of_edges(equi_width_edges(values, max_bins, by, F.col("drawn")), by, n_bins and n_bins + 1)
 
@@ -86,14 +93,15 @@ def equi_width_edges(
     ranges = values.groupBy(*by, "feature").agg(
         F.count("*").alias("n_rows"), F.min(value).alias("min_value"), F.max(value).alias("max_value")
     )
-    return spaced_edges(ranges, F.least(_budget(max_bins), F.col("n_rows")), by)
+    is_long = isinstance(max_bins, Column) or max_bins > _EDGES_PER_BLOCK
+    return spaced_edges(ranges, F.least(_budget(max_bins), F.col("n_rows")), by, is_long)
 
 
-def spaced_edges(ranges: DataFrame, n_bins: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def spaced_edges(ranges: DataFrame, n_bins: int | Column, by: Sequence[str] = (), is_long: bool = False) -> DataFrame:
     """Cut each range ``min_value`` to ``max_value`` into equally wide bins.
 
     The last edge is exactly the maximum, and a constant feature gets its value twice. A reversed
-    range is an error.
+    range is an error. Edges are made in blocks, which are dealt over all tasks if a list ``is_long``.
     """
     last = """CASE WHEN min_value < max_value THEN int(n_bins) WHEN min_value = max_value THEN 1
                    ELSE raise_error('the maximum of a range is below its minimum') END"""
@@ -101,13 +109,15 @@ def spaced_edges(ranges: DataFrame, n_bins: int | Column, by: Sequence[str] = ()
                    WHEN max_value - min_value < double('inf')
                    THEN min_value + (max_value - min_value) / last_pos * pos
                    ELSE min_value * (1 - pos / last_pos) + max_value * (pos / last_pos) END"""
-    return (
+    blocks = (
         ranges.where("min_value IS NOT NULL")
         .withColumn("n_bins", _budget(n_bins))
         .selectExpr("*", f"{last} AS last_pos")
-        .selectExpr("*", "explode(sequence(0, last_pos)) AS pos")
-        .select(*by, "feature", "pos", F.expr(f"{edge} AS edge"))
+        .selectExpr("*", f"explode(sequence(0, last_pos, {_EDGES_PER_BLOCK})) AS start")
     )
+    positions = f"explode(sequence(start, start + least(last_pos - start, {_EDGES_PER_BLOCK - 1}))) AS pos"
+    spread = blocks.repartition(max_tasks(ranges.sparkSession), *by, "feature", "start") if is_long else blocks
+    return spread.selectExpr("*", positions).select(*by, "feature", "pos", F.expr(f"{edge} AS edge"))
 
 
 def equi_frequency_edges(
@@ -116,6 +126,7 @@ def equi_frequency_edges(
     by: Sequence[str] = (),
     shard_by: Sequence[str] = (),
     n_rows: int | None = None,
+    shard_rows: int | None = None,
 ) -> Grid:
     """Exact equal-frequency edges of each shard, united over the shards.
 
@@ -130,7 +141,8 @@ def equi_frequency_edges(
     longest = 2 * n_rows
     if not shard_by and isinstance(max_bins, int):
         longest = min(longest, max_bins + 1)
-    return Grid.of_points(cut_ranked_values(rank_values(values, by, shard_by, n_rows), budget), "edge", by, longest)
+    ranked = rank_values(values, by, shard_by, shard_rows or n_rows)
+    return Grid.of_points(cut_ranked_values(ranked, budget), "edge", by, longest)
 
 
 def rank_values(values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n_rows: int) -> DataFrame:
@@ -141,41 +153,53 @@ def rank_values(values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n
     """
     keys = [*by, "feature"]
     if shard_by:
-        values = values.withColumn("shard_hash", F.xxhash64(*shard_by))
-        keys.append("shard_hash")
+        values = values.withColumn("shard_key", F.struct(*shard_by))
+        keys.append("shard_key")
     tally = values.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
-    return running(with_slices(tally, keys, "value", n_rows), keys, "value", **_RANKS)
+    return running(with_slices(tally, keys, "value", n_rows), keys, "value", **RANKS)
 
 
 def cut_ranked_values(ranked: DataFrame, n_bins: Column) -> DataFrame:
     """Each shard's equal-frequency edges, in column ``edge`` and with repeats, from ``rank_values``.
 
     A column added to ``ranked`` divides the shards further, so several budgets can share one sort.
+    """
+    piece = [column for column in ranked.columns if column not in ("value", "n", *RANKS)]
+    gaps = judge_gaps(ranked, piece, n_bins)
+    if SLICE in piece:
+        gaps = carry_slack(pin(gaps.where(MAY_HOLD_EDGE)).df, piece)
+    edge = F.explode(F.array(*edges_at_value())).alias("edge")
+    return gaps.where(f"{_IS_CUT} OR is_last").select(*piece, edge).dropna(subset="edge")
+
+
+def judge_gaps(ranked: DataFrame, piece: Sequence[str], n_bins: Column) -> DataFrame:
+    """Add what ``edges_at_value`` needs to values with their ``RANKS``. Slices need ``carry_slack`` too.
 
     The cuts made obey ``made[i] = min(made[i-1] + 1, due[i])``, so the gap below value ``i`` is cut
     exactly when its slack ``due[i] - i`` sets no new minimum.
     """
-    piece = [column for column in ranked.columns if column not in ("value", "n", *_RANKS)]
-    due = "if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) AS due"
-    gaps = scan_pieces(
-        ranked.withColumn("n_bins", n_bins).selectExpr("*", due, "below + n = total AS is_last"),
+    due = "CASE WHEN n > 0 THEN if(below > 0, (n_bins * (2 * below + n) - 1) div (2 * total), 0) END AS due"
+    return scan_pieces(
+        ranked.withColumn("n_bins", n_bins).selectExpr("*", due, "n > 0 AND below + n = total AS is_last"),
         piece,
         "value",
         lowest=Running("min", "due - index", "before"),
         piece_lowest=Running("min", "due - index", "whole"),
-        place=Running("sum", "1", "before"),
+        place=Running("sum", "int(n > 0)", "before"),
     )
-    is_cut = "coalesce(due - index >= lowest, true)"
-    if SLICE in piece:
-        # Cuts owed by earlier slices can claim only the first `due` gaps of a slice, so the
-        # minimum is carried across slices after all but those and the local cuts are gone.
-        gaps = pin(gaps.where(f"{is_cut} OR place <= due OR is_last")).df
-        shard = [column for column in piece if column != SLICE]
-        earlier = scan_pieces(gaps.where("place = 0"), shard, SLICE, carried=Running("min", "piece_lowest", "before"))
-        gaps = gaps.join(earlier.select(*piece, "carried"), piece).withColumn("lowest", F.least("lowest", "carried"))
-    cut = F.when(F.expr(is_cut), F.coalesce(midpoint("previous", "value"), "value"))
-    edge = F.explode(F.array(cut, F.expr("if(is_last, value, NULL)"))).alias("edge")
-    return gaps.where(f"{is_cut} OR is_last").select(*piece, edge).dropna(subset="edge")
+
+
+def carry_slack(gaps: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Lower each slice's running minimum of the slack to that of the slices before it."""
+    shard = [column for column in piece if column != SLICE]
+    earlier = scan_pieces(gaps.where("place = 0"), shard, SLICE, carried=Running("min", "piece_lowest", "before"))
+    return gaps.join(earlier.select(*piece, "carried"), list(piece)).withColumn("lowest", F.least("lowest", "carried"))
+
+
+def edges_at_value() -> tuple[Column, Column]:
+    """The minimum or the cut just below a judged value, and the maximum; each null if there is none."""
+    cut = F.when(F.expr(_IS_CUT), F.coalesce(midpoint("previous", "value"), "value"))
+    return cut, F.expr("if(is_last, value, NULL)")
 
 
 def split_frequency_edges(
@@ -188,37 +212,21 @@ def split_frequency_edges(
     """Equal-frequency edges of each physical input split, united over the splits.
 
     Only the edges are shuffled, which a window can't achieve, but the result depends on how the
-    input is laid out. A split too large to hold proposes edges piece by piece.
+    input is laid out. It doesn't depend on any limit: a split too large to hold is sorted in pieces
+    that are then merged.
     """
     piece_size = _VALUES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
-
-    def edges_of(piece: pa.Table) -> Iterator[pa.RecordBatch]:
-        entries = pc.list_flatten(piece["features"]).to_numpy().reshape(len(piece), -1)
-        indexed = piece.drop_columns("features").append_column("row", [np.arange(len(piece))])
-        groups = indexed.group_by([*by, "n_bins"], use_threads=False).aggregate([("row", "list")])
-        edges = [
-            [frequency_edges(column[members.values.to_numpy()], n_bins.as_py()) for column in entries.T]
-            for members, n_bins in zip(groups["row_list"], groups["n_bins"])
-        ]
-        packed = pa.array(edges, pa.list_(pa.list_(pa.float64())))
-        yield from groups.append_column("edges", packed).select([*by, "edges"]).to_batches()
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece, held = [], 0
-        for batch in batches:
-            piece.append(batch)
-            held += len(batch["features"].values)
-            if held >= piece_size:
-                yield from edges_of(pa.Table.from_batches(piece))
-                piece, held = [], 0
-        if held:
-            yield from edges_of(pa.Table.from_batches(piece))
-
-    narrow = rows.select(*by, _budget(max_bins).alias("n_bins"), "features")
-    schema = narrow.schema[: len(by)].add("edges", ArrayType(ArrayType(DoubleType())))
-    proposed = narrow.mapInArrow(propose, schema).select(*by, F.posexplode("edges").alias("feature", "edges"))
-    edges = continuous_features(proposed, categorical).withColumn("edge", F.explode("edges"))
-    return Grid.of_points(edges, "edge", by, n_rows and 2 * n_rows)
+    skipped = sorted(set(categorical))
+    stretches = [f"slice(features, {after + 2}, {before - after - 1})" for after, before in pairwise([-1, *skipped])]
+    stretches.append(f"slice(features, {max(skipped, default=-1) + 2}, size(features))")
+    narrow = rows.select(
+        *by, _budget(max_bins).cast("bigint").alias("n_bins"), F.expr(f"concat({', '.join(stretches)}) AS features")
+    )
+    schema = StructType([*narrow.schema[: len(by)], *StructType.fromDDL(RUN_FIELDS)])
+    runs = narrow.mapInArrow(partial(sorted_runs, by=by, skipped=skipped, piece_size=piece_size), schema)
+    ordered = runs.sortWithinPartitions(*by, "feature", F.get("values", 0))
+    merged = ordered.mapInArrow(merge_runs, runs.drop("n_bins", "counts").schema)
+    return Grid.of_points(merged.withColumn("edge", F.explode("values")), "edge", by, n_rows and 2 * n_rows)
 
 
 def approx_frequency_edges(values: DataFrame, max_bins: int, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softbins.functions.numeric import as_double, is_finite
-from softbins.operators.ordered import count_below, longest_group, numbered
+from softbins.operators.ordered import count_below, longest_group, numbered, position_type
 from softbins.operators.pinned import Pinned, pin
 from softbins.session import Limits
 
@@ -81,7 +81,7 @@ class Grid:
     def _packed(cls, edges: DataFrame, keys: tuple[str, ...], page_size: int, gather: Callable[[str], Column]) -> Grid:
         pages = pin(
             edges.groupBy(*keys, "page").agg(F.sort_array(gather("edge")).alias("points")),
-            longest=F.expr(f"max(page * {page_size} + size(points))"),
+            longest=F.expr(f"max(page * {page_size}L + size(points))"),
         )
         return cls(pages, keys, pages.stats["longest"] or 0, page_size)
 
@@ -90,10 +90,15 @@ class Grid:
         """Whether some key needs more than one page."""
         return self.longest > self.page_size
 
+    @property
+    def page_start(self) -> str:
+        """SQL for the position of the first edge of ``page``. Positions are 64-bit in a grid that needs it."""
+        return f"{position_type(self.longest)}(page) * {self.page_size}"
+
     def edges(self) -> DataFrame:
         """One row per edge: ``keys, pos, edge``."""
         spread = self.pages.df.selectExpr("*", "posexplode(points) AS (i, edge)")
-        pos = F.expr(f"page * {self.page_size} + i AS pos")
+        pos = F.expr(f"{self.page_start} + i AS pos")
         return spread.where(f"i < {self.page_size}").select(*self.keys, pos, "edge")
 
     @cached_property
@@ -101,7 +106,7 @@ class Grid:
         """One row per key: ``keys, n_edges, first_edge, last_edge``."""
         ends = self.pages.df.select(
             *self.keys,
-            F.expr(f"page * {self.page_size} + size(points) AS n_edges"),
+            F.expr(f"{self.page_start} + size(points) AS n_edges"),
             F.expr("element_at(points, 1) AS first_edge"),
             F.expr("element_at(points, -1) AS last_edge"),
         )
@@ -124,7 +129,7 @@ class Grid:
         found = count_below(self.pages.attach(values, on), "points", "value", "bin", page_length)
         return found.withColumns(
             {
-                "bin": F.expr(f"page * {self.page_size} + bin"),
+                "bin": F.expr(f"{self.page_start} + bin"),
                 "lower": F.expr("get(points, bin - 1)"),
                 "upper": F.expr("get(points, bin)"),
             }

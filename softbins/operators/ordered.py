@@ -17,16 +17,18 @@ from softbins.operators.pinned import pin
 from softbins.session import SLICES_PER_TASK, Limits
 
 SLICE = "slice"
+# The slice of a group that needn't be cut. Those of the other groups count from 1.
+WHOLE = 0
 
 # Together these bound the sample that is gathered for a group, however large the group is.
 _MAX_SLICES_PER_GROUP = 50_000
 _SAMPLES_PER_SLICE = 32
 # Spark evaluates a frame that ends at the last row in quadratic time, so "after" scans backward.
 _FRAMES = {
-    "before": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
-    "through": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
-    "after": "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
-    "whole": "ASC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+    "before": ("ASC", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
+    "through": ("ASC", "UNBOUNDED PRECEDING AND CURRENT ROW"),
+    "after": ("DESC", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
+    "whole": ("ASC", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
 }
 _MERGES = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
@@ -61,8 +63,8 @@ def count_below(rows: DataFrame, points: str, value: str, name: str, longest: in
 def with_slices(rows: DataFrame, keys: Sequence[str], order: str, longest: int) -> DataFrame:
     """Add a ``slice`` column if a group is too large for one task; otherwise change nothing.
 
-    ``order`` must be unique within a group, and no group may exceed ``longest`` rows. The slice
-    boundaries are evenly spaced in a sample picked by hash, so they follow any distribution.
+    A slice has a bounded number of distinct ``order`` values, and no group may exceed ``longest``
+    rows. The boundaries are evenly spaced in a sample picked by hash, so they follow any distribution.
     """
     limits = Limits.of(rows.sparkSession)
     if longest <= limits.task_rows:
@@ -83,7 +85,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: str, longest: int)
         rows = pivots.attach(rows, keys, "left")
     else:
         rows = rows.withColumn("pivots", pivots.df.scalar())
-    return count_below(rows, "pivots", order, SLICE, pivots.stats["longest"]).drop("pivots")
+    located = count_below(rows, "pivots", order, SLICE, pivots.stats["longest"])
+    return located.withColumn(SLICE, F.expr(f"if(pivots IS NULL, {WHOLE}, {SLICE} + 1)")).drop("pivots")
 
 
 def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -91,18 +94,20 @@ def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [*keys, SLICE] if SLICE in rows.columns else list(keys)
 
 
-def scan_pieces(rows: DataFrame, piece: Sequence[str], order: str, **columns: Running) -> DataFrame:
+def scan_pieces(rows: DataFrame, piece: Sequence[str], order: str | Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within pieces that are known to fit in a task."""
     partition = "PARTITION BY " + ", ".join(f"`{column}`" for column in piece) if piece else ""
 
     def windowed(aggregate: str, expression: str, frame: str) -> str:
-        result = f"{aggregate}({expression}) OVER ({partition} ORDER BY `{order}` {_FRAMES[frame]})"
+        direction, extent = _FRAMES[frame]
+        sort = ", ".join(f"`{column}` {direction}" for column in ([order] if isinstance(order, str) else order))
+        result = f"{aggregate}({expression}) OVER ({partition} ORDER BY {sort} ROWS BETWEEN {extent})"
         return f"coalesce({result}, 0)" if aggregate == "sum" else result
 
     return rows.withColumns({name: F.expr(windowed(*spec)) for name, spec in columns.items()})
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: str | Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates per group, sliced or not. Over no rows a sum is 0 and an extreme null."""
     piece = slice_keys(rows, keys)
     scanned = scan_pieces(rows, piece, order, **columns)
@@ -123,4 +128,9 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: str, name: str, longes
     """Add column ``name``: each row's position in its group, from 0."""
     sliced = with_slices(rows, keys, order, longest)
     scanned = running(sliced, keys, order, **{name: Running("sum", "1", "before")})
-    return scanned.withColumn(name, F.expr(f"int({name})")).drop(SLICE)
+    return scanned.withColumn(name, F.col(name).cast(position_type(longest))).drop(SLICE)
+
+
+def position_type(longest: int) -> str:
+    """The SQL type of positions in a list, with room for sums of two."""
+    return "int" if longest < 2**30 else "bigint"

@@ -14,10 +14,10 @@ from softbins.functions.sampling import is_drawn
 
 # Columns that the operators add on their way. A caller's column that travels along can't share one.
 _WORKING_COLUMNS = frozenset(
-    """below bin blocks carried cells core cores count crisp depth drawn due edge edges feature features fences
-    first_edge gain half hi i in_lower in_upper index inside is_cut is_last k last_edge last_pos lo lower
-    lowest membership middle min_gain min_rows n n_bins n_edges n_rows outline page peak peaks pivots place
-    points pos previous row salt set_id shard_hash share slack slice start stop threshold total upper value
+    """anchor below bin blocks carried cells core cores count counts crisp depth drawn due edge edges feature features
+    fences first_edge gain half hi i in_lower in_upper index inside is_cut is_edge is_last k last_edge last_pos lo
+    lower lowest membership middle min_gain min_rows n n_bins n_edges n_rows outline page peak peaks pivots place
+    points pos previous row salt set_id shard_key share slack slice start stop threshold total upper value values
     ways""".split()
 )
 
