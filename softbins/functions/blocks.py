@@ -32,17 +32,16 @@ def outline(node: pa.StructScalar) -> list[tuple]:
     Every membership is linear across a block that doesn't hold the peak, so these few cells stand
     in exactly for the block when another block is scored.
     """
-    bins, edges, cells = _unpack(node)
-    classes, counts = _dense(bins, *cells)
-    return [
-        (bins[end], label, mass, edges[end])
-        for end, masses in zip((0, -1), end_masses(edges, counts))
-        for label, mass in zip(classes, masses)
-    ] or [(bins[end], 0, 0.0, edges[end]) for end in (0, -1)]
+    return _stand_ins(*_unpack(node))
 
 
 def best_of_block(node: pa.StructScalar) -> list[tuple]:
-    """The splits of one block that could be its node's best, given the node's ``outline``."""
+    """The splits of one block that could be its node's best, given the node's ``outline``.
+
+    Rows are ``start, outline, k, entropy, gain, threshold``. A split comes with the outline of the
+    block cut in two, and one row without a split has that of the whole block. So the children's
+    outlines can be put together without another pass.
+    """
     depth, min_rows, crisp = _fields(node, "depth", "min_rows", "crisp")
     own_bins, own_edges, own_cells = _unpack(node)
     stand_ins = _columns(node["outline"])
@@ -53,8 +52,22 @@ def best_of_block(node: pa.StructScalar) -> list[tuple]:
     edges = np.concatenate([own_edges, other_edges])[places]
     _, counts = _dense(bins, *map(np.concatenate, zip(own_cells, other_cells)))
     is_own = (own_bins[0] <= bins) & (bins <= own_bins[-1])
-    found = contenders(edges, counts, depth == 0, min_rows, crisp, is_own)
-    return [(bins[peak] + 1, *scores) for peak, *scores in found]
+    rows = [(own_bins[0], _stand_ins(own_bins, own_edges, own_cells), None, None, None, None)]
+    for peak, *scores in contenders(edges, counts, depth == 0, min_rows, crisp, is_own):
+        halves = [half for half in (own_bins <= bins[peak], own_bins > bins[peak]) if half.any()]
+        cut = [stand_in for half in halves for stand_in in _stand_ins(own_bins[half], own_edges[half], own_cells)]
+        rows.append((own_bins[0], cut, bins[peak] + 1, *scores))
+    return rows
+
+
+def _stand_ins(bins: np.ndarray, edges: np.ndarray, cells: list[np.ndarray]) -> list[tuple]:
+    inside = (bins[0] <= cells[0]) & (cells[0] <= bins[-1])
+    classes, counts = _dense(bins, *(column[inside] for column in cells))
+    return [
+        (bins[end], label, mass, edges[end])
+        for end, masses in zip((0, -1), end_masses(edges, counts))
+        for label, mass in zip(classes, masses)
+    ] or [(bins[end], 0, 0.0, edges[end]) for end in (0, -1)]
 
 
 def _unpack(node: pa.StructScalar, whole: bool = False) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

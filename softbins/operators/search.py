@@ -10,6 +10,7 @@ Tasks see counts, never raw rows. ``scoring`` offers the single steps as DataFra
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -22,13 +23,13 @@ from softbins.functions.blocks import best_of_block, outline, subtree
 from softbins.functions.kernels import TIE
 from softbins.operators.contingency import ContingencyTable
 from softbins.operators.grid import Grid
-from softbins.operators.ordered import Running, numbered, scan_pieces
+from softbins.operators.ordered import Running, numbered, position_type, scan_pieces
 from softbins.operators.pinned import Pinned, pin
 from softbins.session import Limits, max_tasks
 
-_SPLIT = "k int, depth int, lo int, hi int, gain double, threshold double, edge double"
-_STAND_IN = "bin int, class bigint, n double, edge double"
-_CONTENDER = "k int, entropy double, gain double, threshold double"
+_SPLIT = "k bigint, depth int, lo bigint, hi bigint, gain double, threshold double, edge double"
+_STAND_IN = "bin bigint, class bigint, n double, edge double"
+_CONTENDER = f"start bigint, outline array<struct<{_STAND_IN}>>, k bigint, entropy double, gain double, threshold double"
 _BLOCK = "struct(start, stop, edges, cells)"
 _CELLS = "collect_list(struct(bin, xxhash64(label) AS class, n)) AS cells"
 
@@ -62,9 +63,11 @@ def recursive_splits(
     }
     max_bins = max(Limits.of(table.counts.sparkSession).task_rows // max(table.n_classes, 1), 1)
     if table.grid.longest < max_bins and not table.grid.is_paged:
-        return _for_each(_whole_features(table, min_ratio).withColumns(root), subtree, _SPLIT, table.grid.keys)
-    roots = table.grid.extents.df.withColumns(root).select(*table.grid.keys, *root)
-    return _search_by_level(table, table.with_min_rows(roots, min_ratio), max_bins)
+        splits = _for_each(_whole_features(table, min_ratio).withColumns(root), subtree, _SPLIT, table.grid.keys)
+    else:
+        roots = table.grid.extents.df.withColumns(root).select(*table.grid.keys, *root)
+        splits = _search_by_level(table, table.with_min_rows(roots, min_ratio), max_bins)
+    return splits.withColumns({name: F.col(name).cast(position_type(table.grid.longest)) for name in ("k", "lo", "hi")})
 
 
 def partition_cores(
@@ -108,17 +111,26 @@ def _search_by_level(table: ContingencyTable, roots: DataFrame, max_bins: int) -
     grid, node = table.grid, roots.columns
     blocks = pin(_blocks(table, min(max_bins, grid.page_size))).df
     is_wide = F.expr(f"hi - lo > {max_bins}")
-    halves = {"depth": F.expr("depth + 1"), "lo": F.expr("half.lo"), "hi": F.expr("half.hi")}
 
-    accepted, narrow = [], []
-    level = pin(roots, n_wide=F.count_if(is_wide))
-    while level.stats["n_wide"]:
-        narrow.append(level.df.where(~is_wide))
-        accepted.append(pin(_accepted_splits(level.reduced_to(level.df.where(is_wide)), blocks, grid)).df)
-        split = accepted[-1].selectExpr("*", "explode(array(struct(lo, k AS hi), struct(k AS lo, hi))) half")
-        level = pin(split.withColumns(halves).select(*node), n_wide=F.count_if(is_wide))
+    def children(splits: DataFrame) -> DataFrame:
+        halves = splits.selectExpr("*", "explode(array(struct(lo, k AS hi), struct(k AS lo, hi))) AS half")
+        own = F.expr("filter(outline, stand_in -> half.lo <= stand_in.bin AND stand_in.bin < half.hi)")
+        moved = {"depth": F.expr("depth + 1"), "lo": F.expr("half.lo"), "hi": F.expr("half.hi"), "outline": own}
+        return halves.withColumns(moved).select(*node, "outline")
+
+    # A level's one checkpoint holds its accepted splits, and the next level is read from that.
+    first = pin(roots, n_wide=F.count_if(is_wide))
+    accepted, nodes, n_wide = [], first.df, first.stats["n_wide"]
+    level = _with_outlines(replace(first, df=first.df.where(is_wide)), blocks, grid) if n_wide else first
+    while n_wide:
+        wide_halves = F.count_if(F.expr(f"greatest(k - lo, hi - k) > {max_bins}"))
+        level = pin(_accepted_splits(level, blocks, grid), n_wide=wide_halves)
+        accepted.append(level.df)
+        level, n_wide = replace(level, df=children(level.df).where(is_wide)), level.stats["n_wide"]
+    if accepted:
+        nodes = nodes.unionByName(children(reduce(DataFrame.unionByName, accepted)).drop("outline"))
 
-    pieces = _pieces(pin(reduce(DataFrame.unionByName, narrow, level.df)), blocks, grid)
+    pieces = _pieces(pin(nodes.where(~is_wide)), blocks, grid)
     gathered = pieces.repartition(_n_tasks(table), *node).groupBy(*node)
     splits = _for_each(gathered.agg(F.expr(f"collect_list({_BLOCK}) AS blocks")), subtree, _SPLIT, grid.keys)
     if accepted:
@@ -131,7 +143,7 @@ def _blocks(table: ContingencyTable, size: int) -> DataFrame:
     """The table cut, within the grid's pages, into blocks of up to ``size`` bins."""
     keys, page_size = list(table.grid.keys), table.grid.page_size
     length = f"least({size}, {page_size} - start % {page_size})"
-    starts = f"explode(sequence(page * {page_size}, page * {page_size} + size(points) - 1, {size}))"
+    starts = f"explode(sequence({table.grid.page_start}, {table.grid.page_start} + size(points) - 1, {size}))"
     edges = (
         table.grid.pages.df.selectExpr("*", f"{starts} AS start")
         .where(f"start div {page_size} = page")
@@ -160,18 +172,25 @@ def _pieces(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
     return met.where("start < hi AND lo < stop").selectExpr("*", f"array({_BLOCK}) AS blocks")
 
 
-def _accepted_splits(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
-    """The nodes whose best split passes the test, with its ``k, gain, threshold``."""
+def _with_outlines(nodes: Pinned, blocks: DataFrame, grid: Grid) -> Pinned:
     node = nodes.df.columns
     stand_ins = _for_each(_pieces(nodes, blocks, grid), outline, _STAND_IN, node)
-    outlined = pin(stand_ins.groupBy(*node).agg(F.expr("collect_list(struct(bin, class, n, edge)) outline")))
-    contenders = _for_each(_pieces(outlined, blocks, grid), best_of_block, _CONTENDER, node)
+    return pin(stand_ins.groupBy(*node).agg(F.expr("collect_list(struct(bin, class, n, edge)) AS outline")))
+
+
+def _accepted_splits(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
+    """The outlined nodes whose best split passes the test, with ``k, gain, threshold`` and an outline cut there."""
+    node = nodes.df.drop("outline").columns
+    contenders = _for_each(_pieces(nodes, blocks, grid), best_of_block, _CONTENDER, node)
+    untouched = "flatten(filter(blocks, block -> block.start != best.start).outline)"
     return (
         scan_pieces(contenders, node, "k", lowest=Running("min", "entropy", "whole"))
-        .where(f"entropy <= lowest + {TIE}")
         .groupBy(*node)
-        .agg(F.expr("min(struct(k, gain, threshold)) AS best"))
-        .select(*node, "best.*")
+        .agg(
+            F.expr(f"min(struct(k, gain, threshold, start, outline)) FILTER (WHERE entropy <= lowest + {TIE}) AS best"),
+            F.expr("collect_list(struct(start, outline)) FILTER (WHERE k IS NULL) AS blocks"),
+        )
+        .select(*node, "best.k", "best.gain", "best.threshold", F.expr(f"concat({untouched}, best.outline) AS outline"))
         .where("gain > min_gain AND gain >= threshold")
     )
 
