@@ -2,8 +2,9 @@
 
 It makes three passes over the rows: one to check and measure them, one to propose edges and one
 to count by bin and class. The search then works on the counts alone. Any number of groups
-share those passes. Exact equal-frequency edges of a large table take a fourth, which shuffles only
-a small sample, to find the shards that must be sliced.
+share those passes, and groups that are their own shards propose and count in one. Exact
+equal-frequency edges of a shard too large for a task take one more, which shuffles only a small
+sample, to find where to slice it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from softbins.model import FuzzyModel
 from softbins.operators.contingency import ContingencyTable, assign_bins, contingency_table, count_cells
 from softbins.operators.edges import approx_frequency_edges, candidate_edges
 from softbins.operators.grid import Grid
+from softbins.operators.own_bins import count_on_own_edges
 from softbins.operators.pinned import pin
 from softbins.operators.reports import with_features
 from softbins.operators.search import partition_cores
@@ -80,7 +82,15 @@ def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ())
     """Fit screened rows. Rows with a null in a ``by`` column belong to no group."""
     settings = _confirmed(settings, data)
     rows = data.rows.dropna(subset=list(by))
-    cores = _learn_cores(rows, settings, by, data.n_rows, data.n_classes)
+    is_sorted = settings.strategy != EQUI_WIDTH and settings.shard_by is not None
+    shard_rows = data.group_rows([*by, *settings.shard_by] if is_sorted else [])
+    if by and is_sorted and not settings.shard_by and settings.sample_fraction == 1:
+        require_free_names(by)
+        values = finite_values(rows, [*by, "label"], settings.categorical)
+        table = count_on_own_edges(values, settings.max_bins, by, shard_rows, data.n_classes)
+    else:
+        table = _propose_and_count(rows, settings, by, data.n_rows, shard_rows, data.n_classes)
+    cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
     if settings.sample_fraction < 1:
         groups = rows.select(*by).distinct() if by else None
         cores = with_features(cores, index_array(settings.continuous(data.n_features)), groups)
@@ -112,7 +122,8 @@ def fit_columns(table: DataFrame, columns: Sequence[str], settings: FitSettings)
 
     Features are numbered by their place in ``columns``. Rows with a null ``label`` are left out.
     """
-    cores = _learn_cores(as_vectors(table.dropna(subset="label"), columns), settings)
+    counts = _propose_and_count(as_vectors(table.dropna(subset="label"), columns), settings)
+    cores = partition_cores(counts, settings.min_instances_ratio, settings.min_info_gain)
     return FuzzyModel(with_features(cores, index_array(settings.continuous(len(columns)))), settings)
 
 
@@ -135,14 +146,15 @@ def fit_rolling(rows: DataFrame, grid: Grid, month: str, n_months: int) -> Fuzzy
     return FuzzyModel(partition_cores(ContingencyTable(grid.repeated_for(models), windows)))
 
 
-def _learn_cores(
+def _propose_and_count(
     rows: DataFrame,
     settings: FitSettings,
     by: Sequence[str] = (),
     n_rows: int | None = None,
+    shard_rows: int | None = None,
     n_classes: int | None = None,
-) -> DataFrame:
-    """Propose edges, count and search. Sizes that aren't given are measured on the way."""
+) -> ContingencyTable:
+    """Propose edges and count the rows on them. Sizes that aren't given are measured on the way."""
     require_free_names([*by, *(settings.shard_by or ())])
     grid = candidate_edges(
         rows,
@@ -153,10 +165,10 @@ def _learn_cores(
         shard_by=settings.shard_by,
         drawn=_drawn(settings),
         n_rows=n_rows,
+        shard_rows=shard_rows,
     )
     values = finite_values(rows, [*by, "label"], settings.categorical)
-    table = contingency_table(values, grid, settings.strategy == EQUI_WIDTH, n_classes)
-    return partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)
+    return contingency_table(values, grid, settings.strategy == EQUI_WIDTH, n_classes)
 
 
 def _drawn(settings: FitSettings) -> Column:

@@ -14,6 +14,7 @@ from softbins.operators import reports
 from softbins.operators.grid import Grid
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
+from tests.conftest import tight_limits
 from tests.samples import INF, NAN, ROW_SCHEMA, UNUSABLE_ROWS, WIDTH, iris, points, table, ticket, usable_rows
 
 ROWS = usable_rows()
@@ -101,6 +102,21 @@ def test_groups_get_their_own_models(spark):
     assert_rows(model.cores, expected)
 
 
+def test_groups_that_are_their_own_shards_match_the_definition_under_any_plan(spark, either_plan):
+    rows = ROWS + [(1000 + i, 5 + i % 3, *row[2:]) for i, row in enumerate(ROWS[:75])] + [(2000, 9, 1.0, [1.0] * 4)]
+    settings = FitSettings(max_bins=25, shard_by=(), min_instances_ratio=0.05)
+    groups = {shard: [row for row in rows if row[1] == shard] for shard in (0, 1, 5, 6, 7, 9)}
+    expected = [(g, *entry) for g, own in groups.items() for entry in expected_cores(own, settings).items()]
+    assert_rows(fit(table(spark, rows + UNUSABLE_ROWS, ROW_SCHEMA), by=["shard"], **vars(settings)).cores, expected)
+
+
+def test_the_default_fit_of_one_layout_does_not_depend_on_the_limits(spark):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 3 AS label", "array(id % 3 + sin(id)) AS features")
+    with tight_limits(spark, task_rows=500):
+        in_pieces = fit(rows, max_bins=40).to_dict()
+    assert in_pieces == fit(rows, max_bins=40).to_dict() and in_pieces[0]
+
+
 def test_layout_label_names_and_input_form_do_not_matter(spark):
     options = {"max_bins": 20, "shard_by": ()}
     expected = expected_cores(ROWS, FitSettings(**options))
