@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from softbins.session import resolve
+from softbins.sources.tables import write_table
+
+BATCHES_PER_SNAPSHOT = 16
+
 _MARKER = "_COMMITTED"
 
 
@@ -34,16 +40,37 @@ class VersionedTable:
         """The folder of one version, if it has been committed."""
         return self._find(str(version)).get(version)
 
+    def newest_folder(self) -> str:
+        """The folder of the newest version, for what isn't one Parquet table, such as a saved model."""
+        found = self._require("*")
+        return found[max(found)]
+
     def write_once(self, write: Callable[[str], object], version: int = 0) -> str:
         """Have ``write`` fill the folder of a version unless it exists already; return that folder."""
         folder = self.folder_of(version)
         if folder is None:
-            folder = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
-            write(folder)
-            file_system, marker = self._resolve(f"{folder}/{_MARKER}")
-            file_system.create(marker).close()
+            with self._attempt(version) as folder:
+                write(folder)
         return folder
 
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A folder to fill, which becomes the newest version unless the block fails."""
+        with self._attempt(max(self.versions(), default=-1) + 1) as folder:
+            yield folder
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Write rows as the newest snapshot and return them as read back."""
+        with self.next_version() as folder:
+            return write_table(rows, folder)
+
+    def count_consecutive(self) -> int:
+        """How many versions there are, given that they count from 0 without a gap. It lists no folder of them."""
+        limit = 1
+        while self.folder_of(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda version: not self.folder_of(version))
+
     def commit(self, rows: DataFrame, version: int) -> None:
         """Write rows as a Parquet version unless it exists already."""
         self.write_once(rows.write.parquet, version)
@@ -53,17 +80,21 @@ class VersionedTable:
         found = self._require("*" if version is None else str(version))
         return self.spark.read.parquet(found[max(found)])
 
-    def history(self) -> DataFrame:
-        """The rows of all versions, with their ``version``."""
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*self._require("*").values()).drop("attempt")
+    def history(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all versions, or of the given ones, with their ``version``."""
+        found = self._require("*" if versions is None else f"{{{','.join(map(str, versions))}}}")
+        return self.spark.read.option("basePath", self.path).parquet(*found.values()).drop("attempt")
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key."""
-        rows = self.history()
-        others = [column for column in rows.columns if column not in (*keys, "version")]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("newest"))
-        return newest.select(*keys, "newest.*")
+        return _newest(self.history(), keys)
+
+    @contextmanager
+    def _attempt(self, version: int) -> Iterator[str]:
+        folder = f"{self.path}/version={version}/attempt=a{uuid.uuid4().hex}"
+        yield folder
+        file_system, marker = resolve(self.spark, f"{folder}/{_MARKER}")
+        file_system.create(marker).close()
 
     def _require(self, pattern: str) -> dict[int, str]:
         found = self._find(pattern)
@@ -73,11 +104,53 @@ class VersionedTable:
 
     def _find(self, pattern: str) -> dict[int, str]:
         literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        file_system, markers = self._resolve(f"{literal_path}/version={pattern}/attempt=*/{_MARKER}")
-        folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers))
+        file_system, markers = resolve(self.spark, f"{literal_path}/version={pattern}/attempt=*/{_MARKER}")
+        folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or ())
         return {int(folder.split("/")[-2].removeprefix("version=")): folder for folder in sorted(folders)}
 
-    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
-        context = self.spark.sparkContext
-        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table that consecutive batches, numbered from 0, change row by row.
+
+    Every ``BATCHES_PER_SNAPSHOT`` batches are folded into a snapshot, so the current table is one
+    snapshot and fewer changes than that, however long the stream has run.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+
+    @property
+    def changes(self) -> VersionedTable:
+        """The changed rows of each batch."""
+        return VersionedTable(self.spark, self.path)
+
+    def compact(self, batch: int) -> None:
+        """Write the snapshots that are due once this batch is committed, unless they exist."""
+        n_due, rest = divmod(batch + 1, BATCHES_PER_SNAPSHOT)
+        if not rest:
+            for n in range(self._snapshots.count_consecutive(), n_due):
+                self._snapshots.commit(self._after(n, (n + 1) * BATCHES_PER_SNAPSHOT), n)
+
+    def current(self) -> DataFrame:
+        """The newest row of each key."""
+        return self._after(self._snapshots.count_consecutive(), max(self.changes.count_consecutive(), 1))
+
+    @property
+    def _snapshots(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}_snapshots")
+
+    def _after(self, n_snapshots: int, n_batches: int) -> DataFrame:
+        later = range(n_snapshots * BATCHES_PER_SNAPSHOT, n_batches)
+        if not later:
+            return self._snapshots.snapshot(n_snapshots - 1)
+        rows = self.changes.history(later)
+        if n_snapshots:
+            rows = rows.unionByName(self._snapshots.snapshot(n_snapshots - 1).withColumn("version", F.lit(-1)))
+        return _newest(rows, self.keys)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = [column for column in rows.columns if column not in (*keys, "version")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("newest")).select(*keys, "newest.*")

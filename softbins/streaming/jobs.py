@@ -29,7 +29,7 @@ from softbins.operators.search import partition_cores
 from softbins.operators.validation import rejected_rows, usable_rows
 from softbins.operators.values import feature_values
 from softbins.sources import text
-from softbins.sources.versioned import VersionedTable
+from softbins.sources.versioned import ChangeLog, VersionedTable
 
 _TALLIES = "file_id bigint, status string, label double, n bigint, n_nonzero bigint"
 
@@ -137,11 +137,15 @@ class RunningRanges(StreamJob):
         """The query over a stream of labelled rows. A row with a null in ``by`` has no group."""
         grouped = usable_rows(rows, self.num_features).dropna(subset=list(self.by))
         ranges = feature_ranges(feature_values(grouped, self.by), self.by)
-        return [self._publish(ranges, "ranges", "update")]
+        return [self._publish(ranges, "ranges", "update", then=self._log.compact)]
 
     def ranges(self) -> DataFrame:
         """The current ranges: ``by, feature, n_rows, min_value, max_value``."""
-        return self._table("ranges").current([*self.by, "feature"])
+        return self._log.current()
+
+    @property
+    def _log(self) -> ChangeLog:
+        return ChangeLog(self.spark, self._table("ranges").path, [*self.by, "feature"])
 
 
 @dataclass(frozen=True)
@@ -190,7 +194,11 @@ class RunningFit(StreamJob):
 
 @dataclass(frozen=True)
 class Discretizer(StreamJob):
-    """Appends each arriving value's strongest set to table ``sets``, once per row."""
+    """Appends each arriving value's strongest set to table ``sets``, once per row.
+
+    The model may be as large as one for each of many groups. It is applied batch by batch, so that
+    beyond the broadcast limit a batch's hot keys can be counted and only those are salted.
+    """
 
     num_features: int
     model: FuzzyModel
@@ -201,13 +209,21 @@ class Discretizer(StreamJob):
         usable = usable_rows(rows, self.num_features, labeled=False)
         once = first_arrivals(usable.select(self.row_id, *self.model.by, "features"), self.row_id)
         return [
-            self._append(self.model.strongest_sets(once, [self.row_id]), "sets"),
+            self._writer(once, "sets").foreachBatch(self._apply),
             self._append(rejected_rows(rows, self.num_features, labeled=False), "quarantine"),
         ]
 
     def strongest_sets(self) -> DataFrame:
         """Everything appended so far: the row's id, ``feature, set_id, membership``."""
-        return self.spark.read.parquet(f"{self.folder}/sets")
+        return self._table("sets").history().drop("version")
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        try:
+            # Counting runs the deduplication once, and advances its state even for a replayed batch.
+            rows.persist().count()
+            self._table("sets").commit(self.model.strongest_sets(rows, [self.row_id]), batch_id)
+        finally:
+            rows.unpersist()
 
 
 @dataclass(frozen=True)
@@ -238,15 +254,19 @@ class DailySetMass(StreamJob):
             rejected_rows(rows, self.num_features, labeled=False)
         )
         return [
-            self._publish(gap_masses(values, self.sets, ["observed_day"]), "masses", "update"),
+            self._publish(gap_masses(values, self.sets, ["observed_day"]), "masses", "update", then=self._log.compact),
             self._append(set_aside, "set_aside"),
         ]
 
     def masses(self) -> DataFrame:
         """Every set on every day with readings: ``observed_day, feature, set_id, n_points, mass``."""
         group = ["observed_day", "feature"]
-        gaps = pin(self._table("masses").current([*group, "bin"])).df
+        gaps = pin(self._log.current()).df
         days = gaps.groupBy(*group).agg(F.sum("n").alias("n_points"))
         every_set = days.join(list_sets(self.sets), "feature")
         filled = every_set.join(share_out(gaps, group), [*group, "set_id"], "left")
         return filled.select(*group, "set_id", "n_points", F.zeroifnull("mass").alias("mass"))
+
+    @property
+    def _log(self) -> ChangeLog:
+        return ChangeLog(self.spark, self._table("masses").path, ["observed_day", "feature", "bin"])

@@ -76,9 +76,18 @@ def batch_size(n_files: int, n_batches: int) -> int:
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
-    """The lines of the text files that arrive in ``folder/file_id=N``, as ``raw_line, file_id``."""
-    reader = spark.readStream.schema("raw_line string, file_id bigint")
-    return reader.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
+    """The lines of the text files that arrive in a folder or below it: ``raw_line, file_name, file_id``.
+
+    The files in a subfolder ``file_id=N`` are parts of file N. Any other is known by a hash of its path.
+    """
+    reader = spark.readStream.schema("raw_line string").option("maxFilesPerTrigger", files_per_batch)
+    path = F.col("_metadata.file_path")
+    named = F.regexp_extract(path, "/file_id=([^/]+)/[^/]*$", 1)
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        "raw_line",
+        "_metadata.file_name",
+        F.when(named == "", F.xxhash64(path)).otherwise(named.try_cast("bigint")).alias("file_id"),
+    )
 
 
 @contextmanager
