@@ -10,7 +10,7 @@ from softbins.operators import membership
 from softbins.operators.validation import rejected_rows
 from softbins.operators.values import feature_values
 from softbins.plans import inputs
-from softbins.sources.tables import read_table, write_table
+from softbins.sources.tables import read_table
 
 
 def triangle_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,13 +39,14 @@ def strongest_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_save_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the default model, load it again, and write the new readings' memberships."""
     folder = inputs.output_folder(spark, out_dir)
-    inputs.default_model(spark, data_dir, folder).save(f"{folder}/model")
-    model = FuzzyModel.load(spark, f"{folder}/model")
+    with inputs.output_table(spark, folder, "model").next_version() as saved:
+        inputs.default_model(spark, data_dir, folder).save(saved)
+    model = FuzzyModel.load(spark, saved)
     arrivals = read_table(spark, data_dir, "new_points")
     rejected = rejected_rows(arrivals, model.settings.num_features, labeled=False)
-    rejected.write.parquet(f"{folder}/new_points_quarantine")
+    inputs.output_table(spark, folder, "new_points_quarantine").publish(rejected)
     memberships = model.fuzzify(inputs.new_points(spark, data_dir), ["point_id"])
-    return write_table(memberships, f"{folder}/memberships")
+    return inputs.output_table(spark, folder, "memberships").publish(memberships)
 
 
 def score_expert_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Jobs that train classifiers on fuzzy sets.
+"""Jobs that learn rules, classifiers and a regression on fuzzy sets.
 
-Those that predict split the labelled readings: every tenth ``point_id`` is held out, and only the
+The classifiers split the labelled readings: every tenth ``point_id`` is held out, and only the
 others shape the sets and the classifier. Each writes its held-out accuracy to the table ``accuracy``.
 """
 
@@ -14,17 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from softbins.classifiers.association import association_rules
 from softbins.classifiers.bayes import FuzzyBayes
 from softbins.classifiers.linear import index_classes, train_linear
+from softbins.classifiers.regression import FuzzyRegression, prediction_error
 from softbins.classifiers.rules import rule_base
 from softbins.classifiers.tree import FuzzyTree
 from softbins.classifiers.votes import accuracy
-from softbins.fitting import fit_model
+from softbins.fitting import fit_columns, fit_model
 from softbins.ml import ENCODINGS, FuzzyEncoder
 from softbins.model import FuzzyModel
-from softbins.operators.validation import screen, usable_rows
+from softbins.operators.validation import usable_rows
+from softbins.operators.values import as_vectors
 from softbins.plans import inputs
-from softbins.sources.tables import read_table, write_table
+from softbins.settings import FitSettings
+from softbins.sources.tables import read_table
 
 RULE_FEATURES = (0, 3, 4)
 _POINT = ("point_id", "label")
@@ -36,6 +40,38 @@ def fuzzy_rule_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_base(inputs.labeled_points(spark, data_dir), sets, RULE_FEATURES)
 
 
+def mine_association_rules(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_support: float = 0.002,
+    min_confidence: float = 0.6,
+) -> DataFrame:
+    """Find the combinations of fitted sets that are frequent, point to a class and beat their shorter parts."""
+    data = inputs.training_set(spark, data_dir, out_dir)
+    return association_rules(data, fit_model(data, inputs.SINGLE_SHARD).sets, min_support, min_confidence)
+
+
+def fuzzy_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate every tenth assay's purity from its other measurements, by rules learned on the rest.
+
+    Writes the tables ``rules``, ``predictions`` and ``prediction_error``.
+    """
+    folder = inputs.output_folder(spark, out_dir)
+    measures = [name for name in inputs.ASSAY_MEASURES if name != "purity"]
+    assays = as_vectors(inputs.graded_assays(spark, data_dir), measures).withColumn("purity", F.expr("double(purity)"))
+    is_held_out = F.expr("assay_id % 10 <=> 0")
+    model = fit_columns(assays.where(~is_held_out), measures, FitSettings(shard_by=()))
+    informative = [feature for feature, cores in model.to_dict().items() if cores]
+    regression = FuzzyRegression.train(assays.where(~is_held_out), model.sets, informative, "purity")
+    names = {f"set_{feature}": f"{measures[feature]}_set" for feature in informative}
+    inputs.output_table(spark, folder, "rules").publish(regression.rules.df.withColumnsRenamed(names))
+    predictions = regression.predict(assays.where(is_held_out), ["assay_id", "purity"])
+    stored = inputs.output_table(spark, folder, "predictions").publish(predictions)
+    inputs.output_table(spark, folder, "prediction_error").publish(prediction_error(stored, "purity"))
+    return stored
+
+
 def fuzzy_bayes_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the held-out readings by naive Bayes on fitted fuzzy sets."""
     folder = inputs.output_folder(spark, out_dir)
@@ -48,7 +84,8 @@ def fuzzy_tree_classifier(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = inputs.output_folder(spark, out_dir)
     training, held_out, model = _split_and_fit(spark, data_dir, folder)
     tree = FuzzyTree.train(training, model.sets)
-    tree.save(f"{folder}/tree")
+    with inputs.output_table(spark, folder, "tree").next_version() as saved:
+        tree.save(saved)
     return _report(tree.predict(held_out, _POINT), folder)
 
 
@@ -64,7 +101,8 @@ def compare_encodings(spark: SparkSession, data_dir: str, out_dir: str | None =
     @inheritable_thread_target(spark)
     def predict(encoding: str) -> DataFrame:
         pipeline = train_linear(training, FuzzyEncoder.of(cores, encoding=encoding), classes)
-        pipeline.save(f"{folder}/pipelines/{encoding}")
+        with inputs.output_table(spark, folder, f"pipelines/{encoding}").next_version() as saved:
+            pipeline.save(saved)
         return pipeline.transform(held_out).select(F.lit(encoding).alias("encoding"), *_POINT, "predicted")
 
     # An optimizer leaves the cluster idle between its short jobs, so the three run side by side.
@@ -77,12 +115,12 @@ def _split_and_fit(spark: SparkSession, data_dir: str, folder: str) -> tuple[Dat
     """The training rows, the held-out points once each, and the sets of the training rows."""
     points = read_table(spark, data_dir, "labeled_points").select(*_POINT, "features")
     is_held_out = F.col("point_id") % 10 == 0
-    data = screen(points.where(~is_held_out), inputs.POINT_WIDTH, quarantine=f"{folder}/quarantine")
+    data = inputs.screened(points.where(~is_held_out), inputs.POINT_WIDTH, folder)
     held_out = usable_rows(points.where(is_held_out), inputs.POINT_WIDTH).dropDuplicates(["point_id"])
     return data.rows, held_out, fit_model(data, inputs.SINGLE_SHARD)
 
 
 def _report(predictions: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
-    stored = write_table(predictions, f"{folder}/predictions")
-    accuracy(stored, by).write.parquet(f"{folder}/accuracy")
+    stored = inputs.output_table(predictions.sparkSession, folder, "predictions").publish(predictions)
+    inputs.output_table(predictions.sparkSession, folder, "accuracy").publish(accuracy(stored, by))
     return stored

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from softbins.operators import contingency
 from softbins.operators.edges import candidate_edges
 from softbins.operators.pinned import pin
+from softbins.operators.validation import usable_rows
 from softbins.operators.values import feature_values
 from softbins.plans import inputs
 from softbins.settings import EQUI_WIDTH
-from softbins.sources.stores import add_counts
+from softbins.sources.stores import add_counts, pending_loads
 from softbins.sources.tables import read_table
+from softbins.sources.versioned import VersionedTable
 
 
 def assign_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +37,23 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_contingency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the first load's counts, then add the second load's without recounting the first."""
+    """Add the counts of each load that the stored table lacks. The rows of the others aren't read.
+
+    The classes that the first run meets are stored as the declared ones.
+    """
     folder = f"{inputs.output_folder(spark, out_dir)}/contingency"
+    stored, declared = (VersionedTable(spark, f"{folder}/{name}") for name in ("counts", "classes"))
     grid = inputs.preset_grid(spark, data_dir)
-    points = inputs.labeled_points(spark, data_dir).withColumn("load", inputs.load_number())
-    binned = contingency.assign_bins(feature_values(points, ["load", "label"]), grid)
-    counts = pin(contingency.count_cells(binned, ["load", "feature"])).df
-    classes = counts.select("label").distinct()
-    for load in inputs.LOADS:
-        increment = contingency.ContingencyTable(grid, counts.where(F.col("load") == load).drop("load"))
-        stored = add_counts(folder, load, increment, classes)
-    return stored
+
+    def count(load: int) -> DataFrame:
+        points = usable_rows(inputs.delivered_in(spark, data_dir, load), inputs.POINT_WIDTH)
+        return pin(contingency.count_cells(contingency.assign_bins(feature_values(points), grid))).df
+
+    increments = {load: count(load) for load in pending_loads(stored, inputs.LOADS)}
+    for load, counts in increments.items():
+        labelled = declared.snapshot() if declared.versions() else reduce(DataFrame.union, increments.values())
+        add_counts(folder, load, contingency.ContingencyTable(grid, counts), labelled.select("label").distinct())
+    return stored.snapshot()
 
 
 def range_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def fit_by_settings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     data = inputs.training_set(spark, data_dir, folder)
     submitted = read_table(spark, data_dir, "fit_settings")
     judged = validate_settings(submitted, data.n_features, data.n_classes)
-    judged.where("NOT is_valid").write.parquet(f"{folder}/refused_settings")
+    inputs.output_table(spark, folder, "refused_settings").publish(judged.where("NOT is_valid"))
 
     def as_settings(row: Row) -> FitSettings:
         return replace(BY_BATCH, **{name: row[name] for name in SETTING_COLUMNS})
@@ -114,9 +114,7 @@ def fit_by_settings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def fit_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the assays' named measurements against their text grade: ``feature_name, pos, core``."""
-    grade = F.nullif(F.lower(F.trim("grade")), F.lit(""))
-    assays = read_table(spark, data_dir, "lab_assays").withColumn("label", grade)
-    model = fit_columns(assays, inputs.ASSAY_MEASURES, FitSettings(shard_by=()))
+    model = fit_columns(inputs.graded_assays(spark, data_dir), inputs.ASSAY_MEASURES, FitSettings(shard_by=()))
     named = with_feature_names(model.list_cores(), inputs.ASSAY_MEASURES)
     return named.select("feature_name", "pos", "core")
 
@@ -127,8 +125,8 @@ def fit_libsvm_files(
     """Fit LibSVM text files, each a shard, and report ``complexity`` and ``discarded_features``."""
     folder = inputs.output_folder(spark, out_dir)
     model = _libsvm_model(spark, data_dir, folder, num_classes)
-    model.complexity().write.parquet(f"{folder}/complexity")
-    model.discarded_features().write.parquet(f"{folder}/discarded_features")
+    inputs.output_table(spark, folder, "complexity").publish(model.complexity())
+    inputs.output_table(spark, folder, "discarded_features").publish(model.discarded_features())
     return model.list_cores()
 
 
@@ -160,7 +158,9 @@ def _fit_as_files(
     folder: str,
 ) -> FuzzyModel:
     """Export stored lines to their text files, then read and fit those, quarantining bad lines."""
-    text.write_line_files(lines, f"{folder}/files")
-    parsed = read(lines.sparkSession, f"{folder}/files", settings.num_features)
-    rows = text.good_lines(parsed, f"{folder}/quarantine")
+    spark = lines.sparkSession
+    with inputs.output_table(spark, folder, "files").next_version() as files:
+        text.write_line_files(lines, files)
+    with inputs.output_table(spark, folder, "quarantine").next_version() as quarantine:
+        rows = text.good_lines(read(spark, files, settings.num_features), quarantine)
     return fit_model(screen(rows, settings.num_features, settings.num_classes), settings)

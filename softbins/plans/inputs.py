@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softbins.fitting import fit_model
@@ -15,9 +16,10 @@ from softbins.operators.contingency import ContingencyTable, contingency_table
 from softbins.operators.grid import Grid
 from softbins.operators.validation import TrainingSet, screen, usable_rows
 from softbins.operators.values import feature_values
-from softbins.session import new_folder
+from softbins.session import OUTPUT_DIR, new_folder
 from softbins.settings import FitSettings
 from softbins.sources.tables import read_table
+from softbins.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +40,29 @@ SECOND_LOAD_STARTS = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes its tables."""
-    folder = out_dir or new_folder(spark, "job")
-    if out_dir is None:
-        log.info("writing to %s", folder)
+    """Where a job writes its tables: ``out_dir``, or else a new folder in ``spark.softbins.outputDir``.
+
+    With neither, nobody has asked to keep them, and they go with the intermediate data.
+    """
+    if out_dir:
+        return out_dir
+    root = spark.conf.get(OUTPUT_DIR, None)
+    folder = f"{root}/job-{uuid.uuid4().hex}" if root else new_folder(spark, "job")
+    log.info("writing to %s%s", folder, "" if root else ", among intermediate data that may expire")
     return folder
 
 
+def output_table(spark: SparkSession, out_dir: str | None, name: str) -> VersionedTable:
+    """One of a job's tables. Each run adds a complete version, so a job can be run again in the same folder."""
+    return VersionedTable(spark, f"{output_folder(spark, out_dir)}/{name}")
+
+
+def screened(rows: DataFrame, width: int, out_dir: str | None, num_classes: int | None = None) -> TrainingSet:
+    """The usable rows of a labelled table; the others go to the job's table ``quarantine``."""
+    with output_table(rows.sparkSession, out_dir, "quarantine").next_version() as quarantine:
+        return screen(rows, width, num_classes, quarantine)
+
+
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable labelled readings, repeats included."""
     return usable_rows(read_table(spark, data_dir, "labeled_points"), POINT_WIDTH)
@@ -61,12 +79,16 @@ def new_points(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return usable.select("point_id", *keep, "features").dropDuplicates(["point_id"])
 
 
+def graded_assays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assays with their grade, trimmed and lower-cased, as ``label``; null if it is blank."""
+    return read_table(spark, data_dir, "lab_assays").withColumn("label", F.nullif(F.lower(F.trim("grade")), F.lit("")))
+
+
 def training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None, num_classes: int | None = None
 ) -> TrainingSet:
     """The screened labelled readings; the unusable ones go to the table ``quarantine``."""
-    quarantine = f"{output_folder(spark, out_dir)}/quarantine"
-    return screen(read_table(spark, data_dir, "labeled_points"), POINT_WIDTH, num_classes, quarantine)
+    return screened(read_table(spark, data_dir, "labeled_points"), POINT_WIDTH, out_dir, num_classes)
 
 
 def default_model(
@@ -96,9 +118,10 @@ def of_point_features(table: DataFrame) -> DataFrame:
     return table.where(F.col("feature").between(0, POINT_WIDTH - 1))
 
 
-def load_number() -> Column:
-    """0 for a reading of the first load and 1 for a later one."""
-    return F.when(F.col("received_at") < F.lit(SECOND_LOAD_STARTS), 0).otherwise(1)
+def delivered_in(spark: SparkSession, data_dir: str, load: int) -> DataFrame:
+    """The labelled readings of load 0 or of load 1, which has all others. The filter reaches the scan."""
+    is_later = F.isnull("received_at") | (F.col("received_at") >= F.lit(SECOND_LOAD_STARTS))
+    return read_table(spark, data_dir, "labeled_points").where(is_later if load else ~is_later)
 
 
 def _hand_kept_grid(table: DataFrame, column: str) -> Grid:

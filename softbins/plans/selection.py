@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from softbins.fitting import fit_model
 from softbins.operators import values
 from softbins.operators.profile import feature_ranges
-from softbins.operators.validation import TrainingSet, screen
+from softbins.operators.validation import TrainingSet
 from softbins.plans import inputs
+from softbins.redundancy import LABEL, pick_features, shared_information
 from softbins.settings import FitSettings
-from softbins.sources.tables import read_table, write_table
+from softbins.sources.tables import read_table
 
 SCAN_SETTINGS = FitSettings(num_features=160, min_instances_ratio=inputs.MIN_RATIO, shard_by=())
 
@@ -37,11 +38,22 @@ def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     partitioned = fit_model(scans, SCAN_SETTINGS).cores.where(F.size("cores") > 0)
     kept = partitioned.agg(F.sort_array(F.collect_list("feature")).alias("features"))
     mapping = kept.select(F.posexplode("features").alias("new_feature", "original_feature"))
-    mapping.write.parquet(f"{folder}/feature_mapping")
-    return write_table(values.select_features(scans.rows, kept.first().features), f"{folder}/reduced")
+    inputs.output_table(spark, folder, "feature_mapping").publish(mapping)
+    reduced = values.select_features(scans.rows, kept.first().features)
+    return inputs.output_table(spark, folder, "reduced").publish(reduced)
+
+
+def feature_redundancy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order the features that have sets so that each adds most about the class and repeats the least.
+
+    What every two of them share goes to the table ``shared_information``.
+    """
+    folder = inputs.output_folder(spark, out_dir)
+    scans = _scans(spark, data_dir, folder)
+    information = shared_information(fit_model(scans, SCAN_SETTINGS), scans.rows)
+    inputs.output_table(spark, folder, "shared_information").publish(information.where(F.col("feature_a") != LABEL))
+    return pick_features(information)
 
 
 def _scans(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrainingSet:
-    quarantine = f"{inputs.output_folder(spark, out_dir)}/quarantine"
-    scans = read_table(spark, data_dir, "wide_points")
-    return screen(scans, SCAN_SETTINGS.num_features, quarantine=quarantine)
+    return inputs.screened(read_table(spark, data_dir, "wide_points"), SCAN_SETTINGS.num_features, out_dir)

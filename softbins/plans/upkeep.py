@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from softbins.fitting import fit_model, fit_rolling
 from softbins.functions.dates import utc_month
@@ -11,7 +10,7 @@ from softbins.model import FuzzyModel
 from softbins.operators import reports
 from softbins.operators.validation import screen
 from softbins.plans import inputs
-from softbins.sources.stores import upsert_models
+from softbins.sources.stores import pending_loads, upsert_models
 from softbins.sources.tables import read_table
 
 STATION = ("station_id",)
@@ -49,12 +48,11 @@ def min_fuzzy_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_station_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the first load's station models, then replace those of stations that delivered again."""
-    folder = f"{inputs.output_folder(spark, out_dir)}/station_models"
-    cores = _station_models(spark, data_dir, "load").cores
-    for load in inputs.LOADS:
-        stored = upsert_models(folder, load, cores.where(F.col("load") == load).drop("load"))
-    return reports.list_cores(stored).select(*STATION, "feature", "pos", "core", "model_state")
+    """Fit each load that the stored models lack, and replace those of the stations that delivered in it."""
+    stored = inputs.output_table(spark, out_dir, "station_models")
+    for load in pending_loads(stored, inputs.LOADS):
+        upsert_models(stored.path, load, _models_of(inputs.delivered_in(spark, data_dir, load)).cores)
+    return reports.list_cores(stored.snapshot()).select(*STATION, "feature", "pos", "core", "model_state")
 
 
 def rolling_refit_cores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +62,10 @@ def rolling_refit_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_rolling(points, grid, "month_start", n_months=2).list_cores()
 
 
-def _station_models(spark: SparkSession, data_dir: str, *also_by: str) -> FuzzyModel:
+def _station_models(spark: SparkSession, data_dir: str) -> FuzzyModel:
+    return _models_of(read_table(spark, data_dir, "labeled_points"))
+
+
+def _models_of(points: DataFrame) -> FuzzyModel:
     """One model per station that has usable readings, which may be none at all."""
-    points = read_table(spark, data_dir, "labeled_points").withColumn("load", inputs.load_number())
-    data = screen(points, inputs.POINT_WIDTH, allow_empty=True)
-    return fit_model(data, inputs.SINGLE_SHARD, [*also_by, *STATION])
+    return fit_model(screen(points, inputs.POINT_WIDTH, allow_empty=True), inputs.SINGLE_SHARD, STATION)

@@ -5,6 +5,8 @@ Applying a load a second time changes nothing, so a stopped job can simply be ru
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from softbins.operators.validation import InvalidInput
 from softbins.sources.versioned import VersionedTable
 
 
+def pending_loads(table: VersionedTable, loads: Iterable[int]) -> list[int]:
+    """The loads that a store still lacks. Ask first, so that the rows of the others needn't be read."""
+    return [load for load in loads if _is_new(table, load)]
+
+
 def add_counts(folder: str, load: int, table: ContingencyTable, classes: DataFrame) -> DataFrame:
     """Add a load's counts to those stored in ``folder`` and return the stored table.
 

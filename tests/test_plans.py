@@ -6,9 +6,10 @@ import pytest
 
 from softbins.operators import membership, search
 from softbins.operators.contingency import assign_bins, contingency_table
+from softbins.operators.own_bins import cells_and_edges
 from softbins.plans import inputs, profiling, reading
 from tests.comparing import plan_of
-from tests.conftest import configured
+from tests.conftest import configured, tight_limits
 
 
 @pytest.fixture
@@ -35,3 +36,15 @@ def test_python_is_called_once_and_only_on_aggregated_counts(spark, folder):
     plan = plan_of(search.partition_cores(contingency_table(values, grid, num_classes=4)))
     assert plan.count("EvalPython") == plan.count("FileScan") == 1
     assert plan.index("EvalPython") < plan.index("partial_count") < plan.index("FileScan")
+
+
+def test_groups_are_counted_on_their_own_edges_without_a_join(spark, folder):
+    values = inputs.point_values(spark, folder, "station_id", "label")
+    with tight_limits(spark, task_rows=10_000):
+        plan = plan_of(cells_and_edges(values, 1000, ["station_id", "feature"], 10_000))
+    assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("load", inputs.LOADS)
+def test_the_choice_of_a_load_reaches_the_scan(spark, folder, load):
+    assert re.search(r"PushedFilters: \[[^]]*Than\w*\(received_at", plan_of(inputs.delivered_in(spark, folder, load)))

@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from softbins import InvalidInput
-from softbins.session import CHECKPOINT_DIR, new_folder, shared_folder
+from softbins.plans.inputs import output_folder
+from softbins.session import CHECKPOINT_DIR, OUTPUT_DIR, new_folder, shared_folder
 from softbins.sources.stores import add_counts, upsert_models
-from softbins.sources.versioned import VersionedTable
+from softbins.sources.versioned import BATCHES_PER_SNAPSHOT, ChangeLog, VersionedTable
 from tests.comparing import rows_of
+from tests.conftest import configured
 from tests.samples import counted, table
 
 
@@ -28,6 +30,28 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     assert stored.history().count() == 4
 
 
+def test_a_failed_run_leaves_the_last_published_version_in_place(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path))
+    stored.publish(spark.range(1))
+    with pytest.raises(SparkRuntimeException):
+        stored.publish(spark.range(2).where("assert_true(id = 0) IS NULL"))
+    assert stored.snapshot().count() == 1
+    assert stored.publish(spark.range(3)).count() == stored.snapshot().count() == 3
+
+
+def test_a_change_log_reads_a_bounded_number_of_folders(spark, tmp_path):
+    log, expected = ChangeLog(spark, str(tmp_path / "log"), ["key"]), {}
+    for batch in range(2 * BATCHES_PER_SNAPSHOT + 2):
+        changes = [(-1, batch), (batch, batch)]
+        expected.update(changes)
+        log.changes.commit(table(spark, changes, "key int, n int").coalesce(1), batch)
+        for _ in range(2):
+            log.compact(batch)
+        if batch % BATCHES_PER_SNAPSHOT in (1, BATCHES_PER_SNAPSHOT - 1):
+            assert rows_of(log.current()) == sorted(expected.items())
+            assert len({name.rpartition("/")[0] for name in log.current().inputFiles()}) <= 3
+
+
 def test_a_load_of_counts_is_added_once(spark, tmp_path):
     folder, classes = str(tmp_path), spark.range(2).selectExpr("double(id) AS label")
     first, second = counted(spark, [(0, 0), (5, 1)], [1, 9]), counted(spark, [(5, 1), (10, 0)], [1, 9])
@@ -60,6 +84,11 @@ def test_work_goes_to_the_configured_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def test_results_go_to_the_output_folder_if_there_is_one(spark):
+    with configured(spark, {OUTPUT_DIR: "/results"}):
+        assert output_folder(spark, None).startswith("/results/") and output_folder(spark, "/mine") == "/mine"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
