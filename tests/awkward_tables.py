@@ -94,11 +94,12 @@ def _reading(rng, point_id):
 def _assay(rng, assay_id, kind):
     grade = rng.choice([["été", " ÉTÉ "], ["a", "A", "\ta"], ["b", "b", None, "  "]][kind])
     measures = rng.gauss(kind, 0.3), rng.choice([None, INF]), kind, 2**62 + 700 * kind, Decimal(kind) / 10
-    return assay_id, grade, *measures, None
+    return assay_id, grade, *(None if (assay_id + 3 * i) % 13 == 0 else x for i, x in enumerate(measures)), None
 
 
 def _scan(rng, kind):
-    return [round(rng.gauss(kind * (feature % 40 == 0), 0.3)) for feature in range(160)]
+    varied = [round(rng.gauss(kind * (feature % 40 == 0), 0.3)) for feature in range(159)]
+    return [*varied, rng.choice([0.0, -0.0])]
 
 
 def _lines(good):
