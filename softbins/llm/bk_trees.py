@@ -51,7 +51,8 @@ def hamming_links(fingerprints: Pinned, radius: int, tree_size: int = 2048) -> D
         .groupBy("shard", "n_trees", F.expr("pmod(xxhash64(fingerprint), coalesce(n_trees, 1))").alias("tree"))
         .agg(F.collect_set("fingerprint").alias("nodes"))
     )
-    at_home = map_partitions(groups.where("size(nodes) > 1").select("nodes"), partial(_search_own_trees, radius), _LINKS)
+    several = groups.where("size(nodes) > 1").select("nodes")
+    at_home = map_partitions(several, partial(_search_own_trees, radius), _LINKS)
     if not divided.n_rows:
         return at_home
 

@@ -40,21 +40,23 @@ class Kind(NamedTuple):
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
+_BARE_KEY = _BASE64 + "{40}"
+_NO_WORD = "(?!.[a-z]{39}|[A-Z]{40})"
 _NO_PLACEHOLDER = r"(?![\[<{$*%])"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _IP_ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?!\.?[0-9])"
+_SECRET_NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _PASSWORD_NAMES = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|account|secret)_?key)"
 _ACCOUNT_NAMES = "(?i:user(?:name|[ _]?id)?|uid|login|account(?:_?name|_?sid)?|(?:client|key|app)_?id)"
 
 # Findings that start at the same place are listed in this order.
 KINDS = (
-    Kind("assign", "secret", True, f"(?i:password|passwd|secret|token|api_?key){_IS}", "[A-Za-z0-9+/_.=-]+", 12, "[:=]"),
+    Kind("assign", "secret", True, _SECRET_NAMES + _IS, "[A-Za-z0-9+/_.=-]+", 12, "[:=]"),
     Kind("access", "identifier", True, "", "AKIA[A-Z0-9]{14,}", hint="AKIA"),
     Kind("hex", "secret", True, "", "[0-9a-f]{16,}", hint="[0-9a-f]{16}"),
     Kind("password", "secret", False, _PASSWORD_NAMES + _IS, _NO_PLACEHOLDER + r"""[^\s"',;&]+""", 4, "[:=]"),
     Kind("url_password", "secret", False, r"(?<=://)[^\s:/@]*:", _NO_PLACEHOLDER + r"[^\s/@]++(?=@)", hint="[:=]"),
-    Kind("bare_key", "secret", False, f"(?<!{_BASE64})(?!.[a-z]{{39}}|[A-Z]{{40}})", f"{_BASE64}{{40}}(?!{_BASE64})",
-         hint=f"{_BASE64}{{40}}"),
+    Kind("bare_key", "secret", False, f"(?<!{_BASE64}){_NO_WORD}", f"{_BARE_KEY}(?!{_BASE64})", hint=_BARE_KEY),
     Kind("account", "identifier", False, _ACCOUNT_NAMES + _IS, "[A-Za-z0-9_.@-]+", 2),
     Kind("url", "endpoint", False, r"\b[a-z][a-z0-9+]{1,15}://(?:[^\s/@]++@)?", _HOST),
     Kind("host", "endpoint", False, f"(?i:host(?:name)?|server|endpoint){_IS}(?![a-z]+://)", _HOST),

@@ -20,6 +20,8 @@ from softbins.llm.tasks import list_array, map_column, meet
 from softbins.llm.vectors import directions, matrix
 from softbins.operators.pinned import pin, pin_as_table, stage
 
+_COUNTS = "node bigint, root bigint, other_root bigint, weight bigint"
+_VERDICTS = "node bigint, root bigint, block bigint, ball bigint, other_root bigint, weight bigint, is_sure boolean"
 # An angle computed from a cosine near 1 can be off by about 1e-8.
 _MARGIN = 1e-6
 
@@ -44,16 +46,12 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float, block_ro
         names = [*of_vector.column_names, "ball", "other_root", "weight", "is_sure"]
         return pa.table([*of_vector.columns, *of_ball.columns, is_sure], names)
 
-    verdicts = pin_as_table(
-        meet(
-            placed.withColumn("set", F.expr(f"explode(sequence(0L, {n_sets - 1}L))")),
-            balls.selectExpr("*", f"pmod(xxhash64(ball), {n_sets}) AS set", f"explode(sequence(0L, {n_blocks - 1}L)) AS block"),
-            ["block", "set"],
-            judge,
-            "node bigint, root bigint, block bigint, ball bigint, other_root bigint, weight bigint, is_sure boolean",
-        ),
-        n_undecided=F.expr("count_if(NOT is_sure)"),
+    for_each_set = placed.withColumn("set", F.expr(f"explode(sequence(0L, {n_sets - 1}L))"))
+    for_each_block = balls.withColumn("set", F.pmod(F.xxhash64("ball"), n_sets)).withColumn(
+        "block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))")
     )
+    judged = meet(for_each_set, for_each_block, ["block", "set"], judge, _VERDICTS)
+    verdicts = pin_as_table(judged, n_undecided=F.expr("count_if(NOT is_sure)"))
     counts = verdicts.df.where("is_sure").select("node", "root", "other_root", "weight")
     if not verdicts.stats["n_undecided"]:
         return counts
@@ -66,7 +64,8 @@ def _cover(members: DataFrame, width: int, angle: float, block_rows: int) -> tup
     def to_units(vectors: pa.ListArray) -> pa.ListArray:
         return list_array(directions(vectors, width).ravel(), np.full(len(vectors), width))
 
-    units = stage(members.select("node", "root", "weight", map_column("vector", to_units, "array<double>").alias("unit")))
+    unit = map_column("vector", to_units, "array<double>")
+    units = stage(members.select("node", "root", "weight", unit.alias("unit")))
     sums = units.selectExpr("root", "posexplode(unit)").groupBy("root", "pos").agg(F.sum("col").alias("total"))
     totals = sums.groupBy("root").agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS total"))
     centres = pin(totals.select("root", map_column("total", to_units, "array<double>").alias("centre")))
@@ -92,4 +91,4 @@ def _count_undecided(undecided: DataFrame, placed: DataFrame, width: int, thresh
     cells = pin(undecided.select("ball", "block").distinct().join(tiles.select("ball", "tile").distinct(), "ball"))
     visitors = cells.attach(undecided.join(placed.select("node", "unit"), "node"), ["ball", "block"], skewed=False)
     hosts = cells.attach(tiles, ["ball", "tile"], skewed=False)
-    return meet(visitors, hosts, ["ball", "block", "tile"], count, "node bigint, root bigint, other_root bigint, weight bigint")
+    return meet(visitors, hosts, ["ball", "block", "tile"], count, _COUNTS)

@@ -59,8 +59,9 @@ def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", m
         for at, block in sorted(enumerate(blocks), key=lambda entry: (ZONES.index(entry[1].zone), entry[1].link_share)):
             labels[at] = lines[block.text] > 0
             lines[block.text] -= 1
-        for chain in batched(enumerate(block_features(blocks)), _CHAIN_BLOCKS):
-            yield {"features": [" ".join(sorted(names)) for _, names in chain], "labels": [labels[at] for at, _ in chain]}
+        positions = ((" ".join(sorted(names)), labels[at]) for at, names in enumerate(block_features(blocks)))
+        for chain in batched(positions, _CHAIN_BLOCKS):
+            yield dict(zip(_CHAINS.names, zip(*chain)))
 
     def to_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +71,8 @@ def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", m
     pages = labelled.select(text_of(html).alias("html"), text_of(text).alias("text"))
     chains = pin(map_partitions(pages, to_chains, "features array<string>, labels array<boolean>")).df
     chosen = sorted(_sample(chains, max_chains).collect())
-    return fit_chain_model([[names.split() for names in row.features] for row in chosen], [row.labels for row in chosen])
+    features = [[names.split() for names in chain.features] for chain in chosen]
+    return fit_chain_model(features, [chain.labels for chain in chosen])
 
 
 def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_variations: int = 600) -> DataFrame:

@@ -191,11 +191,10 @@ def _with_stops(quotas: Pinned, sizes: DataFrame, seed: int) -> Pinned:
         .where("before < owed AND owed <= before + tokens")
         .selectExpr("origin", "turn", "owed - before AS room")
     )
-    members = last_blocks.attach(turns, ["origin", "turn"]).groupBy("origin", "turn", "room", "ticket")
+    members = last_blocks.attach(turns, ["origin", "turn"])
+    tickets = members.groupBy("origin", "turn", "room", "ticket").agg(F.sum("tokens").alias("tokens"))
     stops = (
-        scan_pieces(
-            members.agg(F.sum("tokens").alias("tokens")), ["origin"], "ticket", before=Running("sum", "tokens", "before")
-        )
+        scan_pieces(tickets, ["origin"], "ticket", before=Running("sum", "tokens", "before"))
         .groupBy("origin", F.col("turn").alias("last_turn"))
         .agg(F.expr("max(ticket) FILTER (WHERE before + tokens / 2 <= room) AS last_ticket"))
     )

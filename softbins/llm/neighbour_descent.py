@@ -24,6 +24,8 @@ from softbins.operators.pinned import Pinned, pin, pin_as_table
 log = logging.getLogger(__name__)
 
 _EDGES = "node bigint, other bigint, cosine double"
+# The bar of a list that has room lies below every cosine.
+_NO_BAR = -2.0
 _CODE_BITS = 48
 _LEAF_SLAB_BYTES = 2**24
 
@@ -88,7 +90,8 @@ class Descent:
 
         So leaves have the same size however the vectors cluster.
         """
-        n_trees, width, leaf_rows, compare = self.settings.n_trees, self.width, self.settings.leaf_rows, self._comparer()
+        n_trees, leaf_rows = self.settings.n_trees, self.settings.leaf_rows
+        width, compare = self.width, self._comparer()
         planes = np.random.default_rng([self.settings.seed, forest]).normal(size=(width, n_trees * _CODE_BITS))
 
         def codes(vectors: pa.ListArray) -> pa.ListArray:
@@ -104,7 +107,8 @@ class Descent:
             "node", "vector", F.posexplode(map_column("vector", codes, "array<bigint>")).alias("tree", "code")
         )
         ordered = sort_into_parts(coded, "tree", "code", F.xxhash64("node", "tree", F.lit(forest)))
-        return map_partitions(ordered.selectExpr("node", "vector", "-2D AS bar"), compare_leaves, _EDGES, _LEAF_SLAB_BYTES)
+        members = ordered.select("node", "vector", F.lit(_NO_BAR).alias("bar"))
+        return map_partitions(members, compare_leaves, _EDGES, _LEAF_SLAB_BYTES)
 
     def neighbours_of_neighbours(self, graph: DataFrame, is_active: str) -> DataFrame:
         """Compare all neighbours of each end of an active edge, in both directions.
@@ -112,11 +116,14 @@ class Descent:
         A hub is listed by any number of vectors. They meet its own list in groups of bounded size.
         """
         size, compare = self.settings.max_neighbours, self._comparer()
-        pivots = graph.where(f"{is_active} AND NOT is_crowded").selectExpr("explode(array(node, other)) AS pivot").distinct()
+        active = graph.where(f"{is_active} AND NOT is_crowded")
+        pivots = active.selectExpr("explode(array(node, other)) AS pivot").distinct()
         listers = graph.where("NOT is_crowded").selectExpr("other AS pivot", "node")
         counts = pivots.join(listers.groupBy("pivot").count(), "pivot", "left")
         splits = pin(counts.selectExpr("pivot", f"coalesce(ceil(count / {size}), 1) AS n_groups"))
-        backward = splits.attach(listers, ["pivot"]).selectExpr("pivot", "pmod(xxhash64(node), n_groups) AS part", "node")
+        backward = splits.attach(listers, ["pivot"]).selectExpr(
+            "pivot", "pmod(xxhash64(node), n_groups) AS part", "node"
+        )
         forward = splits.attach(graph.selectExpr("node AS pivot", "other AS node"), ["pivot"], skewed=False).selectExpr(
             "pivot", "explode(sequence(0, n_groups - 1)) AS part", "node"
         )
@@ -151,10 +158,11 @@ class Descent:
             .withColumn("n_links", F.count_if("is_link").over(own))
             .withColumn("length", F.expr(f"{first} * pow(2, greatest(ceil(log2((n_links + 1) / {first})), 0))"))
             .where("rank <= length")
+            .withColumn("bar", F.expr(f"if(rank = least(length, {most}), cosine, {_NO_BAR}D)"))
+            .withColumn("is_crowded", F.col("n_links") == most)
         )
-        bar = F.expr(f"if(rank = least(length, {most}), cosine, -2D) AS bar")
         return pin_as_table(
-            lists.select("node", "other", "cosine", "is_new", "is_link", F.expr(f"n_links = {most} AS is_crowded"), bar),
+            lists.drop("rank", "n_links", "length"),
             n_new_links=F.expr("count_if(is_new AND is_link AND NOT is_crowded)"),
         )
 
@@ -200,7 +208,7 @@ class _Comparer:
         cosines = vectors @ vectors.mT
         cosines[nodes[:, :, None] == nodes[:, None, :]] = -np.inf
         descending, last = np.sort(cosines)[..., ::-1], nodes.shape[1] - 1
-        nearest, longest = descending[..., min(self.n_nearest - 1, last)], descending[..., min(self.max_links - 1, last)]
+        nearest, longest = (descending[..., min(n - 1, last)] for n in (self.n_nearest, self.max_links))
         least = np.maximum.reduce([np.minimum(nearest, self.threshold), longest, bars])
         group, one, other = np.nonzero(cosines >= least[..., None])
         return nodes[group, one], nodes[group, other], cosines[group, one, other]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from softbins.operators.ordered import Running, scan_pieces
 from softbins.operators.pinned import pin, stage
 
-PLACE = "_place"
+PLACE = "_softbins_place"
 
-_SPLIT = "_split"
+_SPLIT = "_softbins_split"
 # Spark's increasing ids keep the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 

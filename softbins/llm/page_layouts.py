@@ -7,7 +7,7 @@ templates lack and the look of an article whose markup says nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
@@ -35,7 +35,8 @@ class _Composer:
 
     def page(self) -> str:
         top = self.some(self.notice, self.masthead, self.menu, self.menu, self.advert)
-        middle = self.some(self.sidebar, chance=0.2) + self.article() + self.some(self.comments, self.sidebar, self.form)
+        middle = self.some(self.sidebar, chance=0.2) + self.article()
+        middle += self.some(self.comments, self.sidebar, self.form)
         middle = self.mark("main", middle) if self.happens(0.4) else middle
         return f"<html><body>{top}{middle}{self.some(self.advert, self.footer, self.footer, self.notice)}</body></html>"
 
@@ -65,7 +66,8 @@ class _Composer:
             case 3:
                 return self.line(self.random.choice(["pre", "figcaption", tag]), self.phrase(1, 20))
             case 4 | 5:
-                return self.line(self.random.choice(["h2", "h3"]), self.phrase(1, 7)) + self.line(tag, self.prose(9, 90))
+                heading = self.line(self.random.choice(["h2", "h3"]), self.phrase(1, 7))
+                return heading + self.line(tag, self.prose(9, 90))
             case _:
                 return self.line(tag, self.prose(1, self.random.choice([8, 60, 60, 200])))
 
@@ -127,7 +129,7 @@ class _Composer:
     def prose(self, shortest: int, longest: int) -> str:
         return self.phrase(shortest, longest) + "."
 
-    def some(self, *parts, chance: float = 0.5) -> str:
+    def some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self.happens(chance))
 
     def happens(self, chance: float) -> bool:

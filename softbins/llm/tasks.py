@@ -14,7 +14,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from softbins.session import max_tasks, new_folder
+from softbins.session import max_tasks, new_folder, resolve
 
 # Kernels need many times the memory of their input, so they get about this many bytes at a time.
 SLAB_BYTES = 2**20
@@ -126,8 +126,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _publish(spark: SparkSession, name: str, content: bytes) -> str:
     """Write a new file into the shared folder and return its address, which ends in ``name``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'file')}-{name}")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = resolve(spark, f"{new_folder(spark, 'file')}-{name}")
     stream = file_system.create(path, False)
     try:
         stream.write(content)

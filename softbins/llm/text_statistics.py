@@ -14,13 +14,8 @@ from softbins.llm.rows import text_of
 from softbins.llm.tasks import list_array, map_column
 
 _PUNCTUATION = ".,;:'\"()-"
-_BYTE_CLASSES = np.array(
-    [
-        [chr(byte) in members for byte in range(256)]
-        for members in (string.ascii_uppercase, string.digits, _PUNCTUATION, set(string.punctuation) - set(_PUNCTUATION))
-    ],
-    float,
-)
+_CLASSES = (string.ascii_uppercase, string.digits, _PUNCTUATION, set(string.punctuation) - set(_PUNCTUATION))
+_BYTE_CLASSES = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], float)
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _SHORT_WORD_BYTES = 3
 

@@ -63,7 +63,8 @@ def top_inner_products(
         banded.groupBy("band").agg(F.max("length").alias("longest"), F.max(F.size("vector")).alias("width")),
         width=F.max("width"),
     )
-    asked = pin_as_table(_integer_vectors(queries, vec_id, vector, scale).groupBy("id").agg(F.min("vector").alias("vector")))
+    by_id = _integer_vectors(queries, vec_id, vector, scale).groupBy("id")
+    asked = pin_as_table(by_id.agg(F.min("vector").alias("vector")))
     if not bands.n_rows or not asked.n_rows:
         return _best(candidates.sparkSession.createDataFrame([], _HITS), k)
 

@@ -81,4 +81,5 @@ def embedding_groups(rows, threshold=0.9):
             unit[: len(vector)] = np.array(vector) / math.hypot(*vector)
     is_linked = (units @ units.T >= threshold) & ~np.eye(len(rows), dtype=bool)
     ids = [vec_id for vec_id, _ in rows]
-    return [(n, int(links), first, n == first) for n, links, first in zip(ids, is_linked.sum(1), smallest_ids(ids, is_linked))]
+    groups = zip(ids, is_linked.sum(axis=1).tolist(), smallest_ids(ids, is_linked))
+    return [(vec_id, n_links, first, vec_id == first) for vec_id, n_links, first in groups]

@@ -42,13 +42,15 @@ def prose(seed, n_words=120):
 def junk(seed, n_words=120):
     """Prose spoiled on purpose, in one of three ways."""
     words = prose(seed, n_words).split()
-    return " ".join([[word.upper() + "!!" for word in words], [word + "###" for word in words], words[:2] * 60][seed % 3])
+    spoiled = [word.upper() + "!!" for word in words], [word + "###" for word in words], words[:2] * 60
+    return " ".join(spoiled[seed % 3])
 
 
 def odd_documents():
     """Ordinary documents among null, empty, very long and repeated ones, in no order."""
     rows = [(n, prose(n, 5 + 7 * n), f"site{n % 3}") for n in range(30)]
-    rows += [(40, None, "site0"), (41, "", None), (42, " \n\t ", "site1"), (43, "one", "site2"), (44, "two words", None)]
+    rows += [(40, None, "site0"), (41, "", None), (42, " \n\t ", "site1")]
+    rows += [(43, "one", "site2"), (44, "two words", None)]
     rows += [(45, prose(45, 80_000), "site0"), (-(2**40), prose(1, 12), "site1"), (None, prose(46), "site2")]
     rows += [rows[5], rows[5], (6, prose(47), "site0")]
     random.Random(0).shuffle(rows)

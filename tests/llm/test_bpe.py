@@ -44,12 +44,12 @@ WORDS = st.text("abé", min_size=1, max_size=5).map(str.encode)
 def test_the_transducer_accepts_exactly_its_lexicon(tmp_path_factory, lexicon, others):
     words = [*others, *lexicon]
     found = mapped(tmp_path_factory.mktemp("transducer"), lexicon).look_up(words)
-    assert [None if ids is None else np.frombuffer(ids, np.int32).tolist() for ids in found] == [*map(lexicon.get, words)]
+    assert found == [np.int32(lexicon[word]).tobytes() if word in lexicon else None for word in words]
 
 
 def test_endings_are_stored_once(tmp_path):
-    endings = {b"ing": [7], b"ed": [8]}
-    lexicon = {stem + b"alk" + ending: [stem[0], *ids] for stem in (b"t", b"w", b"b") for ending, ids in endings.items()}
+    endings = {b"alking": [7], b"alked": [8]}
+    lexicon = {stem + ending: [stem[0], *ids] for stem in (b"t", b"w", b"b") for ending, ids in endings.items()}
     # Three first letters, "alk", "ing", "ed" and the one arc that ends a word.
     assert mapped(tmp_path, lexicon).n_arcs == 3 + 3 + 3 + 2 + 1
 

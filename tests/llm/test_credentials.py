@@ -40,7 +40,8 @@ def scanned(spark, texts):
 
 
 def test_strong_findings_agree_with_plain_regular_expressions(spark):
-    pieces = "token Secret API_KEY apikey paſſword = : ' \" AKIA ABCDEFG 1234567 abcdef0 xyz/_.- é 😀".split() + [" ", "\n"]
+    pieces = "token Secret API_KEY apikey paſſword = : ' \" AKIA ABCDEFG 1234567 abcdef0 xyz/_.- é 😀".split()
+    pieces += [" ", "\n"]
     texts = ["".join(random.Random(seed).choices(pieces, k=seed % 90)) for seed in range(1500)]
     texts += [None, "token=secret: madeupmadeup", f"é😀 token = '{HEX}' {ACCESS}", f"ü{HEX} " * 20_000, "f" * 300_000]
     for text, spans in zip(texts, scanned(spark, texts), strict=True):

@@ -41,7 +41,8 @@ def test_the_descent_finds_links_that_the_leaves_miss_and_grows_full_lists(spark
     vectors = np.vstack([cluster(generator, 20, 0.25) for _ in range(25)])
     descent, wanted = descent_among(spark, vectors, n_neighbours=3, n_trees=2, leaf_rows=8), true_links(vectors)
     start = descent.merge(None, descent.leaf_neighbours(0))
-    before, after = (set(rows_of(graph.df.where("is_link"), "node", "other")) for graph in (start, descent.descend(start)))
+    graphs = start.df, descent.descend(start).df
+    before, after = (set(rows_of(graph.where("is_link"), "node", "other")) for graph in graphs)
     assert before <= after <= wanted and len(before) < 0.6 * len(wanted) and len(after) > 0.95 * len(wanted)
 
 

@@ -117,8 +117,8 @@ def test_scan_secrets(spark, folder, texts):
 def test_shard_documents(spark, folder, texts):
     slots, expected = Counter(), []
     for n, key in rows_of(jobs.read(spark, folder, "documents").select("doc_id", F.xxhash64("doc_id"))):
-        content, shard = texts[n].encode(), brute_force.jump_hash(key, 8)
-        expected.append((n, len(content) + 1, zlib.crc32(content), "key", shard, slots[shard], brute_force.jump_hash(key, 9)))
+        content, shard, grown = texts[n].encode(), brute_force.jump_hash(key, 8), brute_force.jump_hash(key, 9)
+        expected.append((n, len(content) + 1, zlib.crc32(content), "key", shard, slots[shard], grown))
         slots[shard] += 1
     assert_rows(assert_native(jobs.shard_documents(spark, folder)), expected)
 

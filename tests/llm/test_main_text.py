@@ -86,7 +86,7 @@ def test_viterbi_and_the_marginals_agree_with_enumeration():
             labels: np.exp(emissions @ labels + sum(transitions[pair] for pair in pairwise((0, *labels))))
             for labels in product((0, 1), repeat=length)
         }
-        chain_model = ChainModel({str(at): weight for at, weight in enumerate(emissions.tolist())}, transitions.tolist())
+        chain_model = ChainModel(dict(zip("012345", emissions.tolist())), transitions.tolist())
         assert tuple(chain_model.decode([[str(at), "unknown"] for at in range(length)])) == max(scores, key=scores.get)
         pairs = pair_marginals(np.append(emissions, [0, 0])[None], transitions, np.arange(length + 2)[None] < length)
         expected = np.average(list(scores), axis=0, weights=list(scores.values()))

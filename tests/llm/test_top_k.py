@@ -39,8 +39,9 @@ def test_ties_and_odd_rows(spark, k, band_rows):
 
 def test_scores_are_exact_beyond_doubles_and_saturate_beyond_64_bits(spark):
     big = 2.0**30
-    candidates = [(1, [big, 0.0]), (2, [big, 1.0]), (3, [big * 2**20, 0.0]), (4, [-big * 2**20, 0.0])]
-    found = top_inner_products(frame(spark, [(0, [big, 1.0])], EMBEDDINGS), frame(spark, candidates, EMBEDDINGS), scale=1)
+    candidates = [(1, [big, 0.0]), (2, [big, 1.0]), (3, [big * 2**20, 0.0]), (4, [-1e300, 0.0])]
+    queries = frame(spark, [(0, [big, 1.0])], EMBEDDINGS)
+    found = top_inner_products(queries, frame(spark, candidates, EMBEDDINGS), scale=1)
     assert [row[2:] for row in rows_of(found)] == [(3, 2**63 - 1), (2, 2**60 + 1), (1, 2**60), (4, 1 - 2**63)]
 
 
