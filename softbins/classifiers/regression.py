@@ -53,7 +53,8 @@ class FuzzyRegression:
         mean, conditions = F.lit(self.rules.stats["mean"]).cast("double"), _conditions(self.inputs)
         if not conditions:
             return rows.select(*keep, mean.alias("predicted"))
-        pooled = self.rules.df.cube(*conditions).agg(F.sum("weight").alias("weight"), F.expr("sum(weight * output) total"))
+        sums = F.expr("sum(weight) AS weight"), F.expr("sum(weight * output) AS total")
+        pooled = self.rules.df.cube(*conditions).agg(*sums)
         matched = _matches(rows.select(*keep, "features"), self.sets, self.inputs)
         weight = F.expr("sum(match * weight)")
         predicted = F.when(weight > _NEGLIGIBLE_WEIGHT, F.expr("sum(match * total)") / weight).otherwise(mean)
@@ -81,6 +82,10 @@ def _matches(rows: DataFrame, sets: Grid, inputs: Sequence[int]) -> DataFrame:
         entry = f"get(features, {feature})"
         # A null value falls into exactly one set, in full.
         values = matches.withColumns({"feature": F.lit(feature), "value": F.when(is_finite(entry), as_double(entry))})
-        placed = {condition: F.when(is_finite(entry), F.col("set_id")).otherwise(_ANY_SET), "match": F.expr("match * membership")}
-        matches = memberships(values, sets, above=0.0).withColumns(placed).drop("feature", "set_id", "membership")
+        matches = (
+            memberships(values, sets, above=0.0)
+            .withColumn(condition, F.when(is_finite(entry), F.col("set_id")).otherwise(_ANY_SET))
+            .withColumn("match", F.col("match") * F.col("membership"))
+            .drop("feature", "set_id", "membership")
+        )
     return matches

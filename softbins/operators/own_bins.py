@@ -46,7 +46,8 @@ def _judged_tally(values: DataFrame, max_bins: int, keys: Sequence[str]) -> Data
     """``judge_gaps`` with a row and its ``count`` for each class of a value; one of them stands for the value."""
     piece = slice_keys(values, keys)
     upward = Window.partitionBy(*piece).orderBy("value")
-    n = F.when(F.lag("value").over(upward) == F.col("value"), 0).otherwise(F.sum("count").over(upward.rangeBetween(0, 0)))
+    is_repeat = F.lag("value").over(upward) == F.col("value")
+    n = F.when(is_repeat, 0).otherwise(F.sum("count").over(upward.rangeBetween(0, 0)))
     tally = values.groupBy(*piece, "value", "label").count().withColumn("n", n)
     return judge_gaps(running(tally, keys, "value", **RANKS), piece, F.lit(max_bins))
 

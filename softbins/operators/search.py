@@ -29,7 +29,9 @@ from softbins.session import Limits, max_tasks
 
 _SPLIT = "k bigint, depth int, lo bigint, hi bigint, gain double, threshold double, edge double"
 _STAND_IN = "bin bigint, class bigint, n double, edge double"
-_CONTENDER = f"start bigint, outline array<struct<{_STAND_IN}>>, k bigint, entropy double, gain double, threshold double"
+_CONTENDER = (
+    f"start bigint, outline array<struct<{_STAND_IN}>>, k bigint, entropy double, gain double, threshold double"
+)
 _BLOCK = "struct(start, stop, edges, cells)"
 _CELLS = "collect_list(struct(bin, xxhash64(label) AS class, n)) AS cells"
 

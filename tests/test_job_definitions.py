@@ -46,8 +46,10 @@ def single_shard_cores(pairs):
 
 
 def batch_cores(rows, feature, max_bins=1000):
-    batches = [[row["features"][feature] for row in rows if row["batch_id"] == b] for b in {r["batch_id"] for r in rows}]
-    edges = {edge for values in batches for edge in brute_force.frequency_edges(values, min(max_bins, len(rows)))}
+    edges = set()
+    for batch in {row["batch_id"] for row in rows}:
+        values = [row["features"][feature] for row in rows if row["batch_id"] == batch]
+        edges.update(brute_force.frequency_edges(values, min(max_bins, len(rows))))
     return brute_force.cores(points(rows, feature), sorted(edges))
 
 
@@ -173,7 +175,10 @@ def test_fuzzy_regression(spark, folder):
     cores = {name: own for name in MEASURES[:-1] if (own := assay_cores(training, name))}
 
     def matches(row):
-        sets = (degrees(float(row[n]), c) if is_finite(row[n]) else dict.fromkeys(range(len(c)), 1) for n, c in cores.items())
+        sets = [
+            degrees(float(row[name]), own) if is_finite(row[name]) else dict.fromkeys(range(len(own)), 1)
+            for name, own in cores.items()
+        ]
         return {tuple(s for s, _ in rule): math.prod(m for _, m in rule) for rule in product(*map(dict.items, sets))}
 
     weights, totals, expected = Counter(), Counter(), []
