@@ -163,6 +163,7 @@ class Grid:
 
 
 def _measured(edges: DataFrame, keys: Sequence[str], page_size: int) -> tuple[DataFrame, int]:
-    """The edges, computed once, and a bound on their number per key."""
-    saved = pin(edges)
-    return saved.df, saved.n_rows if saved.n_rows <= page_size else longest_group(saved.df, keys)
+    """The edges, computed once, and a bound on their number per key; a close one only if it could save paging."""
+    saved = pin(edges, n_keys=F.approx_count_distinct(F.xxhash64(*keys)))
+    is_in_doubt = page_size < saved.n_rows <= page_size * saved.stats["n_keys"]
+    return saved.df, longest_group(saved.df, keys) if is_in_doubt else saved.n_rows

@@ -43,7 +43,8 @@ class Running(NamedTuple):
 
 def longest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the largest group."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
 
 
 def count_below(rows: DataFrame, points: str, value: str, name: str, longest: int) -> DataFrame:

@@ -136,7 +136,8 @@ def _search_by_level(table: ContingencyTable, roots: DataFrame, max_bins: int) -
     gathered = pieces.repartition(_n_tasks(table), *node).groupBy(*node)
     splits = _for_each(gathered.agg(F.expr(f"collect_list({_BLOCK}) AS blocks")), subtree, _SPLIT, grid.keys)
     if accepted:
-        placed = grid.edge_at(reduce(DataFrame.unionByName, accepted), "if(crisp, k - 1, k)", "edge")
+        edge = F.expr("filter(outline, stand_in -> stand_in.bin = if(crisp, k - 1, k))[0].edge")
+        placed = reduce(DataFrame.unionByName, accepted).withColumn("edge", edge)
         splits = splits.unionByName(placed.select(*splits.columns))
     return splits
 
@@ -186,7 +187,7 @@ def _accepted_splits(nodes: Pinned, blocks: DataFrame, grid: Grid) -> DataFrame:
     contenders = _for_each(_pieces(nodes, blocks, grid), best_of_block, _CONTENDER, node)
     untouched = "flatten(filter(blocks, block -> block.start != best.start).outline)"
     return (
-        scan_pieces(contenders, node, "k", lowest=Running("min", "entropy", "whole"))
+        scan_pieces(contenders, [*grid.keys, "lo"], "k", lowest=Running("min", "entropy", "whole"))
         .groupBy(*node)
         .agg(
             F.expr(f"min(struct(k, gain, threshold, start, outline)) FILTER (WHERE entropy <= lowest + {TIE}) AS best"),
