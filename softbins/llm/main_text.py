@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softbins.llm.crf import ChainModel, fit_chain_model
-from softbins.llm.page_blocks import FURNITURE, HEADINGS, UNMARKED, ZONES, Block, leaf_blocks
+from softbins.llm.page_blocks import FURNITURE, HEADINGS, MAIN, UNMARKED, ZONES, Block, leaf_blocks
 from softbins.llm.page_layouts import vary_layout
 from softbins.llm.rows import text_of
 from softbins.llm.tasks import map_column, map_partitions
@@ -87,7 +87,8 @@ def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_va
     def examples_of(page: str, seed: int) -> Iterator[tuple[str, str]]:
         blocks = leaf_blocks(page)
         if (zone := _main_zone(blocks)) != UNMARKED:
-            yield page, "\n".join(block.text for block in blocks if block.zone == zone)
+            is_main = (block.zone == zone or (block.zone, block.element.block_tag) == (MAIN, "h1") for block in blocks)
+            yield page, "\n".join(block.text for block in compress(blocks, is_main))
         if words := [word for block in blocks for word in block.text.split() if len(word) < 30]:
             yield from (vary_layout(words, seed + n) for n in range(variations_per_page))
 
@@ -104,7 +105,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of each block's features.
 
     The text says less where the markup says more, so each feature is specific to the block's
-    place: in furniture, inside or outside the best-marked zone, or on a page without one.
+    place: its zone if that is furniture or the page's most telling one, and otherwise outside.
     """
     main_zone, prose, title = _main_zone(blocks), Counter(), None
     for at, block in enumerate(blocks):
@@ -116,7 +117,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
     def describe(at: int, block: Block) -> list[str]:
         element, zone = block.element, block.zone
-        place = zone if zone == FURNITURE or main_zone == UNMARKED else "inside" if zone == main_zone else "outside"
+        place = zone if zone in (FURNITURE, main_zone) else "outside"
         side = "before" if at < densest[0] else "after" if at > densest[-1] else "among"
         names = [
             "any",

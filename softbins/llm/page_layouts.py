@@ -27,18 +27,22 @@ _MARKS = {
 
 
 class _Composer:
-    """Writes one page. Its markup is ``semantic``, has telling ``classes``, or is ``bare``."""
+    """Writes one page. Its markup is ``semantic``, has telling ``classes``, or is ``bare`` divs or table cells."""
 
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self.random, self.words, self.lines = Random(seed), words, []
         self.style = self.random.choice(["semantic", "classes", "bare", "bare"])
+        self.box = self.random.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
+        # The share of the furniture that the markup doesn't name, around the article and within it.
+        self.unnamed, self.unnamed_within = (0.6, 0.6) if self.style == "bare" else (0.3, 0.0)
 
     def page(self) -> str:
         top = self.some(self.notice, self.masthead, self.menu, self.menu, self.advert)
-        middle = self.some(self.sidebar, chance=0.2) + self.article()
-        middle += self.some(self.comments, self.sidebar, self.form)
-        middle = self.mark("main", middle) if self.happens(0.4) else middle
-        return f"<html><body>{top}{middle}{self.some(self.advert, self.footer, self.footer, self.notice)}</body></html>"
+        before, after = self.some(self.sidebar, chance=0.2), self.some(self.comments, self.sidebar, self.form)
+        bottom = self.some(self.advert, self.footer, self.footer, self.notice)
+        self.unnamed = self.unnamed_within
+        middle = before + self.article() + after
+        return f"<html><body>{top}{self.mark('main', middle) if self.happens(0.4) else middle}{bottom}</body></html>"
 
     def article(self) -> str:
         title = self.line(self.random.choice(["h1", "h1", "h1", "h2"]), self.phrase(1, 12))
@@ -50,6 +54,8 @@ class _Composer:
             title = f"<header>{title}{self.plain('p', self.phrase(2, 6))}</header>" if self.happens(0.3) else title
             body += self.some(self.footer, self.comments, chance=0.25)
         body = f"<div>{body}</div>" if self.happens(0.3) else body
+        if self.happens(0.15):
+            return self.mark("main", title + self.mark("article", body))
         return self.mark("main" if self.happens(0.2) else "article", title + body)
 
     def passage(self, tag: str) -> str:
@@ -105,9 +111,8 @@ class _Composer:
         tag, classes = _MARKS[part]
         if self.style == "semantic" and tag not in ("div", "section"):
             return f"<{tag}>{content}</{tag}>"
-        is_content = part in ("article", "main")
-        if self.style == "bare" and (is_content or self.happens(0.6)):
-            return f"<div>{content}</div>"
+        if self.happens(self.unnamed) or (self.style, part) == ("bare", "article"):
+            return self.box.format(content)
         return f'<div class="{self.random.choice(classes.split())}">{content}</div>'
 
     def links(self, longest: int) -> str:

@@ -31,6 +31,10 @@ UNSEEN_PAGES = {
     <p>{C}</p><p>{D}</p></div></div></div><div id="sidebar"><p>{C}</div>""": ["Title", A, B, "1", "2"],
     f"""<div class="x1">{MENU}</div><div class="x2"><h1>No hints</h1><p>{A}</p><p>{B}</p><p>{C}</p></div>
     <div class="x3"><h3>More</h3>{MENU}</div><div class="x4">© 2020 Someone.</div>""": ["No hints", A, B, C],
+    f"""<div>{MENU}</div><div>We use cookies to improve your visit.</div><div><h1>T</h1><p>{A}<h2>Sub</h2><p>{B}</div>
+    <div><h3>2 replies</h3><div><b>Kim</b><p>{C}</div><div><b>Lee</b><p>{D}</div></div>""": ["T", A, "Sub", B],
+    f"<div id=content>{MENU}<div><h1>Wrapped</h1><p>{A}<p>{B}</div><div><h3>Also</h3>{MENU}": ["Wrapped", A, B],
+    f"<main><h1>Above</h1><div class=entry-content><p>{A}<p>{B}</div><p>Posted in news</main>": ["Above", A, B],
     f"<form><nav>{MENU}</nav><article><p>{A}</article></form>": [A],
     f"<p>{A}</p><p>{B}</p>": [A, B],
     f"<nav>{MENU}</nav><footer>Nothing here.</footer>": [],
