@@ -19,6 +19,7 @@ from softbins.session import max_tasks, new_folder, resolve
 # Kernels need many times the memory of their input, so they get about this many bytes at a time.
 SLAB_BYTES = 2**20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -35,8 +36,14 @@ def local_copy(name: str) -> Path:
     return Path(SparkFiles.get(name))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on every executor, those that start later included."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on every executor, those that start later included.
+
+    A session that doesn't limit its Arrow batches gets a limit. Spark's default lets a batch of
+    texts take hundreds of megabytes outside the heap, counting both sides and the buffers' growth.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "7m")
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -60,11 +67,10 @@ def map_column(
     column: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str, slab_bytes: int = SLAB_BYTES
 ) -> Column:
     """A column computed slab by slab, one value for each value."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_slab(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(kernel, slabs(batch, slab_bytes))
+        return map(kernel, _feed(batches, slab_bytes))
 
     return F.arrow_udf(by_slab, result_type)(column)
 
@@ -76,8 +82,8 @@ def map_partitions(
     slab_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` whose kernel is given slabs."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: kernel(s for batch in batches for s in slabs(batch, slab_bytes)), schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: kernel(_feed(batches, slab_bytes)), schema)
 
 
 def sum_partitions(
@@ -108,7 +114,7 @@ def meet(
 
     Cells take long for their size, so they are dealt over all tasks and not coalesced by bytes.
     """
-    ship_package(left.sparkSession)
+    prepare_workers(left.sparkSession)
     n_tasks = max_tasks(left.sparkSession)
     first, second = (side.toDF(*side.columns).repartition(n_tasks, *cell).groupBy(*cell) for side in (left, right))
     return first.cogroup(second).applyInArrow(lambda one, other: kernel(one, other), schema)
@@ -124,6 +130,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _feed[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch], slab_bytes: int) -> Iterator[Batch]:
+    for batch in batches:
+        yield from slabs(batch, slab_bytes)
+        # Workers outlive their tasks, and Arrow's allocator would keep their peak.
+        pa.default_memory_pool().release_unused()
+
+
 def _publish(spark: SparkSession, name: str, content: bytes) -> str:
     """Write a new file into the shared folder and return its address, which ends in ``name``."""
     file_system, path = resolve(spark, f"{new_folder(spark, 'file')}-{name}")

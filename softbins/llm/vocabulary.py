@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from softbins.llm.tasks import list_array
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Texts are cut into words this many bytes at a time; the more, the fewer words are met anew.
-TEXT_SLAB_BYTES = 2**23
+# Texts are cut into words this many bytes at a time. More saves lookups, but needs 15 times as much memory.
+TEXT_SLAB_BYTES = 2**21
 
 # The settings of vocabularies with word ends, which lower-case a text and drop its white space.
 _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -38,7 +38,7 @@ _INVISIBLE = [*range(33), *range(127, 161), 173]
 _SPELLING = {byte: 256 + n for n, byte in enumerate(_INVISIBLE)}
 _READING = {letter: byte for byte, letter in _SPELLING.items()}
 
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 64
 
 
