@@ -11,6 +11,8 @@ text, and the work grows in proportion to the number of matches, however many on
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +27,8 @@ DEFAULT_REACH = 200
 class Kind(NamedTuple):
     """A kind of part. A match is ``lead`` followed by ``value``, which is the part unless it is too short.
 
-    ``hint`` is a cheap pattern that every match contains. A text that has no hint is skipped, so
-    kinds that can't be reported without a part of another kind need none.
+    ``hint`` is a cheap pattern that is found in every text with a match. A text that has no hint is
+    skipped, so kinds that can't be reported without a part of another kind need none.
     """
 
     name: str
@@ -38,10 +40,14 @@ class Kind(NamedTuple):
     hint: str | None = None
 
 
+def _hint_of_run(character: str, length: int) -> str:
+    """A run covers a whole stride of half its length, so only the starts of strides need be tried."""
+    return rf"(?s)\A(?:.{{{length // 2}}})*?{character}{{{length // 2}}}"
+
+
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
-_BARE_KEY = _BASE64 + "{40}"
-_NO_WORD = "(?!.[a-z]{39}|[A-Z]{40})"
+_BARE_KEY = f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?!.[a-z]{{39}}|[A-Z]{{40}}).{{40}}"
 _NO_PLACEHOLDER = r"(?![\[<{$*%])"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _IP_ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?!\.?[0-9])"
@@ -53,10 +59,10 @@ _ACCOUNT_NAMES = "(?i:user(?:name|[ _]?id)?|uid|login|account(?:_?name|_?sid)?|(
 KINDS = (
     Kind("assign", "secret", True, _SECRET_NAMES + _IS, "[A-Za-z0-9+/_.=-]+", 12, "[:=]"),
     Kind("access", "identifier", True, "", "AKIA[A-Z0-9]{14,}", hint="AKIA"),
-    Kind("hex", "secret", True, "", "[0-9a-f]{16,}", hint="[0-9a-f]{16}"),
+    Kind("hex", "secret", True, "", "[0-9a-f]{16,}", hint=_hint_of_run("[0-9a-f]", 16)),
     Kind("password", "secret", False, _PASSWORD_NAMES + _IS, _NO_PLACEHOLDER + r"""[^\s"',;&]+""", 4, "[:=]"),
     Kind("url_password", "secret", False, r"(?<=://)[^\s:/@]*:", _NO_PLACEHOLDER + r"[^\s/@]++(?=@)", hint="[:=]"),
-    Kind("bare_key", "secret", False, f"(?<!{_BASE64}){_NO_WORD}", f"{_BARE_KEY}(?!{_BASE64})", hint=_BARE_KEY),
+    Kind("bare_key", "secret", False, "", _BARE_KEY, hint=_hint_of_run(_BASE64, 40)),
     Kind("account", "identifier", False, _ACCOUNT_NAMES + _IS, "[A-Za-z0-9_.@-]+", 2),
     Kind("url", "endpoint", False, r"\b[a-z][a-z0-9+]{1,15}://(?:[^\s/@]++@)?", _HOST),
     Kind("host", "endpoint", False, f"(?i:host(?:name)?|server|endpoint){_IS}(?![a-z]+://)", _HOST),
@@ -133,17 +139,19 @@ def _parts(docs: DataFrame, text: str) -> DataFrame:
     Spark's regular expressions return no offsets, so the lengths of the matches and of the gaps
     between them are summed.
     """
-    hints = "|".join(dict.fromkeys(kind.hint for kind in KINDS if kind.hint))
-    patterns = F.array(*(F.lit(f"{kind.lead}({kind.value})") for kind in KINDS))
-    matches = """posexplode(arrays_zip(
-        split(body, pattern), regexp_extract_all(body, pattern, 0), regexp_extract_all(body, pattern, 1)
-    )) AS (nth, hit)"""
+    body = F.col("body")
+
+    def hits(kind: Kind) -> Column:
+        pattern = f"{kind.lead}({kind.value})"
+        matches = (F.regexp_extract_all(body, F.lit(pattern), group) for group in (0, 1))
+        return F.when(body.rlike(pattern), F.arrays_zip(F.split(body, pattern), *matches))
+
     lengths = (
         docs.select(text_of(text).alias("body"))
-        .where(F.col("body").rlike(hints))
+        .where(reduce(or_, map(body.rlike, dict.fromkeys(kind.hint for kind in KINDS if kind.hint))))
         .withColumn("digest", _digest("body"))
-        .select("*", F.posexplode(patterns).alias("kind", "pattern"))
-        .selectExpr("digest", "kind", matches)
+        .select("digest", F.posexplode_outer(F.array(*map(hits, KINDS))).alias("kind", "hits"))
+        .selectExpr("digest", "kind", "posexplode(hits) AS (nth, hit)")
         .selectExpr("digest", "kind", "nth", "hit.`0` AS gap", "hit.`1` AS whole", "hit.`2` AS value")
         .where("whole IS NOT NULL")
         .selectExpr(

@@ -55,6 +55,11 @@ def test_weak_candidates_need_a_complementary_part_in_scope_and_reach(spark):
         assert {span.linked_to for span in spans} <= {None, *(span.start for span in spans)}
 
 
+def test_a_lone_secret_is_found_at_every_offset(spark):
+    texts = [f"{'😀' * n}{HEX}" for n in range(41)] + [f"{'😀' * n}{BARE_KEY} 10.0.0.7" for n in range(41)]
+    assert [len(spans) for spans in scanned(spark, [*texts, "x " * 500_000 + HEX])] == [1] * 41 + [2] * 41 + [1]
+
+
 def test_masking_removes_the_values_and_nothing_else(spark, either_plan):
     cases = {
         f'é😀 token = "{HEX}" ü': 'é😀 token = "[REDACTED]" ü',
