@@ -1,9 +1,10 @@
 """Exact link counts for groups of vectors that have too many links to list.
 
 A crowd is covered by two balls around its mean direction: the core, within half the linking
-angle, and the rim. By the triangle inequality, a vector's angle to the centre usually shows that
-it links with all of a ball or with none, so a tight crowd of any size costs linear time. Only the
-undecided vectors meet a ball's members, block by block, and only counts leave those tasks.
+angle, and the rim. By the triangle inequality, the centres alone show which balls are close enough
+to link, and a vector meets only those. Its angle to the centre usually shows that it links with all
+of a ball or with none, so a tight crowd of any size costs linear time. Only the undecided vectors
+meet a ball's members, block by block, and only counts leave those tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from softbins.llm.ordering import in_blocks
 from softbins.llm.tasks import list_array, map_column, meet
 from softbins.llm.vectors import directions, matrix
-from softbins.operators.pinned import pin, pin_as_table, stage
+from softbins.operators.pinned import Pinned, pin, pin_as_table, stage
 
 _COUNTS = "node bigint, root bigint, other_root bigint, weight bigint"
 _VERDICTS = "node bigint, root bigint, block bigint, ball bigint, other_root bigint, weight bigint, is_sure boolean"
@@ -34,10 +35,12 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float, block_ro
     """
     angle = math.acos(threshold)
     placed, balls = _cover(members, width, angle, block_rows)
-    n_blocks, n_sets = placed.agg(F.max("block")).first()[0] + 1, -(-balls.count() // block_rows)
+    blocks = placed.selectExpr("ball AS own", "block").distinct()
+    near = stage(balls_in_reach(balls, width, angle, block_rows).join(blocks, "own").select("block", "ball").distinct())
+    sets = pin(near.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("n_sets")))
 
     def judge(vectors: pa.Table, covers: pa.Table) -> pa.Table:
-        to_centre = np.arccos(np.clip(matrix(vectors["unit"], width) @ matrix(covers["centre"], width).T, -1, 1))
+        to_centre = _angles(matrix(vectors["unit"], width), matrix(covers["centre"], width))
         radius = covers["radius"].to_numpy() + _MARGIN
         vector, ball = np.nonzero(to_centre - radius <= angle)
         is_sure = pa.array(to_centre[vector, ball] + radius[ball] <= angle)
@@ -46,11 +49,10 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float, block_ro
         names = [*of_vector.column_names, "ball", "other_root", "weight", "is_sure"]
         return pa.table([*of_vector.columns, *of_ball.columns, is_sure], names)
 
-    for_each_set = placed.withColumn("set", F.expr(f"explode(sequence(0L, {n_sets - 1}L))"))
-    for_each_block = balls.withColumn("set", F.pmod(F.xxhash64("ball"), n_sets)).withColumn(
-        "block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))")
-    )
-    judged = meet(for_each_set, for_each_block, ["block", "set"], judge, _VERDICTS)
+    vectors, covers = (sets.attach(side, ["block"], skewed=False) for side in (placed, balls.attach(near, ["ball"])))
+    for_each_set = vectors.withColumn("set", F.expr("explode(sequence(0, n_sets - 1))"))
+    in_one_set = covers.withColumn("set", F.expr("pmod(xxhash64(ball), n_sets)"))
+    judged = meet(for_each_set, in_one_set, ["block", "set"], judge, _VERDICTS)
     verdicts = pin_as_table(judged, n_undecided=F.expr("count_if(NOT is_sure)"))
     counts = verdicts.df.where("is_sure").select("node", "root", "other_root", "weight")
     if not verdicts.stats["n_undecided"]:
@@ -58,7 +60,30 @@ def count_crowd_links(members: DataFrame, width: int, threshold: float, block_ro
     return stage(counts.unionByName(_count_undecided(verdicts.df.where("NOT is_sure"), placed, width, threshold)))
 
 
-def _cover(members: DataFrame, width: int, angle: float, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def balls_in_reach(balls: Pinned, width: int, angle: float, block_rows: int) -> DataFrame:
+    """``own, ball`` for the balls, each a ``centre`` and a ``radius``, that come within ``angle`` of each other.
+
+    Each is in reach of itself. Centres are compared block by block, and no member takes part.
+    """
+
+    def compare(these: pa.Table, those: pa.Table) -> pa.Table:
+        apart = _angles(matrix(these["centre"], width), matrix(those["centre"], width))
+        radii = np.add.outer(these["radius"].to_numpy(), those["radius"].to_numpy())
+        own, ball = np.nonzero(apart - radii <= angle + 2 * _MARGIN)
+        return pa.table({"own": these["ball"].take(own), "ball": those["ball"].take(ball)})
+
+    n_sets = -(-balls.n_rows // block_rows)
+    home, away = F.pmod(F.xxhash64("ball"), n_sets), F.expr(f"explode(sequence(0L, {n_sets - 1}L))")
+    these = balls.df.withColumn("row", home).withColumn("column", away)
+    those = balls.df.withColumn("column", home).withColumn("row", away)
+    return meet(these, those, ["row", "column"], compare, "own bigint, ball bigint")
+
+
+def _angles(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(units @ others.T, -1, 1))
+
+
+def _cover(members: DataFrame, width: int, angle: float, block_rows: int) -> tuple[DataFrame, Pinned]:
     """The members as ``unit`` vectors with their ``ball`` and ``block``, and the balls."""
 
     def to_units(vectors: pa.ListArray) -> pa.ListArray:
@@ -77,7 +102,7 @@ def _cover(members: DataFrame, width: int, angle: float, block_rows: int) -> tup
     )
     placed = in_blocks(located.drop("centre"), "block", block_rows, "ball", "node")
     balls = placed.groupBy("ball", "root").agg(F.max("radius").alias("radius"), F.sum("weight").alias("weight"))
-    return placed, stage(centres.attach(balls, ["root"], skewed=False))
+    return placed, pin_as_table(centres.attach(balls, ["root"], skewed=False))
 
 
 def _count_undecided(undecided: DataFrame, placed: DataFrame, width: int, threshold: float) -> DataFrame:

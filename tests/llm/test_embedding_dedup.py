@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from softbins.llm.crowds import count_crowd_links
+from softbins.llm.crowds import balls_in_reach, count_crowd_links
 from softbins.llm.embedding_dedup import embedding_groups
 from softbins.llm.neighbour_descent import Descent, DescentSettings
+from softbins.operators.pinned import pin
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cluster, frame, with_clashing_columns
@@ -71,6 +72,14 @@ def test_crowds_that_are_loose_or_touch_are_counted_exactly(spark, either_plan):
     assert_rows(counts, [(*key, weight) for key, weight in expected.items()])
 
 
+def test_only_balls_that_could_hold_a_link_are_in_reach(spark):
+    arcs = [(0.0, 0.1), (0.69, 0.1), (1.31, 0.0), (2.0, 0.3), (4.0, 0.0)]
+    rows = [(ball, [np.cos(at), np.sin(at)], radius) for ball, (at, radius) in enumerate(arcs)]
+    balls = pin(frame(spark, rows, "ball bigint, centre array<double>, radius double"))
+    expected = [(0, 1), (1, 0), (2, 3), (3, 2), *((ball, ball) for ball in range(5))]
+    assert_rows(balls_in_reach(balls, 2, 0.5, block_rows=2), expected)
+
+
 def test_crowds_whose_lists_never_meet_are_joined(spark):
     generator, axes = np.random.default_rng(4), np.eye(16)
     vectors = np.vstack([cluster(generator, 40, 0.03, centre=centre) for centre in (axes[0], axes[0] + 0.48 * axes[1])])
