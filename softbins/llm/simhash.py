@@ -18,6 +18,7 @@ from softbins.llm.components import connected_components
 from softbins.llm.rows import pack, text_of, unpack
 from softbins.llm.tasks import map_column
 from softbins.operators.pinned import Pinned, pin, pin_as_table, stage
+from softbins.session import Limits
 
 _SEED = 42
 # As many shingles vote at a time as 16-bit counters can hold.
@@ -73,11 +74,12 @@ def drop_near_duplicates(
         .attach(signed, ["fingerprint"])
         .groupBy("identity", F.expr("identity = leader").alias("leads"))
         .count()
-        .where("NOT leads OR count > 1")
-        .drop("count"),
+        .where("NOT leads OR count > 1"),
         n_repeated_leaders=F.count_if("leads"),
+        n_hot=F.count_if(F.col("count") > Limits.of(docs.sparkSession).task_rows),
     )
-    judged = verdicts.attach(pack(docs, identity=identity), ["identity"], "left")
+    # Every repeated row has a verdict, so the texts needn't be read again to learn whether any is hot.
+    judged = verdicts.attach(pack(docs, identity=identity), ["identity"], "left", skewed=verdicts.stats["n_hot"] > 0)
     kept = judged.where("leads IS NULL")
     if verdicts.stats["n_repeated_leaders"]:
         kept = kept.unionByName(judged.where("leads").dropDuplicates(["identity"]))
