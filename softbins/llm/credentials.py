@@ -5,8 +5,9 @@ everywhere in harmless text. Such a weak candidate is reported only if a complem
 within reach in the same scope: a secret needs an identifier or an endpoint, and those need a
 secret. A scope ends at a blank line or at a ``[section]`` heading.
 
-Everything is built-in Spark. Only offsets are shuffled while linking, once for each distinct
-text, and the work grows in proportion to the number of matches, however many one text holds.
+Everything is built-in Spark. A text without a possible secret or a strong finding passes through
+unshuffled at any corpus size. Of the others, only offsets are shuffled while linking, once for each
+distinct text, and the work grows in proportion to the number of matches, however many one holds.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from softbins.llm.rows import ROW, pack, text_of, unpack
-from softbins.operators.pinned import pin, stage
+from softbins.operators.pinned import Pinned, pin, stage
 
 DEFAULT_REACH = 200
 
@@ -27,8 +28,8 @@ DEFAULT_REACH = 200
 class Kind(NamedTuple):
     """A kind of part. A match is ``lead`` followed by ``value``, which is the part unless it is too short.
 
-    ``hint`` is a cheap pattern that is found in every text with a match. A text that has no hint is
-    skipped, so kinds that can't be reported without a part of another kind need none.
+    ``hint`` is a cheap pattern that is found in every text with a match. Only kinds with a hint make
+    a text suspect, so those that can't be reported without a part of another kind need none.
     """
 
     name: str
@@ -39,6 +40,11 @@ class Kind(NamedTuple):
     min_length: int = 1
     hint: str | None = None
 
+    @property
+    def pattern(self) -> str:
+        """The whole match, with the value as its only group."""
+        return f"{self.lead}({self.value})"
+
 
 def _hint_of_run(character: str, length: int) -> str:
     """A run covers a whole stride of half its length, so only the starts of strides need be tried."""
@@ -84,9 +90,9 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = DEFAULT_REACH
     """
     span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "linked_to")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))["span"]
-    lists = pin(_findings(docs, text, reach).groupBy("digest").agg(in_order.alias("secrets")))
-    found = lists.attach(pack(docs, digest=_digest(text)), ["digest"], "left")
-    return unpack(found, secrets=F.coalesce("secrets", F.array()))
+    suspects = _suspects(docs, text)
+    lists = pin(_findings(suspects, text, reach).groupBy("digest").agg(in_order.alias("secrets")))
+    return unpack(_joined_back(lists, docs, suspects, text), secrets=F.coalesce("secrets", F.array()))
 
 
 def redact_secrets(
@@ -102,9 +108,10 @@ def redact_secrets(
     are other columns, except that the one named by ``length`` gets a changed text's code points.
     """
     earlier = Window.partitionBy("digest").orderBy("start_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
+    suspects = _suspects(docs, text)
     # The stretches to keep are cut by byte, since finding a code point means scanning up to it.
     kept = pin(
-        _findings(docs, text, reach)
+        _findings(suspects, text, reach)
         .where("role != 'endpoint'")
         .withColumn("resume", F.max("end_byte").over(earlier))
         .withColumn("stretch", F.expr("struct(coalesce(resume, 0) AS begin, start_byte AS stop)"))
@@ -120,7 +127,7 @@ def redact_secrets(
         return F.array_join(F.array_append(stretches, F.substr(content, F.col("tail") + 1)).cast("array<string>"), mask)
 
     redacted = F.when(F.isnotnull("kept"), F.transform(F.array(F.col(ROW)[text].cast("binary")), masked)[0])
-    rows = kept.attach(pack(docs, digest=_digest(text)), ["digest"], "left").withColumn("redacted", redacted)
+    rows = _joined_back(kept, docs, suspects, text).withColumn("redacted", redacted)
     changes = {text: F.col("redacted")} | ({length: F.length("redacted")} if length else {})
     return unpack(rows, **{name: F.coalesce(change, F.col(ROW)[name]) for name, change in changes.items()})
 
@@ -129,11 +136,33 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text_of(text), 256))
 
 
+def _is_suspect(text: str) -> Column:
+    body = text_of(text)
+
+    def matches_under(hint: str) -> Column:
+        return body.rlike(hint) & reduce(or_, (body.rlike(kind.pattern) for kind in KINDS if kind.hint == hint))
+
+    return reduce(or_, map(matches_under, dict.fromkeys(kind.hint for kind in KINDS if kind.hint)))
+
+
+def _suspects(docs: DataFrame, text: str) -> DataFrame:
+    """The packed rows that may have a finding, written once with their text's ``digest``."""
+    return stage(pack(docs.where(_is_suspect(text)), digest=_digest(text)))
+
+
+def _joined_back(by_digest: Pinned, docs: DataFrame, suspects: DataFrame, text: str) -> DataFrame:
+    """Every row, packed, beside what was found in its text. If that takes a shuffle, only suspects move."""
+    if by_digest.is_small:
+        return by_digest.attach(pack(docs, digest=_digest(text)), ["digest"], "left")
+    clean = pack(docs.where(~_is_suspect(text)))
+    return by_digest.attach(suspects, ["digest"], "left").unionByName(clean, allowMissingColumns=True)
+
+
 def _of_kind(field: str) -> Column:
     return F.array(*(F.lit(getattr(kind, field)) for kind in KINDS))[F.col("kind")]
 
 
-def _parts(docs: DataFrame, text: str) -> DataFrame:
+def _parts(suspects: DataFrame, text: str) -> DataFrame:
     """Every candidate of every distinct text, with its offsets and the number of its scope.
 
     Spark's regular expressions return no offsets, so the lengths of the matches and of the gaps
@@ -142,14 +171,11 @@ def _parts(docs: DataFrame, text: str) -> DataFrame:
     body = F.col("body")
 
     def hits(kind: Kind) -> Column:
-        pattern = f"{kind.lead}({kind.value})"
-        matches = (F.regexp_extract_all(body, F.lit(pattern), group) for group in (0, 1))
-        return F.when(body.rlike(pattern), F.arrays_zip(F.split(body, pattern), *matches))
+        matches = (F.regexp_extract_all(body, F.lit(kind.pattern), group) for group in (0, 1))
+        return F.when(body.rlike(kind.pattern), F.arrays_zip(F.split(body, kind.pattern), *matches))
 
     lengths = (
-        docs.select(text_of(text).alias("body"))
-        .where(reduce(or_, map(body.rlike, dict.fromkeys(kind.hint for kind in KINDS if kind.hint))))
-        .withColumn("digest", _digest("body"))
+        suspects.select("digest", F.col(ROW)[text].alias("body"))
         .select("digest", F.posexplode_outer(F.array(*map(hits, KINDS))).alias("kind", "hits"))
         .selectExpr("digest", "kind", "posexplode(hits) AS (nth, hit)")
         .selectExpr("digest", "kind", "nth", "hit.`0` AS gap", "hit.`1` AS whole", "hit.`2` AS value")
@@ -186,14 +212,14 @@ def _parts(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _findings(docs: DataFrame, text: str, reach: int) -> DataFrame:
+def _findings(suspects: DataFrame, text: str, reach: int) -> DataFrame:
     """The strong parts, and the weak ones that have a partner and don't merely repeat a strong one.
 
     The interval join is an equi-join on cells of ``reach`` code points, which few parts fit into.
     """
     if reach < 1:
         raise ValueError(f"reach must be positive, not {reach}")
-    parts = stage(_parts(docs, text))
+    parts = stage(_parts(suspects, text))
 
     def cells(margin: int) -> Column:
         return F.expr(f"explode(sequence((start - {margin}L) div {reach}, (end + {margin}L) div {reach})) AS cell")

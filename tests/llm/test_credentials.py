@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from softbins.llm.credentials import find_secrets, redact_secrets
-from tests.comparing import rows_of
+from softbins.sources.tables import write_table
+from tests.comparing import plan_of, rows_of
+from tests.conftest import tight_limits
 from tests.llm import brute_force
 from tests.llm.samples import DOCUMENTS, frame, odd_documents, prose, with_clashing_columns
 
@@ -85,6 +87,17 @@ def test_odd_rows_all_stay(spark, either_plan):
     assert masked.dtypes == docs.dtypes and masked.where("text = '[REDACTED]'").count() == 101
 
 
+def test_clean_texts_are_not_shuffled_even_if_the_findings_are_too_many_to_broadcast(spark, tmp_path):
+    rows = [(n, prose(n) + f" {HEX}" * (n < 3), None) for n in range(60)]
+    docs = write_table(frame(spark, rows, DOCUMENTS), str(tmp_path / "docs"))
+    with tight_limits(spark):
+        masked = redact_secrets(docs)
+    *_, joined, passed = plan_of(masked).split("\n   +- ")
+    assert "SortMergeJoin" in joined and "Exchange" not in passed and "FileScan" in passed
+    staged = spark.read.schema("row struct<doc_id: bigint>").parquet(*set(masked.inputFiles()) - set(docs.inputFiles()))
+    assert rows_of(staged.dropna(), "row.doc_id") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
 def test_an_empty_table(spark, operator):
     assert operator(frame(spark, [], DOCUMENTS)).collect() == []
