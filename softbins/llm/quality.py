@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from softbins.llm.rows import text_of
 from softbins.llm.tasks import map_column, sum_partitions
 from softbins.llm.text_statistics import TextStatistics, measure_all, text_statistics
-from softbins.operators.pinned import pin_as_table
+from softbins.operators.pinned import pin, pin_as_table, stage
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -96,11 +96,11 @@ def fit_quality_model(
         bandwidth: The kernel's width, in standard deviations of the statistics.
     """
     targets = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.avg(label).alias("target"))
-    measured = docs.select(F.col(doc_id).alias("id"), text_statistics(text).alias("statistics"))
+    labelled = _measure_labelled(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), targets)
     entries = [F.col("statistics")[i] for i in range(_N_STATISTICS)]
     # Copies of a text fall into the same fold, so that none is scored by a model that has seen it.
     examples = pin_as_table(
-        measured.join(targets, "id").selectExpr("statistics", "target", f"pmod(hash(statistics), {_N_FOLDS}) AS fold"),
+        labelled.selectExpr("statistics", "target", f"pmod(hash(statistics), {_N_FOLDS}) AS fold"),
         prior=F.coalesce(F.avg("target"), F.lit(0.5)),
         centre=F.array(*(F.coalesce(F.avg(entry), F.lit(0.0)) for entry in entries)),
         spread=F.array(*(F.greatest(F.stddev_pop(entry), F.lit(0.01)) for entry in entries)),
@@ -128,6 +128,18 @@ def isotonic_curve(scores: np.ndarray, targets: np.ndarray, weights: np.ndarray)
     return score_sums / totals, np.clip(target_sums / totals, 0, 1)
 
 
+def _measure_labelled(texts: DataFrame, targets: DataFrame) -> DataFrame:
+    """``statistics`` and ``target`` of the texts that have a target.
+
+    Targets within the broadcast limit pick their texts before any is measured. More than that would
+    shuffle the texts, so then all are measured and their statistics are joined.
+    """
+    pinned, statistics = pin(targets), text_statistics().alias("statistics")
+    if pinned.is_small:
+        return pinned.attach(texts, ["id"]).select(statistics, "target")
+    return pinned.attach(stage(texts.select("id", statistics)), ["id"])
+
+
 def _matrix(statistics: pa.ListArray) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, _N_STATISTICS)
 
