@@ -17,6 +17,7 @@ from softbins.operators.edges import MAY_HOLD_EDGE, RANKS, carry_slack, edges_at
 from softbins.operators.grid import Grid
 from softbins.operators.ordered import SLICE, WHOLE, Running, running, slice_keys, with_slices
 from softbins.operators.pinned import pin
+from softbins.session import Limits
 
 
 def count_on_own_edges(
@@ -33,7 +34,10 @@ def cells_and_edges(values: DataFrame, max_bins: int, keys: Sequence[str], n_row
     """``keys, bin, is_edge, label, n, value``: each non-empty cell, and each edge with the bin that it closes."""
     sliced = with_slices(values, keys, "value", n_rows)
     if SLICE not in sliced.columns:
-        return _place(_marks(_judged_tally(values, max_bins, keys), keys), keys)
+        # Where every group's rows fit in a task, the tally and the sort share one shuffle.
+        fits_a_task = n_rows <= Limits.of(values.sparkSession).task_rows
+        gathered = values.repartition(*keys) if fits_a_task else values
+        return _place(_marks(_judged_tally(gathered, max_bins, keys), keys), keys)
 
     whole = _judged_tally(sliced.where(F.col(SLICE) == WHOLE).drop(SLICE), max_bins, keys)
     piece = [*keys, SLICE]

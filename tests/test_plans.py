@@ -42,7 +42,7 @@ def test_groups_are_counted_on_their_own_edges_without_a_join(spark, folder):
     values = inputs.point_values(spark, folder, "station_id", "label")
     with tight_limits(spark, task_rows=10_000):
         plan = plan_of(cells_and_edges(values, 1000, ["station_id", "feature"], 10_000))
-    assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+    assert "Join" not in plan and plan.count("FileScan") == 1 and plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("load", inputs.LOADS)
