@@ -13,7 +13,7 @@ from softbins.llm.credentials import redact_secrets
 from softbins.llm.mixing import mix_sources
 from softbins.llm.simhash import drop_near_duplicates
 from softbins.session import new_folder
-from softbins.sources.tables import write_table
+from softbins.sources.versioned import VersionedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, by its stage's name, and read back."""
+    """Apply the stages to ``documents``. Each result is written as Parquet, by its stage's name, and read back.
+
+    Every run adds a version to each stage's table in ``out_dir``. If the last run there broke off,
+    it is finished instead, from the result of the last stage that it completed.
+    """
     folder = out_dir or new_folder(spark, "corpus")
+    tables = [VersionedTable(spark, f"{folder}/{name}") for name, _ in STAGES]
+    version = max(tables[-1].versions(), default=-1) + 1
     docs = jobs.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    for table, (_, stage) in zip(tables, STAGES):
+        if table.folder_of(version) is None:
+            table.commit(stage(spark, docs, sf_dir), version)
+        docs = table.snapshot(version)
     return docs

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from softbins.llm import jobs, jobs_sql
+from softbins.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import DOCUMENTS, frame, junk, odd_documents, prose, with_clashing_columns
@@ -130,13 +131,20 @@ def test_group_similar_texts(spark, folder, texts):
     assert_rows(jobs.group_similar_texts(spark, folder).drop("group_size"), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.store_token_ids, jobs.shard_documents])
+def test_a_job_that_writes_files_can_run_again_in_the_same_folder(spark, data_root, tmp_path, job):
+    first, second = (job(spark, str(data_root / "sf0.001"), str(tmp_path)) for _ in range(2))
+    assert rows_of(first) == rows_of(second) != []
+    assert sorted(VersionedTable(spark, str(tmp_path)).versions()) == [0, 1]
+
+
 def run_pipeline(spark, tmp_path, rows, labels):
     """The input and every stage's result."""
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("bigint")))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     last = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    earlier = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    earlier = [VersionedTable(spark, f"{tmp_path}/out/{name}").snapshot() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in earlier)
     return *earlier, last
 
@@ -164,5 +172,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert_rows(encoded.select("doc_id", "ids"), expected)
 
 
+def test_a_broken_run_is_finished_and_a_finished_one_is_repeated(spark, folder, texts, tmp_path, monkeypatch):
+    calls = []
+
+    def stage_named(name):
+        def stage(session, docs, sf_dir):
+            calls.append(name)
+            value = F.raise_error("broken off") if calls == ["a", "b"] else F.lit(len(calls))
+            return docs.withColumn(name, value.cast("int"))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named(name) for name in "abc"])
+    with pytest.raises(Exception, match="broken off"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    finished, repeated = (corpus_pipeline.run(spark, folder, str(tmp_path)) for _ in range(2))
+    assert rows_of(finished, "doc_id", "a", "b", "c") == [(n, 1, 3, 4) for n in texts]
+    assert rows_of(repeated, "doc_id", "a", "b", "c") == [(n, 5, 6, 7) for n in texts]
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert all(table.isEmpty() for table in run_pipeline(spark, tmp_path, [], []))
