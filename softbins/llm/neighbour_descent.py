@@ -3,13 +3,18 @@
 Lists start from the leaves of random-projection trees. In each round, the vectors on a list and
 those that list its owner are compared with each other, and every vector keeps its best. A list
 that is full of links, that is of cosines at the threshold or above, doubles in length.
+
+A vector travels to every tree and group as a sketch of one byte a component. The sketches' measured
+error proves most links; only pairs close to the threshold are compared again in double precision.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +23,19 @@ from pyspark.sql import functions as F
 
 from softbins.llm.ordering import sort_into_parts
 from softbins.llm.tasks import list_array, map_column, map_partitions, sum_partitions
-from softbins.llm.vectors import directions
-from softbins.operators.pinned import Pinned, pin, pin_as_table
+from softbins.llm.vectors import directions, sketch, sketched_directions
+from softbins.operators.pinned import Pinned, pin, pin_as_table, stage
 
 log = logging.getLogger(__name__)
 
-_EDGES = "node bigint, other bigint, cosine double"
+_EDGES = "node bigint, other bigint, cosine float"
 # The bar of a list that has room lies below every cosine.
 _NO_BAR = -2.0
 _CODE_BITS = 48
-_LEAF_SLAB_BYTES = 2**24
+_LEAF_SLAB_BYTES = 2**22
+# Sketches that fall this far short of the threshold may still be a link. At any width, that is over
+# three standard deviations of what rounding to bytes does to a cosine.
+_SKETCH_MARGIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -70,19 +78,27 @@ class Descent:
         graph = None
         for forest in range(self.settings.max_forests):
             graph = self.descend(self.merge(graph, self.leaf_neighbours(forest)))
-            recall = self.audit(graph.df)
+            links = self.links(graph)
+            recall = self.audit(links)
             if recall >= self.settings.min_recall:
                 break
         else:
             log.warning("the neighbour search ended with a recall of only %.3f", recall)
-        return graph.df.where("is_link").select("node", "other", "is_crowded"), recall
+        return links, recall
+
+    @cached_property
+    def sketches(self) -> Pinned:
+        """``node, sketch, error``, with the largest ``error`` among the statistics."""
+        width = self.width
+        sketched = map_column("vector", lambda vectors: sketch(vectors, width), "struct<sketch: binary, error: double>")
+        return pin_as_table(self.nodes.select("node", sketched.alias("s")).select("node", "s.*"), error=F.max("error"))
 
     def descend(self, graph: Pinned) -> Pinned:
         """Refine the lists until a round brings no new link to one that can still grow."""
         for _ in range(self.settings.n_wide_rounds):
             graph = self.merge(graph, self.neighbours_of_neighbours(graph.df, "is_new"))
         while graph.stats["n_new_links"]:
-            graph = self.merge(graph, self.neighbours_of_neighbours(graph.df, "is_new AND is_link"))
+            graph = self.merge(graph, self.neighbours_of_neighbours(graph.df, "is_new AND may_link"))
         return graph
 
     def leaf_neighbours(self, forest: int) -> DataFrame:
@@ -91,23 +107,23 @@ class Descent:
         So leaves have the same size however the vectors cluster.
         """
         n_trees, leaf_rows = self.settings.n_trees, self.settings.leaf_rows
-        width, compare = self.width, self._comparer()
-        planes = np.random.default_rng([self.settings.seed, forest]).normal(size=(width, n_trees * _CODE_BITS))
+        planes = np.random.default_rng([self.settings.seed, forest]).normal(size=(self.width, n_trees * _CODE_BITS))
+        compare = self._comparer()
 
-        def codes(vectors: pa.ListArray) -> pa.ListArray:
-            sides = (directions(vectors, width) @ planes > 0).reshape(-1, _CODE_BITS)
-            return list_array(sides @ (1 << np.arange(_CODE_BITS)), np.full(len(vectors), n_trees))
+        def codes(sketches: pa.BinaryArray) -> pa.ListArray:
+            sides = (sketched_directions(sketches) @ planes > 0).reshape(-1, _CODE_BITS)
+            return list_array(sides @ (1 << np.arange(_CODE_BITS)), np.full(len(sketches), n_trees))
 
         def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 bounds = np.linspace(0, len(batch), -(-len(batch) // leaf_rows) + 1).astype(int)
                 yield compare(batch.to_struct_array(), np.diff(bounds))
 
-        coded = self.nodes.select(
-            "node", "vector", F.posexplode(map_column("vector", codes, "array<bigint>")).alias("tree", "code")
+        coded = self.sketches.df.select(
+            "node", "sketch", F.posexplode(map_column("sketch", codes, "array<bigint>")).alias("tree", "code")
         )
         ordered = sort_into_parts(coded, "tree", "code", F.xxhash64("node", "tree", F.lit(forest)))
-        members = ordered.select("node", "vector", F.lit(_NO_BAR).alias("bar"))
+        members = ordered.select("node", "sketch", F.lit(_NO_BAR).alias("bar"))
         return map_partitions(members, compare_leaves, _EDGES, _LEAF_SLAB_BYTES)
 
     def neighbours_of_neighbours(self, graph: DataFrame, is_active: str) -> DataFrame:
@@ -131,9 +147,9 @@ class Descent:
         groups = (
             forward.unionByName(backward)
             .distinct()
-            .join(self.nodes.join(bars, "node"), "node")
+            .join(self.sketches.df.join(bars, "node"), "node")
             .groupBy("pivot", "part")
-            .agg(F.collect_list(F.struct("node", "vector", "bar")).alias("members"))
+            .agg(F.collect_list(F.struct("node", "sketch", "bar")).alias("members"))
         )
 
         def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +170,9 @@ class Descent:
             .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
             .withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
             .where(F.col("rank") <= most)
-            .withColumn("is_link", F.col("cosine") >= self.threshold)
-            .withColumn("n_links", F.count_if("is_link").over(own))
+            .withColumn("may_link", F.col("cosine") >= self.threshold - _SKETCH_MARGIN)
+            .withColumn("is_proven", F.col("cosine") >= self._proving_cosine())
+            .withColumn("n_links", F.count_if("may_link").over(own))
             .withColumn("length", F.expr(f"{first} * pow(2, greatest(ceil(log2((n_links + 1) / {first})), 0))"))
             .where("rank <= length")
             .withColumn("bar", F.expr(f"if(rank = least(length, {most}), cosine, {_NO_BAR}D)"))
@@ -163,13 +180,31 @@ class Descent:
         )
         return pin_as_table(
             lists.drop("rank", "n_links", "length"),
-            n_new_links=F.expr("count_if(is_new AND is_link AND NOT is_crowded)"),
+            n_new_links=F.expr("count_if(is_new AND may_link AND NOT is_crowded)"),
+            n_doubtful=F.expr("count_if(may_link AND NOT is_proven)"),
         )
 
-    def audit(self, graph: DataFrame) -> float:
+    def links(self, graph: Pinned) -> DataFrame:
+        """``node, other, is_crowded`` for the listed pairs whose true cosine reaches the threshold."""
+        columns, width = ["node", "other", "is_crowded"], self.width
+        proven = graph.df.where("is_proven").select(columns)
+        if not graph.stats["n_doubtful"]:
+            return proven
+
+        def cosines(pairs: pa.StructArray) -> pa.Array:
+            return pa.array(np.vecdot(*(directions(side, width) for side in pairs.flatten())))
+
+        doubtful = graph.df.where("may_link AND NOT is_proven").select(columns)
+        ends = pin(self.nodes.join(doubtful.selectExpr("explode(array(node, other)) AS node").distinct(), "node"))
+        others = ends.reduced_to(ends.df.selectExpr("node AS other", "vector AS other_vector"))
+        pairs = ends.attach(others.attach(doubtful, ["other"]), ["node"], skewed=False)
+        is_link = map_column(F.struct("vector", "other_vector"), cosines, "double") >= self.threshold
+        return proven.unionByName(stage(pairs.where(is_link).select(columns)))
+
+    def audit(self, links: DataFrame) -> float:
         """The mean share of its true links that a sampled vector with any has on its list."""
         sample = pin(self.nodes.orderBy(F.xxhash64("vector")).limit(self.settings.audit_rows)).df
-        found = sample.join(graph.where("is_link").groupBy("node").count(), "node", "left").fillna(0, "count").toArrow()
+        found = sample.join(links.groupBy("node").count(), "node", "left").fillna(0, "count").toArrow()
         audited, width, threshold = directions(found["vector"], self.width), self.width, self.threshold
 
         def count_links(batch: pa.RecordBatch) -> np.ndarray:
@@ -181,21 +216,25 @@ class Descent:
         return float(np.minimum(found["count"].to_numpy()[due > 0] / due[due > 0], 1).mean()) if due.max() > 0 else 1.0
 
     def _comparer(self) -> _Comparer:
-        return _Comparer(self.width, self.threshold, self.settings.n_neighbours, self.settings.max_neighbours)
+        return _Comparer(self.threshold - _SKETCH_MARGIN, self.settings.n_neighbours, self.settings.max_neighbours)
+
+    def _proving_cosine(self) -> float:
+        """Sketches this close are a link even if both err towards each other and every rounding goes up."""
+        angle = max(math.acos(self.threshold) - 2 * self.sketches.stats["error"], 0)
+        return math.cos(angle) + (self.width + 4) * 2.0**-22
 
 
 @dataclass(frozen=True)
 class _Comparer:
     """Within each group, offers a member its nearest few and its links, as far as they beat its bar."""
 
-    width: int
     threshold: float
     n_nearest: int
     max_links: int
 
     def __call__(self, members: pa.StructArray, sizes: Iterable[int]) -> pa.RecordBatch:
         nodes, bars = members.field("node").to_numpy(), members.field("bar").to_numpy()
-        vectors, starts = directions(members.field("vector"), self.width), np.cumsum(sizes) - sizes
+        vectors, starts = sketched_directions(members.field("sketch")), np.cumsum(sizes) - sizes
         offers = []
         for size in np.unique(sizes):
             groups = starts[sizes == size][:, None] + np.arange(size)
@@ -209,6 +248,10 @@ class _Comparer:
         cosines[nodes[:, :, None] == nodes[:, None, :]] = -np.inf
         descending, last = np.sort(cosines)[..., ::-1], nodes.shape[1] - 1
         nearest, longest = (descending[..., min(n - 1, last)] for n in (self.n_nearest, self.max_links))
-        least = np.maximum.reduce([np.minimum(nearest, self.threshold), longest, bars])
+        least = np.maximum.reduce([np.minimum(nearest, self.threshold), longest, bars.astype(np.float32)])
         group, one, other = np.nonzero(cosines >= least[..., None])
-        return nodes[group, one], nodes[group, other], cosines[group, one, other]
+        offered, member = cosines[group, one, other], group * nodes.shape[1] + one
+        # Near copies share a sketch, so ties are common, and no list could take more of them than this.
+        ties = np.flatnonzero(offered == least[group, one])
+        surplus = ties[np.arange(len(ties)) - np.searchsorted(member[ties], member[ties]) >= self.max_links]
+        return tuple(np.delete(column, surplus) for column in (nodes[group, one], nodes[group, other], offered))

@@ -31,3 +31,18 @@ def directions(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarra
     rows = matrix(vectors, width)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True, initial=0))[1])
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 0.5)
+
+
+def sketch(vectors: pa.ListArray, width: int) -> pa.StructArray:
+    """Each non-zero vector's direction as a ``sketch`` of one byte a component, and the angle of its ``error``."""
+    units = directions(vectors, width)
+    rounded = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+    chord = np.linalg.norm(units - rounded / np.linalg.norm(rounded, axis=1, keepdims=True), axis=1)
+    sketches = pa.array(map(bytes, rounded.astype(np.int8)), pa.binary())
+    return pa.StructArray.from_arrays([sketches, 2 * np.arcsin(chord / 2)], ["sketch", "error"])
+
+
+def sketched_directions(sketches: pa.BinaryArray) -> np.ndarray:
+    """One row of length 1, in single precision, for each sketch."""
+    rows = np.frombuffer(b"".join(sketches.to_pylist()), np.int8).reshape(len(sketches), -1).astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -42,11 +42,27 @@ def test_the_descent_finds_links_that_the_leaves_miss_and_grows_full_lists(spark
     vectors = np.vstack([cluster(generator, 20, 0.25) for _ in range(25)])
     descent, wanted = descent_among(spark, vectors, n_neighbours=3, n_trees=2, leaf_rows=8), true_links(vectors)
     start = descent.merge(None, descent.leaf_neighbours(0))
-    graphs = start.df, descent.descend(start).df
-    before, after = (set(rows_of(graph.where("is_link"), "node", "other")) for graph in graphs)
+    graphs = start, descent.descend(start)
+    before, after = (set(rows_of(descent.links(graph), "node", "other")) for graph in graphs)
     assert before <= after <= wanted and len(before) < 0.6 * len(wanted) and len(after) > 0.95 * len(wanted)
 
 
+def test_pairs_too_close_to_the_threshold_for_sketches_are_decided_exactly(spark, either_plan):
+    generator, vectors = np.random.default_rng(5), []
+    for cosine in 0.9 + np.outer([-1, 1], np.logspace(-11, -2, 20)).ravel():
+        first, second = np.linalg.qr(generator.normal(size=(48, 2)))[0].T
+        vectors += [first, 7 * (cosine * first + np.sqrt(1 - cosine**2) * second)]
+    descent, wanted = descent_among(spark, np.array(vectors)), true_links(np.array(vectors))
+    links = descent.links(descent.merge(None, descent.leaf_neighbours(0)))
+    assert rows_of(links, "node", "other") == sorted(wanted) and len(wanted) == 40
+
+
+def test_vectors_that_share_a_sketch_are_not_all_offered_to_each_other(spark):
+    vectors = cluster(np.random.default_rng(6), 400, 1e-9)
+    offers = descent_among(spark, vectors, n_trees=1, max_neighbours=8).leaf_neighbours(0)
+    assert rows_of(offers.groupBy("node").count()) == [(node, 8) for node in range(400)]
+
+
 def test_the_audit_measures_recall_and_calls_for_more_trees(spark):
     generator = np.random.default_rng(2)
     vectors = np.vstack([cluster(generator, 2, 0.3, width=64) for _ in range(500)])
