@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 
@@ -12,6 +13,9 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double
 # Doubles in these columns are copied or follow a fixed order of operations, so they match exactly.
 _EXACT_COLUMNS = {"label", "value", "edge", "core", "cut", "peak", "min_value", "max_value"}
 
+# All threads share standard output, so only one may redirect it at a time.
+_STDOUT = Lock()
+
 
 def rows_of(df, *columns):
     """The rows as sorted tuples."""
@@ -21,7 +25,7 @@ def rows_of(df, *columns):
 
 def plan_of(df):
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         df.explain()
     return text.getvalue()
 
