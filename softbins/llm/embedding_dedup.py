@@ -1,7 +1,8 @@
 """Groups of nearly equal embeddings.
 
 Equal vectors are folded into one. NN-descent then finds the links among the distinct ones, and
-where a vector has more links than a list may hold, its whole group is counted exactly instead.
+where links or near misses fill a vector's list, its whole group and the vectors at its rim are
+counted exactly instead.
 """
 
 from __future__ import annotations
@@ -65,8 +66,10 @@ def embedding_groups(
 
 
 def _linked_nodes(nodes: DataFrame, links: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``node, root, reach`` for nodes with links; ``reach`` sums the weights of the node and its partners."""
-    components = connected_components(links.selectExpr("node AS a", "other AS b")).df
+    """``node, root, reach`` for the nodes in ``links``; ``reach`` sums the weights of the node and its partners."""
+    linked = connected_components(links.selectExpr("node AS a", "other AS b")).df
+    crowded = links.where("node = other").select("node")
+    components = stage(linked.join(crowded, "node", "full").withColumn("root", F.coalesce("root", "node")))
     partners = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
     listed = (
         partners.unionByName(components.selectExpr("node", "node AS other"))
@@ -76,7 +79,7 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame, width: int, threshold: flo
         .agg(F.sum("weight").alias("reach"))
         .join(components, "node")
     )
-    crowds = pin(components.join(links.where("is_crowded").select("node"), "node", "semi").select("root").distinct())
+    crowds = pin(components.join(crowded, "node", "semi").select("root").distinct())
     if not crowds.n_rows:
         return listed
 

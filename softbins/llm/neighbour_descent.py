@@ -44,7 +44,7 @@ class DescentSettings:
 
     Attributes:
         n_neighbours: The length that a list starts with.
-        max_neighbours: A list of this many links stops growing, and its owner is *crowded*.
+        max_neighbours: A list of this many links or near misses stops growing, and its owner is *crowded*.
         n_trees: The trees of one forest.
         leaf_rows: The vectors of a leaf, which are all compared.
         n_wide_rounds: The first rounds follow every new neighbour; later ones only new links.
@@ -74,17 +74,20 @@ class Descent:
     settings: DescentSettings
 
     def run(self) -> tuple[DataFrame, float]:
-        """The links ``node, other, is_crowded`` on every list, and their audited recall."""
+        """The links ``node, other, is_crowded`` on every list, and their audited recall.
+
+        Each of the ``crowded_nodes`` also has a crowded link with itself, since its list may hold no other.
+        """
         graph = None
         for forest in range(self.settings.max_forests):
             graph = self.descend(self.merge(graph, self.leaf_neighbours(forest)))
-            links = self.links(graph)
+            links, crowded = self.links(graph), self.crowded_nodes(graph)
             recall = self.audit(links)
             if recall >= self.settings.min_recall:
                 break
         else:
             log.warning("the neighbour search ended with a recall of only %.3f", recall)
-        return links, recall
+        return links.unionByName(crowded.selectExpr("node", "node AS other", "true AS is_crowded")), recall
 
     @cached_property
     def sketches(self) -> Pinned:
@@ -182,6 +185,7 @@ class Descent:
             lists.drop("rank", "n_links", "length"),
             n_new_links=F.expr("count_if(is_new AND may_link AND NOT is_crowded)"),
             n_doubtful=F.expr("count_if(may_link AND NOT is_proven)"),
+            n_crowded=F.count_if("is_crowded"),
         )
 
     def links(self, graph: Pinned) -> DataFrame:
@@ -201,6 +205,19 @@ class Descent:
         is_link = map_column(F.struct("vector", "other_vector"), cosines, "double") >= self.threshold
         return proven.unionByName(stage(pairs.where(is_link).select(columns)))
 
+    def crowded_nodes(self, graph: Pinned) -> DataFrame:
+        """Each ``node`` whose links a full list may hide, whether or not any of them was found.
+
+        These are the owners of such lists, and the vectors that may link with one: a full list has
+        no room for them, and doesn't lead them to the rest of its crowd.
+        """
+        full = graph.df.where("is_crowded").select("node")
+        if not graph.stats["n_crowded"]:
+            return full
+        owners = pin_as_table(full.distinct())
+        listers = graph.df.where("may_link AND NOT is_crowded").selectExpr("node AS lister", "other AS node")
+        return stage(owners.df.union(owners.attach(listers, ["node"]).select("lister").distinct()))
+
     def audit(self, links: DataFrame) -> float:
         """The mean share of its true links that a sampled vector with any has on its list."""
         sample = pin(self.nodes.orderBy(F.xxhash64("vector")).limit(self.settings.audit_rows)).df

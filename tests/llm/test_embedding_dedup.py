@@ -102,6 +102,20 @@ def test_crowds_whose_lists_never_meet_are_joined(spark):
     check(spark, list(enumerate(vectors.tolist())), DescentSettings(n_neighbours=4, max_neighbours=8))
 
 
+def test_vectors_at_the_rim_of_groups_larger_than_the_leaves_get_all_their_links(spark):
+    generator, axes = np.random.default_rng(7), np.eye(32)
+
+    def rim(centre, cosine, sides):
+        return cosine * centre + np.sqrt(1 - cosine**2) * sides
+
+    # Every member is a near miss for this rim, but for one that leans towards each of its first five vectors.
+    tight = cluster(generator, 600, 0.015, 32, axes[0]), axes[0] + 0.015 * axes[1:6], rim(axes[0], 0.895, axes[1:8])
+    # So few members come close to this rim that its lists needn't fill.
+    loose = cluster(generator, 600, 0.14, 32, -axes[0]), rim(-axes[0], 0.883, axes[8:16])
+    rows = list(enumerate(np.vstack([*tight, *loose]).tolist()))
+    check(spark, rows, DescentSettings(n_neighbours=4, max_neighbours=32, n_trees=2, leaf_rows=64))
+
+
 @pytest.mark.parametrize("rows", [[(1, None)], [(2, [1.0]), (1, [1.0])]])
 def test_too_few_distinct_vectors_to_search(spark, rows):
     check(spark, rows)
