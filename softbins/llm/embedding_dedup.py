@@ -27,8 +27,9 @@ def embedding_groups(
     """Per row: ``vec_id, n_links, component_id, kept, audited_recall``.
 
     Two rows link only if their cosine, in double precision, is at least the threshold. Links can
-    be missed, and ``audited_recall`` tells how rarely. ``component_id`` is the smallest id that
-    links reach, and the rows with that id are ``kept``.
+    be missed, and ``audited_recall`` tells how rarely for the distinct vectors outside crowds; it is
+    null if none of those has a link. ``component_id`` is the smallest id that links reach, and the
+    rows with that id are ``kept``.
 
     A null, empty or zero vector, or one with a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Repeated rows each get their row and link with each
@@ -47,7 +48,7 @@ def embedding_groups(
     if nodes.n_rows > 1:
         links, recall = Descent(nodes.df, nodes.stats["width"], threshold, settings or DescentSettings()).run()
     else:
-        links, recall = rows.sparkSession.createDataFrame([], "node bigint, other bigint, is_crowded boolean"), 1.0
+        links, recall = rows.sparkSession.createDataFrame([], "node bigint, other bigint, is_crowded boolean"), None
 
     members = stage(
         nodes.df.join(_linked_nodes(nodes.df, links, nodes.stats["width"], threshold), "node", "left")
@@ -61,7 +62,7 @@ def embedding_groups(
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(leader, vec_id) AS component_id"),
         F.expr("coalesce(leader, vec_id) <=> vec_id AS kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 

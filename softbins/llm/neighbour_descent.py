@@ -48,9 +48,10 @@ class DescentSettings:
         n_trees: The trees of one forest.
         leaf_rows: The vectors of a leaf, which are all compared.
         n_wide_rounds: The first rounds follow every new neighbour; later ones only new links.
-        audit_rows: The vectors whose links are checked by brute force against all.
+        audit_rows: About this many vectors at a time have their links checked by brute force against all.
         min_recall: Below this, another forest is planted and the descent resumed.
         max_forests: After this many the search ends with a warning and the recall that it reached.
+        audit_linked: The audit goes on until it has checked this many vectors that have links, or every vector.
     """
 
     n_neighbours: int = 8
@@ -62,6 +63,7 @@ class DescentSettings:
     min_recall: float = 0.98
     max_forests: int = 8
     seed: int = 0
+    audit_linked: int = 200
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class Descent:
     threshold: float
     settings: DescentSettings
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, float | None]:
         """The links ``node, other, is_crowded`` on every list, and their audited recall.
 
         Each of the ``crowded_nodes`` also has a crowded link with itself, since its list may hold no other.
@@ -82,8 +84,8 @@ class Descent:
         for forest in range(self.settings.max_forests):
             graph = self.descend(self.merge(graph, self.leaf_neighbours(forest)))
             links, crowded = self.links(graph), self.crowded_nodes(graph)
-            recall = self.audit(links)
-            if recall >= self.settings.min_recall:
+            recall = self.audit(links, crowded)
+            if recall is None or recall >= self.settings.min_recall:
                 break
         else:
             log.warning("the neighbour search ended with a recall of only %.3f", recall)
@@ -218,19 +220,39 @@ class Descent:
         listers = graph.df.where("may_link AND NOT is_crowded").selectExpr("node AS lister", "other AS node")
         return stage(owners.df.union(owners.attach(listers, ["node"]).select("lister").distinct()))
 
-    def audit(self, links: DataFrame) -> float:
-        """The mean share of its true links that a sampled vector with any has on its list."""
-        sample = pin(self.nodes.orderBy(F.xxhash64("vector")).limit(self.settings.audit_rows)).df
-        found = sample.join(links.groupBy("node").count(), "node", "left").fillna(0, "count").toArrow()
-        audited, width, threshold = directions(found["vector"], self.width), self.width, self.threshold
+    def audit(self, links: DataFrame, crowded: DataFrame) -> float | None:
+        """The mean share of its true links that a sampled vector with any has on its list.
+
+        The ``crowded`` nodes are left out: their links are counted, not listed, and they would drown
+        out the isolated pairs. The result is ``None`` if none of the others has a link. The rarer
+        links are, the more vectors are checked, up to all pairs.
+        """
+        listed = (
+            self.nodes.select("node", F.xxhash64("vector").alias("ticket"))
+            .join(crowded, "node", "anti")
+            .join(links.where("NOT is_crowded").groupBy("node").count(), "node", "left")
+        )
+        candidates, shares = pin_as_table(listed.fillna(0, "count")), []
+        n_blocks = -(-candidates.n_rows // self.settings.audit_rows)
+        for block in range(n_blocks):
+            drawn = candidates.df.where(F.pmod("ticket", n_blocks) == block)
+            sample = self.nodes.select("node", "vector").join(F.broadcast(drawn), "node").toArrow()
+            if not len(sample):
+                continue
+            found, due = sample["count"].to_numpy(), self._count_true_links(sample["vector"])
+            shares.extend(np.minimum(found[due > 0] / due[due > 0], 1))
+            if len(shares) >= self.settings.audit_linked:
+                break
+        return float(np.mean(shares)) if shares else None
+
+    def _count_true_links(self, vectors: pa.ChunkedArray) -> np.ndarray:
+        audited, width, threshold = directions(vectors, self.width), self.width, self.threshold
 
         def count_links(batch: pa.RecordBatch) -> np.ndarray:
             chunks = np.array_split(directions(batch["vector"], width), len(batch) // 1024 + 1)
             return sum(np.count_nonzero(chunk @ audited.T >= threshold, axis=0) for chunk in chunks)
 
-        n_true = sum_partitions(self.nodes.select("vector"), count_links, (len(audited),)) - 1
-        due = np.minimum(n_true, self.settings.max_neighbours)
-        return float(np.minimum(found["count"].to_numpy()[due > 0] / due[due > 0], 1).mean()) if due.max() > 0 else 1.0
+        return sum_partitions(self.nodes.select("vector"), count_links, (len(audited),)) - 1
 
     def _comparer(self) -> _Comparer:
         return _Comparer(self.threshold - _SKETCH_MARGIN, self.settings.n_neighbours, self.settings.max_neighbours)

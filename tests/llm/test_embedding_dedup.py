@@ -75,6 +75,30 @@ def test_the_audit_measures_recall_and_calls_for_more_trees(spark):
     assert recalls[0] < 0.9 <= recalls[1]
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    generator = np.random.default_rng(8)
+    pairs = np.vstack([cluster(generator, 2, 0.3, width=64) for _ in range(20)])
+    weak = {"n_neighbours": 2, "max_neighbours": 4, "n_trees": 1, "leaf_rows": 8, "n_wide_rounds": 0, "max_forests": 1}
+    links, recall = descent_among(spark, np.vstack([pairs, cluster(generator, 400, 1e-9, width=64)]), **weak).run()
+    listed = dict(rows_of(links.where("node != other").groupBy("node").count()))
+    crowded = {node for (node,) in rows_of(links.where("node = other"), "node")}
+    due = {node: 1 for node, _ in true_links(pairs)} | {node: 399 for node in range(40, 440) if node not in crowded}
+    assert recall < 0.9 and recall == pytest.approx(np.mean([listed.get(node, 0) / n for node, n in due.items()]))
+
+
+def test_the_audit_draws_blocks_until_it_has_seen_enough_links(spark):
+    generator = np.random.default_rng(9)
+    vectors = np.vstack([cluster(generator, n, 0.1, width=64) for n in [2, 2] + [1] * 56])
+    links = frame(spark, [(0, 1, False)], "node bigint, other bigint, is_crowded boolean")
+    assert descent_among(spark, vectors, audit_rows=20).audit(links, frame(spark, [], "node bigint")) == 0.25
+
+
+@pytest.mark.parametrize("n_vectors", [1, 3])
+def test_the_recall_is_null_without_a_link_to_measure_it_on(spark, n_vectors):
+    found = embedding_groups(frame(spark, enumerate(np.eye(n_vectors).tolist()), EMBEDDINGS))
+    assert rows_of(found, "audited_recall") == [(None,)] * n_vectors and ("audited_recall", "double") in found.dtypes
+
+
 def test_crowds_that_are_loose_or_touch_are_counted_exactly(spark, either_plan):
     generator, axes = np.random.default_rng(3), np.eye(16)
     shapes = [(0.05, axes[0]), (0.05, axes[0] + 0.48 * axes[1]), (0.33, axes[2]), (0.01, axes[3]), (0.01, axes[3])]
