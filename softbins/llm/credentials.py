@@ -2,7 +2,7 @@
 
 Some patterns are evidence enough. Others, such as a short password, a user name or a host, are
 everywhere in harmless text. Such a weak candidate is reported only if a complementary part lies
-within reach in the same scope: a secret needs an identifier or an endpoint, and those need a
+anywhere in the same scope: a secret needs an identifier or an endpoint, and those need a
 secret. A scope ends at a blank line or at a ``[section]`` heading.
 
 Everything is built-in Spark. A text without a possible secret or a strong finding passes through
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from softbins.llm.rows import ROW, pack, text_of, unpack
 from softbins.operators.pinned import Pinned, pin, stage
 
-DEFAULT_REACH = 200
-
 
 class Kind(NamedTuple):
     """A kind of part. A match is ``lead`` followed by ``value``, which is the part unless it is too short.
@@ -77,13 +75,13 @@ KINDS = (
 )
 
 
-def find_secrets(docs: DataFrame, text: str = "text", reach: int = DEFAULT_REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", reach: int | None = None) -> DataFrame:
     """Add ``secrets``: a list of ``start, end, kind, role, linked_to``, ordered by start.
 
     A span covers the value, not the name that it is assigned to. Offsets count code points and
     exclude the end. Matches of one kind are the leftmost that don't overlap; those of different
-    kinds may overlap. ``linked_to`` is the start of the nearest complementary part, at most
-    ``reach`` code points away, and null for a strong finding.
+    kinds may overlap. ``linked_to`` is the start of the nearest complementary part in the scope, and
+    null for a strong finding. Parts link at any distance unless a ``reach`` in code points is given.
 
     Every row stays, repeated or not. A null or empty text gets an empty list, no other column is
     read, and a column named ``secrets`` is replaced.
@@ -98,7 +96,7 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = DEFAULT_REACH
 def redact_secrets(
     docs: DataFrame,
     text: str = "text",
-    reach: int = DEFAULT_REACH,
+    reach: int | None = None,
     mask: str = "[REDACTED]",
     length: str | None = None,
 ) -> DataFrame:
@@ -212,30 +210,41 @@ def _parts(suspects: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _findings(suspects: DataFrame, text: str, reach: int) -> DataFrame:
+def _findings(suspects: DataFrame, text: str, reach: int | None) -> DataFrame:
     """The strong parts, and the weak ones that have a partner and don't merely repeat a strong one.
 
-    The interval join is an equi-join on cells of ``reach`` code points, which few parts fit into.
+    No pairs are formed. A scope's starts and ends are scanned in order, so that a part's start sees
+    the last partner that has ended, and its end sees the first that is yet to start.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError(f"reach must be positive, not {reach}")
-    parts = stage(_parts(suspects, text))
-
-    def cells(margin: int) -> Column:
-        return F.expr(f"explode(sequence((start - {margin}L) div {reach}, (end + {margin}L) div {reach})) AS cell")
-
-    completes = "(role = 'secret') != (other.role = 'secret') AND (other.end <= start OR end <= other.start)"
-    linked = (
-        parts.where("NOT is_strong")
-        .select("*", cells(reach))
-        .join(parts.select("digest", "scope", F.struct("*").alias("other"), cells(0)), ["digest", "scope", "cell"])
-        .withColumn("distance", F.expr("greatest(other.start - end, start - other.end, 0)"))
-        .where(F.col("distance") <= reach)
-        .groupBy(*parts.columns)
-        .agg(
-            F.expr(f"min_by(other.start, struct(distance, other.start)) FILTER (WHERE {completes}) AS linked_to"),
-            F.expr("bool_or(other.is_strong AND other.start <= start AND end <= other.end) AS is_known"),
+    parts = _parts(suspects, text)
+    # These frames include all rows at the same offset, so parts that touch see each other.
+    scope = Window.partitionBy("digest", "scope")
+    so_far, from_here = scope.orderBy("offset"), scope.orderBy(F.desc("offset"))
+    is_secret, opens = F.col("role") == "secret", F.col("opens")
+
+    def last_ended(is_partner: Column) -> Column:
+        return F.max(F.when(is_partner & ~opens, F.expr("struct(end, end - start AS length)"))).over(so_far)
+
+    def next_start(is_partner: Column) -> Column:
+        return F.min(F.when(is_partner & opens, F.col("start"))).over(from_here)
+
+    partner = """CASE WHEN opens AND earlier IS NOT NULL
+                      THEN struct(start - earlier.end AS distance, earlier.end - earlier.length AS start)
+                      WHEN NOT opens AND later IS NOT NULL THEN struct(later - end AS distance, later AS start) END"""
+    is_linked = F.isnotnull("partner") if reach is None else F.col("partner.distance") <= reach
+    return (
+        parts.selectExpr("*", "stack(2, start, true, end, false) AS (offset, opens)")
+        .withColumns(
+            {
+                "earlier": F.when(is_secret, last_ended(~is_secret)).otherwise(last_ended(is_secret)),
+                "strong_end": F.max(F.expr("if(opens AND is_strong, end, 0)")).over(so_far),
+                "later": F.when(is_secret, next_start(~is_secret)).otherwise(next_start(is_secret)),
+            }
         )
-        .where("linked_to IS NOT NULL AND NOT is_known")
+        .groupBy(*parts.columns)
+        .agg(F.expr(f"min({partner}) AS partner"), F.expr("bool_or(opens AND end <= strong_end) AS is_known"))
+        .where(F.col("is_strong") | (is_linked & ~F.col("is_known")))
+        .select(*parts.columns, F.expr("if(is_strong, NULL, partner.start) AS linked_to"))
     )
-    return parts.where("is_strong").unionByName(linked.drop("is_known"), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """The secret scan. Every credential, host and account here is made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -29,15 +30,15 @@ LINKED = {
     "user: anna\n\npassword: hunter2": [],
     "[one]\nuser = anna\n[two]\npassword = hunter2": [],
     "user: anna" + "password: ".rjust(200) + "hunter2": [("account", "anna"), ("password", "hunter2")],
-    "user: anna" + "password: ".rjust(201) + "hunter2": [],
+    "user: anna" + "password: ".rjust(201) + "hunter2": [("account", "anna"), ("password", "hunter2")],
     "user: anna, password: ${PASSWORD}": [],
     f"token={ACCESS}": [("assign", ACCESS), ("access", ACCESS)],
     "login=anna token=madeupmadeup": [("account", "anna"), ("assign", "madeupmadeup")],
 }
 
 
-def scanned(spark, texts):
-    found = find_secrets(frame(spark, enumerate(texts), "doc_id bigint, text string")).orderBy("doc_id")
+def scanned(spark, texts, **options):
+    found = find_secrets(frame(spark, enumerate(texts), "doc_id bigint, text string"), **options).orderBy("doc_id")
     return [row.secrets for row in found.collect()]
 
 
@@ -51,12 +52,29 @@ def test_strong_findings_agree_with_plain_regular_expressions(spark):
         assert strong == brute_force.strong_spans(text)
 
 
-def test_weak_candidates_need_a_complementary_part_in_scope_and_reach(spark):
+def test_weak_candidates_need_a_complementary_part_in_scope(spark):
     for (text, expected), spans in zip(LINKED.items(), scanned(spark, LINKED), strict=True):
         assert [(span.kind, text[span.start : span.end]) for span in spans] == expected, text
         assert {span.linked_to for span in spans} <= {None, *(span.start for span in spans)}
 
 
+def test_parts_link_to_the_nearest_partner_anywhere_in_their_scope(spark):
+    # The accounts and passwords are made up for this test.
+    filler = "\nretries = 3" * 500 + "\n"
+    text = f"[db]\nuser: anna{filler}password: hunter2{filler * 3}pwd: hunter3{filler}login: bert\n[web]\npwd: hunter4"
+    links = [("anna", "hunter2"), ("hunter2", "anna"), ("hunter3", "bert"), ("bert", "hunter3")]
+    (spans,) = scanned(spark, [text])
+    assert [(span.start, span.linked_to) for span in spans] == [(text.index(a), text.index(b)) for a, b in links]
+    masked = redact_secrets(frame(spark, [(text,)], "text string"))
+    assert rows_of(masked) == [(re.sub("anna|bert|hunter[23]", "[REDACTED]", text),)]
+
+
+def test_a_given_reach_limits_the_distance(spark):
+    # The account and the password are made up for this test.
+    texts = ["user: anna" + "password: ".rjust(distance) + "hunter2" for distance in (200, 201)]
+    assert [len(spans) for spans in scanned(spark, texts, reach=200)] == [2, 0]
+
+
 def test_a_lone_secret_is_found_at_every_offset(spark):
     texts = [f"{'😀' * n}{HEX}" for n in range(41)] + [f"{'😀' * n}{BARE_KEY} 10.0.0.7" for n in range(41)]
     assert [len(spans) for spans in scanned(spark, [*texts, "x " * 500_000 + HEX])] == [1] * 41 + [2] * 41 + [1]
