@@ -43,37 +43,17 @@ class Contender(NamedTuple):
     threshold: float
 
 
-class FrequencyCutter:
-    """Finds the equal-frequency edges of ``total`` values that come in ascending instalments."""
-
-    def __init__(self, total: int, n_bins: int) -> None:
-        self._total, self._n_bins, self._n_cuts = total, n_bins, 0
-        self._last_value, self._last_rank = np.empty(0), np.empty(0, np.int64)
-
-    def cut(self, distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The cuts below these next distinct values, with the minimum or maximum if it is among them."""
-        minimum = distinct[: 1 - len(self._last_value)]
-        distinct = np.concatenate([self._last_value, distinct])
-        at_most = np.cumsum(np.concatenate([self._last_rank, counts]))
-        due = (self._n_bins * (at_most[:-1] + at_most[1:]) - 1) // (2 * self._total)
-        slack = np.concatenate([[self._n_cuts], due]) - np.arange(len(distinct))
-        gaps = np.flatnonzero(slack[1:] >= np.minimum.accumulate(slack)[:-1])
-        self._last_value, self._last_rank, self._n_cuts = distinct[-1:], at_most[-1:], self._n_cuts + len(gaps)
-        low, high = distinct[gaps], distinct[gaps + 1]
-        with np.errstate(over="ignore"):
-            cuts = np.where(np.isfinite(low + high), (low + high) / 2, low / 2 + high / 2)
-        return np.concatenate([minimum, cuts, self._last_value[self._last_rank == self._total]])
-
-
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct finite values, ascending, and how often each occurs."""
-    return np.unique(values[np.isfinite(values)].astype(np.float64), return_counts=True)
-
-
 def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """The minimum, the equal-frequency cuts and the maximum of the finite values."""
-    distinct, counts = tally(values)
-    return FrequencyCutter(int(counts.sum()), n_bins).cut(distinct, counts)
+    distinct, counts = np.unique(values[np.isfinite(values)].astype(np.float64), return_counts=True)
+    at_most = np.cumsum(counts)
+    due = (n_bins * (at_most[:-1] + at_most[1:]) - 1) // (2 * counts.sum())
+    slack = np.concatenate([[0], due]) - np.arange(len(distinct))
+    gaps = np.flatnonzero(slack[1:] >= np.minimum.accumulate(slack)[:-1])
+    low, high = distinct[gaps], distinct[gaps + 1]
+    with np.errstate(over="ignore"):
+        cuts = np.where(np.isfinite(low + high), (low + high) / 2, low / 2 + high / 2)
+    return np.concatenate([distinct[:1], cuts, distinct[-1:]])
 
 
 def membership_matrix(values: np.ndarray, peaks: list[float]) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from softbins.functions.numeric import as_double, is_finite, midpoint
-from softbins.functions.runs import RUN_FIELDS, merge_runs, sorted_runs
+from softbins.functions.splits import LIST_FIELDS, edges_or_values
 from softbins.operators.grid import Grid
 from softbins.operators.ordered import (
     SLICE,
@@ -211,22 +211,31 @@ def split_frequency_edges(
 ) -> Grid:
     """Equal-frequency edges of each physical input split, united over the splits.
 
-    Only the edges are shuffled, which a window can't achieve, but the result depends on how the
-    input is laid out. It doesn't depend on any limit: a split too large to hold is sorted in pieces
-    that are then merged.
+    Of a split that a task can hold, only the edges are shuffled, which a window can't achieve. A
+    larger one becomes a shard that Spark tallies and sorts. So the result depends on how the input
+    is laid out, but not on any limit.
     """
-    piece_size = _VALUES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
+    max_values = _VALUES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
     skipped = sorted(set(categorical))
     stretches = [f"slice(features, {after + 2}, {before - after - 1})" for after, before in pairwise([-1, *skipped])]
     stretches.append(f"slice(features, {max(skipped, default=-1) + 2}, size(features))")
     narrow = rows.select(
         *by, _budget(max_bins).cast("bigint").alias("n_bins"), F.expr(f"concat({', '.join(stretches)}) AS features")
     )
-    schema = StructType([*narrow.schema[: len(by)], *StructType.fromDDL(RUN_FIELDS)])
-    runs = narrow.mapInArrow(partial(sorted_runs, by=by, skipped=skipped, piece_size=piece_size), schema)
-    ordered = runs.sortWithinPartitions(*by, "feature", F.get("values", 0))
-    merged = ordered.mapInArrow(merge_runs, runs.drop("n_bins", "counts").schema)
-    return Grid.of_points(merged.withColumn("edge", F.explode("values")), "edge", by, n_rows and 2 * n_rows)
+    schema = StructType([*narrow.schema[: len(by)], *StructType.fromDDL(LIST_FIELDS)])
+    read = narrow.mapInArrow(partial(edges_or_values, by=by, skipped=skipped, max_values=max_values), schema)
+    # Ranking scans its input several times, and a value must be in the same split each time.
+    lists = pin(read.withColumn("shard_key", F.spark_partition_id()), n_left=F.expr("sum(if(is_cut, 0, size(values)))"))
+    points = lists.df.where("is_cut").select(*by, "feature", F.explode("values").alias("edge"))
+    if lists.stats["n_left"]:
+        left = lists.df.where("NOT is_cut").select(*by, "shard_key", "feature", F.explode("values").alias("value"))
+        values = left.where(is_finite("value")).withColumn("value", as_double("value"))
+        ranked = rank_values(values, [], [*by, "shard_key"], n_rows or lists.stats["n_left"])
+        grouped = ranked.select("*", *(F.col("shard_key")[name].alias(name) for name in by))
+        budgeted = grouped.withColumn("n_bins", _budget(max_bins).cast("bigint")).drop(*by)
+        cuts = cut_ranked_values(budgeted, F.col("n_bins"))
+        points = points.unionByName(cuts.select("shard_key.*", "feature", "edge").drop("shard_key"))
+    return Grid.of_points(points, "edge", by, n_rows and 2 * n_rows)
 
 
 def approx_frequency_edges(values: DataFrame, max_bins: int, by: Sequence[str] = ()) -> DataFrame:
