@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 # Candidates whose entropies differ by no more than this are tied, and the leftmost wins.
 TIE = 1e-12
 
+_GAPS_PER_STRETCH = 2**16
+
 # Tasks receive this module with their closure, so executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,14 +45,21 @@ class Contender(NamedTuple):
     threshold: float
 
 
-def frequency_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """The minimum, the equal-frequency cuts and the maximum of the finite values."""
-    distinct, counts = np.unique(values[np.isfinite(values)].astype(np.float64), return_counts=True)
-    at_most = np.cumsum(counts)
-    due = (n_bins * (at_most[:-1] + at_most[1:]) - 1) // (2 * counts.sum())
-    slack = np.concatenate([[0], due]) - np.arange(len(distinct))
-    gaps = np.flatnonzero(slack[1:] >= np.minimum.accumulate(slack)[:-1])
-    low, high = distinct[gaps], distinct[gaps + 1]
+def frequency_edges(distinct: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+    """The minimum, the equal-frequency cuts and the maximum of ascending values with these counts.
+
+    The gaps are judged a stretch at a time, so that little memory is needed beside the arguments.
+    """
+    total, below, lowest, cut_gaps = int(counts.sum()), 0, 0, [np.empty(0, np.int64)]
+    for start in range(0, len(distinct) - 1, _GAPS_PER_STRETCH):
+        at_most = below + np.cumsum(counts[start : start + _GAPS_PER_STRETCH + 1], dtype=np.int64)
+        due = (n_bins * (at_most[:-1] + at_most[1:]) - 1) // (2 * total)
+        slack = due - np.arange(start + 1, start + len(at_most))
+        minima = np.minimum.accumulate(np.concatenate([[lowest], slack]))
+        cut_gaps.append(start + np.flatnonzero(slack >= minima[:-1]))
+        below, lowest = at_most[-2], minima[-1]
+    gaps = np.concatenate(cut_gaps)
+    low, high = distinct[gaps].astype(np.float64), distinct[gaps + 1].astype(np.float64)
     with np.errstate(over="ignore"):
         cuts = np.where(np.isfinite(low + high), (low + high) / 2, low / 2 + high / 2)
     return np.concatenate([distinct[:1], cuts, distinct[-1:]])

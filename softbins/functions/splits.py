@@ -1,14 +1,18 @@
-"""Equal-frequency edges of an input split, found in the task that reads it if the split fits there.
+"""Equal-frequency edges of an input split, found in the task that reads it.
 
-A row is ``by, feature, values, is_cut``. It holds the edges of a split that ``is_cut`` already, or
-some of the values of an oversized one, which are left for Spark to tally and sort.
+The task keeps a tally of each feature: its distinct values and how often each occurs. That takes
+about the room that the split takes as Parquet, however many rows it has.
+
+A result row is ``by, feature, values, counts``. Without ``counts`` it holds a split's edges. With
+them it holds part of a tally that outgrew the task, which is left for Spark to add up and sort.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
-from itertools import chain, count
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +23,118 @@ from softbins.functions.kernels import frequency_edges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LIST_FIELDS = "feature int, values array<double>, is_cut boolean"
+LIST_FIELDS = "feature int, values array<double>, counts array<bigint>"
+
+# Rows are added to the tallies whenever they fill one part in this many of the task's allowance.
+_LOADS_PER_ALLOWANCE = 16
+_EMPTY_TALLY_BYTES = 400
+_VALUES_PER_ROW = 2**18
+
+
+class Tally(NamedTuple):
+    """Distinct finite values in ascending order, and their counts in the narrowest type that holds them."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Tally:
+        """The tally of some values. Both zeros are one value."""
+        distinct, counts = np.unique(values[np.isfinite(values)] + 0.0, return_counts=True)
+        return cls(distinct, _narrowed(counts))
+
+    @property
+    def n_bytes(self) -> int:
+        """The memory that the tally takes."""
+        return _EMPTY_TALLY_BYTES + self.values.nbytes + self.counts.nbytes
+
+    def plus(self, other: Tally) -> Tally:
+        """The tally of the values of both."""
+        if not len(self.values):
+            return other
+        place = np.searchsorted(self.values, other.values)
+        is_new = self.values.take(place, mode="clip") != other.values
+        sums = _narrowed(np.where(is_new, 0, self.counts.take(place, mode="clip")).astype(np.uint64) + other.counts)
+        counts = self.counts.astype(np.promote_types(self.counts.dtype, sums.dtype))
+        counts[place[~is_new]] = sums[~is_new]
+        return Tally(
+            np.insert(self.values, place[is_new], other.values[is_new]), np.insert(counts, place[is_new], sums[is_new])
+        )
+
+
+class _Group(NamedTuple):
+    """One row ``by, n_bins``, and the tallies of the rows that agree with it."""
 
+    key: pa.Table
+    tallies: list[Tally]
 
-def edges_or_values(
-    batches: Iterator[pa.RecordBatch], by: Sequence[str], skipped: Sequence[int], max_values: int
+
+def edges_or_tallies(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str], skipped: Sequence[int], max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Lists from one split's rows ``by, n_bins, features``, whose vectors lack the ``skipped`` features."""
+    """Lists from one split's rows ``by, n_bins, features``, whose vectors lack the ``skipped`` features.
+
+    Tallies of more than ``max_bytes`` in all are handed over before further rows are added.
+    """
+    groups: dict[str, _Group] = {}
+    is_whole = True
+    for rows in _loads(batches, max_bytes // _LOADS_PER_ALLOWANCE):
+        if sum(tally.n_bytes for group in groups.values() for tally in group.tallies) > max_bytes:
+            is_whole = False
+            yield from _lists(groups.values(), skipped, is_whole)
+            groups.clear()
+        _add_rows(groups, rows, [*by, "n_bins"])
+    yield from _lists(groups.values(), skipped, is_whole)
+
+
+def _loads(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
-    for batch in batches:
-        if n_held >= max_values:
-            for passed in chain(held, [batch], batches):
-                yield from _lists_of(pa.Table.from_batches([passed]), by, skipped, False)
-            return
+    for batch in filter(len, batches):
         held.append(batch)
-        n_held += len(batch["features"].values) + len(batch)
-    if n_held:
-        yield from _lists_of(pa.Table.from_batches(held), by, skipped, True)
+        n_held += batch.nbytes
+        if n_held >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _lists_of(rows: pa.Table, by: Sequence[str], skipped: Sequence[int], is_whole: bool) -> Iterator[pa.RecordBatch]:
+def _add_rows(groups: dict[str, _Group], rows: pa.Table, keys: list[str]) -> None:
     entries = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
-    indexed = rows.drop_columns("features").append_column("row", [np.arange(len(rows))])
-    groups = indexed.group_by([*by, "n_bins"], use_threads=False).aggregate([("row", "list")])
-    members = [group.values.to_numpy() for group in groups["row_list"]]
-    for feature, column in zip((index for index in count() if index not in skipped), entries.T):
-        lists = [column[group].astype(np.float64) for group in members]
+    indexed = rows.select(keys).append_column("row", [np.arange(len(rows))])
+    found = indexed.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    # A key is known by its text, since NaN doesn't equal itself.
+    for at, (name, members) in enumerate(zip(map(repr, found.select(keys).to_pylist()), found["row_list"])):
+        own = members.values.to_numpy()
+        added = (Tally.of(column[own]) for column in entries.T)
+        if name not in groups:
+            groups[name] = _Group(found.select(keys).take([at]), list(added))
+            continue
+        tallies = groups[name].tallies
+        for feature, tally in enumerate(added):
+            tallies[feature] = tallies[feature].plus(tally)
+
+
+def _lists(groups: Iterable[_Group], skipped: Sequence[int], is_whole: bool) -> Iterator[pa.RecordBatch]:
+    for key, tallies in groups:
+        numbered = zip((feature for feature in count() if feature not in skipped), tallies)
         if is_whole:
-            lists = list(map(frequency_edges, lists, groups["n_bins"].to_pylist()))
-        fields = {
-            "feature": np.full(len(lists), feature, np.int32),
-            "values": pa.array(lists, pa.list_(pa.float64())),
-            "is_cut": np.full(len(lists), is_whole),
-        }
-        yield from pa.table({name: groups[name] for name in by} | fields).to_batches()
+            n_bins = key["n_bins"][0].as_py()
+            yield from _rows(key, [(feature, frequency_edges(*tally, n_bins), None) for feature, tally in numbered])
+            continue
+        for feature, (values, counts) in numbered:
+            for start in range(0, len(values), _VALUES_PER_ROW):
+                part = slice(start, start + _VALUES_PER_ROW)
+                yield from _rows(key, [(feature, values[part].astype(np.float64), counts[part].astype(np.int64))])
+
+
+def _rows(key: pa.Table, lists: list[tuple[int, np.ndarray, np.ndarray | None]]) -> list[pa.RecordBatch]:
+    rows = key.take(np.zeros(len(lists), np.int64))
+    kinds = {"feature": pa.int32(), "values": pa.list_(pa.float64()), "counts": pa.list_(pa.int64())}
+    for at, (name, kind) in enumerate(kinds.items()):
+        rows = rows.append_column(name, pa.array([row[at] for row in lists], kind))
+    return rows.drop_columns("n_bins").to_batches()
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from softbins.functions.numeric import as_double, is_finite, midpoint
-from softbins.functions.splits import LIST_FIELDS, edges_or_values
+from softbins.functions.splits import LIST_FIELDS, edges_or_tallies
 from softbins.operators.grid import Grid
 from softbins.operators.ordered import (
     SLICE,
@@ -27,8 +27,8 @@ from softbins.operators.values import finite_values
 from softbins.session import Limits, max_tasks
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
 
-# An input split is held as bare Arrow columns, so a task can take more values than sorted rows.
-_VALUES_PER_TASK_ROW = 16
+# By default a task may hold 400 MB of tallies: three times a 128 MiB split, or 44 million distinct doubles.
+_TALLY_BYTES_PER_TASK_ROW = 400
 # The rank of an approximate quantile is off by at most the row count over this number.
 _QUANTILE_ACCURACY = 10_000
 _EDGES_PER_BLOCK = 2**16
@@ -145,17 +145,19 @@ def equi_frequency_edges(
     return Grid.of_points(cut_ranked_values(ranked, budget), "edge", by, longest)
 
 
-def rank_values(values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n_rows: int) -> DataFrame:
+def rank_values(
+    values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n_rows: int, weight: str | None = None
+) -> DataFrame:
     """One row per distinct value of each shard and feature, of at most ``n_rows`` values each.
 
     It tells the value's ``index``, the ``previous`` value, and how many values are equal (``n``),
-    how many lie ``below`` and how many there are in ``total``.
+    how many lie ``below`` and how many there are in ``total``. A row stands for ``weight`` values.
     """
     keys = [*by, "feature"]
     if shard_by:
         values = values.withColumn("shard_key", F.struct(*shard_by))
         keys.append("shard_key")
-    tally = values.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
+    tally = values.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     return running(with_slices(tally, keys, "value", n_rows), keys, "value", **RANKS)
 
 
@@ -211,11 +213,12 @@ def split_frequency_edges(
 ) -> Grid:
     """Equal-frequency edges of each physical input split, united over the splits.
 
-    Of a split that a task can hold, only the edges are shuffled, which a window can't achieve. A
-    larger one becomes a shard that Spark tallies and sorts. So the result depends on how the input
-    is laid out, but not on any limit.
+    Each task tallies the split that it reads, so only edges are saved and shuffled, which a window
+    can't achieve. A split with more distinct values than a task may hold becomes a shard, whose
+    partial tallies Spark adds up and sorts. So the result depends on how the input is laid out,
+    but not on any limit.
     """
-    max_values = _VALUES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
+    max_bytes = _TALLY_BYTES_PER_TASK_ROW * Limits.of(rows.sparkSession).task_rows
     skipped = sorted(set(categorical))
     stretches = [f"slice(features, {after + 2}, {before - after - 1})" for after, before in pairwise([-1, *skipped])]
     stretches.append(f"slice(features, {max(skipped, default=-1) + 2}, size(features))")
@@ -223,14 +226,14 @@ def split_frequency_edges(
         *by, _budget(max_bins).cast("bigint").alias("n_bins"), F.expr(f"concat({', '.join(stretches)}) AS features")
     )
     schema = StructType([*narrow.schema[: len(by)], *StructType.fromDDL(LIST_FIELDS)])
-    read = narrow.mapInArrow(partial(edges_or_values, by=by, skipped=skipped, max_values=max_values), schema)
+    read = narrow.mapInArrow(partial(edges_or_tallies, by=by, skipped=skipped, max_bytes=max_bytes), schema)
     # Ranking scans its input several times, and a value must be in the same split each time.
-    lists = pin(read.withColumn("shard_key", F.spark_partition_id()), n_left=F.expr("sum(if(is_cut, 0, size(values)))"))
-    points = lists.df.where("is_cut").select(*by, "feature", F.explode("values").alias("edge"))
+    lists = pin(read.withColumn("shard_key", F.spark_partition_id()), n_left=F.expr("sum(array_size(counts))"))
+    points = lists.df.where("counts IS NULL").select(*by, "feature", F.explode("values").alias("edge"))
     if lists.stats["n_left"]:
-        left = lists.df.where("NOT is_cut").select(*by, "shard_key", "feature", F.explode("values").alias("value"))
-        values = left.where(is_finite("value")).withColumn("value", as_double("value"))
-        ranked = rank_values(values, [], [*by, "shard_key"], n_rows or lists.stats["n_left"])
+        tallied = F.inline(F.arrays_zip("values", "counts")).alias("value", "n")
+        left = lists.df.where("counts IS NOT NULL").select(*by, "shard_key", "feature", tallied)
+        ranked = rank_values(left, [], [*by, "shard_key"], lists.stats["n_left"], weight="n")
         grouped = ranked.select("*", *(F.col("shard_key")[name].alias(name) for name in by))
         budgeted = grouped.withColumn("n_bins", _budget(max_bins).cast("bigint")).drop(*by)
         cuts = cut_ranked_values(budgeted, F.col("n_bins"))

@@ -1,14 +1,23 @@
 """The in-task array arithmetic agrees with the definitions on generated input."""
 
+import tracemalloc
+from collections import Counter
+from functools import reduce
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from softbins.functions import kernels
 from softbins.functions.kernels import frequency_edges, split_tree
+from softbins.functions.splits import Tally, edges_or_tallies
 from tests import brute_force
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
+repeated_values = st.lists(st.tuples(st.integers(-30, 30), st.sampled_from([1, 1, 2, 40])))
 histograms = st.lists(
     st.tuples(st.integers(0, 40), st.lists(st.sampled_from([0, 0, 0, 1, 7, 40]), min_size=3, max_size=3)),
     min_size=1,
@@ -17,13 +26,42 @@ histograms = st.lists(
 
 
 @repeatable
-@given(st.lists(st.tuples(st.integers(-30, 30), st.sampled_from([1, 1, 2, 40]))), st.integers(1, 40))
-def test_frequency_edges_follow_the_greedy_rule(runs, n_bins):
+@given(repeated_values, st.integers(1, 40), st.integers(1, 70))
+def test_frequency_edges_follow_the_greedy_rule(runs, n_bins, stretch):
     values = [value / 4 for value, copies in runs for _ in range(copies)]
-    found = frequency_edges(np.array([*values, np.nan, np.inf]), n_bins)
+    with patch.object(kernels, "_GAPS_PER_STRETCH", stretch):
+        found = frequency_edges(*Tally.of(np.array([*values, np.nan, np.inf])), n_bins)
     assert sorted(set(found)) == brute_force.frequency_edges(values, n_bins)
 
 
+@repeatable
+@given(st.lists(st.lists(st.tuples(st.floats(-4, 4).map(np.round), st.sampled_from([1, 2, 200]))), min_size=1))
+def test_tallies_of_parts_add_up_to_that_of_the_whole(parts):
+    parts = [[value for value, copies in runs for _ in range(copies)] for runs in parts]
+    total = reduce(Tally.plus, (Tally.of(np.array(part, float)) for part in parts))
+    assert list(zip(*total)) == sorted(Counter(value for part in parts for value in part).items())
+
+
+@pytest.mark.parametrize("n_distinct, is_whole", [(1000, True), (2**50, False)])
+def test_a_split_of_any_length_takes_little_more_than_the_allowance(n_distinct, is_whole):
+    def batches():
+        for seed in range(400):
+            entries = np.random.default_rng(seed).integers(0, n_distinct, 12_000).astype(float)
+            features = pa.ListArray.from_arrays(np.arange(0, 12_001, 12), entries)
+            yield pa.record_batch({"n_bins": [10] * 1000, "features": features})
+
+    def lists_of(split):
+        return [lists["counts"].null_count > 0 for lists in edges_or_tallies(split, [], [], 4_000_000)]
+
+    lists_of([next(batches())])
+    tracemalloc.start()
+    try:
+        are_edges, (_, peak) = lists_of(batches()), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert set(are_edges) == {is_whole} and peak < 1.5 * 4_000_000
+
+
 @repeatable
 @given(histograms, st.sampled_from([0, 10]), st.booleans())
 def test_split_tree_matches_the_definition(bins, min_rows, crisp):
