@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softbins.operators.grid import Grid
-from softbins.operators.membership import memberships
+from softbins.operators.membership import baskets
 from softbins.operators.pinned import pin_as_table, stage
 from softbins.operators.validation import TrainingSet
-from softbins.operators.values import feature_values
 
 _SHORTFALL = 1e-12
 _IMPROVEMENT = 1e-9
@@ -31,17 +30,16 @@ def association_rules(data: TrainingSet, sets: Grid, min_support: float, min_con
     """
     if min_support <= _SHORTFALL:
         raise ValueError(f"min_support must be positive, not {min_support}")
-    values = feature_values(data.rows.withColumn("row", F.monotonically_increasing_id()), ["row", "label"])
-    item = F.struct(F.struct("feature", "set_id").alias("item"), "membership")
-    baskets = memberships(values, sets, above=0.0).groupBy("row", "label").agg(F.collect_list(item).alias("basket"))
-    matches = stage(baskets.drop("row")).selectExpr("*", "0L AS prefix", "-1 AS last_feature", "1D AS match")
+    items = stage(baskets(data.rows, sets, ["label"]))
+    matches = items.selectExpr("*", "0L AS prefix", "-1 AS last_feature", "1D AS match")
 
     levels = []
     while True:
-        longer = matches.selectExpr("*", "inline(basket)").where("item.feature > last_feature")
-        longer = longer.withColumns({"match": F.expr("match * membership"), "key": F.xxhash64("prefix", "item")})
+        longer = matches.selectExpr("*", "inline(basket)").where("feature > last_feature")
+        key = F.xxhash64("prefix", "feature", "set_id")
+        longer = longer.withColumns({"match": F.expr("match * membership"), "key": key})
         frequent = (
-            longer.groupBy("key", "prefix", "item.feature", "item.set_id", "label")
+            longer.groupBy("key", "prefix", "feature", "set_id", "label")
             .agg((F.sum("match") / data.n_rows).alias("support"))
             .withColumn("confidence", F.try_divide("support", F.sum("support").over(Window.partitionBy("key"))))
             .where(F.col("support") >= min_support - _SHORTFALL)
@@ -52,7 +50,7 @@ def association_rules(data: TrainingSet, sets: Grid, min_support: float, min_con
         if not level.n_rows:
             break
         matches = level.reduced_to(level.df.select("key")).attach(longer, ["key"], "semi")
-        matches = matches.selectExpr("label", "basket", "key AS prefix", "item.feature AS last_feature", "match")
+        matches = matches.selectExpr("label", "basket", "key AS prefix", "feature AS last_feature", "match")
 
     rules = reduce(DataFrame.unionByName, levels).where(F.col("as_rule") > F.expr("coalesce(rival, -1)") + _IMPROVEMENT)
     pattern = "array_join(transform(items, item -> concat_ws(':', item.feature, item.set_id)), ',') AS pattern"

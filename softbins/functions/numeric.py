@@ -45,11 +45,14 @@ def midpoint(low: str, high: str) -> Column:
 
 def progress(value: str, start: str, end: str) -> Column:
     """How far ``value`` lies on the way from ``start`` (0) to ``end`` (1); null if they coincide."""
-    return F.expr(
-        f"""abs(if(abs({end} - {start}) < {_INFINITY},
-                   try_divide({value} - {start}, {end} - {start}),
-                   try_divide({value} / 2 - {start} / 2, {end} / 2 - {start} / 2)))"""
-    )
+    return F.expr(progress_sql(value, start, end))
+
+
+def progress_sql(value: str, start: str, end: str) -> str:
+    """``progress`` as SQL, for use inside a lambda function."""
+    return f"""abs(if(abs({end} - {start}) < {_INFINITY},
+                      try_divide({value} - {start}, {end} - {start}),
+                      try_divide({value} / 2 - {start} / 2, {end} / 2 - {start} / 2)))"""
 
 
 def index_array(indexes: Iterable[int]) -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softbins.functions.entropy import entropy, total_bits
-from softbins.functions.numeric import as_double, midpoint, progress
+from softbins.functions.numeric import as_double, midpoint, progress_sql
 from softbins.operators.grid import Grid
 from softbins.operators.pinned import pin
+from softbins.operators.values import feature_values
 
 # A membership up to this is floating-point residue and gets no row.
 NEGLIGIBLE_MEMBERSHIP = 1e-9
@@ -31,6 +32,28 @@ def memberships(values: DataFrame, sets: Grid, above: float = NEGLIGIBLE_MEMBERS
     return spread.where(F.col("membership") > above)
 
 
+def baskets(rows: DataFrame, sets: Grid, keep: Sequence[str]) -> DataFrame:
+    """``keep, basket`` for each usable row: a list of ``feature, set_id, membership`` of the sets that it is in.
+
+    Sets that are small enough to broadcast are looked up within the row, so nothing is shuffled.
+    """
+    if sets.is_paged or not sets.pages.is_small:
+        values = feature_values(rows.withColumn("row", F.monotonically_increasing_id()), ["row", *keep])
+        basket = F.expr("collect_list(struct(feature, set_id, membership)) AS basket")
+        return memberships(values, sets, above=0.0).groupBy("row", *keep).agg(basket).drop("row")
+
+    steps = ", ".join(str(2**bit) for bit in reversed(range(max(sets.longest, 1).bit_length())))
+    value = "double(features[own.feature])"
+    in_lower, in_upper = _shares(value, "get(own.points, bin - 1)", "get(own.points, bin)")
+    two_sets = f"""aggregate(array({steps}), 0,
+        (bin, step) -> bin + if(get(own.points, bin + step - 1) < {value}, step, 0),
+        bin -> array(struct(own.feature AS feature, bin - 1 AS set_id, {in_lower} AS membership),
+                     struct(own.feature AS feature, bin AS set_id, {in_upper} AS membership)))"""
+    basket = f"filter(flatten(transform(peaks, own -> {two_sets})), entry -> entry.membership > 0) AS basket"
+    peaks = sets.pages.df.agg(F.expr("collect_list(struct(feature, points))")).scalar()
+    return rows.withColumn("peaks", peaks).select(*keep, F.expr(basket))
+
+
 def strongest_sets(values: DataFrame, sets: Grid) -> DataFrame:
     """Replace ``value`` with ``set_id, membership`` of its strongest set; the lower wins a tie."""
     takes_lower = "upper IS NULL OR (value <= middle AND value < upper)"
@@ -150,11 +173,15 @@ def membership_drift(train: DataFrame, new: DataFrame, sets: Grid) -> DataFrame:
 
 def _between_peaks(values: DataFrame, sets: Grid) -> DataFrame:
     """Located values with their memberships ``in_lower`` (set ``bin - 1``) and ``in_upper``."""
-    return sets.locate(values).withColumns(
-        {
-            "in_lower": F.coalesce(progress("value", "upper", "lower"), F.expr("double(upper IS NULL)")),
-            "in_upper": F.coalesce(progress("value", "lower", "upper"), F.expr("double(lower IS NULL)")),
-        }
+    in_lower, in_upper = map(F.expr, _shares("value", "lower", "upper"))
+    return sets.locate(values).withColumns({"in_lower": in_lower, "in_upper": in_upper})
+
+
+def _shares(value: str, lower: str, upper: str) -> tuple[str, str]:
+    """SQL for a value's memberships in the sets that peak below and above it; a missing peak is null."""
+    return (
+        f"coalesce({progress_sql(value, upper, lower)}, double({upper} IS NULL))",
+        f"coalesce({progress_sql(value, lower, upper)}, double({lower} IS NULL))",
     )
 
 
