@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from threading import Lock
 
@@ -30,6 +31,21 @@ def plan_of(df):
     return text.getvalue()
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that receives, when the block ends, how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def assert_rows(df, expected):
     """The DataFrame holds these rows, in any order, up to rounding in computed doubles."""
     found, expected = rows_of(df), sorted(map(tuple, expected), key=_sort_key)

@@ -1,14 +1,20 @@
 """The physical plans have the shape that the library relies on at scale."""
 
 import re
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from softbins import fit
 from softbins.operators import membership, search
 from softbins.operators.contingency import assign_bins, contingency_table
 from softbins.operators.own_bins import cells_and_edges
-from softbins.plans import inputs, profiling, reading
-from tests.comparing import plan_of
+from softbins.plans import fits, inputs, profiling, reading
+from softbins.session import shared_folder
+from tests.comparing import plan_of, rows_of, shuffled_rows
 from tests.conftest import configured, tight_limits
 
 
@@ -48,3 +54,43 @@ def test_groups_are_counted_on_their_own_edges_without_a_join(spark, folder):
 @pytest.mark.parametrize("load", inputs.LOADS)
 def test_the_choice_of_a_load_reaches_the_scan(spark, folder, load):
     assert re.search(r"PushedFilters: \[[^]]*Than\w*\(received_at", plan_of(inputs.delivered_in(spark, folder, load)))
+
+
+def files_in(folder):
+    return {file: file.stat().st_size for file in Path(folder).rglob("part-*")}
+
+
+def write_one_split(spark, n_rows, folder):
+    """Readings whose 12 features have nearly all distinct values, in a single Parquet row group."""
+    generator = np.random.default_rng(0)
+    labels = generator.integers(0, 2, n_rows).astype(float)
+    entries = (labels[:, None] + generator.normal(size=(n_rows, 12))).ravel()
+    features = pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, 12), entries)
+    path = f"{folder}/labeled_points.parquet"
+    pq.write_table(pa.table({"label": labels, "features": features}), path, row_group_size=n_rows, use_dictionary=False)
+    return path
+
+
+def test_the_default_fit_saves_and_shuffles_no_values_of_a_full_sized_split(spark, tmp_path):
+    rows, before = spark.read.parquet(write_one_split(spark, 2_500_000, tmp_path)), files_in(shared_folder(spark))
+    with shuffled_rows(spark) as shuffled:
+        model = fit(rows)
+        saved = sum(size for file, size in files_in(shared_folder(spark)).items() if file not in before)
+    assert all(model.to_dict().values()) and 0 < saved < 2**20 and 0 < sum(shuffled) < 100_000
+
+
+def test_the_fit_by_input_layout_shuffles_edges_and_counts_however_many_rows_there_are(spark, tmp_path):
+    write_one_split(spark, 200_000, tmp_path)
+    with shuffled_rows(spark) as shuffled:
+        assert fits.fit_by_input_layout(spark, str(tmp_path)).dropna().count()
+    assert 0 < sum(shuffled) < 100_000
+
+
+def test_baskets_are_filled_within_the_row_unless_the_sets_are_too_large(spark, folder):
+    points = inputs.labeled_points(spark, folder)
+    in_row = membership.baskets(points, inputs.expert_sets(spark, folder), ["point_id"])
+    with tight_limits(spark):
+        regrouped = membership.baskets(points, inputs.expert_sets(spark, folder), ["point_id"])
+    assert "Exchange hashpartitioning" not in plan_of(in_row) and "Exchange hashpartitioning" in plan_of(regrouped)
+    first, second = (rows_of(found.selectExpr("point_id", "inline(basket)")) for found in (in_row, regrouped))
+    assert first == second != []
