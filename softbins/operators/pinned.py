@@ -22,13 +22,15 @@ _MAX_HOT_KEYS = 100_000
 class Pinned:
     """A table that was computed once and saved in the shared folder, with its measurements.
 
-    After ``reduced_to`` the sizes are upper bounds.
+    After ``reduced_to`` the sizes are upper bounds. ``release`` frees the files of ``pin_as_table``
+    early; call it only once every table that is derived from this one has been saved itself.
     """
 
     df: DataFrame
     n_rows: int
     n_bytes: int
     stats: dict[str, Any]
+    release: Callable[[], object] = lambda: None
 
     @property
     def is_small(self) -> bool:
@@ -73,7 +75,8 @@ def pin_as_table(df: DataFrame, **stats: Column) -> Pinned:
     A checkpoint keeps Spark's size estimate, which multiplies with every join until planning
     stalls on the arithmetic. A written table starts again from its true size.
     """
-    return _measure(df, stage, stats)
+    folder, release = _staging_folder(df.sparkSession)
+    return replace(_measure(df, lambda observed: write_table(observed, folder), stats), release=release)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -81,11 +84,17 @@ def stage(df: DataFrame) -> DataFrame:
 
     Its folder, which this call creates, is removed when the application ends.
     """
-    folder = new_folder(df.sparkSession, "stage")
-    staged = write_table(df, folder)
-    file_system, path = resolve(df.sparkSession, folder)
+    folder, _ = _staging_folder(df.sparkSession)
+    return write_table(df, folder)
+
+
+def _staging_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    """A new folder that goes when the application ends, and a function that removes it sooner."""
+    folder = new_folder(spark, "stage")
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return staged
+    return f"{folder}/rows", lambda: file_system.delete(path, True)
 
 
 def _measure(df: DataFrame, save: Callable[[DataFrame], DataFrame], stats: dict[str, Column]) -> Pinned:
