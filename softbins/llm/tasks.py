@@ -89,12 +89,21 @@ def map_partitions(
 def sum_partitions(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum over all slabs of an array of fixed shape. Spark adds up the partitions' sums."""
+    """The sum over all slabs of an array of fixed shape."""
+    return fill_partitions(rows, lambda batch, total: np.add(total, kernel(batch), out=total), shape)
+
+
+def fill_partitions(
+    rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], object], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Let each partition ``add`` its slabs into an array of fixed shape. Spark adds up those arrays."""
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(kernel, batches), np.zeros(shape)).ravel()
+        total = np.zeros(shape)
+        for batch in batches:
+            add(batch, total)
         cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
+        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
     partial = map_partitions(rows, partition_sum, "cell bigint, value double")
     sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()

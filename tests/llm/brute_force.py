@@ -2,6 +2,8 @@
 
 import math
 import re
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -29,8 +31,12 @@ def smallest_ids(ids, is_linked):
     return [smallest.get(root) for root in first]
 
 
+def lower_ascii(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def simhash(text, shingle_words=3):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
     hashes = [xxhash.xxh64(" ".join(words[i : i + shingle_words]).encode(), seed=42).intdigest() for i in starts]
     return sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > len(hashes))
@@ -83,3 +89,71 @@ def embedding_groups(rows, threshold=0.9):
     ids = [vec_id for vec_id, _ in rows]
     groups = zip(ids, is_linked.sum(axis=1).tolist(), smallest_ids(ids, is_linked))
     return [(vec_id, n_links, first, vec_id == first) for vec_id, n_links, first in groups]
+
+
+def phrase_counts(rows, max_words):
+    """By language and tuple of words, for rows ``text, lang``. The empty tuple counts all words."""
+    counts = Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for start in range(len(words)):
+                stops = range(start, min(start + max_words, len(words)) + 1)
+                counts.update(("und" if lang is None else lang, words[start:stop]) for stop in stops)
+    return counts
+
+
+def collocations(rows, max_words=5, min_count=100, absorb_percent=100, top=2000):
+    counts, absorbed, ranking = phrase_counts(rows, max_words), set(), defaultdict(list)
+    candidates = {key: a for key, a in counts.items() if len(key[1]) >= 2 and a >= min_count}
+    for (lang, words), a in candidates.items():
+        parts = {words[start:stop] for stop in range(len(words) + 1) for start in range(stop)} - {words}
+        absorbed |= {(lang, part) for part in parts if 100 * a >= absorb_percent * counts[lang, part]}
+    for lang, words in candidates.keys() - absorbed:
+        a, n = counts[lang, words], counts[lang, ()]
+        sides = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        score, _, left, right = min((1000 * a * n // math.prod(pair), k, *pair) for k, pair in enumerate(sides))
+        ranking[lang].append((" ".join(words), a, left, right, n, score))
+    return [
+        (lang, rank, *row)
+        for lang, own in ranking.items()
+        for rank, row in enumerate(sorted(own, key=lambda row: (-row[5], -row[1], row[0].encode()))[:top], 1)
+    ]
+
+
+def naive_bayes(rows, texts, max_order, n_buckets, smoothing):
+    """The likeliest language of each text and its posterior, as long as no two n-grams share a bucket."""
+
+    def n_grams(text):
+        letters = "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in (text or "").lower())
+        spelled = f" {' '.join(letters.split())} " if letters.strip() else ""
+        return [spelled[at : at + n] for n in range(1, max_order + 1) for at in range(len(spelled) - n + 1)]
+
+    sizes, results = Counter(lang for _, lang in rows if lang is not None), []
+    counts = {lang: Counter(gram for text, own in rows if own == lang for gram in n_grams(text)) for lang in sizes}
+    for text in texts:
+        logs = {
+            lang: math.log(sizes[lang])
+            + sum(math.log((own[gram] + smoothing) / (own.total() + smoothing * n_buckets)) for gram in n_grams(text))
+            for lang, own in sorted(counts.items())
+            if own
+        }
+        best = max(logs, key=logs.get)
+        results.append((best, 1 / sum(math.exp(log - logs[best]) for log in logs.values())))
+    return results
+
+
+def spelling_variants(words, min_length=7, min_count=2, min_ratio=10):
+    """``word, form, root, n, n_near, form_n``, by trying every edit of every word."""
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        edits = (word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for cut in (0, 1) for new in letters)
+        near[word] = set(filter(counts.__contains__, edits)) - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best is not None and counts[best] >= min_ratio * n else None
+
+    def root(word):
+        return word if forms[word] is None else root(forms[word])
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]

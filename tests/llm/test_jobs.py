@@ -131,6 +131,21 @@ def test_group_similar_texts(spark, folder, texts):
     assert_rows(jobs.group_similar_texts(spark, folder).drop("group_size"), expected)
 
 
+def test_mine_collocations(spark, folder):
+    assert_matches_sql(jobs.mine_collocations(spark, folder), jobs_sql.COLLOCATIONS, folder)
+
+
+def test_identify_languages(spark, folder, tmp_path):
+    truth, found = dict(stored(folder, "documents", "doc_id", "lang")), rows_of(jobs.identify_languages(spark, folder))
+    assert [row[:2] for row in found] == [(n, zlib.crc32(str(n).encode()) % 4 == 2) for n in truth]
+    outcomes = [lang == truth[n] for n, held_out, lang, _ in found if held_out]
+    assert sum(outcomes) >= 0.98 * len(outcomes)
+
+    relabelled = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
+    jobs.read(spark, folder, "documents").withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(jobs.identify_languages(spark, str(tmp_path)), found)
+
+
 @pytest.mark.parametrize("job", [jobs.store_token_ids, jobs.shard_documents])
 def test_a_job_that_writes_files_can_run_again_in_the_same_folder(spark, data_root, tmp_path, job):
     first, second = (job(spark, str(data_root / "sf0.001"), str(tmp_path)) for _ in range(2))
