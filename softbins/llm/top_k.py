@@ -1,25 +1,31 @@
 """Exact top-k inner-product search that skips most products (after LEMP and FEXIPRO).
 
-Candidates are sorted by descending length and cut into bands. The first band gives each query a
-score to beat, and the query then visits only those bands that are long enough to beat it. Within
-a band, vectors are rotated onto their singular vectors, so that a sum over the leading coordinates
-plus the Cauchy-Schwarz bound on the others rules out most pairs. Bounds allow for rounding and
-only ever discard; every reported score is an exact integer product.
+Candidates are sorted once by descending length, and then stay where they lie. Queries are broadcast
+in blocks of bounded size and meet them band by band. Each band is many times as large as the one
+before, which has given every query a score to beat, so a band yields few hits however large it is.
+A query stops at the first candidates that are too short to beat its score.
+
+Vectors are rotated onto the candidates' singular vectors, so that a sum over the leading coordinates
+plus the Cauchy-Schwarz bound on the others rules out most pairs. Bounds allow for rounding and only
+ever discard; every reported score is an exact integer product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from softbins.llm.ordering import in_blocks
-from softbins.llm.tasks import meet, sum_partitions
+from softbins.llm.ordering import PLACE, close_gaps, in_blocks, with_places
+from softbins.llm.tasks import map_partitions, sum_partitions
 from softbins.llm.vectors import is_usable, matrix
-from softbins.operators.pinned import pin, pin_as_table, stage
+from softbins.operators.pinned import Pinned, pin_as_table
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _MAX_SCORE = 2**63 - 1
@@ -27,7 +33,11 @@ _MAX_SCORE = 2**63 - 1
 _SLACK = 1e-9
 # The leading coordinates are as many as hold this share of the candidates' squared length.
 _HEAD_ENERGY = 0.8
-_MAX_CHUNK = 512
+_BAND_GROWTH = 16
+# A block of queries holds no more numbers than this, which are 32 MiB, and neither do its best hits.
+_MAX_BLOCK_VALUES = 2**22
+# A task multiplies this many queries by at most this many candidates at a time.
+_QUERY_CHUNK, _MAX_CHUNK = 2048, 512
 _MAX_GATHERED_VALUES = 2**21
 
 
@@ -40,7 +50,7 @@ def top_inner_products(
     exclude_self: bool = True,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 2048,
+    block_rows: int = 65536,
     band_rows: int = 16384,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best candidates, ties to the smaller id.
@@ -52,95 +62,153 @@ def top_inner_products(
 
     Args:
         exclude_self: Whether to pass over candidates with the query's id.
-        block_rows: The queries that one task holds at a time.
-        band_rows: The candidates that one task holds at a time.
+        block_rows: The most queries in one broadcast; fewer if they would exceed 32 MiB.
+        band_rows: The candidates of the first band.
     """
     if min(k, block_rows, band_rows) < 1:
         raise ValueError("k, block_rows and band_rows must be positive")
     offered = _integer_vectors(candidates, vec_id, vector, scale).withColumn("length", _length())
-    banded = in_blocks(offered, "band", band_rows, F.desc("length"), "id")
-    bands = pin(
-        banded.groupBy("band").agg(F.max("length").alias("longest"), F.max(F.size("vector")).alias("width")),
-        width=F.max("width"),
-    )
+    stored = pin_as_table(with_places(offered, F.desc("length"), "id"), width=F.max(F.size("vector")))
+    width, spark = stored.stats["width"] or 1, candidates.sparkSession
     by_id = _integer_vectors(queries, vec_id, vector, scale).groupBy("id")
-    asked = pin_as_table(by_id.agg(F.min("vector").alias("vector")))
-    if not bands.n_rows or not asked.n_rows:
-        return _best(candidates.sparkSession.createDataFrame([], _HITS), k)
+    asked = pin_as_table(by_id.agg(F.slice(F.min("vector"), 1, width).alias("vector")))
+    nothing = _best(spark.createDataFrame([], _HITS), k)
+    if not stored.n_rows or not asked.n_rows:
+        return nothing
 
-    width = max(bands.stats["width"], 1)
-    scan = _BandScan(k, exclude_self, *_rotation(banded.select("vector"), width))
-    probes = asked.df.withColumn("vector", F.slice("vector", 1, width))
+    scan, bands = _BandScan(k, exclude_self, *_rotation(stored.df.select("vector"), width)), _bands(stored, band_rows)
+    blocks = _blocks(asked, max(min(block_rows, _MAX_BLOCK_VALUES // max(width, 3 * k)), 1))
+    files = [file for block in blocks for file in _answer(block, bands, scan).inputFiles()]
+    stored.release()
+    return spark.read.schema(nothing.schema).parquet(*files)
 
-    def visit(blocks: DataFrame, cells: DataFrame) -> DataFrame:
-        plan = pin(cells)
-        sent = plan.attach(blocks.select("block", "id", "vector", "bar"), ["block"], skewed=False)
-        held = plan.attach(banded.select("band", "id", "vector"), ["band"], skewed=False)
-        return meet(sent, held, ["block", "band"], scan, _HITS)
 
+class _Band(NamedTuple):
+    rows: DataFrame
+    longest: float
+
+
+class _Prepared(NamedTuple):
+    """Vectors, with short ones whose inner products are ``bounds`` on the true ones from above."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    bounds: np.ndarray
+    lengths: np.ndarray
+
+    def at(self, rows: slice | np.ndarray) -> _Prepared:
+        return _Prepared(*(column[rows] for column in self))
+
+
+def _bands(stored: Pinned, band_rows: int) -> list[_Band]:
+    """A band is a range of written places, so its filter reaches the scan."""
+    firsts = [0]
+    while (following := firsts[-1] * _BAND_GROWTH + band_rows) < stored.n_rows:
+        firsts.append(following)
+    numbered = close_gaps(stored.df.select(PLACE, F.col(PLACE).alias("start"), "length"), "position")
+    heads = sorted(numbered.where(F.col("position").isin(firsts)).select("start", "length").collect())
+    ends = (head.start - 1 for head in heads[1:])
+    return [
+        _Band(stored.df.where(F.col(PLACE).between(head.start, end)).select("id", "vector"), head.length)
+        for head, end in zip_longest(heads, ends, fillvalue=_MAX_SCORE)
+    ]
+
+
+def _blocks(asked: Pinned, block_rows: int) -> Iterator[pa.Table]:
     n_blocks = -(-asked.n_rows // block_rows)
-    hashed = probes.withColumns({"block": F.pmod(F.xxhash64("id"), n_blocks), "bar": F.lit(-np.inf)})
-    first = _best(visit(hashed, queries.sparkSession.range(n_blocks).selectExpr("id AS block", "0L AS band")), k)
-    if bands.n_rows == 1:
-        return first
-
-    first = stage(first)
-    bars = first.where(F.col("rank") == k).selectExpr("query_id AS id", "double(score) AS bar")
-    barred = probes.join(bars, "id", "left").fillna(-np.inf, "bar")
-    needs = barred.withColumn("need", F.coalesce(F.try_divide("bar", _length()), F.lit(0.0)))
-    blocks = in_blocks(needs, "block", block_rows, "need", "id")
-    cells = (
-        blocks.groupBy("block")
-        .agg(F.min("need").alias("need"))
-        .withColumn("band", F.expr(f"explode(sequence(1L, {bands.n_rows - 1}L))"))
-        .join(bands.df, "band")
-        .where(F.col("longest") * (1 + _SLACK) >= F.col("need"))
-    )
-    return _best(first.drop("rank").unionByName(visit(blocks, cells.select("block", "band"))), k)
+    numbered = asked.df.withColumn("block", F.lit(0))
+    if n_blocks > 1:
+        numbered = in_blocks(asked.df, "block", block_rows, "id")
+    for block in range(n_blocks):
+        yield numbered.where(F.col("block") == block).select("id", "vector").toArrow().sort_by("id")
+
+
+def _answer(block: pa.Table, bands: list[_Band], scan: _BandScan) -> DataFrame:
+    """The written ranking of one block. Only each partition's best hits above the bars are shuffled."""
+    shared = bands[0].rows.sparkSession.sparkContext.broadcast(block)
+    ids, _, _, lengths = scan.prepare(block)
+
+    def hits(band: _Band, bars: np.ndarray) -> DataFrame:
+        return map_partitions(band.rows, lambda batches: scan(shared.value, bars, batches), _HITS)
+
+    bars = np.full(len(block), -np.inf)
+    best = pin_as_table(_best(hits(bands[0], bars), scan.k))
+    for band in bands[1:]:
+        last = best.df.where(F.col("rank") == scan.k).select("query_id", "score").toArrow()
+        bars[np.searchsorted(ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
+        if (lengths * band.longest * (1 + _SLACK) < bars).all():
+            break
+        earlier, best = best, pin_as_table(_best(best.df.drop("rank").unionByName(hits(band, bars)), scan.k))
+        earlier.release()
+    shared.destroy()
+    return best.df
 
 
 @dataclass(frozen=True)
 class _BandScan:
-    """The best ``k`` of one band for each query of one block, leaving out scores below its ``bar``."""
+    """The best ``k`` of one partition for each query of a block, leaving out scores below its bar."""
 
     k: int
     exclude_self: bool
     rotation: np.ndarray
     n_leading: int
 
-    def __call__(self, block: pa.Table, band: pa.Table) -> pa.Table:
-        query_ids, queries, query_bounds, query_lengths = self._prepare(block)
-        ids, vectors, bounds, lengths = self._prepare(band)
-        bar = block["bar"].to_numpy().copy()
-        by_length = np.lexsort((ids, -lengths))
-        best = np.empty((3, 0), np.int64)
-        start, size = 0, min(2 * self.k, _MAX_CHUNK)
-        while start < len(ids):
-            chunk = by_length[start : start + size]
-            start, size = start + size, min(2 * size, _MAX_CHUNK)
-            live = np.flatnonzero(query_lengths * lengths[chunk[0]] * (1 + _SLACK) >= bar)
-            if not len(live):
-                break
-            row, column = np.nonzero(query_bounds[live] @ bounds[chunk].T >= bar[live, None])
-            query, hit = live[row], chunk[column]
-            if self.exclude_self:
-                query, hit = np.compress(query_ids[query] != ids[hit], [query, hit], axis=1)
-            scores = _exact_products(queries, query, vectors, hit)
-            best = np.hstack([best, np.compress(scores >= bar[query], [query, ids[hit], scores], axis=1)])
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-            rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
-            bar[best[0, rank == self.k]] = best[2, rank == self.k]
-            best = best[:, rank <= self.k]
-        return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1].copy(), "score": best[2].copy()})
-
-    def _prepare(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, vectors, short vectors whose inner products bound the true ones from above, and lengths."""
+    def __call__(self, block: pa.Table, bars: np.ndarray, band: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        races, size = [], min(2 * self.k, _MAX_CHUNK)
+        for batch in band:
+            races = races or [
+                _Race(self, self.prepare(block.slice(at, _QUERY_CHUNK)), bars[at : at + _QUERY_CHUNK].copy())
+                for at in range(0, len(block), _QUERY_CHUNK)
+            ]
+            candidates, start, running = self.prepare(batch), 0, races
+            by_length = np.lexsort((candidates.ids, -candidates.lengths))
+            while running and start < len(batch):
+                chunk = candidates.at(by_length[start : start + size])
+                running = [race for race in running if race.meet(chunk)]
+                start, size = start + size, min(2 * size, _MAX_CHUNK)
+        return (race.result() for race in races)
+
+    def prepare(self, rows: pa.Table | pa.RecordBatch) -> _Prepared:
         vectors = matrix(rows["vector"], len(self.rotation), np.int64)
         rotated = vectors @ self.rotation
         lengths = np.linalg.norm(rotated, axis=1)
         residuals = np.linalg.norm(rotated[:, self.n_leading :], axis=1)
         bounds = np.column_stack([rotated[:, : self.n_leading], residuals, lengths * np.sqrt(_SLACK)])
-        return rows["id"].to_numpy(), vectors, bounds, lengths
+        return _Prepared(rows["id"].to_numpy(), vectors, bounds, lengths)
+
+
+class _Race:
+    """Some queries' best hits so far, as columns of a query's index, a candidate's id and their score."""
+
+    def __init__(self, scan: _BandScan, queries: _Prepared, bars: np.ndarray) -> None:
+        self.scan, self.queries, self.bars = scan, queries, bars
+        self.hits, self.n_unranked = [np.empty((3, 0), np.int64)], 0
+
+    def meet(self, chunk: _Prepared) -> bool:
+        """Score candidates of descending length, and tell whether any was long enough to matter."""
+        live = np.flatnonzero(self.queries.lengths * chunk.lengths[0] * (1 + _SLACK) >= self.bars)
+        row, hit = np.nonzero(self.queries.bounds[live] @ chunk.bounds.T >= self.bars[live, None])
+        query = live[row]
+        if self.scan.exclude_self:
+            query, hit = np.compress(self.queries.ids[query] != chunk.ids[hit], [query, hit], axis=1)
+        scores = _exact_products(self.queries.vectors, query, chunk.vectors, hit)
+        self.hits.append(np.compress(scores >= self.bars[query], [query, chunk.ids[hit], scores], axis=1))
+        self.n_unranked += self.hits[-1].shape[1]
+        if self.n_unranked >= len(self.bars):
+            self._rank()
+        return len(live) > 0
+
+    def result(self) -> pa.RecordBatch:
+        query, vec_id, score = np.ascontiguousarray(self._rank())
+        return pa.record_batch({"query_id": self.queries.ids[query], "vec_id": vec_id, "score": score})
+
+    def _rank(self) -> np.ndarray:
+        best = np.hstack(self.hits)
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
+        self.bars[best[0, rank == self.scan.k]] = best[2, rank == self.scan.k]
+        self.hits, self.n_unranked = [best[:, rank <= self.scan.k]], 0
+        return self.hits[0]
 
 
 def _exact_products(left: np.ndarray, of_left: np.ndarray, right: np.ndarray, of_right: np.ndarray) -> np.ndarray:

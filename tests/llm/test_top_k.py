@@ -6,7 +6,7 @@ import pytest
 
 from softbins.llm import top_k
 from softbins.llm.top_k import top_inner_products
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffled_rows
 from tests.llm import brute_force
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, frame, with_clashing_columns
 
@@ -48,11 +48,31 @@ def test_scores_are_exact_beyond_doubles_and_saturate_beyond_64_bits(spark):
 def test_most_products_are_never_computed(monkeypatch):
     vectors, computed, exact = np.floor(1024 * skewed_vectors(5000)).astype(np.int64), [], top_k._exact_products
     monkeypatch.setattr(top_k, "_exact_products", lambda *pairs: computed.append(len(pairs[1])) or exact(*pairs))
-    rows = pa.table({"id": range(5000), "vector": list(vectors), "bar": [-np.inf] * 5000})
-    hits = top_k._BandScan(10, True, np.linalg.svd(vectors.T @ vectors)[0], 3)(rows[:50], rows)
+    rows = pa.table({"id": range(5000), "vector": list(vectors)})
+    scan = top_k._BandScan(10, True, np.linalg.svd(vectors.T @ vectors)[0], 3)
+    [hits] = scan(rows[:50], np.full(50, -np.inf), rows.to_batches())
     assert len(hits) == 500 and sum(computed) < 0.03 * 50 * 5000
 
 
+def test_a_task_ranks_many_queries_over_batches_in_any_order(monkeypatch):
+    monkeypatch.setattr(top_k, "_QUERY_CHUNK", 7)
+    vectors = np.floor(1024 * skewed_vectors(300)).astype(np.int64)
+    rows, plain = pa.table({"id": range(300), "vector": list(vectors)}), list(enumerate((vectors / 1024).tolist()))
+    hits = top_k._BandScan(4, True, np.eye(12), 5)(rows[:30], np.full(30, -np.inf), rows.to_batches(45))
+    expected = sorted(brute_force.top_inner_products(plain[:30], plain, 4))
+    found = [tuple(hit.values()) for batch in hits for hit in batch.to_pylist()]
+    assert found == [(query, n, score) for query, _, n, score in expected]
+
+
+@pytest.mark.parametrize("block_rows", [6, 1])
+def test_candidates_of_equal_length_are_shuffled_once_however_many_blocks_there_are(spark, block_rows):
+    vectors = np.random.default_rng(2).normal(size=(8000, 8))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    with shuffled_rows(spark) as shuffled:
+        check(spark, rows[:6], rows, 3, block_rows=block_rows, band_rows=1000)
+    assert 8000 <= sum(shuffled) < 8500
+
+
 @pytest.mark.parametrize("queries, candidates", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])])])
 def test_nothing_to_rank(spark, queries, candidates):
     check(spark, queries, candidates, 10)
