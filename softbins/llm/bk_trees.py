@@ -3,9 +3,11 @@
 A node's children are keyed by their distance to it. By the triangle inequality, a search at
 distance ``d`` from a node need only follow the edges ``d - radius`` to ``d + radius``.
 
-Searching every tree for every fingerprint would be quadratic. So the bits are cut into blocks, of
-which two linked fingerprints differ in at most ``radius``, and there is a shard for each value of
-each choice of the remaining blocks. A fingerprint searches only the shards that it belongs to.
+A search still visits a few percent of a large tree, so searching every tree for every fingerprint
+would be nearly quadratic. Instead some bits are set aside in blocks, of which two linked
+fingerprints differ in at most ``radius``, and there is a shard for each value of each choice of the
+remaining blocks. Only as many bits are used as keep a shard near the size of one good tree. A
+fingerprint searches the trees of the shards that it belongs to.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,30 +33,41 @@ BITS = 64
 # A node's edge is stored as one number: its parent's index times this, plus its distance to the parent.
 _FAN_OUT = BITS + 1
 _LINKS = "a bigint, b bigint"
-_MAX_MEAN_SHARD = 64
+_SHARD_SIZE = 1024
 _MAX_OPEN_PAIRS = 2**21
 
 
-def hamming_links(fingerprints: Pinned, radius: int, tree_size: int = 2048) -> DataFrame:
+def hamming_links(
+    fingerprints: Pinned,
+    radius: int,
+    tree_size: int = 8192,
+    shard_size: int = _SHARD_SIZE,
+    visited: Accumulator | None = None,
+) -> DataFrame:
     """Links ``a, b`` with the same components as all pairs of distinct ``fingerprint`` within the radius.
 
-    A shard with more than ``tree_size`` members is divided among several trees. Every tree is
-    searched for its own members where it lies. The trees of divided shards are also broadcast to
-    the shard's other members, or joined to them if they exceed the broadcast limit.
+    Shards have at most ``shard_size`` members on average, and one with more than ``tree_size`` is
+    divided among several trees. Every tree is searched for its own members where it lies. The
+    trees of divided shards are also broadcast to the shard's other members, or joined to them if
+    they exceed the broadcast limit. The nodes that the searches visit are added to ``visited``.
     """
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in shard_masks(fingerprints.n_rows, radius)))
+    masks = F.array(*(F.lit(mask).cast("bigint") for mask in shard_masks(fingerprints.n_rows, radius, shard_size)))
     members = fingerprints.df.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "xxhash64(mask, fingerprint & mask) AS shard", "fingerprint"
     )
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
     divided = pin(sizes.where("n_trees > 1"))
+    # A search takes long for its bytes, so the trees are dealt over all tasks.
+    n_tasks = max_tasks(members.sparkSession)
     groups = (
         divided.attach(members, ["shard"], "left")
-        .groupBy("shard", "n_trees", F.expr("pmod(xxhash64(fingerprint), coalesce(n_trees, 1))").alias("tree"))
+        .withColumn("tree", F.expr("pmod(xxhash64(fingerprint), coalesce(n_trees, 1))"))
+        .repartition(n_tasks, "shard", "tree")
+        .groupBy("shard", "n_trees", "tree")
         .agg(F.collect_set("fingerprint").alias("nodes"))
     )
     several = groups.where("size(nodes) > 1").select("nodes")
-    at_home = map_partitions(several, partial(_search_own_trees, radius), _LINKS)
+    at_home = map_partitions(several, partial(_search_own_trees, radius, visited), _LINKS)
     if not divided.n_rows:
         return at_home
 
@@ -61,23 +76,25 @@ def hamming_links(fingerprints: Pinned, radius: int, tree_size: int = 2048) -> D
     visitors = (
         trees.df.where("tree > 0")
         .selectExpr("shard", "tree AS home", "nodes AS probes", "explode(sequence(0, tree - 1)) AS tree")
-        .repartition(max_tasks(members.sparkSession), "shard", "home", "tree")
+        .repartition(n_tasks, "shard", "home", "tree")
     )
     visits = trees.attach(visitors, ["shard", "tree"], skewed=False).select("probes", "nodes", "edges")
-    return at_home.unionByName(map_partitions(visits, partial(_search, radius), _LINKS))
+    return at_home.unionByName(map_partitions(visits, partial(_search, radius, visited), _LINKS))
 
 
-def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
+def shard_masks(n_fingerprints: int, radius: int, shard_size: int = _SHARD_SIZE) -> list[int]:
     """Signed bit masks such that two fingerprints within the radius agree under at least one.
 
-    A larger corpus gets more and wider masks, which keeps its shards small and loses no link.
+    A larger corpus gets wider and then more masks, which keeps its shards' size and loses no link.
     """
     if not 0 <= radius <= BITS // 4:
         raise ValueError(f"the radius must be from 0 to {BITS // 4}, not {radius}")
-    n_kept = 1
-    while n_kept < 3 and n_fingerprints > _MAX_MEAN_SHARD << (BITS * n_kept // (radius + n_kept)):
-        n_kept += 1
-    blocks = [sum(1 << int(bit) for bit in block) for block in np.array_split(np.arange(BITS), radius + n_kept)]
+    if n_fingerprints <= (radius + 1) * shard_size:
+        return [0]
+    n_bits = ceil(log2(n_fingerprints / shard_size))
+    n_kept = next((n for n in (1, 2) if n * (BITS // (radius + n)) >= n_bits), 3)
+    width = min(ceil(n_bits / n_kept), BITS // (radius + n_kept))
+    blocks = [(2**width - 1) << (width * block) for block in range(radius + n_kept)]
     return np.array([sum(kept) for kept in combinations(blocks, n_kept)], np.uint64).view(np.int64).tolist()
 
 
@@ -99,8 +116,8 @@ def grow_forest(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def search_forest(
     values: np.ndarray, edges: np.ndarray, sizes: np.ndarray, probes: np.ndarray, tree: np.ndarray, radius: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of pairs of a probe and a value of that probe's ``tree`` within the radius."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Batches of pairs of a probe and a value of that probe's ``tree`` within the radius, and the nodes visited."""
     roots = np.cumsum(sizes) - sizes
     keyed = np.where(edges < 0, -1, edges + np.repeat(roots, sizes) * _FAN_OUT)
     children = np.argsort(keyed)
@@ -110,7 +127,7 @@ def search_forest(
         probe, node = probes[chosen], roots[tree[chosen]]
         while len(probe):
             distance = _distance(probe, values[node])
-            yield probe[distance <= radius], values[node[distance <= radius]]
+            yield probe[distance <= radius], values[node[distance <= radius]], len(node)
             first = np.searchsorted(keys, node * _FAN_OUT + np.maximum(distance - radius, 0))
             stop = np.searchsorted(keys, node * _FAN_OUT + np.minimum(distance + radius, BITS), "right")
             probe, node = np.repeat(probe, stop - first), children[ranges(first, stop - first)]
@@ -130,16 +147,20 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("edges", list_array(grow_forest(values, sizes), sizes))
 
 
-def _search_own_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _search(radius, (batch.append_column("probes", batch["nodes"]) for batch in _plant(batches)))
+def _search_own_trees(
+    radius: int, visited: Accumulator | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return _search(radius, visited, (batch.append_column("probes", batch["nodes"]) for batch in _plant(batches)))
 
 
-def _search(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(radius: int, visited: Accumulator | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs that are found never leave the task, only stars that connect the same fingerprints."""
     for batch in batches:
         (values, sizes), (edges, _), (probes, n_probes) = (_unnest(batch[c]) for c in ("nodes", "edges", "probes"))
         tree = np.repeat(np.arange(len(batch)), n_probes)
         a = b = np.empty(0, np.int64)
-        for probe, value in search_forest(values, edges, sizes, probes, tree, radius):
+        for probe, value, n_visited in search_forest(values, edges, sizes, probes, tree, radius):
             a, b = spanning_stars(np.concatenate([a, probe]), np.concatenate([b, value]))
+            if visited is not None:
+                visited.add(n_visited)
         yield pa.record_batch({"a": a, "b": b})
