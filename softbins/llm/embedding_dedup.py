@@ -2,7 +2,7 @@
 
 Equal vectors are folded into one. NN-descent then finds the links among the distinct ones, and
 where links or near misses fill a vector's list, its whole group and the vectors at its rim are
-counted exactly instead.
+counted exactly instead. So are all vectors if the search can't reach the required recall.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ def embedding_groups(
     """Per row: ``vec_id, n_links, component_id, kept, audited_recall``.
 
     Two rows link only if their cosine, in double precision, is at least the threshold. Links can
-    be missed, and ``audited_recall`` tells how rarely for the distinct vectors outside crowds; it is
-    null if none of those has a link. ``component_id`` is the smallest id that links reach, and the
-    rows with that id are ``kept``.
+    be missed, and ``audited_recall`` tells how rarely for the distinct vectors outside crowds. It
+    is never below the settings' ``required_recall``, and null if there are no such vectors to
+    search. ``component_id`` is the smallest id that links reach, and the rows with that id are ``kept``.
 
     A null, empty or zero vector, or one with a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Repeated rows each get their row and link with each
@@ -46,7 +46,7 @@ def embedding_groups(
     )
     nodes = pin_as_table(distinct.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("vector")))
     if nodes.n_rows > 1:
-        links, recall = Descent(nodes.df, nodes.stats["width"], threshold, settings or DescentSettings()).run()
+        links, recall = Descent(nodes, nodes.stats["width"], threshold, settings or DescentSettings()).run()
     else:
         links, recall = rows.sparkSession.createDataFrame([], "node bigint, other bigint, is_crowded boolean"), None
 

@@ -5,37 +5,35 @@ those that list its owner are compared with each other, and every vector keeps i
 that is full of links, that is of cosines at the threshold or above, doubles in length.
 
 A vector travels to every tree and group as a sketch of one byte a component. The sketches' measured
-error proves most links; only pairs close to the threshold are compared again in double precision.
+error decides most pairs either way, and all others are compared again in double precision.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from softbins.llm.neighbour_lists import LISTS, NO_BAR, OFFERS, ListRules
 from softbins.llm.ordering import sort_into_parts
-from softbins.llm.tasks import list_array, map_column, map_partitions, sum_partitions
+from softbins.llm.recall_audit import Audit
+from softbins.llm.tasks import list_array, map_column, map_partitions
 from softbins.llm.vectors import directions, sketch, sketched_directions
 from softbins.operators.pinned import Pinned, pin, pin_as_table, stage
 
 log = logging.getLogger(__name__)
 
-_EDGES = "node bigint, other bigint, cosine float"
-# The bar of a list that has room lies below every cosine.
-_NO_BAR = -2.0
-_CODE_BITS = 48
-_LEAF_SLAB_BYTES = 2**22
-# Sketches that fall this far short of the threshold may still be a link. At any width, that is over
-# three standard deviations of what rounding to bytes does to a cosine.
-_SKETCH_MARGIN = 0.01
+_CODE_BITS = 32
+_LEAF_SLAB_BYTES = 2**23
+# The trees of a forest together offer a vector this many times as much as its list holds.
+_OFFERS_PER_PLACE = 3
 
 
 @dataclass(frozen=True)
@@ -48,29 +46,31 @@ class DescentSettings:
         n_trees: The trees of one forest.
         leaf_rows: The vectors of a leaf, which are all compared.
         n_wide_rounds: The first rounds follow every new neighbour; later ones only new links.
-        audit_rows: About this many vectors at a time have their links checked by brute force against all.
+        audit_rows: This many vectors have their links counted by brute force, in one pass.
+        audit_linked: If fewer of them have links, this many get a planted near copy that must be found.
         min_recall: Below this, another forest is planted and the descent resumed.
-        max_forests: After this many the search ends with a warning and the recall that it reached.
-        audit_linked: The audit goes on until it has checked this many vectors that have links, or every vector.
+        max_forests: After this many the search ends.
+        required_recall: If it ends below this, all vectors count as crowded, which makes the result exact.
     """
 
     n_neighbours: int = 8
     max_neighbours: int = 64
-    n_trees: int = 10
-    leaf_rows: int = 512
+    n_trees: int = 6
+    leaf_rows: int = 2048
     n_wide_rounds: int = 1
     audit_rows: int = 2000
+    audit_linked: int = 200
     min_recall: float = 0.98
     max_forests: int = 8
+    required_recall: float = 0.9
     seed: int = 0
-    audit_linked: int = 200
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The search among ``nodes``: distinct non-zero ``vector`` values of at most ``width``, numbered ``node``."""
+    """The search among ``nodes``: distinct non-zero ``vector`` values of at most ``width``, with ``node >= 0``."""
 
-    nodes: DataFrame
+    nodes: Pinned
     width: int
     threshold: float
     settings: DescentSettings
@@ -78,32 +78,40 @@ class Descent:
     def run(self) -> tuple[DataFrame, float | None]:
         """The links ``node, other, is_crowded`` on every list, and their audited recall.
 
-        Each of the ``crowded_nodes`` also has a crowded link with itself, since its list may hold no other.
+        Each crowded node also has a crowded link with itself, since its list may hold no other. Its
+        links must be counted exactly, and the recall assumes that they are.
         """
         graph = None
         for forest in range(self.settings.max_forests):
             graph = self.descend(self.merge(graph, self.leaf_neighbours(forest)))
             links, crowded = self.links(graph), self.crowded_nodes(graph)
-            recall = self.audit(links, crowded)
+            recall = self.audit.recall(links, _edges(graph), crowded)
             if recall is None or recall >= self.settings.min_recall:
                 break
-        else:
-            log.warning("the neighbour search ended with a recall of only %.3f", recall)
+        if recall is not None and recall < self.settings.required_recall:
+            log.warning("the neighbour search reached a recall of only %.3f and is completed exactly", recall)
+            crowded, recall = self.nodes.df, 1.0
         return links.unionByName(crowded.selectExpr("node", "node AS other", "true AS is_crowded")), recall
 
+    @cached_property
+    def audit(self) -> Audit:
+        """The truth about a sample, found once for all forests."""
+        sizes = self.settings.audit_rows, self.settings.audit_linked, self.settings.max_neighbours
+        return Audit.of(self.nodes, self.width, self.threshold, *sizes, self.settings.seed)
+
     @cached_property
     def sketches(self) -> Pinned:
-        """``node, sketch, error``, with the largest ``error`` among the statistics."""
-        width = self.width
-        sketched = map_column("vector", lambda vectors: sketch(vectors, width), "struct<sketch: binary, error: double>")
-        return pin_as_table(self.nodes.select("node", sketched.alias("s")).select("node", "s.*"), error=F.max("error"))
+        """``node, sketch, error`` of the nodes and the audit's copies, with the largest ``error`` as a statistic."""
+        width, vectors = self.width, self.nodes.df.select("node", "vector").unionByName(self.audit.copies)
+        sketched = map_column("vector", lambda column: sketch(column, width), "struct<sketch: binary, error: double>")
+        return pin_as_table(vectors.select("node", sketched.alias("s")).select("node", "s.*"), error=F.max("error"))
 
     def descend(self, graph: Pinned) -> Pinned:
         """Refine the lists until a round brings no new link to one that can still grow."""
         for _ in range(self.settings.n_wide_rounds):
-            graph = self.merge(graph, self.neighbours_of_neighbours(graph.df, "is_new"))
-        while graph.stats["n_new_links"]:
-            graph = self.merge(graph, self.neighbours_of_neighbours(graph.df, "is_new AND may_link"))
+            graph = self.merge(graph, self.neighbours_of_neighbours(graph, "is_new"))
+        while graph.stats["n_growing"]:
+            graph = self.merge(graph, self.neighbours_of_neighbours(graph, "is_new AND may_link"))
         return graph
 
     def leaf_neighbours(self, forest: int) -> DataFrame:
@@ -111,97 +119,88 @@ class Descent:
 
         So leaves have the same size however the vectors cluster.
         """
-        n_trees, leaf_rows = self.settings.n_trees, self.settings.leaf_rows
+        n_trees, leaf_rows, rules = self.settings.n_trees, self.settings.leaf_rows, self._rules()
         planes = np.random.default_rng([self.settings.seed, forest]).normal(size=(self.width, n_trees * _CODE_BITS))
-        compare = self._comparer()
+        rules = replace(rules, shortest=math.ceil(rules.shortest * min(_OFFERS_PER_PLACE / n_trees, 1)))
 
         def codes(sketches: pa.BinaryArray) -> pa.ListArray:
-            sides = (sketched_directions(sketches) @ planes > 0).reshape(-1, _CODE_BITS)
-            return list_array(sides @ (1 << np.arange(_CODE_BITS)), np.full(len(sketches), n_trees))
+            sides = np.packbits(sketched_directions(sketches) @ planes > 0).view(f">u{_CODE_BITS // 8}")
+            return list_array(sides.astype(np.int64), np.full(len(sketches), n_trees))
 
         def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bounds = np.linspace(0, len(batch), -(-len(batch) // leaf_rows) + 1).astype(int)
-                yield compare(batch.to_struct_array(), np.diff(bounds))
+                of_trees = np.unique(batch["tree"], return_counts=True)[1]
+                sizes = [np.diff(np.linspace(0, n, -(-n // leaf_rows) + 1).astype(int)) for n in of_trees]
+                yield from rules.offers(batch.to_struct_array(), np.concatenate(sizes))
 
-        coded = self.sketches.df.select(
-            "node", "sketch", F.posexplode(map_column("sketch", codes, "array<bigint>")).alias("tree", "code")
-        )
+        in_trees = F.posexplode_outer(map_column("sketch", codes, "array<bigint>")).alias("tree", "code")
+        coded = self.sketches.df.select("node", "sketch", in_trees)
         ordered = sort_into_parts(coded, "tree", "code", F.xxhash64("node", "tree", F.lit(forest)))
-        members = ordered.select("node", "sketch", F.lit(_NO_BAR).alias("bar"))
-        return map_partitions(members, compare_leaves, _EDGES, _LEAF_SLAB_BYTES)
+        members = ordered.select("node", "sketch", "tree", F.lit(NO_BAR).alias("bar"))
+        return map_partitions(members, compare_leaves, OFFERS, _LEAF_SLAB_BYTES)
 
-    def neighbours_of_neighbours(self, graph: DataFrame, is_active: str) -> DataFrame:
+    def neighbours_of_neighbours(self, graph: Pinned, is_active: str) -> DataFrame:
         """Compare all neighbours of each end of an active edge, in both directions.
 
         A hub is listed by any number of vectors. They meet its own list in groups of bounded size.
         """
-        size, compare = self.settings.max_neighbours, self._comparer()
-        active = graph.where(f"{is_active} AND NOT is_crowded")
-        pivots = active.selectExpr("explode(array(node, other)) AS pivot").distinct()
-        listers = graph.where("NOT is_crowded").selectExpr("other AS pivot", "node")
-        counts = pivots.join(listers.groupBy("pivot").count(), "pivot", "left")
-        splits = pin(counts.selectExpr("pivot", f"coalesce(ceil(count / {size}), 1) AS n_groups"))
-        backward = splits.attach(listers, ["pivot"]).selectExpr(
+        rules, edges = self._rules(), _edges(graph)
+        listings = edges.where("NOT is_crowded")
+        splits = pin(
+            listings.selectExpr(f"{is_active} AS is_active", "stack(2, node, 0, other, 1) AS (pivot, n_listers)")
+            .groupBy("pivot")
+            .agg(F.max("is_active").alias("is_active"), F.sum("n_listers").alias("n_listers"))
+            .where("is_active")
+            .selectExpr("pivot", f"greatest(ceil(n_listers / {rules.longest}), 1) AS n_groups")
+        )
+        backward = splits.attach(listings.selectExpr("other AS pivot", "node"), ["pivot"]).selectExpr(
             "pivot", "pmod(xxhash64(node), n_groups) AS part", "node"
         )
-        forward = splits.attach(graph.selectExpr("node AS pivot", "other AS node"), ["pivot"], skewed=False).selectExpr(
+        forward = splits.attach(edges.selectExpr("node AS pivot", "other AS node"), ["pivot"], skewed=False).selectExpr(
             "pivot", "explode(sequence(0, n_groups - 1)) AS part", "node"
         )
-        bars = graph.groupBy("node").agg(F.max("bar").alias("bar"))
+        barred = self.sketches.df.select("node", "sketch").join(graph.df.select("node", "bar"), "node")
         groups = (
-            forward.unionByName(backward)
-            .distinct()
-            .join(self.sketches.df.join(bars, "node"), "node")
+            self.sketches.reduced_to(barred)
+            .attach(forward.unionByName(backward).repartition("pivot", "part").distinct(), ["node"])
             .groupBy("pivot", "part")
             .agg(F.collect_list(F.struct("node", "sketch", "bar")).alias("members"))
         )
 
         def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield compare(batch["members"].flatten(), batch["members"].value_lengths().to_numpy())
+                yield from rules.offers(batch["members"].flatten(), batch["members"].value_lengths().to_numpy())
 
-        return map_partitions(groups.select("members"), compare_groups, _EDGES)
+        return map_partitions(groups.select("members"), compare_groups, OFFERS, _LEAF_SLAB_BYTES)
 
     def merge(self, graph: Pinned | None, offers: DataFrame) -> Pinned:
-        """Each vector's best of its list and the offers. ``bar`` is what a further offer must beat."""
-        first, most = self.settings.n_neighbours, self.settings.max_neighbours
-        edges = offers.withColumn("is_new", F.lit(True))
+        """Each vector's best of its list and the offers, after one shuffle. The old graph is released."""
+        rows = offers.withColumn("is_new", F.lit(True))
         if graph is not None:
-            edges = edges.unionByName(graph.df.selectExpr("node", "other", "cosine", "false AS is_new"))
-        own = Window.partitionBy("node")
-        lists = (
-            edges.groupBy("node", "other")
-            .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
-            .withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
-            .where(F.col("rank") <= most)
-            .withColumn("may_link", F.col("cosine") >= self.threshold - _SKETCH_MARGIN)
-            .withColumn("is_proven", F.col("cosine") >= self._proving_cosine())
-            .withColumn("n_links", F.count_if("may_link").over(own))
-            .withColumn("length", F.expr(f"{first} * pow(2, greatest(ceil(log2((n_links + 1) / {first})), 0))"))
-            .where("rank <= length")
-            .withColumn("bar", F.expr(f"if(rank = least(length, {most}), cosine, {_NO_BAR}D)"))
-            .withColumn("is_crowded", F.col("n_links") == most)
-        )
-        return pin_as_table(
-            lists.drop("rank", "n_links", "length"),
-            n_new_links=F.expr("count_if(is_new AND may_link AND NOT is_crowded)"),
-            n_doubtful=F.expr("count_if(may_link AND NOT is_proven)"),
+            rows = rows.union(graph.df.selectExpr("node", "neighbours.other", "neighbours.cosine", "false"))
+        merged = pin_as_table(
+            map_partitions(rows.repartition("node").sortWithinPartitions("node"), self._rules().merged, LISTS),
+            n_growing=F.expr("count_if(has_new_link AND NOT is_crowded)"),
+            n_doubtful=F.count_if(F.col("weakest_link") < self._proving_cosine()),
             n_crowded=F.count_if("is_crowded"),
         )
+        if graph is not None:
+            graph.release()
+        return merged
 
     def links(self, graph: Pinned) -> DataFrame:
-        """``node, other, is_crowded`` for the listed pairs whose true cosine reaches the threshold."""
+        """``node, other, is_crowded`` for the listed pairs of nodes whose true cosine reaches the threshold."""
         columns, width = ["node", "other", "is_crowded"], self.width
-        proven = graph.df.where("is_proven").select(columns)
+        possible = _edges(graph).where("weakest_link IS NOT NULL AND may_link AND node >= 0 AND other >= 0")
+        is_proven = F.col("cosine") >= self._proving_cosine()
+        proven, doubtful = possible.where(is_proven).select(columns), possible.where(~is_proven).select(columns)
         if not graph.stats["n_doubtful"]:
             return proven
 
         def cosines(pairs: pa.StructArray) -> pa.Array:
             return pa.array(np.vecdot(*(directions(side, width) for side in pairs.flatten())))
 
-        doubtful = graph.df.where("may_link AND NOT is_proven").select(columns)
-        ends = pin(self.nodes.join(doubtful.selectExpr("explode(array(node, other)) AS node").distinct(), "node"))
+        ends = pin(self.nodes.df.join(doubtful.selectExpr("explode(array(node, other)) AS node").distinct(), "node"))
         others = ends.reduced_to(ends.df.selectExpr("node AS other", "vector AS other_vector"))
         pairs = ends.attach(others.attach(doubtful, ["other"]), ["node"], skewed=False)
         is_link = map_column(F.struct("vector", "other_vector"), cosines, "double") >= self.threshold
@@ -216,81 +215,22 @@ class Descent:
         full = graph.df.where("is_crowded").select("node")
         if not graph.stats["n_crowded"]:
             return full
-        owners = pin_as_table(full.distinct())
-        listers = graph.df.where("may_link AND NOT is_crowded").selectExpr("node AS lister", "other AS node")
-        return stage(owners.df.union(owners.attach(listers, ["node"]).select("lister").distinct()))
-
-    def audit(self, links: DataFrame, crowded: DataFrame) -> float | None:
-        """The mean share of its true links that a sampled vector with any has on its list.
+        listers = _edges(graph).where("may_link AND NOT is_crowded").selectExpr("node AS lister", "other AS node")
+        rim = graph.reduced_to(full).attach(listers, ["node"]).select("lister").distinct()
+        return stage(full.union(rim).where("node >= 0"))
 
-        The ``crowded`` nodes are left out: their links are counted, not listed, and they would drown
-        out the isolated pairs. The result is ``None`` if none of the others has a link. The rarer
-        links are, the more vectors are checked, up to all pairs.
-        """
-        listed = (
-            self.nodes.select("node", F.xxhash64("vector").alias("ticket"))
-            .join(crowded, "node", "anti")
-            .join(links.where("NOT is_crowded").groupBy("node").count(), "node", "left")
-        )
-        candidates, shares = pin_as_table(listed.fillna(0, "count")), []
-        n_blocks = -(-candidates.n_rows // self.settings.audit_rows)
-        for block in range(n_blocks):
-            drawn = candidates.df.where(F.pmod("ticket", n_blocks) == block)
-            sample = self.nodes.select("node", "vector").join(F.broadcast(drawn), "node").toArrow()
-            if not len(sample):
-                continue
-            found, due = sample["count"].to_numpy(), self._count_true_links(sample["vector"])
-            shares.extend(np.minimum(found[due > 0] / due[due > 0], 1))
-            if len(shares) >= self.settings.audit_linked:
-                break
-        return float(np.mean(shares)) if shares else None
-
-    def _count_true_links(self, vectors: pa.ChunkedArray) -> np.ndarray:
-        audited, width, threshold = directions(vectors, self.width), self.width, self.threshold
-
-        def count_links(batch: pa.RecordBatch) -> np.ndarray:
-            chunks = np.array_split(directions(batch["vector"], width), len(batch) // 1024 + 1)
-            return sum(np.count_nonzero(chunk @ audited.T >= threshold, axis=0) for chunk in chunks)
-
-        return sum_partitions(self.nodes.select("vector"), count_links, (len(audited),)) - 1
-
-    def _comparer(self) -> _Comparer:
-        return _Comparer(self.threshold - _SKETCH_MARGIN, self.settings.n_neighbours, self.settings.max_neighbours)
+    def _rules(self) -> ListRules:
+        """Sketches below the reach are no link even if both err away from each other and every rounding goes down."""
+        angle = min(math.acos(self.threshold) + 2 * self.sketches.stats["error"], math.pi)
+        return ListRules(math.cos(angle) - self._rounding(), self.settings.n_neighbours, self.settings.max_neighbours)
 
     def _proving_cosine(self) -> float:
         """Sketches this close are a link even if both err towards each other and every rounding goes up."""
-        angle = max(math.acos(self.threshold) - 2 * self.sketches.stats["error"], 0)
-        return math.cos(angle) + (self.width + 4) * 2.0**-22
+        return math.cos(max(math.acos(self.threshold) - 2 * self.sketches.stats["error"], 0)) + self._rounding()
 
+    def _rounding(self) -> float:
+        return (self.width + 4) * 2.0**-22
 
-@dataclass(frozen=True)
-class _Comparer:
-    """Within each group, offers a member its nearest few and its links, as far as they beat its bar."""
 
-    threshold: float
-    n_nearest: int
-    max_links: int
-
-    def __call__(self, members: pa.StructArray, sizes: Iterable[int]) -> pa.RecordBatch:
-        nodes, bars = members.field("node").to_numpy(), members.field("bar").to_numpy()
-        vectors, starts = sketched_directions(members.field("sketch")), np.cumsum(sizes) - sizes
-        offers = []
-        for size in np.unique(sizes):
-            groups = starts[sizes == size][:, None] + np.arange(size)
-            for stack in np.array_split(groups, groups.size * size // 2**20 + 1):
-                offers.append(self._offers(nodes[stack], vectors[stack], bars[stack]))
-        return pa.record_batch([np.concatenate(column) for column in zip(*offers)], ["node", "other", "cosine"])
-
-    def _offers(self, nodes: np.ndarray, vectors: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The arguments hold groups of equal size along their first axis."""
-        cosines = vectors @ vectors.mT
-        cosines[nodes[:, :, None] == nodes[:, None, :]] = -np.inf
-        descending, last = np.sort(cosines)[..., ::-1], nodes.shape[1] - 1
-        nearest, longest = (descending[..., min(n - 1, last)] for n in (self.n_nearest, self.max_links))
-        least = np.maximum.reduce([np.minimum(nearest, self.threshold), longest, bars.astype(np.float32)])
-        group, one, other = np.nonzero(cosines >= least[..., None])
-        offered, member = cosines[group, one, other], group * nodes.shape[1] + one
-        # Near copies share a sketch, so ties are common, and no list could take more of them than this.
-        ties = np.flatnonzero(offered == least[group, one])
-        surplus = ties[np.arange(len(ties)) - np.searchsorted(member[ties], member[ties]) >= self.max_links]
-        return tuple(np.delete(column, surplus) for column in (nodes[group, one], nodes[group, other], offered))
+def _edges(graph: Pinned) -> DataFrame:
+    return graph.df.selectExpr("node", "is_crowded", "weakest_link", "inline(neighbours)")

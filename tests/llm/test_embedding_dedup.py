@@ -1,13 +1,18 @@
 """NN-descent and the exact counts of crowds, against all-pairs comparison."""
 
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
+from softbins.llm import recall_audit
 from softbins.llm.crowds import balls_in_reach, count_crowd_links
 from softbins.llm.embedding_dedup import embedding_groups
 from softbins.llm.neighbour_descent import Descent, DescentSettings
 from softbins.operators.pinned import pin
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffled_rows
 from tests.llm import brute_force
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cluster, frame, with_clashing_columns
 
@@ -15,11 +20,12 @@ from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cluster, frame, with
 def check(spark, rows, settings=None):
     found = embedding_groups(with_clashing_columns(frame(spark, rows, EMBEDDINGS)), settings=settings)
     assert_rows(found.drop("audited_recall"), brute_force.embedding_groups(rows))
+    return found.first().audited_recall
 
 
 def descent_among(spark, vectors, **settings):
     nodes = frame(spark, enumerate(vectors.tolist()), "node bigint, vector array<double>")
-    return Descent(nodes, vectors.shape[1], 0.9, DescentSettings(**settings))
+    return Descent(pin(nodes), vectors.shape[1], 0.9, DescentSettings(**settings))
 
 
 def true_links(vectors):
@@ -42,8 +48,8 @@ def test_the_descent_finds_links_that_the_leaves_miss_and_grows_full_lists(spark
     vectors = np.vstack([cluster(generator, 20, 0.25) for _ in range(25)])
     descent, wanted = descent_among(spark, vectors, n_neighbours=3, n_trees=2, leaf_rows=8), true_links(vectors)
     start = descent.merge(None, descent.leaf_neighbours(0))
-    graphs = start, descent.descend(start)
-    before, after = (set(rows_of(descent.links(graph), "node", "other")) for graph in graphs)
+    before = set(rows_of(descent.links(start), "node", "other"))
+    after = set(rows_of(descent.links(descent.descend(start)), "node", "other"))
     assert before <= after <= wanted and len(before) < 0.6 * len(wanted) and len(after) > 0.95 * len(wanted)
 
 
@@ -60,7 +66,7 @@ def test_pairs_too_close_to_the_threshold_for_sketches_are_decided_exactly(spark
 def test_vectors_that_share_a_sketch_are_not_all_offered_to_each_other(spark):
     vectors = cluster(np.random.default_rng(6), 400, 1e-9)
     offers = descent_among(spark, vectors, n_trees=1, max_neighbours=8).leaf_neighbours(0)
-    assert rows_of(offers.groupBy("node").count()) == [(node, 8) for node in range(400)]
+    assert rows_of(offers.selectExpr("node", "size(others)")) == [(node, 8) for node in range(400)]
 
 
 def test_the_audit_measures_recall_and_calls_for_more_trees(spark):
@@ -69,7 +75,7 @@ def test_the_audit_measures_recall_and_calls_for_more_trees(spark):
     wanted, recalls = true_links(vectors), []
     for max_forests in (1, 8):
         weak = {"n_neighbours": 2, "n_trees": 3, "leaf_rows": 24, "n_wide_rounds": 0, "min_recall": 0.9}
-        links, recall = descent_among(spark, vectors, max_forests=max_forests, **weak).run()
+        links, recall = descent_among(spark, vectors, max_forests=max_forests, required_recall=0, **weak).run()
         assert recall == pytest.approx(links.count() / len(wanted))
         recalls.append(recall)
     assert recalls[0] < 0.9 <= recalls[1]
@@ -79,24 +85,61 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     generator = np.random.default_rng(8)
     pairs = np.vstack([cluster(generator, 2, 0.3, width=64) for _ in range(20)])
     weak = {"n_neighbours": 2, "max_neighbours": 4, "n_trees": 1, "leaf_rows": 8, "n_wide_rounds": 0, "max_forests": 1}
-    links, recall = descent_among(spark, np.vstack([pairs, cluster(generator, 400, 1e-9, width=64)]), **weak).run()
+    vectors = np.vstack([pairs, cluster(generator, 400, 1e-9, width=64)])
+    links, recall = descent_among(spark, vectors, required_recall=0, audit_linked=10, **weak).run()
     listed = dict(rows_of(links.where("node != other").groupBy("node").count()))
     crowded = {node for (node,) in rows_of(links.where("node = other"), "node")}
     due = {node: 1 for node, _ in true_links(pairs)} | {node: 399 for node in range(40, 440) if node not in crowded}
     assert recall < 0.9 and recall == pytest.approx(np.mean([listed.get(node, 0) / n for node, n in due.items()]))
 
 
-def test_the_audit_draws_blocks_until_it_has_seen_enough_links(spark):
-    generator = np.random.default_rng(9)
-    vectors = np.vstack([cluster(generator, n, 0.1, width=64) for n in [2, 2] + [1] * 56])
-    links = frame(spark, [(0, 1, False)], "node bigint, other bigint, is_crowded boolean")
-    assert descent_among(spark, vectors, audit_rows=20).audit(links, frame(spark, [], "node bigint")) == 0.25
+def test_wide_vectors_whose_sketches_are_coarse_lose_no_link(spark):
+    generator, rows = np.random.default_rng(10), []
+    for pair in range(20):
+        first, aside = generator.normal(size=(2, 4096))
+        first[pair] = 200
+        first /= np.linalg.norm(first)
+        aside -= aside @ first * first
+        second = 0.902 * first + np.sqrt(1 - 0.902**2) * aside / np.linalg.norm(aside)
+        rows += [(2 * pair, first.tolist()), (2 * pair + 1, second.tolist())]
+    assert check(spark, rows) == 1
+
+
+def test_a_search_that_falls_short_is_completed_exactly(spark, caplog):
+    generator = np.random.default_rng(11)
+    vectors = np.vstack([cluster(generator, n, 0.3, width=64) for n in [1, 2, 2, 5] * 40])
+    weak = DescentSettings(n_neighbours=2, n_trees=1, leaf_rows=4, n_wide_rounds=0, max_forests=1)
+    assert check(spark, list(enumerate(vectors.tolist())), weak) == 1 and "completed exactly" in caplog.text
+
+
+@pytest.mark.parametrize("n_vectors", [1500, 6000])
+def test_a_table_without_links_is_audited_in_one_pass_on_planted_copies(spark, n_vectors):
+    vectors = np.random.default_rng(9).normal(size=(n_vectors, 64))
+    with patch.object(recall_audit, "sum_partitions", wraps=recall_audit.sum_partitions) as passes:
+        links, recall = descent_among(spark, vectors, audit_rows=100).run()
+    assert [call.args[2] for call in passes.call_args_list] == [(100,)]
+    assert links.isEmpty() and recall >= 0.98
+
+
+def test_planted_copies_expose_a_weak_search(spark):
+    weak = {"n_trees": 1, "leaf_rows": 8, "n_wide_rounds": 0, "max_forests": 1, "required_recall": 0}
+    _, recall = descent_among(spark, np.random.default_rng(9).normal(size=(1000, 64)), **weak).run()
+    assert 0 < recall < 0.7
+
+
+def test_a_merge_takes_one_shuffle_and_frees_the_old_graph(spark):
+    descent = descent_among(spark, np.random.default_rng(12).normal(size=(50, 8)))
+    graph, offers = descent.merge(None, descent.leaf_neighbours(0)), pin(descent.leaf_neighbours(1))
+    files = [Path(urlparse(file).path) for file in graph.df.inputFiles()]
+    with shuffled_rows(spark) as shuffled:
+        descent.merge(graph, offers.df)
+    assert sum(shuffled) == graph.n_rows + offers.n_rows and not any(map(Path.exists, files))
 
 
-@pytest.mark.parametrize("n_vectors", [1, 3])
-def test_the_recall_is_null_without_a_link_to_measure_it_on(spark, n_vectors):
+@pytest.mark.parametrize("n_vectors, recall", [(1, None), (3, 1)])
+def test_the_recall_is_null_only_without_a_search(spark, n_vectors, recall):
     found = embedding_groups(frame(spark, enumerate(np.eye(n_vectors).tolist()), EMBEDDINGS))
-    assert rows_of(found, "audited_recall") == [(None,)] * n_vectors and ("audited_recall", "double") in found.dtypes
+    assert rows_of(found, "audited_recall") == [(recall,)] * n_vectors and ("audited_recall", "double") in found.dtypes
 
 
 def test_crowds_that_are_loose_or_touch_are_counted_exactly(spark, either_plan):
