@@ -1,6 +1,6 @@
 """The main text of web pages, by a conditional random field over their leaf blocks.
 
-A block is described by the tags and landmarks of its ancestors and by its text, and is labelled
+A block is described by the tags, classes and ids of its ancestors and by its text, and is labelled
 together with its neighbours. The model is fitted on a bounded sample and applied to every page
 where it lies, without a shuffle.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softbins.llm.crf import ChainModel, fit_chain_model
-from softbins.llm.page_blocks import FURNITURE, HEADINGS, MAIN, UNMARKED, ZONES, Block, leaf_blocks
+from softbins.llm.page_blocks import ARTICLE, CONTENT, HEADINGS, Block, leaf_blocks
+from softbins.llm.page_features import block_features
 from softbins.llm.page_layouts import vary_layout
 from softbins.llm.rows import text_of
 from softbins.llm.tasks import map_column, map_partitions
@@ -24,6 +25,8 @@ from softbins.operators.pinned import pin
 
 # Training pages are cut into chains of at most this many blocks.
 _CHAIN_BLOCKS = 48
+# Many features say much the same, and a firm penalty spreads the weight over them.
+_PENALTY = 1.5
 _CHAINS = pa.schema({"features": pa.list_(pa.string()), "labels": pa.list_(pa.bool_())})
 _LABELLED_PAGES = pa.schema({"html": pa.string(), "text": pa.string()})
 
@@ -46,7 +49,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
     return pages.withColumn("text", map_column(text_of(html), of_pages, "string"))
 
 
-def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", max_chains: int = 1000) -> ChainModel:
+def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", max_chains: int = 2000) -> ChainModel:
     """Fit on pages with their main text, given as one block on each line.
 
     Executors turn the pages into chains of up to 48 blocks, and a hash picks ``max_chains``
@@ -56,7 +59,7 @@ def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", m
     def chains_of(page: str, main_text: str) -> Iterator[dict]:
         blocks, lines, labels = leaf_blocks(page), Counter(" ".join(s.split()) for s in main_text.split("\n")), {}
         # Where furniture repeats a line of the article, the block with the better claim gets the label.
-        for at, block in sorted(enumerate(blocks), key=lambda entry: (ZONES.index(entry[1].zone), entry[1].link_share)):
+        for at, block in sorted(enumerate(blocks), key=lambda entry: _doubts(entry[1])):
             labels[at] = lines[block.text] > 0
             lines[block.text] -= 1
         positions = ((" ".join(sorted(names)), labels[at]) for at, names in enumerate(block_features(blocks)))
@@ -72,13 +75,13 @@ def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", m
     chains = pin(map_partitions(pages, to_chains, "features array<string>, labels array<boolean>")).df
     chosen = sorted(_sample(chains, max_chains).collect())
     features = [[names.split() for names in chain.features] for chain in chosen]
-    return fit_chain_model(features, [chain.labels for chain in chosen])
+    return fit_chain_model(features, [chain.labels for chain in chosen], _PENALTY)
 
 
-def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_variations: int = 600) -> DataFrame:
+def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_variations: int = 1600) -> DataFrame:
     """``html, text`` for ``fit_extractor`` where nobody has labelled pages by hand.
 
-    Of ``max_pages`` distinct pages picked by hash, those whose markup names their article label
+    Of ``max_pages`` distinct pages picked by hash, those with a single, plain ``<article>`` label
     themselves. About ``n_variations`` more pages set the same words in other layouts.
     """
     sample = pin(_sample(pages.select(text_of(html).alias("html")), max_pages))
@@ -86,9 +89,8 @@ def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_va
 
     def examples_of(page: str, seed: int) -> Iterator[tuple[str, str]]:
         blocks = leaf_blocks(page)
-        if (zone := _main_zone(blocks)) != UNMARKED:
-            is_main = (block.zone == zone or (block.zone, block.element.block_tag) == (MAIN, "h1") for block in blocks)
-            yield page, "\n".join(block.text for block in compress(blocks, is_main))
+        if article := _plain_article(blocks):
+            yield page, "\n".join(block.text for block in article)
         if words := [word for block in blocks for word in block.text.split() if len(word) < 30]:
             yield from (vary_layout(words, seed + n) for n in range(variations_per_page))
 
@@ -101,44 +103,17 @@ def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_va
     return map_partitions(sample.df.withColumn("seed", F.xxhash64("html")), to_examples, "html string, text string")
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of each block's features.
+def _plain_article(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page's ``<article>``, or none if it has several, or if anything in it may be furniture."""
+    inside = [block for block in blocks if ARTICLE in block.box.tags]
+    nearest = {next(block.box.hinted()) for block in inside}
+    is_plain = len(nearest) == 1 and nearest.pop().tag == ARTICLE and inside[0].box.tag in HEADINGS
+    return inside if is_plain else []
 
-    The text says less where the markup says more, so each feature is specific to the block's
-    place: its zone if that is furniture or the page's most telling one, and otherwise outside.
-    """
-    main_zone, prose, title = _main_zone(blocks), Counter(), None
-    for at, block in enumerate(blocks):
-        if block.zone != FURNITURE:
-            prose[block.element.parent] += len(block.text) * (1 - block.link_share)
-            title = at if block.element.block_tag == "h1" else title
-    most_prose = max(prose.values(), default=0) or 1
-    densest = [at for at, block in enumerate(blocks) if prose[block.element.parent] == most_prose] or [0]
-
-    def describe(at: int, block: Block) -> list[str]:
-        element, zone = block.element, block.zone
-        place = zone if zone in (FURNITURE, main_zone) else "outside"
-        side = "before" if at < densest[0] else "after" if at > densest[-1] else "among"
-        names = [
-            "any",
-            *element.markup,
-            f"tag={element.block_tag}",
-            f"length={len(block.text).bit_length() if len(block.text) < 512 else 'long'}",
-            f"links={round(3 * block.link_share)}",
-            f"siblings={round(4 * prose[element.parent] / most_prose)}",
-            f"{side}-densest,{'heading' if element.block_tag in HEADINGS else element.block_tag}",
-            f"sentence={block.text[-1] in '.!?'}",
-            f"copyright={'©' in block.text}",
-            "untitled" if title is None else f"title={(at > title) - (at < title)}",
-            f"leads-densest={at + 1 == densest[0]}",
-        ]
-        return [f"{place}:{name}" for name in names]
-
-    return [describe(at, block) for at, block in enumerate(blocks)]
-
-
-def _main_zone(blocks: list[Block]) -> str:
-    return min({UNMARKED, *(block.zone for block in blocks)}, key=ZONES.index)
+
+def _doubts(block: Block) -> tuple[int, float]:
+    nearest = next(block.box.hinted(), None)
+    return (1 if nearest is None else 2 * all(hint.landmark not in CONTENT for hint in nearest.hints)), block.link_share
 
 
 def _strings(column: pa.Array) -> Iterator[str]:

@@ -9,11 +9,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-ARTICLE, MAIN, UNMARKED, FURNITURE = ZONES = ("article", "main", "unmarked", "furniture")
+ARTICLE, MAIN = CONTENT = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that start a block, that have no end tag, whose content isn't markup, and that show no prose.
@@ -29,8 +30,8 @@ _MUTE_TAGS = frozenset("button select datalist svg template object video audio c
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# What a tag, or a word in a class, id or role, says about its element. The first that applies counts.
-_LANDMARK_WORDS = {
+# What a tag, or a word in a class, id or role, may say about its element.
+LANDMARK_WORDS = {
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",
     "aside": "aside sidebar side rail widget complementary related recommended trending teaser",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
@@ -42,7 +43,7 @@ _LANDMARK_WORDS = {
     ARTICLE: "article post entry story",
     MAIN: "main content",
 }
-_LANDMARKS = {landmark: frozenset(words.split()) for landmark, words in _LANDMARK_WORDS.items()}
+_LANDMARK_OF = {word: landmark for landmark, words in LANDMARK_WORDS.items() for word in words.split()}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -56,17 +57,46 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|category|tag)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Element(NamedTuple):
-    """An open element. ``markup`` names the tags and landmarks of it and of all its ancestors."""
+class Hint(NamedTuple):
+    """A ``word`` that suggests a ``landmark``, found in an element's ``tag``, ``role``, ``class`` or ``id``.
+
+    Its ``place`` in a name is ``whole``, ``last`` as in "post-comments", or ``early`` as in "comments-open".
+    """
+
+    landmark: str
+    word: str
+    source: str
+    place: str
+
+
+@dataclass(slots=True, eq=False)
+class Box:
+    """A block-level element, which holds the page's blocks from ``first`` up to ``stop``.
+
+    Attributes:
+        tags: Its own tag and those of all its ancestors.
+        hinted_ancestor: The nearest element around it that has ``hints``.
+    """
 
     tag: str = ""
-    block_tag: str = ""
-    number: int = 0
-    parent: int = 0
-    markup: frozenset[str] = frozenset()
-    zone: str = UNMARKED
-    is_link: bool = False
-    is_mute: bool = False
+    hints: tuple[Hint, ...] = ()
+    tags: frozenset[str] = frozenset()
+    parent: Box | None = None
+    hinted_ancestor: Box | None = None
+    depth: int = 0
+    first: int = 0
+    stop: int = 0
+
+    def hinted(self) -> Iterator[Box]:
+        """Those of it and its ancestors that have hints, from the inside out."""
+        box = self if self.hints else self.hinted_ancestor
+        while box:
+            yield box
+            box = box.hinted_ancestor
+
+    def child(self, tag: str, hints: tuple[Hint, ...], first: int) -> Box:
+        tags = self.tags if tag in self.tags else self.tags | {tag}
+        return Box(tag, hints, tags, self, self if self.hints else self.hinted_ancestor, self.depth + 1, first)
 
 
 class Block(NamedTuple):
@@ -74,25 +104,27 @@ class Block(NamedTuple):
 
     text: str
     link_share: float
-    element: Element
+    box: Box
+
+
+class _Open(NamedTuple):
+    """An element that hasn't ended yet, and the block-level element that it is or lies in."""
 
-    @property
-    def zone(self) -> str:
-        """What the markup makes of the block. Of an article's header only the headings belong to it."""
-        if "byline" in self.element.markup and self.element.block_tag not in HEADINGS:
-            return FURNITURE
-        return self.element.zone
+    tag: str
+    box: Box
+    is_link: bool = False
+    is_mute: bool = False
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order. One ``<br>`` is a space, and two in a row end a block."""
-    blocks, stack, n_open = [], [Element()], Counter()
+    blocks, stack, n_open = [], [_Open("", Box())], Counter()
     run, n_linked, follows_break = [], 0, False
 
     def end_block() -> None:
         nonlocal n_linked
         if run and (text := " ".join("".join(run).split())):
-            blocks.append(Block(text, min(n_linked / len(text), 1), stack[-1]))
+            blocks.append(Block(text, min(n_linked / len(text), 1), stack[-1].box))
         run.clear()
         n_linked = 0
 
@@ -100,12 +132,13 @@ def leaf_blocks(html: str) -> list[Block]:
         while n_open[tag]:
             if stack[-1].tag in _BLOCK_TAGS:
                 end_block()
+                stack[-1].box.stop = len(blocks)
             closed = stack.pop().tag
             n_open[closed] -= 1
             if closed == tag:
                 break
 
-    for number, (text, is_end, tag, attributes) in enumerate(_tokens(html), 1):
+    for text, is_end, tag, attributes in _tokens(html):
         if text and not stack[-1].is_mute:
             run.append(_decode(text))
             n_linked += stack[-1].is_link * len(run[-1])
@@ -120,11 +153,13 @@ def leaf_blocks(html: str) -> list[Block]:
             if tag in _BLOCK_TAGS or stack[-1].is_mute or stack[-1].tag not in _BLOCK_TAGS:
                 close(tag)
             continue
-        while tag in _BLOCK_TAGS and (stack[-1].block_tag == "p" or stack[-1].block_tag in _ENDS.get(tag, ())):
-            close(stack[-1].block_tag)
+        while tag in _BLOCK_TAGS and (stack[-1].box.tag == "p" or stack[-1].box.tag in _ENDS.get(tag, ())):
+            close(stack[-1].box.tag)
         if tag not in _VOID_TAGS and not (tag in _MUTE_TAGS and attributes.endswith("/")):
-            stack.append(_open(stack[-1], tag, attributes, number))
+            stack.append(_open(stack[-1], tag, attributes, len(blocks)))
             n_open[tag] += 1
+    for unclosed in stack:
+        unclosed.box.stop = len(blocks)
     return blocks
 
 
@@ -149,34 +184,24 @@ def _decode(text: str) -> str:
         return unescape(re.sub("&#[0-9]{100,};?", "�", text))
 
 
-def _open(outer: Element, tag: str, attributes: str, number: int) -> Element:
-    landmark, is_hidden = (_describe if len(attributes) < 256 else _describe.__wrapped__)(tag, attributes)
-    is_mute = outer.is_mute or is_hidden
-    if tag not in _BLOCK_TAGS:
-        return Element(tag, *outer[1:6], outer.is_link or tag == "a", is_mute)
-
-    zone = outer.zone
-    if landmark == "header" and zone in (ARTICLE, MAIN):
-        landmark = "byline"
-    elif landmark in (ARTICLE, MAIN):
-        # Whole pages get wrapped in a form or a header; teasers and comments get marked as articles.
-        escapes = tag == MAIN or tag == ARTICLE and outer.markup.isdisjoint(("comments", "aside", "advert", "footer"))
-        if zone != ARTICLE and (zone != FURNITURE or escapes):
-            zone = landmark
-    elif landmark:
-        zone = FURNITURE
-    names = (f"<{tag}>", landmark) if landmark else (f"<{tag}>",)
-    markup = outer.markup if outer.markup.issuperset(names) else outer.markup.union(names)
-    return Element(tag, tag, number, outer.number, markup, zone, outer.is_link, is_mute)
+def _open(outer: _Open, tag: str, attributes: str, first: int) -> _Open:
+    hints, is_hidden = (_describe if len(attributes) < 256 else _describe.__wrapped__)(tag, attributes)
+    box = outer.box.child(tag, hints, first) if tag in _BLOCK_TAGS else outer.box
+    return _Open(tag, box, outer.is_link or tag == "a", outer.is_mute or is_hidden)
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
-    """An element's landmark, if it has one, and whether it shows no prose."""
+def _describe(tag: str, attributes: str) -> tuple[tuple[Hint, ...], bool]:
+    """An element's hints, and whether it shows no prose."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = tag in _MUTE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in ("html", "body"):
-        return None, False
-    names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {tag} if tag in HEADINGS or tag == MAIN else {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    return next((landmark for landmark, hints in _LANDMARKS.items() if hints & words), None), is_hidden
+        return (), False
+    hints = set()
+    for source in ("tag", "role", "class", "id"):
+        for name in [tag] if source == "tag" else _STATE_CLASS.sub("", values.get(source, "")).split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            for word in _LANDMARK_OF.keys() & words:
+                place = "whole" if len(words) == 1 else "last" if word == words[-1] else "early"
+                hints.add(Hint(_LANDMARK_OF[word], word, source, place))
+    return tuple(sorted(hints)), is_hidden

@@ -2,7 +2,8 @@
 
 A crawl's pages label themselves only where their markup is explicit, and often share a few
 templates. These variations come with exact labels, and teach the model the furniture that those
-templates lack and the look of an article whose markup says nothing.
+templates lack, the look of an article whose markup says nothing, and that of one whose classes
+and ids mislead.
 """
 
 from __future__ import annotations
@@ -11,19 +12,28 @@ from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
-# How each part of a page is marked: by its semantic tag, or by one of these classes on a div.
+from softbins.llm.page_blocks import CONTENT, LANDMARK_WORDS
+
+# Each part of a page: its semantic tag, and the landmark whose words may name it.
 _MARKS = {
-    "masthead": ("header", "site-header masthead"),
-    "menu": ("nav", "menu navbar breadcrumbs"),
-    "sidebar": ("aside", "sidebar related widget"),
-    "footer": ("footer", "footer copyright"),
-    "form": ("form", "newsletter search"),
-    "notice": ("div", "cookie-notice alert"),
-    "advert": ("div", "ad sponsored"),
-    "comments": ("section", "comments replies"),
-    "article": ("article", "post entry-content"),
-    "main": ("main", "content main"),
+    "masthead": ("header", "header"),
+    "menu": ("nav", "menu"),
+    "sidebar": ("aside", "aside"),
+    "footer": ("footer", "footer"),
+    "form": ("form", "form"),
+    "notice": ("div", "notice"),
+    "advert": ("div", "advert"),
+    "comments": ("section", "comments"),
+    "article": ("article", "article"),
+    "main": ("main", "main"),
 }
+# Words that stand before or after a landmark's in the name of a class.
+_PREFIXES = "site page top left box user post entry main".split()
+_SUFFIXES = "area box wrap list right open inner content".split()
+_FURNITURE_WORDS = [word for name, words in LANDMARK_WORDS.items() if name not in CONTENT for word in words.split()]
+# An article may have a section about anything but its own comments.
+_COMMENT_WORDS = "comments comment commentlist replies reply respond disqus".split()
+_TOPICS = [word for word in _FURNITURE_WORDS if word not in _COMMENT_WORDS]
 
 
 class _Composer:
@@ -41,26 +51,55 @@ class _Composer:
         before, after = self.some(self.sidebar, chance=0.2), self.some(self.comments, self.sidebar, self.form)
         bottom = self.some(self.advert, self.footer, self.footer, self.notice)
         self.unnamed = self.unnamed_within
-        middle = before + self.article() + after
-        return f"<html><body>{top}{self.mark('main', middle) if self.happens(0.4) else middle}{bottom}</body></html>"
+        postscript = self.some(self.note, self.appendix, chance=0.2 * (self.style != "bare"))
+        middle = before + self.article() + postscript + after
+        if self.happens(0.15):
+            middle = f'<div class="{self.misnomer()}">{middle}</div>'
+        page = top + (self.mark("main", middle) if self.happens(0.4) else middle) + bottom
+        return f"<html><body>{f'<form>{page}</form>' if self.happens(0.04) else page}</body></html>"
 
     def article(self) -> str:
-        title = self.line(self.random.choice(["h1", "h1", "h1", "h2"]), self.phrase(1, 12))
+        title = "" if self.happens(0.1) else self.line(self.random.choice(["h1", "h1", "h1", "h2"]), self.phrase(1, 12))
         inserts = [self.advert, self.menu, self.form] + [self.sidebar, self.notice] * (self.style != "bare")
-        tag = "div" if self.happens(0.15) else "p"
-        passages = [self.passage(tag) + self.some(*inserts, chance=0.03) for _ in range(self.random.randint(1, 9))]
-        body = "".join(passages)
+        tag, has_sections = "div" if self.happens(0.15) else "p", self.happens(0.3)
+        parts = [self.section if has_sections and self.happens(0.6) else self.passage for _ in self.times(1, 9)]
+        body = "".join(part(tag) + self.some(*inserts, chance=0.04) for part in parts)
         if self.style != "bare":
             title = f"<header>{title}{self.plain('p', self.phrase(2, 6))}</header>" if self.happens(0.3) else title
-            body += self.some(self.footer, self.comments, chance=0.25)
+            body += self.some(self.appendix, self.footer, self.comments, chance=0.25)
         body = f"<div>{body}</div>" if self.happens(0.3) else body
         if self.happens(0.15):
-            return self.mark("main", title + self.mark("article", body))
+            return self.mark("main", title + self.mark("article", body) + self.some(self.note))
         return self.mark("main" if self.happens(0.2) else "article", title + body)
 
+    def section(self, tag: str) -> str:
+        """A part of the article whose id repeats its heading, in which any word may occur."""
+        words = [self.random.choice(_TOPICS)] * self.happens(0.7) + self.phrase(0, 1).split() or [self.phrase(1, 1)]
+        self.random.shuffle(words)
+        name = f' id="{escape("-".join(words))}"'
+        heading = self.line(self.random.choice(["h2", "h3"]), " ".join(words)) if self.happens(0.9) else ""
+        body = self.line(tag, self.prose(5, 90)) + "".join(self.passage(tag) for _ in self.times(0, 1))
+        if self.happens(0.15):
+            return heading.replace(">", f"{name}>", 1) + body
+        box = self.random.choice(["section", "section", "div"])
+        return f"<{box}{name}>{heading}{body}</{box}>"
+
+    def appendix(self) -> str:
+        """Comments or links in the very shape of a section, so that only their name or their text gives them away."""
+        if self.happens(0.6):
+            name = self.random.choice(_COMMENT_WORDS[:1] if self.happens(0.5) else _COMMENT_WORDS)
+            body = "".join(self.plain("p", self.prose(2, 70)) for _ in self.times(1, 3))
+        else:
+            name, body = self.name(self.random.choice(["aside", "menu"])), self.links(self.random.choice([2, 8]))
+        box, attribute = self.random.choice(["section", "section", "div"]), self.random.choice(["id", "id", "class"])
+        return f'<{box} {attribute}="{name}">{self.heading() * self.happens(0.8)}{body}</{box}>'
+
+    def note(self) -> str:
+        return self.plain("p", self.phrase(2, 6))
+
     def passage(self, tag: str) -> str:
         def items(item: str, longest: int) -> str:
-            return "".join(self.line(item, self.phrase(1, longest)) for _ in range(self.random.randint(2, 4)))
+            return "".join(self.line(item, self.phrase(1, longest)) for _ in self.times(2, 4))
 
         match self.random.randrange(16):
             case 0:
@@ -84,15 +123,20 @@ class _Composer:
         return self.mark("menu", self.links(2))
 
     def sidebar(self) -> str:
-        about = self.plain("p", self.prose(5, 40)) * self.happens(0.5)
-        return self.mark("sidebar", self.plain("h3", self.phrase(1, 3)) + about + self.links(8))
+        about = self.plain("p", self.prose(5, 50)) * self.happens(0.5)
+        about = f"<article>{about}</article>" if self.style == "semantic" and self.happens(0.2) else about
+        links = self.links(8) * (not about or self.happens(0.7))
+        return self.mark("sidebar", self.heading() * self.happens(0.8) + about + links)
 
     def footer(self) -> str:
         small_print = self.plain(self.random.choice(["p", "span"]), "© " * self.happens(0.7) + self.prose(3, 25))
         return self.mark("footer", small_print + self.links(2) * self.happens(0.4))
 
     def form(self) -> str:
-        return f"<form>{self.plain('p', self.prose(3, 20))}<label>{escape(self.phrase(1, 2))}<input></label></form>"
+        pitch, field = self.plain("p", self.prose(3, 20)), f"<label>{escape(self.phrase(1, 2))}<input></label>"
+        if self.happens(0.3):
+            return self.mark("form", f"{pitch}<form>{field}</form>")
+        return f"<form>{pitch}{field}</form>"
 
     def notice(self) -> str:
         return self.mark("notice", self.plain("p", self.prose(6, 30)))
@@ -101,22 +145,45 @@ class _Composer:
         return self.mark("advert", self.plain(self.random.choice(["a", "span"]), self.prose(2, 16)))
 
     def comments(self) -> str:
+        boxes = ["<div>{}</div>"] * 3 + ["{}", '<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>"]
+        box = boxes[0] if self.style == "bare" else self.random.choice(boxes)
         remarks = (
-            f"<div>{self.plain('b', self.phrase(1, 2)) * self.happens(0.8)}{self.plain('p', self.prose(3, 60))}</div>"
-            for _ in range(self.random.randint(1, 4))
+            box.format(self.plain("b", self.phrase(1, 2)) * self.happens(0.7) + self.plain("p", self.prose(3, 70)))
+            for _ in self.times(1, 4)
         )
-        return self.mark("comments", self.plain("h3", self.phrase(1, 2)) * self.happens(0.7) + "".join(remarks))
+        return self.mark("comments", self.heading() * self.happens(0.7) + "".join(remarks))
+
+    def heading(self) -> str:
+        return self.plain(self.random.choice(["h2", "h3", "h3", "h4"]), self.phrase(1, 3))
 
     def mark(self, part: str, content: str) -> str:
-        tag, classes = _MARKS[part]
-        if self.style == "semantic" and tag not in ("div", "section"):
-            return f"<{tag}>{content}</{tag}>"
+        tag, landmark = _MARKS[part]
+        misnomer = self.misnomer() if landmark in CONTENT and self.happens(0.2) else ""
+        if self.style == "semantic" and tag not in ("div", "section") and self.happens(0.9):
+            return f'<{tag} class="{self.name(landmark) * self.happens(0.3)} {misnomer}">{content}</{tag}>'
         if self.happens(self.unnamed) or (self.style, part) == ("bare", "article"):
-            return self.box.format(content)
-        return f'<div class="{self.random.choice(classes.split())}">{content}</div>'
+            return f'<div class="{misnomer}">{content}</div>' if misnomer else self.box.format(content)
+        box = "section" if self.style == "semantic" and self.happens(0.7 if tag == "section" else 0.2) else "div"
+        attribute = "id" if self.happens(0.3) else "class"
+        return f'<{box} {attribute}="{self.name(landmark)} {misnomer}">{content}</{box}>'
+
+    def name(self, landmark: str) -> str:
+        """A landmark's first words are its most common."""
+        words = LANDMARK_WORDS[landmark].split()
+        word = self.random.choice(words[:2] if self.happens(0.6) else words)
+        return self.compound(word) if self.happens(0.4) else word
+
+    def misnomer(self) -> str:
+        """A class that sounds like furniture, for an element that holds the article."""
+        word = self.random.choice(["sidebar", "comments"] if self.happens(0.3) else _FURNITURE_WORDS)
+        return self.compound(word) if self.happens(0.8) else word
+
+    def compound(self, word: str) -> str:
+        prefix, suffix = self.random.choice(_PREFIXES), self.random.choice(_SUFFIXES)
+        return self.random.choice([f"{prefix}-{word}", f"{word}-{suffix}", f"{prefix}-{word}-{suffix}"])
 
     def links(self, longest: int) -> str:
-        links = [self.plain("a", self.phrase(1, longest)) for _ in range(self.random.randint(2, 6))]
+        links = [self.plain("a", self.phrase(1, longest)) for _ in self.times(2, 6)]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.happens(0.7) else f"<div>{' | '.join(links)}</div>"
 
     def line(self, tag: str, text: str) -> str:
@@ -137,6 +204,9 @@ class _Composer:
     def some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self.happens(chance))
 
+    def times(self, fewest: int, most: int) -> range:
+        return range(self.random.randint(fewest, most))
+
     def happens(self, chance: float) -> bool:
         return self.random.random() < chance
 

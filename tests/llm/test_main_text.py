@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from softbins.llm.crf import ChainModel, fit_chain_model, pair_marginals
 from softbins.llm.main_text import extract_main_text, fit_extractor, label_pages
 from softbins.llm.page_blocks import leaf_blocks
+from softbins.llm.page_features import block_features
 from softbins.llm.page_layouts import vary_layout
 from tests.comparing import rows_of
 from tests.llm.samples import frame, prose, with_clashing_columns
@@ -40,6 +41,26 @@ UNSEEN_PAGES = {
     f"<nav>{MENU}</nav><footer>Nothing here.</footer>": [],
 }
 
+STORY, STORY_LINES = f"<h1>Title</h1><p>{A}</p><p>{B}</p>", ["Title", A, B]
+REPLIES = f'<section id="comments"><h2>Comments</h2><p>{C}</p><p>Thanks for this.</p></section>'
+SIDEBAR = f'<div class="sidebar"><h3>About me</h3><p>{D}</p></div>'
+MISLEADING_PAGES = {
+    f'<article class="post comments-open">{STORY}</article>{REPLIES}{SIDEBAR}': STORY_LINES,
+    f'<article class="post comments-open"><p>{A}</p></article>': [A],
+    f'<div class="content-sidebar-wrap"><article>{STORY}{REPLIES}</article>{SIDEBAR}</div>': STORY_LINES,
+    f'<div class="layout sidebar-right"><div class="post">{STORY}</div>{REPLIES}{SIDEBAR}</div>': STORY_LINES,
+    f'<div class="ad-free share-enabled">{SIDEBAR}<main>{STORY}</main></div>': STORY_LINES,
+    f'<div class="content">{MENU}</div><div class="widget">{STORY}<p>{C}</p></div>': [*STORY_LINES, C],
+    f'<article>{STORY}<h2 id="cookies">Cookies</h2><p>{C}</p></article>': [*STORY_LINES, "Cookies", C],
+    f'<article>{STORY}<section id="related-posts"><h2>Related posts</h2>{MENU}</section></article>': STORY_LINES,
+    f'<article>{STORY}<div class="share"><p>Tell your friends.</p></div><aside><p>{C}</aside></article>': STORY_LINES,
+} | {
+    f"""<nav>{MENU}</nav><article>{STORY}<section id="{topic.lower().replace(" ", "-")}"><h2>{topic}</h2><p>{text}</p>
+    </section>{REPLIES * with_replies}</article><footer>© Someone</footer>""": [*STORY_LINES, topic, text]
+    for topic in ("Discussion", "Related work", "Binary search", "Results", "Side effects", "Legal history")
+    for text, with_replies in ((prose(7, 70), True), (prose(8, 14), False))
+}
+
 
 def plain_page(seed):
     return f"<nav>{MENU}</nav><article><h1>{prose(seed, 4)}</h1><p>{prose(seed + 99)}</p></article><footer>©</footer>"
@@ -75,10 +96,10 @@ def test_any_markup_is_accepted(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<b><p>", "</i>", "<!--", "<a b='", "x<!---->", "<p><b>x</i>"])
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", *"<div>x <nav>x <b><p> </i> <!-- x<!----> <p><b>x</i>".split()])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
-    leaf_blocks(piece * 50_000)
+    block_features(leaf_blocks(piece * 50_000))
     assert time.process_time() - started < 10
 
 
@@ -106,6 +127,10 @@ def test_layouts_that_the_corpus_never_showed(spark, model):
     assert extracted(spark, model, UNSEEN_PAGES) == list(UNSEEN_PAGES.values())
 
 
+def test_text_and_structure_overrule_misleading_classes_and_ids(spark, model):
+    assert extracted(spark, model, MISLEADING_PAGES) == list(MISLEADING_PAGES.values())
+
+
 def test_held_out_accuracy(spark, model):
     pages = dict(vary_layout(prose(seed).split(), seed) for seed in range(300))
     pairs = [(set(found), set(text.split("\n"))) for found, text in zip(extracted(spark, model, pages), pages.values())]
