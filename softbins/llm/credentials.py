@@ -12,6 +12,7 @@ distinct text, and the work grows in proportion to the number of matches, howeve
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import Literal, NamedTuple
@@ -31,7 +32,7 @@ class Kind(NamedTuple):
     """
 
     name: str
-    role: Literal["secret", "identifier", "endpoint", "boundary"]
+    role: Literal["secret", "identifier", "endpoint", "boundary", "extent"]
     is_strong: bool
     lead: str
     value: str
@@ -58,13 +59,15 @@ _IP_ADDRESS = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?!\.?[0-9])"
 _SECRET_NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _PASSWORD_NAMES = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|account|secret)_?key)"
 _ACCOUNT_NAMES = "(?i:user(?:name|[ _]?id)?|uid|login|account(?:_?name|_?sid)?|(?:client|key|app)_?id)"
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'")
+_PASSWORD = rf"""{_NO_PLACEHOLDER}(?:{_QUOTED}|[^\s"',;&]+)"""
 
 # Findings that start at the same place are listed in this order.
 KINDS = (
     Kind("assign", "secret", True, _SECRET_NAMES + _IS, "[A-Za-z0-9+/_.=-]+", 12, "[:=]"),
     Kind("access", "identifier", True, "", "AKIA[A-Z0-9]{14,}", hint="AKIA"),
     Kind("hex", "secret", True, "", "[0-9a-f]{16,}", hint=_hint_of_run("[0-9a-f]", 16)),
-    Kind("password", "secret", False, _PASSWORD_NAMES + _IS, _NO_PLACEHOLDER + r"""[^\s"',;&]+""", 4, "[:=]"),
+    Kind("password", "secret", False, _PASSWORD_NAMES + _IS, _PASSWORD, 4, "[:=]"),
     Kind("url_password", "secret", False, r"(?<=://)[^\s:/@]*:", _NO_PLACEHOLDER + r"[^\s/@]++(?=@)", hint="[:=]"),
     Kind("bare_key", "secret", False, "", _BARE_KEY, hint=_hint_of_run(_BASE64, 40)),
     Kind("account", "identifier", False, _ACCOUNT_NAMES + _IS, "[A-Za-z0-9_.@-]+", 2),
@@ -73,6 +76,10 @@ KINDS = (
     Kind("ip_address", "endpoint", False, "(?<![0-9.])", _IP_ADDRESS),
     Kind("boundary", "boundary", False, "", r"\n[\t\r\x20]*(?:\n|\[[\w .-]+\])"),
 )
+# All that is assigned to a secret's name. It is never reported, but masked along with a finding in it.
+# An unquoted value stops before a further assignment, which may have quotes of its own.
+_EXTENT = Kind("extent", "extent", False, _PASSWORD_NAMES + _IS, rf"{_QUOTED}|(?:(?!{_PASSWORD_NAMES}{_IS})\S)++")
+_MASKED_KINDS = (*KINDS, _EXTENT)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", reach: int | None = None) -> DataFrame:
@@ -89,7 +96,7 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int | None = None)
     span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "linked_to")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))["span"]
     suspects = _suspects(docs, text)
-    lists = pin(_findings(suspects, text, reach).groupBy("digest").agg(in_order.alias("secrets")))
+    lists = pin(_findings(suspects, text, reach, KINDS).groupBy("digest").agg(in_order.alias("secrets")))
     return unpack(_joined_back(lists, docs, suspects, text), secrets=F.coalesce("secrets", F.array()))
 
 
@@ -102,22 +109,26 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace the value of every secret and identifier found by ``mask``; values that overlap share one.
 
+    An assigned secret is masked whole: up to its closing quote, or else up to the next white space.
+
     Every row stays. Endpoints and rows without a finding, null texts among them, are unchanged. So
     are other columns, except that the one named by ``length`` gets a changed text's code points.
     """
-    earlier = Window.partitionBy("digest").orderBy("start_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("digest").orderBy("start_byte", "end_byte")
+    reached = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     suspects = _suspects(docs, text)
     # The stretches to keep are cut by byte, since finding a code point means scanning up to it.
     kept = pin(
-        _findings(suspects, text, reach)
+        _findings(suspects, text, reach, _MASKED_KINDS)
         .where("role != 'endpoint'")
-        .withColumn("resume", F.max("end_byte").over(earlier))
-        .withColumn("stretch", F.expr("struct(coalesce(resume, 0) AS begin, start_byte AS stop)"))
+        .withColumn("follows_gap", reached < F.col("start_byte"))
+        .withColumn("island", F.count_if("follows_gap").over(in_order))
+        .groupBy("digest", "island")
+        .agg(*map(F.expr, ("min(start_byte) AS stop", "max(end_byte) AS resume", "any(role != 'extent') AS is_found")))
+        .where("is_found")
+        .withColumn("begin", F.expr("lag(resume, 1, 0) OVER (PARTITION BY digest ORDER BY island)"))
         .groupBy("digest")
-        .agg(
-            F.expr("sort_array(collect_list(stretch) FILTER (WHERE resume IS NULL OR resume < start_byte)) AS kept"),
-            F.max("end_byte").alias("tail"),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(begin, stop))) AS kept"), F.max("resume").alias("tail"))
     )
 
     def masked(content: Column) -> Column:
@@ -157,10 +168,10 @@ def _joined_back(by_digest: Pinned, docs: DataFrame, suspects: DataFrame, text:
 
 
 def _of_kind(field: str) -> Column:
-    return F.array(*(F.lit(getattr(kind, field)) for kind in KINDS))[F.col("kind")]
+    return F.array(*(F.lit(getattr(kind, field)) for kind in _MASKED_KINDS))[F.col("kind")]
 
 
-def _parts(suspects: DataFrame, text: str) -> DataFrame:
+def _parts(suspects: DataFrame, text: str, kinds: Sequence[Kind]) -> DataFrame:
     """Every candidate of every distinct text, with its offsets and the number of its scope.
 
     Spark's regular expressions return no offsets, so the lengths of the matches and of the gaps
@@ -174,7 +185,7 @@ def _parts(suspects: DataFrame, text: str) -> DataFrame:
 
     lengths = (
         suspects.select("digest", F.col(ROW)[text].alias("body"))
-        .select("digest", F.posexplode_outer(F.array(*map(hits, KINDS))).alias("kind", "hits"))
+        .select("digest", F.posexplode_outer(F.array(*map(hits, kinds))).alias("kind", "hits"))
         .selectExpr("digest", "kind", "posexplode(hits) AS (nth, hit)")
         .selectExpr("digest", "kind", "nth", "hit.`0` AS gap", "hit.`1` AS whole", "hit.`2` AS value")
         .where("whole IS NOT NULL")
@@ -210,19 +221,20 @@ def _parts(suspects: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _findings(suspects: DataFrame, text: str, reach: int | None) -> DataFrame:
-    """The strong parts, and the weak ones that have a partner and don't merely repeat a strong one.
+def _findings(suspects: DataFrame, text: str, reach: int | None, kinds: Sequence[Kind]) -> DataFrame:
+    """The strong parts, the weak ones that have a partner and don't merely repeat a strong one, and any extents.
 
     No pairs are formed. A scope's starts and ends are scanned in order, so that a part's start sees
     the last partner that has ended, and its end sees the first that is yet to start.
     """
     if reach is not None and reach < 1:
         raise ValueError(f"reach must be positive, not {reach}")
-    parts = _parts(suspects, text)
+    parts = _parts(suspects, text, kinds)
     # These frames include all rows at the same offset, so parts that touch see each other.
     scope = Window.partitionBy("digest", "scope")
     so_far, from_here = scope.orderBy("offset"), scope.orderBy(F.desc("offset"))
-    is_secret, opens = F.col("role") == "secret", F.col("opens")
+    role, opens = F.col("role"), F.col("opens")
+    is_secret, is_context = role == "secret", role.isin("identifier", "endpoint")
 
     def last_ended(is_partner: Column) -> Column:
         return F.max(F.when(is_partner & ~opens, F.expr("struct(end, end - start AS length)"))).over(so_far)
@@ -238,13 +250,13 @@ def _findings(suspects: DataFrame, text: str, reach: int | None) -> DataFrame:
         parts.selectExpr("*", "stack(2, start, true, end, false) AS (offset, opens)")
         .withColumns(
             {
-                "earlier": F.when(is_secret, last_ended(~is_secret)).otherwise(last_ended(is_secret)),
+                "earlier": F.when(is_secret, last_ended(is_context)).otherwise(last_ended(is_secret)),
                 "strong_end": F.max(F.expr("if(opens AND is_strong, end, 0)")).over(so_far),
-                "later": F.when(is_secret, next_start(~is_secret)).otherwise(next_start(is_secret)),
+                "later": F.when(is_secret, next_start(is_context)).otherwise(next_start(is_secret)),
             }
         )
         .groupBy(*parts.columns)
         .agg(F.expr(f"min({partner}) AS partner"), F.expr("bool_or(opens AND end <= strong_end) AS is_known"))
-        .where(F.col("is_strong") | (is_linked & ~F.col("is_known")))
+        .where(F.col("is_strong") | (is_linked & ~F.col("is_known")) | (role == "extent"))
         .select(*parts.columns, F.expr("if(is_strong, NULL, partner.start) AS linked_to"))
     )

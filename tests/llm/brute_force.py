@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import xxhash
 
+from softbins.llm.credentials import KINDS
+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 
@@ -64,6 +66,41 @@ def strong_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def linked_spans(text):
+    """``(kind, start, end, linked_to)`` of all findings, by holding every part against every other."""
+    matches = ((kind, match) for kind in KINDS for match in re.finditer(kind.pattern, text or "", re.A))
+    parts = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= kind.min_length]
+    boundaries = [start for kind, start, _ in parts if kind.role == "boundary"]
+    parts = [(*part, sum(at <= part[1] for at in boundaries)) for part in parts if part[0].role != "boundary"]
+    spans = []
+    for kind, start, end, scope in parts:
+        others = [part[:3] for part in parts if part[3] == scope]
+        partners = [
+            (max(start - stop, begin - end), begin)
+            for other, begin, stop in others
+            if (other.role == "secret") != (kind.role == "secret") and (stop <= start or end <= begin)
+        ]
+        if kind.is_strong:
+            spans.append((kind.name, start, end, None))
+        elif partners and not any(other.is_strong and begin <= start and end <= stop for other, begin, stop in others):
+            spans.append((kind.name, start, end, min(partners)[1]))
+    return sorted(spans, key=lambda span: span[1])
+
+
+def draws(documents, quota, n_blocks, choices):
+    """``(doc_id, epoch)`` from one source's ``doc_id, ticket, n_tokens``; a pass's choice fixes its order of blocks."""
+    drawn = []
+    for epoch, choice in enumerate(choices):
+        turns = [(block * (choice | 1) + (choice % 2**64 >> 32)) % n_blocks for block in range(n_blocks)]
+        assert sorted(turns) == list(range(n_blocks))
+        for doc_id, _, n_tokens in sorted(documents, key=lambda row: (turns[row[1] % n_blocks], row[1])):
+            if n_tokens / 2 > quota:
+                return drawn
+            drawn.append((doc_id, epoch))
+            quota -= n_tokens
+    raise ValueError("too few passes for the quota")
+
+
 def is_usable(vector):
     return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
 

@@ -69,6 +69,31 @@ def test_parts_link_to_the_nearest_partner_anywhere_in_their_scope(spark):
     assert rows_of(masked) == [(re.sub("anna|bert|hunter[23]", "[REDACTED]", text),)]
 
 
+def test_linked_findings_agree_with_comparing_all_parts(spark):
+    pieces = [ACCESS, BARE_KEY, HEX, "10.0.0.7", "user: ", "anna", "pwd=", "hunter2", "token=", "host = ", "db.example"]
+    pieces += ["ftp://", ":", "@", '"', "'", "😀", ";", "\n", "\n[web]", " ", " ", " "]
+    texts = ["".join(random.Random(seed).choices(pieces, k=seed % 60)) for seed in range(1500)]
+    found = [[(span.kind, span.start, span.end, span.linked_to) for span in spans] for spans in scanned(spark, texts)]
+    assert found == list(map(brute_force.linked_spans, texts))
+    assert sum(span[3] is not None for spans in found for span in spans) > 1000
+
+
+def test_an_assigned_secret_is_masked_whole(spark):
+    cases = {
+        "password=Abcdefgh1234!Tail99 next": "password=[REDACTED] next",
+        'user: anna password: "correct horse battery" next': 'user: [REDACTED] password: "[REDACTED]" next',
+        "login=anna pwd='my c\\'at' next": "login=[REDACTED] pwd='[REDACTED]' next",
+        'secret="Abcdefgh1234 ü, \\"x", b="c"': 'secret="[REDACTED]", b="c"',
+        'secret="Abcdefgh1234#unclosed\nnext"': 'secret="[REDACTED]\nnext"',
+        'token=Abcdefgh1234!&secret: "Abcdefgh1234 two"': 'token=[REDACTED]secret: "[REDACTED]"',
+        f"pwd=é{HEX}é and pwd=x": "pwd=[REDACTED] and pwd=x",
+        "token=Abcdefgh1234" + "!" * 300_000: "token=[REDACTED]",
+        "token=Abcdefgh1234!" * 10_000: "token=[REDACTED]" * 10_000,
+    }
+    masked = redact_secrets(frame(spark, enumerate(cases), "id int, text string"))
+    assert [text for _, text in rows_of(masked)] == list(cases.values())
+
+
 def test_a_given_reach_limits_the_distance(spark):
     # The account and the password are made up for this test.
     texts = ["user: anna" + "password: ".rjust(distance) + "hunter2" for distance in (200, 201)]
