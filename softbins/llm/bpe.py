@@ -85,7 +85,11 @@ class Codec:
         return docs.withColumn("decoded", map_column(ids, lambda lists: self._texts(lists, readable), "string"))
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``encode`` and then ``decode`` in one worker process, so that the ids leave it only once."""
+        """``encode`` and then ``decode`` in one worker process, so that the ids leave it only once.
+
+        Every row stays, repeated or not, and texts of any length are read whole. A null or empty
+        text has no ``ids`` and an empty ``decoded``; columns of those names are replaced.
+        """
 
         def both(texts: pa.Array) -> pa.StructArray:
             ids = _encoder(self).encode(texts)

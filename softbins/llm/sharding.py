@@ -47,7 +47,11 @@ def shard_of(key: Column | str, n_shards: int) -> Column:
 
 
 def moved_rows(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "doc_id") -> DataFrame:
-    """Only the rows that a change of the shard count moves, with ``shard`` and ``new_shard``."""
+    """Only the rows that a change of the shard count moves, with ``shard`` and ``new_shard``.
+
+    Only the key is read, so rows with equal keys, null ones too, move together. Other columns stay
+    as they are unless they have one of those two names. An empty table gives no rows.
+    """
     placed = rows.withColumns({"shard": shard_of(key, n_shards), "new_shard": shard_of(key, new_n_shards)})
     return placed.where("shard != new_shard")
 

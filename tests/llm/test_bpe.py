@@ -83,8 +83,9 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, file, max_wor
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS)).withColumn("ids", F.lit("old"))
     codec, library = compile_codec(docs, path, max_words=max_words), Tokenizer.from_file(path)
     assert bool(max_words) <= codec.n_words <= max_words
-    results = codec.decode(codec.encode(docs)).select("text", "ids", "decoded").toArrow().to_pylist()
-    assert len(results) == len(rows)
+    both_ways = codec.decode(codec.encode(docs)).unionByName(codec.round_trip(docs))
+    results = both_ways.select("text", "ids", "decoded").toArrow().to_pylist()
+    assert len(results) == 2 * len(rows)
     for result in results:
         assert result["ids"] == library.encode(result["text"] or "", add_special_tokens=False).ids
         assert result["decoded"] == library.decode(result["ids"], skip_special_tokens=False)
@@ -105,7 +106,8 @@ def test_readable_decoding_and_damaged_ids(spark, tokenizer):
 
 def test_an_empty_table(spark):
     docs = frame(spark, [], DOCUMENTS)
-    assert compile_codec(docs).encode(docs).collect() == []
+    codec = compile_codec(docs)
+    assert codec.encode(docs).collect() == codec.round_trip(docs).collect() == []
 
 
 def test_other_kinds_of_vocabulary_are_refused():

@@ -111,8 +111,11 @@ def test_scan_secrets(spark, folder, texts):
         kinds = Counter(kind for kind, _, _ in spans)
         return n, kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(":".join(map(str, s)) for s in spans))
 
-    expected = [report(n, brute_force.strong_spans(text)) for n, text in texts.items()]
-    assert_rows(assert_native(jobs.scan_secrets(spark, folder)).drop("spans"), expected)
+    def listed(text):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in brute_force.linked_spans(text))
+
+    expected = [(*report(n, brute_force.strong_spans(text)), listed(text)) for n, text in texts.items()]
+    assert_rows(assert_native(jobs.scan_secrets(spark, folder)), expected)
 
 
 def test_shard_documents(spark, folder, texts):
@@ -187,6 +190,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert_rows(encoded.select("doc_id", "ids"), expected)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name, stage):
+    rows = [(n, text, None) for n, text, _ in odd_documents()]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS)).withColumn("n_chars", F.lit(None).cast("bigint"))
+    frame(spark, [(1, 1)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    result = stage(spark, docs, str(tmp_path))
+    if name == "bpe_encoding":
+        expected = [(n, bool(text and text.strip())) for n, text, _ in rows]
+        assert_rows(result.selectExpr("doc_id", "n_tokens > 0"), expected)
+    else:
+        # Document 1 has a copy with a negative id, and 40 to 42 have no words.
+        expected = {row for row in rows if row[0] not in (1, 41, 42)} if name == "simhash_near_dedup" else rows
+        assert result.dtypes == docs.dtypes
+        assert_rows(result.select("doc_id", "text", "source"), expected)
+
+
 def test_a_broken_run_is_finished_and_a_finished_one_is_repeated(spark, folder, texts, tmp_path, monkeypatch):
     calls = []
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from softbins.llm.mixing import mix_sources, plan_mixture
 from tests.comparing import rows_of
+from tests.llm import brute_force
 from tests.llm.samples import DOCUMENTS, frame, odd_documents, with_clashing_columns
 
 SIZED = "doc_id bigint, source string, n bigint"
@@ -39,6 +40,18 @@ def test_the_weights_have_the_target_entropy_and_the_draw_meets_them(spark, eith
         assert {copies[doc_id] for doc_id, own, _ in ROWS if own == source} == {math.floor(epochs), math.ceil(epochs)}
 
 
+def test_the_draw_is_that_of_walking_the_permuted_blocks_until_the_quota_is_spent(spark):
+    mixture, docs = plan(spark, seed=3)
+    documents = rows_of(docs.selectExpr("source", "doc_id", "xxhash64(doc_id, 3)", "n"))
+    passes = "transform(sequence(0, 4), epoch -> xxhash64(struct(source), epoch, 3))"
+    expected = []
+    for source, choices in rows_of(docs.selectExpr("source", passes).distinct()):
+        quota = round(weights_at(mixture.exponent)[source] * sum(SUPPLY.values()))
+        own = [row[1:] for row in documents if row[0] == source]
+        expected += brute_force.draws(own, quota, 2 ** math.ceil(math.log2(SUPPLY[source] / 200)), choices)
+    assert rows_of(mixture.schedule(docs), "doc_id", "epoch") == sorted(expected)
+
+
 def test_the_repetition_limit_overrules_the_entropy(spark):
     mixture, _ = plan(spark, flatten=1, max_epochs=2)
     assert max(rows_of(mixture.weights(), "epochs"))[0] == pytest.approx(2, abs=1e-3) and mixture.entropy < 2

@@ -28,6 +28,15 @@ def test_shards_are_even_and_a_new_one_takes_only_its_share(spark):
     assert new_shard == 8 and n_moved == pytest.approx(2000, rel=0.1)
 
 
+def test_odd_rows_move_by_their_key_alone(spark):
+    docs = with_clashing_columns(frame(spark, odd_documents(), DOCUMENTS)).withColumn("new_shard", F.lit("old"))
+    keyed = rows_of(docs.select("doc_id", "text", F.xxhash64("doc_id")))
+    placed = [(n, text, brute_force.jump_hash(key, 2), brute_force.jump_hash(key, 5)) for n, text, key in keyed]
+    moved = moved_rows(docs, 2, 5)
+    assert rows_of(moved, "doc_id", "text", "shard", "new_shard") == [row for row in placed if row[2] != row[3]]
+    assert moved.columns == [*docs.columns, "shard"] and moved_rows(docs.limit(0), 2, 5).isEmpty()
+
+
 def test_odd_rows_come_back_whole_in_gapless_slots(spark, tmp_path, either_plan):
     docs = with_clashing_columns(frame(spark, odd_documents() + [(7, "hot", None)] * 50, DOCUMENTS))
     write_shards(docs.withColumns({"shard": F.lit("old"), "slot": F.lit("old")}), str(tmp_path), 4, ties=["text"])
