@@ -17,27 +17,48 @@ from softbins.sources.versioned import VersionedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop what the quality classifier rejects.
+
+    Texts of any length are judged whole, a null one as empty, and repeated rows alike. Without
+    labels all rows stay. Other columns are unchanged whatever their names. No rows give no rows.
+    """
     return jobs.quality_model(docs, sf_dir).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near-duplicates. Repeated rows are a group, as are all blank texts."""
+    """Keep the row with the smallest id of each group of near-duplicates.
+
+    Texts of any length are read whole. Repeated rows are a group, as are all null and blank texts.
+    Other columns are unchanged whatever their names. No rows give no rows.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets and the identifiers linked to them. Every row stays, and ``n_chars`` follows a changed text."""
+    """Mask whole secrets and the identifiers linked to them; ``n_chars`` follows a changed text.
+
+    Texts of any length are read whole. Every row stays, repeated or not, and a null text stays
+    null. Other columns are unchanged whatever their names. No rows give no rows.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are at flattened weights: large sources are thinned and small ones repeated."""
+    """Draw as many words as there are at flattened weights: large sources are thinned and small ones repeated.
+
+    Rows are drawn unchanged, however long their texts and whatever their columns' names, and those
+    that share an id are drawn together. The null source is one of its own. A null text has no
+    words, and nothing is drawn from a source or a table without any.
+    """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, none for a null text, with digests of them and of their decoding."""
+    """The token ids of every row, with digests of them and of their decoding.
+
+    Texts of any length are encoded whole, and a null or empty one has no ids. Repeated rows stay.
+    Of the other columns only ``doc_id`` and ``source`` are kept. No rows give no rows.
+    """
     encoded = jobs.with_token_digests(docs.select("doc_id", "source", "text"))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "ids")
 
