@@ -5,6 +5,7 @@ from softbins.model import FuzzyModel
 from softbins.operators.validation import InvalidInput, screen
 from softbins.session import build_session
 from softbins.settings import FitSettings
+from softbins.sparse import fit_sparse
 from softbins.sweeps import fit_each
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "fit",
     "fit_each",
     "fit_model",
+    "fit_sparse",
     "screen",
 ]

@@ -8,52 +8,58 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softbins.classifiers.votes import CONSTANT, elect, with_constant_feature
+from softbins.classifiers.votes import CONSTANT, elect, for_each_model, with_constant_feature
 from softbins.operators.grid import Grid
-from softbins.operators.membership import list_sets, memberships, set_masses
+from softbins.operators.membership import gather_at_peaks, list_sets, memberships, set_masses
 from softbins.operators.pinned import Pinned, pin
 from softbins.operators.values import feature_values
 
 
 @dataclass(frozen=True)
 class FuzzyBayes:
-    """A trained classifier.
+    """A trained classifier, or one for each of several models.
 
     Attributes:
         sets: The fuzzy sets, with a constant feature that carries the class prior.
-        factors: ``feature, set_id, candidate, factor``: the smoothed share of a class's rows that lie
+        factors: ``keys, set_id, candidate, factor``: the smoothed share of a class's rows that lie
             in a set, or for the prior the number of those rows.
+        models: The numbers of the models, if the sets come from ``fit_each``.
     """
 
     sets: Grid
     factors: Pinned
+    models: Sequence[int] = ()
 
     @classmethod
-    def train(cls, rows: DataFrame, sets: Grid) -> FuzzyBayes:
-        """Learn from usable labelled rows in one pass, with add-one smoothing."""
-        sets = with_constant_feature(sets)
-        masses = pin(set_masses(_values(rows, ["label"]), sets, ["label"])).df
+    def train(cls, rows: DataFrame, sets: Grid, models: Sequence[int] = ()) -> FuzzyBayes:
+        """Learn from usable labelled rows, with add-one smoothing, in one pass for all ``models``."""
+        sets, values, weight = with_constant_feature(sets, models), _values(rows, ["label"]), None
+        keys = list(sets.keys)
+        if len(models) > 1:
+            values, weight = gather_at_peaks(values, sets.united(), ["label"]), "weight"
+        masses = pin(set_masses(for_each_model(values, sets, models), sets, ["label"], weight)).df
         is_prior = F.col("feature") == CONSTANT
-        classes = masses.groupBy("feature", "label").agg(F.round(F.sum("mass")).alias("n_rows"))
-        cells = sets.extents.attach(list_sets(sets), ["feature"]).join(classes, "feature")
+        classes = masses.groupBy(*keys, "label").agg(F.round(F.sum("mass")).alias("n_rows"))
+        cells = sets.extents.attach(list_sets(sets), keys).join(classes, keys)
         smoothed = (F.zeroifnull("mass") + 1) / (F.col("n_rows") + F.col("n_edges"))
-        factors = cells.join(masses, ["feature", "set_id", "label"], "left").withColumn(
+        factors = cells.join(masses, [*keys, "set_id", "label"], "left").withColumn(
             "factor", F.when(is_prior, F.col("n_rows")).otherwise(smoothed)
         )
-        return cls(sets, pin(factors.selectExpr("feature", "set_id", "label AS candidate", "factor")))
+        return cls(sets, pin(factors.selectExpr(*keys, "set_id", "label AS candidate", "factor")), models)
 
     def predict(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """The likeliest class of each usable row: ``row_id, predicted, probability``."""
-        shares = memberships(_values(rows, row_id), self.sets, above=0.0)
+        """The likeliest class of each usable row, under each model: ``row_id, by, predicted, probability``."""
+        shares = memberships(for_each_model(_values(rows, row_id), self.sets, self.models), self.sets, above=0.0)
+        case = [*row_id, *self.sets.keys[:-1]]
         log_scores = (
-            self.factors.attach(shares, ["feature", "set_id"])
-            .groupBy(*row_id, "candidate", "feature")
+            self.factors.attach(shares, [*self.sets.keys, "set_id"])
+            .groupBy(*case, "candidate", "feature")
             .agg(F.sum(F.col("membership") * F.col("factor")).alias("factor"))
-            .groupBy(*row_id, "candidate")
+            .groupBy(*case, "candidate")
             .agg(F.sum(F.log("factor")).alias("score"))
         )
-        return elect(log_scores, row_id, logarithmic=True).select(
-            *row_id, F.col("winner").alias("predicted"), F.col("share").alias("probability")
+        return elect(log_scores, case, logarithmic=True).select(
+            *case, F.col("winner").alias("predicted"), F.col("share").alias("probability")
         )
 
 

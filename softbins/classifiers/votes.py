@@ -15,10 +15,19 @@ RELATIVE_TIE = 1e-9
 CONSTANT = -1
 
 
-def with_constant_feature(sets: Grid) -> Grid:
-    """The sets together with that of feature ``CONSTANT``."""
+def with_constant_feature(sets: Grid, models: Sequence[int] = ()) -> Grid:
+    """The sets together with that of feature ``CONSTANT``, which each of their numbered ``models`` gets."""
     constant = sets.pages.df.sparkSession.sql(f"SELECT {CONSTANT} AS feature, 0 AS pos, 0D AS edge")
-    return Grid.of_edges(sets.edges().unionByName(constant), longest=max(sets.longest, 1))
+    edges = sets.edges().unionByName(for_each_model(constant, sets, models))
+    return Grid.of_edges(edges, sets.keys[:-1], max(sets.longest, 1))
+
+
+def for_each_model(rows: DataFrame, sets: Grid, models: Sequence[int]) -> DataFrame:
+    """A copy of the rows for each number, if the sets are those of several numbered models."""
+    if len(sets.keys) == 1:
+        return rows
+    id_column, _ = sets.keys
+    return rows.withColumn(id_column, F.explode(F.lit(list(models)).cast("array<bigint>")))
 
 
 def elect(scores: DataFrame, by: Sequence[str], logarithmic: bool = False) -> DataFrame:

@@ -21,38 +21,49 @@ from softbins.session import Limits
 
 
 def count_on_own_edges(
-    values: DataFrame, max_bins: int, by: Sequence[str], n_rows: int, num_classes: int | None = None
+    values: DataFrame,
+    max_bins: int,
+    by: Sequence[str],
+    n_rows: int,
+    num_classes: int | None = None,
+    weight: str | None = None,
 ) -> ContingencyTable:
-    """The table of labelled values on ``equi_frequency_edges`` of each group, of at most ``n_rows`` rows."""
-    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows)).df
+    """The table of labelled values on ``equi_frequency_edges`` of each group, of at most ``n_rows`` rows.
+
+    A row stands for ``weight`` equal values, if that column is named.
+    """
+    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows, weight)).df
     edges = placed.where("is_edge").withColumnsRenamed({"bin": "pos", "value": "edge"})
     grid = Grid.of_edges(edges, by, min(max_bins, n_rows) + 1)
     return ContingencyTable(grid, placed.where("NOT is_edge").drop("is_edge", "value"), num_classes)
 
 
-def cells_and_edges(values: DataFrame, max_bins: int, keys: Sequence[str], n_rows: int) -> DataFrame:
+def cells_and_edges(
+    values: DataFrame, max_bins: int, keys: Sequence[str], n_rows: int, weight: str | None = None
+) -> DataFrame:
     """``keys, bin, is_edge, label, n, value``: each non-empty cell, and each edge with the bin that it closes."""
     sliced = with_slices(values, keys, "value", n_rows)
     if SLICE not in sliced.columns:
         # Where every group's rows fit in a task, the tally and the sort share one shuffle.
         fits_a_task = n_rows <= Limits.of(values.sparkSession).task_rows
         gathered = values.repartition(*keys) if fits_a_task else values
-        return _place(_marks(_judged_tally(gathered, max_bins, keys), keys), keys)
+        return _place(_marks(_judged_tally(gathered, max_bins, keys, weight), keys), keys)
 
-    whole = _judged_tally(sliced.where(F.col(SLICE) == WHOLE).drop(SLICE), max_bins, keys)
+    whole = _judged_tally(sliced.where(F.col(SLICE) == WHOLE).drop(SLICE), max_bins, keys, weight)
     piece = [*keys, SLICE]
-    condensed = pin(_condense(_judged_tally(sliced.where(F.col(SLICE) != WHOLE), max_bins, keys), piece))
+    condensed = pin(_condense(_judged_tally(sliced.where(F.col(SLICE) != WHOLE), max_bins, keys, weight), piece))
     oversized = with_slices(_marks(carry_slack(condensed.df, piece), keys), keys, "value", 2 * condensed.n_rows)
     return _place(_marks(whole, keys), keys).unionByName(_place(oversized, keys))
 
 
-def _judged_tally(values: DataFrame, max_bins: int, keys: Sequence[str]) -> DataFrame:
+def _judged_tally(values: DataFrame, max_bins: int, keys: Sequence[str], weight: str | None) -> DataFrame:
     """``judge_gaps`` with a row and its ``count`` for each class of a value; one of them stands for the value."""
     piece = slice_keys(values, keys)
     upward = Window.partitionBy(*piece).orderBy("value")
     is_repeat = F.lag("value").over(upward) == F.col("value")
     n = F.when(is_repeat, 0).otherwise(F.sum("count").over(upward.rangeBetween(0, 0)))
-    tally = values.groupBy(*piece, "value", "label").count().withColumn("n", n)
+    count = F.sum(weight) if weight else F.count("*")
+    tally = values.groupBy(*piece, "value", "label").agg(count.alias("count")).withColumn("n", n)
     return judge_gaps(running(tally, keys, "value", **RANKS), piece, F.lit(max_bins))
 
 

@@ -29,9 +29,11 @@ from softbins.operators.values import as_vectors
 from softbins.plans import inputs
 from softbins.settings import FitSettings
 from softbins.sources.tables import read_table
+from softbins.tuning import FuzzyClassifier, best_setting, compare_settings
 
 RULE_FEATURES = (0, 3, 4)
 _POINT = ("point_id", "label")
+_HELD_OUT = "point_id % 10 = 0"
 
 
 def fuzzy_rule_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +113,34 @@ def compare_encodings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _report(predictions, folder, ["encoding"])
 
 
+def tune_and_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify the new readings under the submitted setting whose sets predict the held-out ones best.
+
+    The table ``comparison`` has each valid setting's accuracy and number of cores, and
+    ``refused_settings`` the others. The winner is trained again on all labelled readings and saved
+    as ``classifier``. Without a valid setting or a training row, nothing is classified.
+    """
+    folder = inputs.output_folder(spark, out_dir)
+    data = inputs.screened(read_table(spark, data_dir, "labeled_points"), inputs.POINT_WIDTH, folder, allow_empty=True)
+    valid = inputs.valid_settings(data, data_dir, folder)
+    if valid.isEmpty() or data.rows.where(f"NOT {_HELD_OUT}").isEmpty():
+        return spark.createDataFrame([], "point_id bigint, setting_id bigint, predicted double, probability double")
+
+    scores = (compare_settings(data, turn, _HELD_OUT, "point_id") for turn in inputs.in_turns(valid))
+    comparison = inputs.output_table(spark, folder, "comparison").publish(reduce(DataFrame.unionByName, scores))
+    winner = best_setting(comparison)
+    [chosen] = inputs.in_turns(valid.where(F.col("setting_id") == winner))
+    classifier = FuzzyClassifier.train(data, chosen[winner])
+    with inputs.output_table(spark, folder, "classifier").next_version() as saved:
+        classifier.save(saved)
+    predictions = classifier.predict(inputs.new_points(spark, data_dir), ["point_id"])
+    return predictions.select("point_id", F.lit(winner).cast("bigint").alias("setting_id"), "predicted", "probability")
+
+
 def _split_and_fit(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame, FuzzyModel]:
     """The training rows, the held-out points once each, and the sets of the training rows."""
     points = read_table(spark, data_dir, "labeled_points").select(*_POINT, "features")
-    is_held_out = F.col("point_id") % 10 == 0
+    is_held_out = F.expr(_HELD_OUT)
     data = inputs.screened(points.where(~is_held_out), inputs.POINT_WIDTH, folder)
     held_out = usable_rows(points.where(is_held_out), inputs.POINT_WIDTH).dropDuplicates(["point_id"])
     return data.rows, held_out, fit_model(data, inputs.SINGLE_SHARD)

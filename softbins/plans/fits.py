@@ -6,20 +6,21 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
-from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softbins.fitting import fit_approx, fit_columns, fit_model
 from softbins.model import FuzzyModel
-from softbins.operators.validation import SETTING_COLUMNS, screen, validate_settings
+from softbins.operators.reports import list_cores
+from softbins.operators.validation import screen
 from softbins.operators.values import with_feature_names
 from softbins.plans import inputs
 from softbins.plans.inputs import BY_BATCH, SINGLE_SHARD
 from softbins.settings import EQUI_WIDTH, FitSettings
 from softbins.sources import text
 from softbins.sources.tables import read_table
+from softbins.sparse import fit_sparse, word_frequencies
 from softbins.sweeps import fit_each
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,6 @@ LIBSVM_SETTINGS = FitSettings(
 )
 CSV_SETTINGS = FitSettings(inputs.CSV_WIDTH, max_bins=30, shard_by=())
 
-# Every setting that shares a pass multiplies the rows in it, so a long list is fitted in turns.
-_SETTINGS_PER_PASS = 16
-
 
 def fit_partitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, num_classes: int | None = None
@@ -98,17 +96,8 @@ def fit_by_settings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = inputs.output_folder(spark, out_dir)
     data = inputs.training_set(spark, data_dir, folder)
-    submitted = read_table(spark, data_dir, "fit_settings")
-    judged = validate_settings(submitted, data.n_features, data.n_classes)
-    inputs.output_table(spark, folder, "refused_settings").publish(judged.where("NOT is_valid"))
-
-    def as_settings(row: Row) -> FitSettings:
-        return replace(BY_BATCH, **{name: row[name] for name in SETTING_COLUMNS})
-
-    models = [
-        fit_each(data, {row.setting_id: as_settings(row) for row in turn}, "setting_id")
-        for turn in batched(judged.where("is_valid").toLocalIterator(), _SETTINGS_PER_PASS)
-    ] or [fit_each(data, {}, "setting_id")]
+    turns = inputs.in_turns(inputs.valid_settings(data, data_dir, folder))
+    models = [fit_each(data, turn, "setting_id") for turn in turns] or [fit_each(data, {}, "setting_id")]
     return reduce(DataFrame.unionByName, (model.list_cores() for model in models))
 
 
@@ -119,6 +108,15 @@ def fit_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("feature_name", "pos", "core")
 
 
+def fit_sparse_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every word's share of a document against the documents' languages: ``word, pos, core, n_docs``.
+
+    A word is 0 in the documents that lack it, and ``n_docs`` counts the others.
+    """
+    fitted = fit_sparse(word_frequencies(read_table(spark, data_dir, "documents"), label="lang"))
+    return list_cores(fitted).selectExpr("feature AS word", "pos", "core", "n_nonzero AS n_docs")
+
+
 def fit_libsvm_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, num_classes: int | None = None
 ) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from softbins.fitting import fit_model
 from softbins.model import FuzzyModel
 from softbins.operators.contingency import ContingencyTable, contingency_table
 from softbins.operators.grid import Grid
-from softbins.operators.validation import TrainingSet, screen, usable_rows
+from softbins.operators.validation import SETTING_COLUMNS, TrainingSet, screen, usable_rows, validate_settings
 from softbins.operators.values import feature_values
 from softbins.session import OUTPUT_DIR, new_folder
 from softbins.settings import FitSettings
@@ -38,6 +40,9 @@ SAMPLE_FRACTION = 0.1
 LOADS = (0, 1)
 SECOND_LOAD_STARTS = datetime(2025, 4, 1, tzinfo=UTC)
 
+# Every setting that shares a pass multiplies the rows in it, so a long list is fitted in turns.
+_SETTINGS_PER_PASS = 16
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes its tables: ``out_dir``, or else a new folder in ``spark.softbins.outputDir``.
@@ -57,10 +62,12 @@ def output_table(spark: SparkSession, out_dir: str | None, name: str) -> Version
     return VersionedTable(spark, f"{output_folder(spark, out_dir)}/{name}")
 
 
-def screened(rows: DataFrame, width: int, out_dir: str | None, num_classes: int | None = None) -> TrainingSet:
+def screened(
+    rows: DataFrame, width: int, out_dir: str | None, num_classes: int | None = None, allow_empty: bool = False
+) -> TrainingSet:
     """The usable rows of a labelled table; the others go to the job's table ``quarantine``."""
     with output_table(rows.sparkSession, out_dir, "quarantine").next_version() as quarantine:
-        return screen(rows, width, num_classes, quarantine)
+        return screen(rows, width, num_classes, quarantine, allow_empty)
 
 
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +105,20 @@ def default_model(
     return fit_model(training_set(spark, data_dir, out_dir, num_classes), BY_BATCH)
 
 
+def valid_settings(data: TrainingSet, data_dir: str, out_dir: str) -> DataFrame:
+    """The submitted settings that suit the data; the others go to the table ``refused_settings``."""
+    spark = data.rows.sparkSession
+    judged = validate_settings(read_table(spark, data_dir, "fit_settings"), data.n_features, data.n_classes)
+    output_table(spark, out_dir, "refused_settings").publish(judged.where("NOT is_valid"))
+    return judged.where("is_valid")
+
+
+def in_turns(valid: DataFrame) -> Iterator[dict[int, FitSettings]]:
+    """Rows of ``valid_settings`` by their id, as many at a time as may share a pass over the readings."""
+    for turn in batched(valid.toLocalIterator(), _SETTINGS_PER_PASS):
+        yield {row.setting_id: replace(BY_BATCH, **{name: row[name] for name in SETTING_COLUMNS}) for row in turn}
+
+
 def preset_grid(spark: SparkSession, data_dir: str) -> Grid:
     """The hand-set bin edges."""
     return _hand_kept_grid(read_table(spark, data_dir, "preset_edges"), "edge")

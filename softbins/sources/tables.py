@@ -20,6 +20,7 @@ SCHEMAS = {
         "assay_id bigint, grade string, density double, moisture float, hardness int,"
         " mass_ug bigint, purity decimal(5,2), remark string"
     ),
+    "documents": "doc_id bigint, text string, lang string",
     "libsvm_lines": _LINES,
     "csv_lines": _LINES,
     "preset_edges": "feature int, grid_name string, edge double",
