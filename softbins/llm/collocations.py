@@ -1,6 +1,6 @@
 """Collocations: phrases whose words occur together far more often than their parts would suggest.
 
-Only windows of the greatest length are counted, one at each word and padded at the end of a run.
+Only windows of the greatest length are counted, one at each word and padded with nulls where a run ends.
 Every shorter phrase is a prefix of the windows that start with it, so one ROLLUP over those counts
 gives the counts of all lengths, down to single words and the total.
 """
@@ -17,8 +17,6 @@ from softbins.session import Limits
 
 UNKNOWN_LANGUAGE = "und"
 
-_PADDING = ""
-
 
 def find_collocations(
     docs: DataFrame,
@@ -64,18 +62,20 @@ def phrase_counts(
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     runs = word_runs(docs.select(language.alias("lang"), text_of(text).alias("text")), min_count)
     # A run is one row, so a word's leads are read from its array, where a window function would need a sort.
-    leads = {f"word_{i}": F.coalesce(F.get("words", F.col("pos") + i), F.lit(_PADDING)) for i in range(max_words)}
+    leads = {f"word_{i}": F.get("words", F.col("pos") + i) for i in range(max_words)}
     windows = (
         runs.selectExpr("lang", "words", "posexplode(words) AS (pos, word)")
         .groupBy("lang", *(lead.alias(name) for name, lead in leads.items()))
         .agg(F.count("*").alias("n"))
     )
-    prefixes = windows.rollup("lang", *leads).agg(F.sum("n").alias("count")).where("lang IS NOT NULL")
-    for name in leads:
-        prefixes = prefixes.where(~F.col(name).eqNullSafe(_PADDING))
-    n_words = sum(F.isnotnull(name).cast("int") for name in leads)
-    return prefixes.where((F.col("count") >= min_count) | F.isnull("word_0")).select(
-        "lang", n_words.alias("n_words"), F.concat_ws(" ", *leads).alias("phrase"), "count"
+    # The grouping id has a bit for each word that was summed away, which tells such nulls from padding.
+    n_words = (max_words - F.bit_count(F.grouping_id())).alias("n_words")
+    return (
+        windows.rollup("lang", *leads)
+        .agg(n_words, F.sum("n").alias("count"))
+        .where(F.col("n_words") == sum(F.isnotnull(name).cast("int") for name in leads))
+        .where((F.col("count") >= min_count) | (F.col("n_words") == 0))
+        .select("lang", "n_words", F.concat_ws(" ", *leads).alias("phrase"), "count")
     )
 
 
