@@ -22,6 +22,7 @@ LABEL = -1
 # A feature with a single set. Its joint entropy with another is that one's own.
 _CONSTANT = -2
 _NEGLIGIBLE_BITS = 1e-9
+_MAX_LOCAL_PAIRS = 4096 * 4097 // 2
 
 
 def shared_information(model: FuzzyModel, rows: DataFrame, max_cells: int = 2**22) -> DataFrame:
@@ -71,9 +72,12 @@ def pick_features(information: DataFrame) -> DataFrame:
 
     Relevance is the ``shared_information`` with the label, and redundancy its mean with the features
     picked before. The lowest index wins a tie. The input has one row for each two features,
-    whatever the number of rows, so the picks are made locally.
+    whatever the number of rows, so the picks are made locally. More than 4,096 features are refused.
     """
-    a, b, bits = (column.to_numpy() for column in information.toArrow().columns)
+    pairs = information.limit(_MAX_LOCAL_PAIRS + 1).toArrow()
+    if len(pairs) > _MAX_LOCAL_PAIRS:
+        raise ValueError("there are too many features to order; drop the least relevant ones first")
+    a, b, bits = (column.to_numpy() for column in pairs.columns)
     features, places = np.unique([a, b], return_inverse=True)
     shared = np.zeros((len(features), len(features)))
     shared[places[0], places[1]] = shared[places[1], places[0]] = bits
