@@ -7,6 +7,9 @@ where it lies, without a shuffle.
 
 from __future__ import annotations
 
+import json
+import sys
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import batched, compress
@@ -27,7 +30,6 @@ from softbins.operators.pinned import pin
 _CHAIN_BLOCKS = 48
 # Many features say much the same, and a firm penalty spreads the weight over them.
 _PENALTY = 1.5
-_CHAINS = pa.schema({"features": pa.list_(pa.string()), "labels": pa.list_(pa.bool_())})
 _LABELLED_PAGES = pa.schema({"html": pa.string(), "text": pa.string()})
 
 
@@ -56,26 +58,28 @@ def fit_extractor(labelled: DataFrame, html: str = "html", text: str = "text", m
     distinct ones to fit on. Without any, the model keeps nothing.
     """
 
-    def chains_of(page: str, main_text: str) -> Iterator[dict]:
+    def chains_of(page: str, main_text: str) -> Iterator[bytes]:
         blocks, lines, labels = leaf_blocks(page), Counter(" ".join(s.split()) for s in main_text.split("\n")), {}
         # Where furniture repeats a line of the article, the block with the better claim gets the label.
         for at, block in sorted(enumerate(blocks), key=lambda entry: _doubts(entry[1])):
             labels[at] = lines[block.text] > 0
             lines[block.text] -= 1
-        positions = ((" ".join(sorted(names)), labels[at]) for at, names in enumerate(block_features(blocks)))
-        for chain in batched(positions, _CHAIN_BLOCKS):
-            yield dict(zip(_CHAINS.names, zip(*chain)))
+        # Neighbouring blocks share most features, so a chain travels compressed.
+        for chain in batched(((names, labels[at]) for at, names in enumerate(block_features(blocks))), _CHAIN_BLOCKS):
+            yield zlib.compress(json.dumps(chain).encode())
 
     def to_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(_strings(batch["html"]), _strings(batch["text"]))
-            yield pa.RecordBatch.from_pylist([chain for pair in pairs for chain in chains_of(*pair)], _CHAINS)
+            yield pa.record_batch({"chain": pa.array([one for pair in pairs for one in chains_of(*pair)], pa.binary())})
 
     pages = labelled.select(text_of(html).alias("html"), text_of(text).alias("text"))
-    chains = pin(map_partitions(pages, to_chains, "features array<string>, labels array<boolean>")).df
-    chosen = sorted(_sample(chains, max_chains).collect())
-    features = [[names.split() for names in chain.features] for chain in chosen]
-    return fit_chain_model(features, [chain.labels for chain in chosen], _PENALTY)
+    chains, features, labels = pin(map_partitions(pages, to_chains, "chain binary")).df, [], []
+    for row in sorted(_sample(chains, max_chains).collect()):
+        chain = json.loads(zlib.decompress(row.chain))
+        features.append([list(map(sys.intern, names)) for names, _ in chain])
+        labels.append([label for _, label in chain])
+    return fit_chain_model(features, labels, _PENALTY)
 
 
 def label_pages(pages: DataFrame, html: str = "html", max_pages: int = 200, n_variations: int = 1600) -> DataFrame:

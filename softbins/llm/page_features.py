@@ -24,7 +24,10 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 
 class _Page:
-    """Where a page's unlinked text, its *prose*, is densest, where its title is, and which landmarks it has."""
+    """Where a page's unlinked text, its *prose*, is densest, where its title is, and which landmarks it has.
+
+    Its ``core`` is the title, or else the first block with the best claim, or else the densest prose.
+    """
 
     def __init__(self, blocks: list[Block]) -> None:
         self.blocks, self.sibling_prose, self.of_boxes = blocks, Counter(), {}
@@ -41,6 +44,8 @@ class _Page:
         titles = [at for at in unframed if blocks[at].box.tag == "h1"]
         self.title = max((at for at in titles if at <= self.densest[0]), default=min(titles, default=None))
         self.best_claim = max((self.claims[at] for at in unframed), default=0)
+        claimed = [at for at in unframed if 0 < self.claims[at] == self.best_claim]
+        self.core = [*claimed, *self.densest][0] if self.title is None else self.title
 
     def describe(self, at: int) -> list[str]:
         text, link_share, box = self.blocks[at]
@@ -70,11 +75,11 @@ class _Page:
         return names
 
     def _describe_box(self, box: Box) -> tuple[list[str], list[str]]:
-        """A hint weighs differently on an element that holds the title or the densest prose, so that is its scope."""
+        """A hint weighs differently on an element that holds the core, so that is part of its scope."""
         total = self.prose_before[-1] or 1
         prose, size = (before[box.stop] - before[box.first] for before in (self.prose_before, self.text_before))
         holds_title = "none" if self.title is None else box.first <= self.title < box.stop
-        is_core = holds_title is True or holds_title == "none" and box.first <= self.densest[0] < box.stop
+        is_core = box.first <= self.core < box.stop
         opener = self.blocks[box.first].box
         links = f"links={round(4 * (1 - prose / size))}"
         within = f"within={_claim(list(islice(box.hinted(), 1, _MAX_HINTED))) == self.best_claim}"

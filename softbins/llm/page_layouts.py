@@ -31,9 +31,17 @@ _MARKS = {
 _PREFIXES = "site page top left box user post entry main".split()
 _SUFFIXES = "area box wrap list right open inner content".split()
 _FURNITURE_WORDS = [word for name, words in LANDMARK_WORDS.items() if name not in CONTENT for word in words.split()]
-# An article may have a section about anything but its own comments.
 _COMMENT_WORDS = "comments comment commentlist replies reply respond disqus".split()
-_TOPICS = [word for word in _FURNITURE_WORDS if word not in _COMMENT_WORDS]
+# Those of each landmark's words that also have a meaning outside web design, so that a section may be about them.
+_TOPICS = [
+    "discussion responses feedback",
+    "related side rail complementary recommended trending",
+    "advertising advertisement sponsor",
+    "notice cookie cookies consent gdpr alert modal dialog",
+    "search form share sharing social login",
+    "navigation menu tags pagination toolbar",
+    "legal copyright foot header banner",
+]
 
 
 class _Composer:
@@ -43,6 +51,8 @@ class _Composer:
         self.random, self.words, self.lines = Random(seed), words, []
         self.style = self.random.choice(["semantic", "classes", "bare", "bare"])
         self.box = self.random.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
+        # Named furniture may well have more to say than the article.
+        self.longest_aside = 200 if self.style != "bare" and self.happens(0.4) else 60
         # The share of the furniture that the markup doesn't name, around the article and within it.
         self.unnamed, self.unnamed_within = (0.6, 0.6) if self.style == "bare" else (0.3, 0.0)
 
@@ -62,11 +72,12 @@ class _Composer:
         title = "" if self.happens(0.1) else self.line(self.random.choice(["h1", "h1", "h1", "h2"]), self.phrase(1, 12))
         inserts = [self.advert, self.menu, self.form] + [self.sidebar, self.notice] * (self.style != "bare")
         tag, has_sections = "div" if self.happens(0.15) else "p", self.happens(0.3)
-        parts = [self.section if has_sections and self.happens(0.6) else self.passage for _ in self.times(1, 9)]
-        body = "".join(part(tag) + self.some(*inserts, chance=0.04) for part in parts)
+        n_parts = 2 if self.style != "bare" and self.happens(0.2) else 9
+        parts = [self.section if has_sections and self.happens(0.6) else self.passage for _ in self.times(1, n_parts)]
+        body = "".join(part(tag) + self.some(*inserts, chance=0.05) for part in parts)
         if self.style != "bare":
-            title = f"<header>{title}{self.plain('p', self.phrase(2, 6))}</header>" if self.happens(0.3) else title
-            body += self.some(self.appendix, self.footer, self.comments, chance=0.25)
+            title = self.mark("masthead", title + self.some(self.note, chance=0.7)) if self.happens(0.3) else title
+            body += self.some(self.appendix, self.appendix, self.footer, self.comments, chance=0.25)
         body = f"<div>{body}</div>" if self.happens(0.3) else body
         if self.happens(0.15):
             return self.mark("main", title + self.mark("article", body) + self.some(self.note))
@@ -74,23 +85,28 @@ class _Composer:
 
     def section(self, tag: str) -> str:
         """A part of the article whose id repeats its heading, in which any word may occur."""
-        words = [self.random.choice(_TOPICS)] * self.happens(0.7) + self.phrase(0, 1).split() or [self.phrase(1, 1)]
-        self.random.shuffle(words)
+        words = self.topic()
         name = f' id="{escape("-".join(words))}"'
         heading = self.line(self.random.choice(["h2", "h3"]), " ".join(words)) if self.happens(0.9) else ""
-        body = self.line(tag, self.prose(5, 90)) + "".join(self.passage(tag) for _ in self.times(0, 1))
+        body = self.line(tag, self.prose(4, self.random.choice([20, 120])))
+        body += "".join(self.passage(tag) for _ in self.times(0, 1))
         if self.happens(0.15):
             return heading.replace(">", f"{name}>", 1) + body
         box = self.random.choice(["section", "section", "div"])
         return f"<{box}{name}>{heading}{body}</{box}>"
 
+    def topic(self) -> list[str]:
+        word = self.random.choice(self.random.choice(_TOPICS).split())
+        words = [word] * self.happens(0.8) + self.phrase(0, 1).split() or [self.phrase(1, 1)]
+        return self.random.sample(words, len(words))
+
     def appendix(self) -> str:
         """Comments or links in the very shape of a section, so that only their name or their text gives them away."""
-        if self.happens(0.6):
+        if self.happens(0.45):
             name = self.random.choice(_COMMENT_WORDS[:1] if self.happens(0.5) else _COMMENT_WORDS)
-            body = "".join(self.plain("p", self.prose(2, 70)) for _ in self.times(1, 3))
+            body = self.paragraphs()
         else:
-            name, body = self.name(self.random.choice(["aside", "menu"])), self.links(self.random.choice([2, 8]))
+            name, body = escape("-".join(self.topic())), self.links(self.random.choice([2, 8]))
         box, attribute = self.random.choice(["section", "section", "div"]), self.random.choice(["id", "id", "class"])
         return f'<{box} {attribute}="{name}">{self.heading() * self.happens(0.8)}{body}</{box}>'
 
@@ -123,7 +139,7 @@ class _Composer:
         return self.mark("menu", self.links(2))
 
     def sidebar(self) -> str:
-        about = self.plain("p", self.prose(5, 50)) * self.happens(0.5)
+        about = self.paragraphs() * self.happens(0.5)
         about = f"<article>{about}</article>" if self.style == "semantic" and self.happens(0.2) else about
         links = self.links(8) * (not about or self.happens(0.7))
         return self.mark("sidebar", self.heading() * self.happens(0.8) + about + links)
@@ -134,12 +150,12 @@ class _Composer:
 
     def form(self) -> str:
         pitch, field = self.plain("p", self.prose(3, 20)), f"<label>{escape(self.phrase(1, 2))}<input></label>"
-        if self.happens(0.3):
-            return self.mark("form", f"{pitch}<form>{field}</form>")
+        if self.style != "bare" and self.happens(0.5):
+            return self.mark("form", self.some(self.heading) + pitch + f"<form>{field}</form>" * self.happens(0.5))
         return f"<form>{pitch}{field}</form>"
 
     def notice(self) -> str:
-        return self.mark("notice", self.plain("p", self.prose(6, 30)))
+        return self.mark("notice", self.some(self.heading, chance=0.2) + self.plain("p", self.prose(6, 30)))
 
     def advert(self) -> str:
         return self.mark("advert", self.plain(self.random.choice(["a", "span"]), self.prose(2, 16)))
@@ -148,11 +164,15 @@ class _Composer:
         boxes = ["<div>{}</div>"] * 3 + ["{}", '<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>"]
         box = boxes[0] if self.style == "bare" else self.random.choice(boxes)
         remarks = (
-            box.format(self.plain("b", self.phrase(1, 2)) * self.happens(0.7) + self.plain("p", self.prose(3, 70)))
+            box.format(self.plain("b", self.phrase(1, 2)) * self.happens(0.7) + self.paragraphs(1))
             for _ in self.times(1, 4)
         )
         return self.mark("comments", self.heading() * self.happens(0.7) + "".join(remarks))
 
+    def paragraphs(self, most: int = 3) -> str:
+        count = self.times(1, 1 if self.style == "bare" else most)
+        return "".join(self.plain("p", self.prose(2, self.longest_aside)) for _ in count)
+
     def heading(self) -> str:
         return self.plain(self.random.choice(["h2", "h3", "h3", "h4"]), self.phrase(1, 3))
 

@@ -44,6 +44,7 @@ UNSEEN_PAGES = {
 STORY, STORY_LINES = f"<h1>Title</h1><p>{A}</p><p>{B}</p>", ["Title", A, B]
 REPLIES = f'<section id="comments"><h2>Comments</h2><p>{C}</p><p>Thanks for this.</p></section>'
 SIDEBAR = f'<div class="sidebar"><h3>About me</h3><p>{D}</p></div>'
+LONG_WINDED = f"<p>{prose(11, 150)}</p><p>{prose(12, 120)}</p>"
 MISLEADING_PAGES = {
     f'<article class="post comments-open">{STORY}</article>{REPLIES}{SIDEBAR}': STORY_LINES,
     f'<article class="post comments-open"><p>{A}</p></article>': [A],
@@ -54,6 +55,8 @@ MISLEADING_PAGES = {
     f'<article>{STORY}<h2 id="cookies">Cookies</h2><p>{C}</p></article>': [*STORY_LINES, "Cookies", C],
     f'<article>{STORY}<section id="related-posts"><h2>Related posts</h2>{MENU}</section></article>': STORY_LINES,
     f'<article>{STORY}<div class="share"><p>Tell your friends.</p></div><aside><p>{C}</aside></article>': STORY_LINES,
+    f'<article>{STORY}</article><div class="comments"><h3>Comments</h3>{LONG_WINDED}</div>': STORY_LINES,
+    f'<article><h2>Title</h2><p>{A}</p></article><div id="sidebar">{LONG_WINDED}</div>': ["Title", A],
 } | {
     f"""<nav>{MENU}</nav><article>{STORY}<section id="{topic.lower().replace(" ", "-")}"><h2>{topic}</h2><p>{text}</p>
     </section>{REPLIES * with_replies}</article><footer>© Someone</footer>""": [*STORY_LINES, topic, text]
