@@ -50,8 +50,9 @@ def embedding_groups(
     else:
         links, recall = rows.sparkSession.createDataFrame([], "node bigint, other bigint, is_crowded boolean"), None
 
+    linked = pin_as_table(_linked_nodes(nodes.df, links, nodes.stats["width"], threshold))
     members = stage(
-        nodes.df.join(_linked_nodes(nodes.df, links, nodes.stats["width"], threshold), "node", "left")
+        linked.attach(nodes.df, ["node"], "left", skewed=False)
         .where("root IS NOT NULL OR weight > 1")
         .selectExpr("vector", "first_id", "coalesce(root, node) AS root", "coalesce(reach, weight) - 1 AS n_links")
     )
@@ -84,7 +85,8 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame, width: int, threshold: flo
     if not crowds.n_rows:
         return listed
 
-    counts = count_crowd_links(crowds.attach(components, ["root"]).join(nodes, "node"), width, threshold)
+    in_crowds = pin_as_table(crowds.attach(components, ["root"]))
+    counts = count_crowd_links(in_crowds.attach(nodes, ["node"], skewed=False), width, threshold)
     merged = connected_components(counts.selectExpr("root AS a", "other_root AS b"))
     totals = counts.groupBy("node", "root").agg(F.sum("weight").alias("reach"))
     counted = merged.reduced_to(merged.df.toDF("root", "new_root")).attach(totals, ["root"], "left")
