@@ -68,6 +68,9 @@ def phrase_counts(
         .groupBy("lang", *(lead.alias(name) for name, lead in leads.items()))
         .agg(F.count("*").alias("n"))
     )
+    # A full window's count is final. A rare one matters only to its prefixes, so its last word needn't travel.
+    last = f"word_{max_words - 1}"
+    windows = windows.withColumn(last, F.when(F.col("n") >= min_count, F.col(last)))
     # The grouping id has a bit for each word that was summed away, which tells such nulls from padding.
     n_words = (max_words - F.bit_count(F.grouping_id())).alias("n_words")
     return (

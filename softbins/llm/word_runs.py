@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softbins.llm.tasks import map_partitions
+from softbins.llm.tasks import SLAB_BYTES, list_array, map_partitions, slabs
 from softbins.operators.pinned import pin_as_table
-from softbins.session import Limits
+from softbins.session import Limits, max_tasks
 
 _LETTER, _BLANK, _STOP = range(3)
 # Blanks end a word. Stops also end a piece, and no phrase reaches from one piece into the next.
@@ -28,6 +28,9 @@ _ROLES = bytes(_STOP if byte in b".,;:!?\n\v\f\r" else _BLANK if byte in b" \t"
 
 # Few enough bits to compress well in a shuffle, and enough for the pairs of 10**13 words.
 _HASH_BITS = 40
+# Hashes that differ only in this many low bits are shuffled as one row.
+_TAIL_BITS = 25
+_PAIRS_PER_LOAD = 2**22
 _BITS_PER_FREQUENT_PAIR = 32
 _WEIGHTS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 _SLAB_BYTES = 2**18
@@ -94,16 +97,42 @@ def word_runs(texts: DataFrame, min_count: int) -> DataFrame:
     return map_partitions(seeded, cut, "lang string, words array<string>", _SLAB_BYTES)
 
 
-def _frequent_pairs(seeded: DataFrame, min_count: int) -> np.ndarray:
-    """A bit set, in a power of two of 64-bit cells, that holds the hash of every frequent pair."""
+def _pair_counts(seeded: DataFrame, load_pairs: int = _PAIRS_PER_LOAD) -> DataFrame:
+    """``pair, n`` for the hash of every pair. A load lists a pair once, so a common one burdens no task."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = _Words.of(batch["text"]).pair_hashes(batch["seed"].to_numpy())
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["pair", "n"])
+        hashes = (_Words.of(batch["text"]).pair_hashes(batch["seed"].to_numpy()) for batch in batches)
+        for load in _loads(hashes, load_pairs):
+            pairs, counts = np.unique(load, return_counts=True)
+            heads, lengths = np.unique(pairs >> _TAIL_BITS, return_counts=True)
+            lists = (list_array(column.astype(np.int32), lengths) for column in (pairs % 2**_TAIL_BITS, counts))
+            yield from slabs(pa.record_batch([heads, *lists], ["head", "tail", "n"]), SLAB_BYTES)
+
+    return (
+        map_partitions(seeded, tally, "head bigint, tail array<int>, n array<int>", _SLAB_BYTES)
+        .repartition(max_tasks(seeded.sparkSession), "head")
+        .selectExpr("head", "n", "posexplode(tail) AS (pos, tail)")
+        .groupBy("head", "tail")
+        .agg(F.expr("sum(n[pos]) AS n"))
+        .selectExpr(f"shiftleft(head, {_TAIL_BITS}) + tail AS pair", "n")
+    )
+
 
-    counts = map_partitions(seeded, tally, "pair bigint, n bigint", _SLAB_BYTES).groupBy("pair")
-    frequent = pin_as_table(counts.agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("pair"))
+def _loads(arrays: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    held, n_held = [], 0
+    for array in filter(len, arrays):
+        held.append(array)
+        n_held += len(array)
+        if n_held >= length:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _frequent_pairs(seeded: DataFrame, min_count: int) -> np.ndarray:
+    """A bit set, in a power of two of 64-bit cells, that holds the hash of every frequent pair."""
+    frequent = pin_as_table(_pair_counts(seeded).where(F.col("n") >= min_count).select("pair"))
     # A collected cell takes 16 bytes with its index.
     affordable = Limits.of(seeded.sparkSession).broadcast_bytes // 16
     n_cells = 2 ** (min(frequent.n_rows * _BITS_PER_FREQUENT_PAIR // 64, affordable // 2).bit_length())

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from softbins.llm import collocations
 from softbins.llm.collocations import find_collocations, phrase_counts
-from softbins.llm.word_runs import word_runs
+from softbins.llm.word_runs import _pair_counts, word_runs
 from softbins.operators.pinned import pin
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm import brute_force
@@ -35,6 +36,23 @@ def test_one_rollup_gives_the_counts_of_all_lengths(spark):
     assert_rows(counts, [(lang, len(p), " ".join(p), n) for (lang, p), n in expected if n >= 3 or not p])
 
 
+@pytest.mark.parametrize("max_words", [1, 2, 3])
+def test_rare_full_windows_still_count_towards_their_prefixes(spark, max_words):
+    rows = [(text, "en") for text in ["a b c", "a b d", "x b c", "y b d", "z"] * 2]
+    expected = brute_force.phrase_counts(rows, max_words).items()
+    counts = phrase_counts(frame(spark, rows, TEXTS), max_words, 4)
+    assert_rows(counts, [(lang, len(p), " ".join(p), n) for (lang, p), n in expected if n >= 4 or not p])
+
+
+def test_pairs_are_counted_in_one_shuffle_however_they_are_loaded(spark):
+    texts = [" ".join(f"w{word % (50 + n)}" for word in range(80_000)) for n in range(4)]
+    seeded = frame(spark, [(text, 0) for text in [*texts, ""]], "text string, seed bigint").coalesce(1)
+    expected = Counter(pair for text in texts for pair in pairwise(text.split()))
+    assert plan_of(_pair_counts(seeded)).count("Exchange") == 1
+    assert rows_of(_pair_counts(seeded, load_pairs=1)) == rows_of(_pair_counts(seeded))
+    assert rows_of(_pair_counts(seeded), "n") == sorted((n,) for n in expected.values())
+
+
 @pytest.mark.parametrize(
     "options", [{"min_count": 4}, {"min_count": 1, "max_words": 3, "absorb_percent": 60, "top": 25}]
 )
