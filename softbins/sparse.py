@@ -2,11 +2,12 @@
 
 Only non-zero entries are read. A feature's zeros count like any other value, but they follow from
 the class sizes by subtraction, so the work grows with the entries and not with rows times features.
+Most features of such data are too rare to pay for a split, which their class counts alone prove.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -17,6 +18,11 @@ from softbins.operators.search import partition_cores
 from softbins.operators.validation import InvalidInput
 from softbins.settings import FitSettings, require_in_range
 
+# A feature is spared the search only if it falls short by this many bits, far more than any rounding.
+_MARGIN_BITS = 0.5
+# A higher power of 3 would overflow a double.
+_MAX_POWER = 646
+
 
 def fit_sparse(
     rows: DataFrame,
@@ -38,7 +44,7 @@ def fit_sparse(
     require_in_range("min_instances_ratio", min_instances_ratio)
     listed = F.map_entries(entries) if isinstance(rows.schema[entries].dataType, MapType) else F.col(entries)
     labelled = rows.select(F.col(label).alias("label"), listed.alias("entries")).where("label IS NOT NULL")
-    classes = pin(labelled.groupBy("label").count())
+    classes = pin(labelled.groupBy("label").count(), n=F.sum("count"), n_log_n=F.sum(_x_log_x(F.col("count"))))
     if classes.n_rows > MAX_EXACT_CLASSES:
         raise InvalidInput(f"a sparse fit takes at most {MAX_EXACT_CLASSES} classes, not {classes.n_rows}")
 
@@ -49,10 +55,8 @@ def fit_sparse(
         .groupBy("feature", "value", "label")
         .count()
     )
-    sizes = ("sum(count) AS n_nonzero", "count(*) AS n_tallies", "min(value) < max(value) AS varies")
-    features = pin_as_table(tallies.groupBy("feature").agg(*map(F.expr, sizes)), longest=F.max("n_tallies"))
-    # A middle peak needs three distinct values, so a feature with one besides 0 isn't searched.
-    values = stage(_with_zeros(tallies, features.df.where("varies").select("feature"), classes))
+    features = pin_as_table(_screened_features(tallies, classes), longest=F.max("n_tallies"))
+    values = stage(_with_zeros(tallies, pin_as_table(features.df.where("may_split").select("feature")), classes))
     longest = (features.stats["longest"] or 0) + classes.n_rows
     table = count_on_own_edges(values, max_bins, [], longest, classes.n_rows, weight="count")
     cores = partition_cores(table, min_instances_ratio, min_info_gain)
@@ -77,12 +81,44 @@ def word_frequencies(docs: DataFrame, text: str = "text", label: str = "label")
     )
 
 
-def _with_zeros(tallies: DataFrame, features: DataFrame, classes: Pinned) -> DataFrame:
+def _screened_features(tallies: DataFrame, classes: Pinned) -> DataFrame:
+    """``feature, n_nonzero, n_tallies, may_split``. The search would discard every feature that may not.
+
+    A middle peak needs three distinct values. And where 0 is the minimum, the zeros stay together
+    in the first set. So no split gains more than if every other row's class were known, and the
+    zeros' own class counts put a floor under what the description-length test charges for it.
+    """
+    n_rows, n_log_n = F.lit(classes.stats["n"] or 0), F.lit(classes.stats["n_log_n"] or 0.0)
+    sizes = ("sum(count) AS n", "count(*) AS n_tallies", "min(value) AS least", "max(value) AS most")
+    by_class = classes.attach(tallies.groupBy("feature", "label").agg(*map(F.expr, sizes)), ["label"])
+    features = by_class.groupBy("feature").agg(
+        *map(F.expr, ("sum(n) AS n_nonzero", "sum(n_tallies) AS n_tallies", "min(least) AS least")),
+        F.expr("min(least) < max(most) AS varies"),
+        F.expr(f"{classes.n_rows} - count_if(n = count) AS zero_classes"),
+        F.sum(_x_log_x(F.col("count")) - _x_log_x(F.expr("count - n"))).alias("n_log_n_lost"),
+    )
+    n_zeros, zero_classes = n_rows - F.col("n_nonzero"), F.col("zero_classes")
+    all_bits, zero_bits = _x_log_x(n_rows) - n_log_n, _x_log_x(n_zeros) - n_log_n + F.col("n_log_n_lost")
+    least_cost = (
+        F.log2(n_zeros - 1)
+        + F.log2(F.pow(3, F.least(zero_classes, F.lit(_MAX_POWER))) - 2)
+        - classes.n_rows * F.try_divide(all_bits, n_zeros)
+        + zero_classes * F.try_divide(zero_bits, n_rows)
+    )
+    is_too_rare = (F.col("least") > 0) & (n_zeros > 1) & (all_bits - zero_bits + _MARGIN_BITS < least_cost)
+    return features.select("feature", "n_nonzero", "n_tallies", (F.col("varies") & ~is_too_rare).alias("may_split"))
+
+
+def _x_log_x(count: Column) -> Column:
+    return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
+
+
+def _with_zeros(tallies: DataFrame, features: Pinned, classes: Pinned) -> DataFrame:
     """The tallies of some features, with a row for the zeros of each class that has any."""
-    own = tallies.join(features.hint("merge"), "feature", "semi")
+    own = features.attach(tallies, ["feature"], "semi")
     class_sizes = classes.df.agg(F.expr("collect_list(struct(label, count))")).scalar()
     zeros = (
-        features.withColumn("classes", class_sizes)
+        features.df.withColumn("classes", class_sizes)
         .selectExpr("feature", "inline(classes)")
         .union(own.selectExpr("feature", "label", "-count"))
         .groupBy("feature", "label")

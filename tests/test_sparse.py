@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 
-from softbins import fit_sparse
+from softbins import fit_sparse, sparse
 from softbins.plans import fits
 from softbins.sparse import word_frequencies
 from tests import brute_force
@@ -14,6 +14,7 @@ from tests.comparing import assert_rows, plan_of
 from tests.samples import NAN, table
 
 DOCUMENTS = "text string, lang string"
+ENTRIES = "label int, entries map<string, double>"
 
 
 def dense_cores(rows, feature, max_bins, **options):
@@ -31,14 +32,35 @@ def test_implied_zeros_count_like_written_ones(spark, either_plan):
         rows.append((n % 3, listed | {"always": 5 + n % 3 + round(chance.random(), 1)}))
     rows += [(0, {}), (1, {}), (2, {})]
     given = [*rows[:-3], (0, None), (1, {"signed": -0.0, "never": 0.0}), (2, {"rare": NAN}), (None, {"ghost": 1.0})]
-    sparse = table(spark, given, "label int, entries map<string, double>")
-    found = fit_sparse(sparse, max_bins=40, min_instances_ratio=0.02)
+    found = fit_sparse(table(spark, given, ENTRIES), max_bins=40, min_instances_ratio=0.02)
     counts = Counter(name for _, entries in rows for name in entries)
     expected = [(name, dense_cores(rows, name, 40, min_ratio=0.02), n) for name, n in counts.items()]
     assert_rows(found, expected)
     assert {name for name, cores, _ in expected if cores} == {"signed", "always"}
 
 
+@pytest.mark.parametrize("sizes", [(150, 150), (240, 50, 7, 3), (30,) * 10])
+def test_features_too_rare_for_a_split_skip_the_search_and_no_core_is_lost(spark, monkeypatch, sizes):
+    chance = random.Random(2)
+    rows = [(label, {}) for label, size in enumerate(sizes) for _ in range(size)]
+    for n_nonzero, label, sign in product(range(2, 26), {0, len(sizes) - 2, len(sizes) - 1, None}, (1, -1)):
+        holders = [entries for own, entries in rows if label in (own, None)]
+        for entries in chance.sample(holders, min(n_nonzero, len(holders))):
+            entries[f"{n_nonzero} {label} {sign}"] = sign * (5 + chance.random())
+    searched, count_on_own_edges = [], sparse.count_on_own_edges
+
+    def watched(values, *arguments, **options):
+        searched.extend(name for (name,) in values.select("feature").distinct().collect())
+        return count_on_own_edges(values, *arguments, **options)
+
+    monkeypatch.setattr(sparse, "count_on_own_edges", watched)
+    counts = Counter(name for _, entries in rows for name in entries)
+    expected = [(name, dense_cores(rows, name, 1000), n) for name, n in counts.items()]
+    assert_rows(fit_sparse(table(spark, rows, ENTRIES)), expected)
+    assert sum(bool(cores) for _, cores, _ in expected) > 10 and len(searched) < len(counts) - 5
+    assert "2 None 1" not in searched
+
+
 def test_fit_sparse_words(spark, tmp_path):
     chance = random.Random(1)
     vocabulary = {"en": "the The of a 𝒜b".split(), "de": "der ÜBER über a straße".split(), "EN": "the x² é ǅ".split()}
