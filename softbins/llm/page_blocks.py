@@ -26,6 +26,8 @@ _BLOCK_TAGS = HEADINGS | set(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TAGS = "script style title textarea noscript iframe noframes".split()
 _MUTE_TAGS = frozenset("button select datalist svg template object video audio canvas".split())
+# Within these, an inline element's name is about a phrase, such as a comment in source code.
+_PHRASING_TAGS = HEADINGS | {"p", "pre", "code"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -43,6 +45,8 @@ LANDMARK_WORDS = {
     ARTICLE: "article post entry story",
     MAIN: "main content",
 }
+# The attributes that name an element, and which of a role, a class or an id each is used like.
+_NAME_SOURCES = {"role": "role", "class": "class", "itemprop": "class", "id": "id", "aria-label": "id"}
 _LANDMARK_OF = {word: landmark for landmark, words in LANDMARK_WORDS.items() for word in words.split()}
 
 _MARKUP = re.compile(
@@ -55,6 +59,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Classes such as "has-sidebar" or "category-social" describe the page, not the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|category|tag)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)", re.IGNORECASE)
 
 
 class Hint(NamedTuple):
@@ -73,6 +78,8 @@ class Hint(NamedTuple):
 class Box:
     """A block-level element, which holds the page's blocks from ``first`` up to ``stop``.
 
+    An inline or custom element with hints counts as a ``div`` for the blocks that lie wholly in it.
+
     Attributes:
         tags: Its own tag and those of all its ancestors.
         hinted_ancestor: The nearest element around it that has ``hints``.
@@ -108,31 +115,36 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An element that hasn't ended yet, and the block-level element that it is or lies in."""
+    """An element that hasn't ended yet, with the nearest ``box`` and block-level element that it is or lies in."""
 
     tag: str
     box: Box
+    block: Box
     is_link: bool = False
     is_mute: bool = False
+    is_phrasing: bool = False
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order. One ``<br>`` is a space, and two in a row end a block."""
-    blocks, stack, n_open = [], [_Open("", Box())], Counter()
-    run, n_linked, follows_break = [], 0, False
+    page = Box()
+    blocks, stack, n_open = [], [_Open("", page, page)], Counter()
+    # The holder is the box around all of the run's text, and None while the run is blank.
+    run, holder, n_linked, follows_break = [], None, 0, False
 
     def end_block() -> None:
-        nonlocal n_linked
-        if run and (text := " ".join("".join(run).split())):
-            blocks.append(Block(text, min(n_linked / len(text), 1), stack[-1].box))
+        nonlocal holder, n_linked
+        if holder:
+            text = " ".join("".join(run).split())
+            blocks.append(Block(text, min(n_linked / len(text), 1), holder))
         run.clear()
-        n_linked = 0
+        holder, n_linked = None, 0
 
     def close(tag: str) -> None:
         while n_open[tag]:
             if stack[-1].tag in _BLOCK_TAGS:
                 end_block()
-                stack[-1].box.stop = len(blocks)
+            stack[-1].box.stop = len(blocks) + bool(holder)
             closed = stack.pop().tag
             n_open[closed] -= 1
             if closed == tag:
@@ -143,6 +155,8 @@ def leaf_blocks(html: str) -> list[Block]:
             run.append(_decode(text))
             n_linked += stack[-1].is_link * len(run[-1])
             follows_break &= text.isspace()
+            if run[-1].strip():
+                holder = stack[-1].box if holder in (None, stack[-1].box) else stack[-1].block
         if tag == "br" and not follows_break:
             run.append(" ")
         elif tag == "br" or tag in _BLOCK_TAGS:
@@ -150,13 +164,14 @@ def leaf_blocks(html: str) -> list[Block]:
         follows_break = tag == "br"
         if is_end:
             # An inline element that is closed too late mustn't take the blocks inside it along.
-            if tag in _BLOCK_TAGS or stack[-1].is_mute or stack[-1].tag not in _BLOCK_TAGS:
+            ends_box = len(stack) > 2 and stack[-2].tag == tag and stack[-2].box is not stack[-3].box
+            if tag in _BLOCK_TAGS or ends_box or stack[-1].is_mute or stack[-1].tag not in _BLOCK_TAGS:
                 close(tag)
             continue
-        while tag in _BLOCK_TAGS and (stack[-1].box.tag == "p" or stack[-1].box.tag in _ENDS.get(tag, ())):
-            close(stack[-1].box.tag)
+        while tag in _BLOCK_TAGS and (stack[-1].block.tag == "p" or stack[-1].block.tag in _ENDS.get(tag, ())):
+            close(stack[-1].block.tag)
         if tag not in _VOID_TAGS and not (tag in _MUTE_TAGS and attributes.endswith("/")):
-            stack.append(_open(stack[-1], tag, attributes, len(blocks)))
+            stack.append(_open(stack[-1], tag, attributes, len(blocks) + bool(holder)))
             n_open[tag] += 1
     for unclosed in stack:
         unclosed.box.stop = len(blocks)
@@ -186,20 +201,27 @@ def _decode(text: str) -> str:
 
 def _open(outer: _Open, tag: str, attributes: str, first: int) -> _Open:
     hints, is_hidden = (_describe if len(attributes) < 256 else _describe.__wrapped__)(tag, attributes)
-    box = outer.box.child(tag, hints, first) if tag in _BLOCK_TAGS else outer.box
-    return _Open(tag, box, outer.is_link or tag == "a", outer.is_mute or is_hidden)
+    box, block, is_phrasing = outer.box, outer.block, outer.is_phrasing or tag in _PHRASING_TAGS
+    if tag in _BLOCK_TAGS:
+        box = block = box.child(tag, hints, first)
+    elif hints and not is_phrasing and not attributes.endswith("/") and any(hint.source != "id" for hint in hints):
+        # An id alone marks an anchor, which is often left open.
+        box = box.child("div", hints, first)
+    return _Open(tag, box, block, outer.is_link or tag == "a", outer.is_mute or is_hidden, is_phrasing)
 
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[tuple[Hint, ...], bool]:
     """An element's hints, and whether it shows no prose."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    is_hidden = tag in _MUTE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = tag in _MUTE_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     if tag in ("html", "body"):
         return (), False
-    hints = set()
-    for source in ("tag", "role", "class", "id"):
-        for name in [tag] if source == "tag" else _STATE_CLASS.sub("", values.get(source, "")).split():
+    # A custom element's tag is chosen as freely as a class.
+    hints, named = set(), [("class" if "-" in tag else "tag", tag)]
+    named += [(source, values[attribute]) for attribute, source in _NAME_SOURCES.items() if attribute in values]
+    for source, names in named:
+        for name in _STATE_CLASS.sub("", names).split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             for word in _LANDMARK_OF.keys() & words:
                 place = "whole" if len(words) == 1 else "last" if word == words[-1] else "early"

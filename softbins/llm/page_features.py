@@ -14,6 +14,8 @@ from softbins.llm.page_blocks import ARTICLE, CONTENT, HEADINGS, MAIN, Block, Bo
 
 # A block is described by this many of its nearest hinted ancestors, so that depth costs nothing.
 _MAX_HINTED = 5
+# A heading that repeats its element's name does so within this many characters.
+_HEADING_CHARACTERS = 200
 _FRAME_TAGS = frozenset(("nav", "aside", "footer"))
 
 
@@ -26,6 +28,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 class _Page:
     """Where a page's unlinked text, its *prose*, is densest, where its title is, and which landmarks it has.
 
+    Its ``body`` is the element around the densest prose.
     Its ``core`` is the title, or else the first block with the best claim, or else the densest prose.
     """
 
@@ -41,11 +44,14 @@ class _Page:
             self.sibling_prose[blocks[at].box.parent] += prose[at]
         self.most_prose = max(self.sibling_prose.values(), default=0) or 1
         self.densest = [at for at in unframed if self.sibling_prose[blocks[at].box.parent] == self.most_prose] or [0]
+        self.body = (blocks[self.densest[0]].box.parent if blocks else None) or Box(stop=len(blocks))
         titles = [at for at in unframed if blocks[at].box.tag == "h1"]
         self.title = max((at for at in titles if at <= self.densest[0]), default=min(titles, default=None))
-        self.best_claim = max((self.claims[at] for at in unframed), default=0)
+        # An element that holds nothing but links can't be the main text, whatever it is called.
+        self.best_claim = max((self.claims[at] for at in unframed if prose[at]), default=0)
         claimed = [at for at in unframed if 0 < self.claims[at] == self.best_claim]
         self.core = [*claimed, *self.densest][0] if self.title is None else self.title
+        self.core_words = {hint.word for box in self.hinted[self.core] for hint in box.hints} if blocks else set()
 
     def describe(self, at: int) -> list[str]:
         text, link_share, box = self.blocks[at]
@@ -53,6 +59,9 @@ class _Page:
         side = "before" if at < self.densest[0] else "after" if at > self.densest[-1] else "among"
         title = "none" if self.title is None else (at > self.title) - (at < self.title)
         claim = f"claim={self.claims[at]}/{self.best_claim}"
+        heads_links = kind == "heading" and any(block.link_share > 0.5 for block in self.blocks[at + 1 : at + 2])
+        parent, before = box.parent or box, self.prose_before
+        has_prose_beside = before[at] > before[parent.first] or before[parent.stop] > before[at + 1]
         own = [
             "any",
             f"tag={box.tag}",
@@ -60,7 +69,10 @@ class _Page:
             f"links={round(3 * link_share)}",
             f"siblings={round(4 * self.sibling_prose[box.parent] / self.most_prose)}",
             f"{side}-densest,{kind}",
-            f"sentence={text[-1] in '.!?'}",
+            f"in-body={self.body.first <= at < self.body.stop},{kind},links={round(link_share)}",
+            f"link-beside-prose={has_prose_beside},{kind}" if link_share > 0.5 else "prose",
+            f"heads-links={heads_links}",
+            f"sentence={text[-1] in '.!?。！？'}",
             f"copyright={'©' in text}",
             f"title={title}",
             f"leads-densest={at + 1 == self.densest[0]}",
@@ -75,11 +87,14 @@ class _Page:
         return names
 
     def _describe_box(self, box: Box) -> tuple[list[str], list[str]]:
-        """A hint weighs differently on an element that holds the core, so that is part of its scope."""
+        """A hint weighs differently around the core and around a lone heading, so that is part of its scope.
+
+        An element that holds the densest prose and is named like one around the core counts as one of those.
+        """
         total = self.prose_before[-1] or 1
         prose, size = (before[box.stop] - before[box.first] for before in (self.prose_before, self.text_before))
         holds_title = "none" if self.title is None else box.first <= self.title < box.stop
-        is_core = box.first <= self.core < box.stop
+        is_core, holds_densest = (box.first <= at < box.stop for at in (self.core, self.densest[0]))
         opener = self.blocks[box.first].box
         links = f"links={round(4 * (1 - prose / size))}"
         within = f"within={_claim(list(islice(box.hinted(), 1, _MAX_HINTED))) == self.best_claim}"
@@ -87,18 +102,23 @@ class _Page:
             links,
             within,
             f"on=<{box.tag}>",
-            f"title={holds_title},densest={box.first <= self.densest[0] < box.stop}",
+            f"title={holds_title},densest={holds_densest}",
             f"prose={round(4 * prose / total)}",
             f"prose-before={min(int(self.prose_before[box.first]).bit_length(), 10)}",
             f"size={min(size.bit_length(), 11)}",
             f"opens-with={opener.tag in HEADINGS},{min(self.blocks[box.stop - 1].box.depth - box.depth, 2)}",
             f"holds={max(self.claims[box.first], self.claims[(box.first + box.stop - 1) // 2])}",
         ]
+        heading = self.blocks[box.first].text[:_HEADING_CHARACTERS].lower().split() if opener.tag in HEADINGS else []
         scopes, names = {}, {}
         for landmark, word, source, place in box.hints:
-            scope = f"{'core' if is_core else 'part'}:{'content' if landmark in CONTENT else 'furniture'}"
+            wraps_core = is_core or (holds_densest and word in self.core_words)
+            extent = "core" if wraps_core else "heading" if heading and box.stop == box.first + 1 else "part"
+            scope = f"{extent}:{'content' if landmark in CONTENT else 'furniture'}"
             scopes |= dict.fromkeys([scope, f"{scope},word={word}", f"{scope},{links}"])
             uses = [f"{source}={place}", f"{source},{landmark}", f"{source},{within}", f"{source},{within},word={word}"]
+            in_heading = word in heading if heading else "none"
+            uses += [f"in-heading={in_heading},{fact}" for fact in (f"word={word}", landmark, links, within)]
             names |= dict.fromkeys(f"{scope},{fact}" for fact in [landmark, f"word={word}", *uses, *shape])
         return list(scopes), list(names)
 

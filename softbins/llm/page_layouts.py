@@ -27,6 +27,7 @@ _MARKS = {
     "article": ("article", "article"),
     "main": ("main", "main"),
 }
+_TITLE_TAGS = ["h1"] * 7 + ["h2"] * 2 + ["h3"]
 # Words that stand before or after a landmark's in the name of a class.
 _PREFIXES = "site page top left box user post entry main".split()
 _SUFFIXES = "area box wrap list right open inner content".split()
@@ -58,7 +59,8 @@ class _Composer:
 
     def page(self) -> str:
         top = self.some(self.notice, self.masthead, self.menu, self.menu, self.advert)
-        before, after = self.some(self.sidebar, chance=0.2), self.some(self.comments, self.sidebar, self.form)
+        before = self.some(self.sidebar, chance=0.2)
+        after = self.some(self.teasers, chance=0.15) + self.some(self.comments, self.sidebar, self.form)
         bottom = self.some(self.advert, self.footer, self.footer, self.notice)
         self.unnamed = self.unnamed_within
         postscript = self.some(self.note, self.appendix, chance=0.2 * (self.style != "bare"))
@@ -69,30 +71,37 @@ class _Composer:
         return f"<html><body>{f'<form>{page}</form>' if self.happens(0.04) else page}</body></html>"
 
     def article(self) -> str:
-        title = "" if self.happens(0.1) else self.line(self.random.choice(["h1", "h1", "h1", "h2"]), self.phrase(1, 12))
+        if self.style != "bare" and self.happens(0.04):
+            return self.mark("article", self.line("p", self.prose(15, 120)))
+        title = "" if self.happens(0.1) else self.line(self.random.choice(_TITLE_TAGS), self.phrase(1, 12))
         inserts = [self.advert, self.menu, self.form] + [self.sidebar, self.notice] * (self.style != "bare")
         tag, has_sections = "div" if self.happens(0.15) else "p", self.happens(0.3)
         n_parts = 2 if self.style != "bare" and self.happens(0.2) else 9
         parts = [self.section if has_sections and self.happens(0.6) else self.passage for _ in self.times(1, n_parts)]
-        body = "".join(part(tag) + self.some(*inserts, chance=0.05) for part in parts)
+        body = "".join(part(tag) + self.some(*inserts, chance=0.08) for part in parts)
         if self.style != "bare":
             title = self.mark("masthead", title + self.some(self.note, chance=0.7)) if self.happens(0.3) else title
             body += self.some(self.appendix, self.appendix, self.footer, self.comments, chance=0.25)
         body = f"<div>{body}</div>" if self.happens(0.3) else body
+        if self.happens(0.08):
+            # Page builders wrap the title and the text alike, each on its own.
+            depth, wrapper = self.random.randint(1, 2), f'<div class="{self.misnomer()}">'
+            title, body = (wrapper * depth + part + "</div>" * depth for part in (title, body))
         if self.happens(0.15):
             return self.mark("main", title + self.mark("article", body) + self.some(self.note))
         return self.mark("main" if self.happens(0.2) else "article", title + body)
 
     def section(self, tag: str) -> str:
-        """A part of the article whose id repeats its heading, in which any word may occur."""
+        """A part of the article whose id or class repeats its heading, in which any word may occur."""
         words = self.topic()
-        name = f' id="{escape("-".join(words))}"'
         heading = self.line(self.random.choice(["h2", "h3"]), " ".join(words)) if self.happens(0.9) else ""
+        name = f' {"class" if heading and self.happens(0.15) else "id"}="{escape("-".join(words))}"'
         body = self.line(tag, self.prose(4, self.random.choice([20, 120])))
         body += "".join(self.passage(tag) for _ in self.times(0, 1))
         if self.happens(0.15):
             return heading.replace(">", f"{name}>", 1) + body
         box = self.random.choice(["section", "section", "div"])
+        heading = f"<header>{heading}</header>" if self.happens(0.12) else heading
         return f"<{box}{name}>{heading}{body}</{box}>"
 
     def topic(self) -> list[str]:
@@ -108,7 +117,7 @@ class _Composer:
         else:
             name, body = escape("-".join(self.topic())), self.links(self.random.choice([2, 8]))
         box, attribute = self.random.choice(["section", "section", "div"]), self.random.choice(["id", "id", "class"])
-        return f'<{box} {attribute}="{name}">{self.heading() * self.happens(0.8)}{body}</{box}>'
+        return f'<{box} {attribute}="{name}">{self.headed(name, self.heading()) * self.happens(0.8)}{body}</{box}>'
 
     def note(self) -> str:
         return self.plain("p", self.phrase(2, 6))
@@ -144,6 +153,16 @@ class _Composer:
         links = self.links(8) * (not about or self.happens(0.7))
         return self.mark("sidebar", self.heading() * self.happens(0.8) + about + links)
 
+    def teasers(self) -> str:
+        """Unnamed cards for other articles, each a linked title and a short summary."""
+        card = "<article>{}</article>" if self.style == "semantic" and self.happens(0.6) else "<div>{}</div>"
+        cards = (
+            card.format(f"<h3>{self.plain('a', self.phrase(2, 8))}</h3>{self.plain('p', self.prose(6, 25))}")
+            for _ in self.times(2, 4)
+        )
+        box = "section" if self.style == "semantic" and self.happens(0.6) else "div"
+        return f"<{box}>{self.heading() * self.happens(0.8)}{''.join(cards)}</{box}>"
+
     def footer(self) -> str:
         small_print = self.plain(self.random.choice(["p", "span"]), "© " * self.happens(0.7) + self.prose(3, 25))
         return self.mark("footer", small_print + self.links(2) * self.happens(0.4))
@@ -158,7 +177,7 @@ class _Composer:
         return self.mark("notice", self.some(self.heading, chance=0.2) + self.plain("p", self.prose(6, 30)))
 
     def advert(self) -> str:
-        return self.mark("advert", self.plain(self.random.choice(["a", "span"]), self.prose(2, 16)))
+        return self.mark("advert", self.plain(self.random.choice(["a", "span", "p"]), self.prose(2, 16)))
 
     def comments(self) -> str:
         boxes = ["<div>{}</div>"] * 3 + ["{}", '<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>"]
@@ -176,6 +195,11 @@ class _Composer:
     def heading(self) -> str:
         return self.plain(self.random.choice(["h2", "h3", "h3", "h4"]), self.phrase(1, 3))
 
+    def headed(self, name: str, content: str) -> str:
+        """Furniture too may repeat its name in the heading that it opens with."""
+        repeats_name = content.startswith(("<h2>", "<h3>", "<h4>")) and self.happens(0.4)
+        return content.replace(">", f">{name.replace('-', ' ')} ", 1) if repeats_name else content
+
     def mark(self, part: str, content: str) -> str:
         tag, landmark = _MARKS[part]
         misnomer = self.misnomer() if landmark in CONTENT and self.happens(0.2) else ""
@@ -184,8 +208,9 @@ class _Composer:
         if self.happens(self.unnamed) or (self.style, part) == ("bare", "article"):
             return f'<div class="{misnomer}">{content}</div>' if misnomer else self.box.format(content)
         box = "section" if self.style == "semantic" and self.happens(0.7 if tag == "section" else 0.2) else "div"
-        attribute = "id" if self.happens(0.3) else "class"
-        return f'<{box} {attribute}="{self.name(landmark)} {misnomer}">{content}</{box}>'
+        attribute, name = "id" if self.happens(0.3) else "class", self.name(landmark)
+        content = content if landmark in CONTENT or part == "masthead" else self.headed(name, content)
+        return f'<{box} {attribute}="{name} {misnomer}">{content}</{box}>'
 
     def name(self, landmark: str) -> str:
         """A landmark's first words are its most common."""
@@ -195,8 +220,8 @@ class _Composer:
 
     def misnomer(self) -> str:
         """A class that sounds like furniture, for an element that holds the article."""
-        word = self.random.choice(["sidebar", "comments"] if self.happens(0.3) else _FURNITURE_WORDS)
-        return self.compound(word) if self.happens(0.8) else word
+        word = self.random.choice(["sidebar", "comments", "widget"] if self.happens(0.4) else _FURNITURE_WORDS)
+        return self.compound(word) if self.happens(0.7) else word
 
     def compound(self, word: str) -> str:
         prefix, suffix = self.random.choice(_PREFIXES), self.random.choice(_SUFFIXES)

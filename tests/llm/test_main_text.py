@@ -64,6 +64,30 @@ MISLEADING_PAGES = {
     for text, with_replies in ((prose(7, 70), True), (prose(8, 14), False))
 }
 
+PITCH = "Buy the best shoes in town today."
+# Each is set between two paragraphs of an article, to which it adds these lines.
+INSERTS = {
+    f'<ins class="adsbygoogle">{PITCH}</ins>': [],
+    f'<span class="advert">{PITCH}</span>': [],
+    f"<amp-ad><div>{PITCH}</div></amp-ad>": [],
+    f'<a class="promo" href=x><h3>Our offer</h3><p>{PITCH}</a>': [],
+    f'<div itemprop="comment"><p>{D}</p></div>': [],
+    '<a id="comments"><amp-ad/></a>': [],
+    '<pre><div><span class="comment">// one</span></div><div>go()</div></pre>': ["// one", "go()"],
+    f'<div><span class="alert">Note:</span> {D}</div>': [f"Note: {D}"],
+    f"<section><header><h2>Part two</h2></header><p>{C}</p></section>": ["Part two", C],
+}
+TEASERS = "".join(f"<article><h3><a href=x>Story {n}</a></h3><p>{prose(n, 15)}</p></article>" for n in range(3))
+COMPOSED_PAGES = {
+    f"<nav>{MENU}</nav><article><h1>Title</h1><p>{A}</p>{insert}<p>{B}</p></article>": ["Title", A, *lines, B]
+    for insert, lines in INSERTS.items()
+} | {
+    f"""<site-header><h2>Site</h2>{MENU}</site-header><blog-post>{STORY}</blog-post><comment-list><p>{C}</p>
+    </comment-list><app-sidebar><p>{D}</p></app-sidebar><site-footer><p>Made by us.</p></site-footer>""": STORY_LINES,
+    f"<main><article>{STORY}</article><section><h2>More stories</h2>{TEASERS}</section></main>": STORY_LINES,
+    f"<div>{MENU}</div><div>{STORY}<ul><li>One<li>Two</ul></div><div>© Someone</div>": [*STORY_LINES, "One", "Two"],
+}
+
 
 def plain_page(seed):
     return f"<nav>{MENU}</nav><article><h1>{prose(seed, 4)}</h1><p>{prose(seed + 99)}</p></article><footer>©</footer>"
@@ -86,6 +110,8 @@ def extracted(spark, model, pages):
         ("<title>t</title><script>x='</p><p>no'</script ><STYLE>p{}</STYLE>a<!-- <p>no -->b", ["ab"]),
         ("<div title='a>b'>1 < 2</span></div>x<div>y", ["1 < 2", "x", "y"]),
         ("<b><p>a</b>b</p><p hidden>no<p style='display: none'>no<p>c<svg/><select><option>no</select>", ["ab", "c"]),
+        ("<p style='DISPLAY : None'>no<p style=visibility:hidden>no<p style=backface-visibility:hidden>a", ["a"]),
+        ("<div>a <span class=ad>b</span> <x-menu>c<p>d</x-menu>e</div>", ["a b c", "d", "e"]),
         ("a<script>never closed", ["a"]),
         ("a&#" + "9" * 5000 + ";", ["a�"]),
     ],
@@ -94,12 +120,27 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+def test_a_named_inline_element_describes_only_the_blocks_wholly_in_it():
+    html = "<div><ins class=ad>a</ins></div><div><ins class=ad>b</ins> c</div><p><b class=ad>d</b></p><a id=ad><p>e"
+    hinted = {block.text: any(block.box.hinted()) for block in leaf_blocks(html)}
+    assert hinted == {"a": True, "b c": False, "d": False, "e": False}
+
+
+@given(st.lists(st.sampled_from("<x-ad> </x-ad> <x-post> </x-post> <p> <div> </div> <li> <br> &nbsp; x".split())))
+def test_every_element_around_a_block_holds_it(pieces):
+    blocks = leaf_blocks("".join(pieces))
+    assert all(box.first <= at < box.stop <= len(blocks) for at, one in enumerate(blocks) for box in one.box.hinted())
+    assert len(block_features(blocks)) == len(blocks)
+
+
 @given(st.lists(st.sampled_from("< > </ p li td tr div b a br svg script <!-- --> = ' \" &# x".split() + [" "])))
 def test_any_markup_is_accepted(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", *"<div>x <nav>x <b><p> </i> <!-- x<!----> <p><b>x</i>".split()])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<a b='", *"<div>x <nav>x <b><p> </i> <!-- x<!----> <p><b>x</i> <x-ad>x <x-ad>x<hr>".split()]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     block_features(leaf_blocks(piece * 50_000))
@@ -134,6 +175,10 @@ def test_text_and_structure_overrule_misleading_classes_and_ids(spark, model):
     assert extracted(spark, model, MISLEADING_PAGES) == list(MISLEADING_PAGES.values())
 
 
+def test_inline_and_custom_elements_are_judged_like_others(spark, model):
+    assert extracted(spark, model, COMPOSED_PAGES) == list(COMPOSED_PAGES.values())
+
+
 def test_held_out_accuracy(spark, model):
     pages = dict(vary_layout(prose(seed).split(), seed) for seed in range(300))
     pairs = [(set(found), set(text.split("\n"))) for found, text in zip(extracted(spark, model, pages), pages.values())]
