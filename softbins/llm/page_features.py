@@ -17,6 +17,8 @@ _MAX_HINTED = 5
 # A heading that repeats its element's name does so within this many characters.
 _HEADING_CHARACTERS = 200
 _FRAME_TAGS = frozenset(("nav", "aside", "footer"))
+# The header or footer of one of these belongs to it, and not to the page.
+_QUOTING_TAGS = frozenset(("blockquote", "figure"))
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
@@ -72,6 +74,7 @@ class _Page:
             f"in-body={self.body.first <= at < self.body.stop},{kind},links={round(link_share)}",
             f"link-beside-prose={has_prose_beside},{kind}" if link_share > 0.5 else "prose",
             f"heads-links={heads_links}",
+            f"heads={self._opened_after(at) if kind == 'heading' else 'nothing'}",
             f"sentence={text[-1] in '.!?。！？'}",
             f"copyright={'©' in text}",
             f"title={title}",
@@ -86,8 +89,15 @@ class _Page:
             names += [*of_box, *(f"{scope},up={distance}" for scope in scopes)]
         return names
 
+    def _opened_after(self, at: int) -> str:
+        """What a heading that isn't the title announces: the outermost hinted element that starts right after it."""
+        opened = [box for boxes in self.hinted[at + 1 : at + 2] for box in boxes if box.first == at + 1]
+        if not opened or at == self.title:
+            return "text"
+        return f"<{opened[-1].tag}>,claim={_claim(opened[-1:])}"
+
     def _describe_box(self, box: Box) -> tuple[list[str], list[str]]:
-        """A hint weighs differently around the core and around a lone heading, so that is part of its scope.
+        """A hint weighs differently around the core, around a lone heading and in a quotation: that is its scope.
 
         An element that holds the densest prose and is named like one around the core counts as one of those.
         """
@@ -114,6 +124,7 @@ class _Page:
         for landmark, word, source, place in box.hints:
             wraps_core = is_core or (holds_densest and word in self.core_words)
             extent = "core" if wraps_core else "heading" if heading and box.stop == box.first + 1 else "part"
+            extent = "quoted" if source == "tag" and box.parent.tag in _QUOTING_TAGS else extent
             scope = f"{extent}:{'content' if landmark in CONTENT else 'furniture'}"
             scopes |= dict.fromkeys([scope, f"{scope},word={word}", f"{scope},{links}"])
             uses = [f"{source}={place}", f"{source},{landmark}", f"{source},{within}", f"{source},{within},word={word}"]

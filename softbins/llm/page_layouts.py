@@ -28,6 +28,7 @@ _MARKS = {
     "main": ("main", "main"),
 }
 _TITLE_TAGS = ["h1"] * 7 + ["h2"] * 2 + ["h3"]
+_SUBHEADING_TAGS = ["h2"] * 5 + ["h3"] * 4 + ["h4"] * 2 + ["h5", "h6"]
 # Words that stand before or after a landmark's in the name of a class.
 _PREFIXES = "site page top left box user post entry main".split()
 _SUFFIXES = "area box wrap list right open inner content".split()
@@ -126,21 +127,45 @@ class _Composer:
         def items(item: str, longest: int) -> str:
             return "".join(self.line(item, self.phrase(1, longest)) for _ in self.times(2, 4))
 
-        match self.random.randrange(16):
+        def label(element: str) -> str:
+            return self.line(element, self.phrase(1, 4)) if self.happens(0.6) else ""
+
+        match self.random.randrange(22):
             case 0:
                 return f"<ul>{items('li', 12)}</ul>"
             case 1:
-                return f"<table><tr>{items('th', 2)}</tr><tr>{items('td', 4)}</tr></table>"
+                return f"<table>{label('caption')}<tr>{items('th', 2)}</tr><tr>{items('td', 4)}</tr></table>"
             case 2:
-                return f"<blockquote>{self.line('p', self.prose(5, 40))}</blockquote>"
+                return f"<blockquote>{self.line('p', self.prose(2, 40))}{label('footer')}</blockquote>"
             case 3:
                 return self.line(self.random.choice(["pre", "figcaption", tag]), self.phrase(1, 20))
             case 4 | 5:
-                heading = self.line(self.random.choice(["h2", "h3"]), self.phrase(1, 7))
-                return heading + self.line(tag, self.prose(9, 90))
+                return self.subheading() + self.line(tag, self.prose(9, 90))
+            case 6:
+                return self.subheading() + f"<ol>{items('li', 8)}</ol>"
+            case 7:
+                outer, term, answer = self.random.choice([("dl", "dt", "dd"), ("details", "summary", "p")])
+                return f"<{outer}>{label(term)}{self.line(answer, self.prose(2, 50))}</{outer}>"
+            case 8:
+                credit = f" © {self.phrase(1, 2)}" * self.happens(0.5)
+                return f"<figure><img>{self.line('figcaption', self.phrase(1, 12) + credit)}</figure>"
+            case 9 | 10 if self.style != "bare":
+                # Notes, listings and footnotes have wrappers whose names say nothing.
+                inner = label("p") + self.line(self.random.choice(["p", "pre", "li"]), self.prose(1, 40))
+                return f"<div>{inner}</div>"
             case _:
                 return self.line(tag, self.prose(1, self.random.choice([8, 60, 60, 200])))
 
+    def subheading(self) -> str:
+        """A heading within the article, which may be a link to itself."""
+        tag, text = self.random.choice(_SUBHEADING_TAGS), self.phrase(1, 7)
+        self.lines.append(text)
+        return f"<{tag}{self.header_class()}>{self.plain('a' if self.happens(0.2) else 'span', text)}</{tag}>"
+
+    def header_class(self) -> str:
+        """Headings of the article and of furniture alike are now and then called a header."""
+        return f' class="{self.compound("header")}"' * self.happens(0.1)
+
     def masthead(self) -> str:
         return self.mark("masthead", self.plain(self.random.choice(["div", "p", "h1"]), self.phrase(1, 4)))
 
@@ -181,19 +206,24 @@ class _Composer:
 
     def comments(self) -> str:
         boxes = ["<div>{}</div>"] * 3 + ["{}", '<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>"]
-        box = boxes[0] if self.style == "bare" else self.random.choice(boxes)
+        # The HTML standard marks comments by nothing but an <article> for each.
+        is_implied = self.style == "semantic" and self.happens(0.25)
+        box = "<article>{}</article>" if is_implied else boxes[0] if self.style == "bare" else self.random.choice(boxes)
+        author = self.random.choice(["header", "footer"]) if is_implied else "b"
         remarks = (
-            box.format(self.plain("b", self.phrase(1, 2)) * self.happens(0.7) + self.paragraphs(1))
+            box.format(self.plain(author, self.phrase(1, 2)) * self.happens(0.7) + self.paragraphs(1))
             for _ in self.times(1, 4)
         )
-        return self.mark("comments", self.heading() * self.happens(0.7) + "".join(remarks))
+        thread = self.heading() * self.happens(0.7) + "".join(remarks)
+        return f"<section>{thread}</section>" if is_implied else self.mark("comments", thread)
 
     def paragraphs(self, most: int = 3) -> str:
         count = self.times(1, 1 if self.style == "bare" else most)
         return "".join(self.plain("p", self.prose(2, self.longest_aside)) for _ in count)
 
     def heading(self) -> str:
-        return self.plain(self.random.choice(["h2", "h3", "h3", "h4"]), self.phrase(1, 3))
+        tag = self.random.choice(_SUBHEADING_TAGS)
+        return f"<{tag}{self.header_class()}>{escape(self.phrase(1, 3))}</{tag}>"
 
     def headed(self, name: str, content: str) -> str:
         """Furniture too may repeat its name in the heading that it opens with."""

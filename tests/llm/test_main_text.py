@@ -76,6 +76,11 @@ INSERTS = {
     '<pre><div><span class="comment">// one</span></div><div>go()</div></pre>': ["// one", "go()"],
     f'<div><span class="alert">Note:</span> {D}</div>': [f"Note: {D}"],
     f"<section><header><h2>Part two</h2></header><p>{C}</p></section>": ["Part two", C],
+    f"<blockquote><p>{C}</p><footer>The mayor</footer></blockquote>": [C, "The mayor"],
+    f"<details><summary>Show proof</summary><p>{C}</p></details>": ["Show proof", C],
+    "<dl><dt>Term</dt><dd>What it means.</dd></dl>": ["Term", "What it means."],
+    "<figure><img src=x><figcaption>Photo © Kim</figcaption></figure>": ["Photo © Kim"],
+    f"<h2 id=setup><a href=#setup>Setting up</a></h2><p>{C}</p><h6>Least</h6>": ["Setting up", C, "Least"],
 }
 TEASERS = "".join(f"<article><h3><a href=x>Story {n}</a></h3><p>{prose(n, 15)}</p></article>" for n in range(3))
 COMPOSED_PAGES = {
@@ -86,6 +91,8 @@ COMPOSED_PAGES = {
     </comment-list><app-sidebar><p>{D}</p></app-sidebar><site-footer><p>Made by us.</p></site-footer>""": STORY_LINES,
     f"<main><article>{STORY}</article><section><h2>More stories</h2>{TEASERS}</section></main>": STORY_LINES,
     f"<div>{MENU}</div><div>{STORY}<ul><li>One<li>Two</ul></div><div>© Someone</div>": [*STORY_LINES, "One", "Two"],
+    f"""<div role=main><div class=section>{STORY}<div class=admonition><p>Note</p><p>{C}</p></div><div class=highlight>
+    <pre>x = 1</pre></div></div></div><div role=navigation>{MENU}</div>""": [*STORY_LINES, "Note", C, "x = 1"],
 }
 
 
