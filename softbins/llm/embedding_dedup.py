@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from softbins.llm.components import connected_components
 from softbins.llm.crowds import count_crowd_links
 from softbins.llm.neighbour_descent import Descent, DescentSettings
-from softbins.llm.vectors import is_usable
+from softbins.llm.tasks import map_column
+from softbins.llm.vectors import packed
 from softbins.operators.pinned import pin, pin_as_table, stage
 
 
@@ -39,26 +41,29 @@ def embedding_groups(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
     rows = embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
-    distinct = (
-        rows.where(is_usable("vector") & F.expr("array_min(vector) != 0 OR array_max(vector) != 0"))
-        .groupBy("vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
+    kind, size = ("float", 4) if rows.schema["vector"].dataType.elementType == FloatType() else ("double", 8)
+    rows = rows.withColumn("vector", map_column(F.col("vector").cast(f"array<{kind}>"), packed, "binary"))
+    distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("vector").alias("weight"))
+    nodes = pin_as_table(
+        distinct.where("weight > 0").withColumn("node", F.monotonically_increasing_id()),
+        width=F.expr(f"max(length(vector)) div {size}"),
     )
-    nodes = pin_as_table(distinct.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("vector")))
     if nodes.n_rows > 1:
         links, recall = Descent(nodes, nodes.stats["width"], threshold, settings or DescentSettings()).run()
     else:
         links, recall = rows.sparkSession.createDataFrame([], "node bigint, other bigint, is_crowded boolean"), None
 
     linked = pin_as_table(_linked_nodes(nodes.df, links, nodes.stats["width"], threshold))
+    # Results find their rows by digest, so no vector is shuffled again.
+    digest = F.unhex(F.sha2("vector", 256)).alias("digest")
     members = stage(
-        linked.attach(nodes.df, ["node"], "left", skewed=False)
+        linked.attach(nodes.df.select("node", "first_id", "weight", digest), ["node"], "left", skewed=False)
         .where("root IS NOT NULL OR weight > 1")
-        .selectExpr("vector", "first_id", "coalesce(root, node) AS root", "coalesce(reach, weight) - 1 AS n_links")
+        .selectExpr("digest", "first_id", "coalesce(root, node) AS root", "coalesce(reach, weight) - 1 AS n_links")
     )
     names = pin(members.groupBy("root").agg(F.min("first_id").alias("leader")))
-    results = pin(names.attach(members, ["root"]).select("vector", "n_links", "leader"))
-    return results.attach(rows, ["vector"], "left").select(
+    results = pin(names.attach(members, ["root"]).select("digest", "n_links", "leader"))
+    return results.attach(rows.select("vec_id", digest), ["digest"], "left").select(
         "vec_id",
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(leader, vec_id) AS component_id"),

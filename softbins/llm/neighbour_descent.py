@@ -31,6 +31,8 @@ from softbins.operators.pinned import Pinned, pin, pin_as_table, stage
 log = logging.getLogger(__name__)
 
 _CODE_BITS = 32
+# Vectors with the same code are put in another order in each tree, by this many bits of a hash.
+_TIE_BITS = 20
 _LEAF_SLAB_BYTES = 2**23
 # The trees of a forest together offer a vector this many times as much as its list holds.
 _OFFERS_PER_PLACE = 3
@@ -102,16 +104,17 @@ class Descent:
     @cached_property
     def sketches(self) -> Pinned:
         """``node, sketch, error`` of the nodes and the audit's copies, with the largest ``error`` as a statistic."""
-        width, vectors = self.width, self.nodes.df.select("node", "vector").unionByName(self.audit.copies)
+        width = self.width
         sketched = map_column("vector", lambda column: sketch(column, width), "struct<sketch: binary, error: double>")
-        return pin_as_table(vectors.select("node", sketched.alias("s")).select("node", "s.*"), error=F.max("error"))
+        own, planted = (vectors.select("node", sketched.alias("s")) for vectors in (self.nodes.df, self.audit.copies))
+        return pin_as_table(own.union(planted).select("node", "s.*"), error=F.max("error"))
 
     def descend(self, graph: Pinned) -> Pinned:
         """Refine the lists until a round brings no new link to one that can still grow."""
         for _ in range(self.settings.n_wide_rounds):
-            graph = self.merge(graph, self.neighbours_of_neighbours(graph, "is_new"))
+            graph = self.merge(graph, self.neighbours_of_neighbours(graph, is_wide=True))
         while graph.stats["n_growing"]:
-            graph = self.merge(graph, self.neighbours_of_neighbours(graph, "is_new AND may_link"))
+            graph = self.merge(graph, self.neighbours_of_neighbours(graph, is_wide=False))
         return graph
 
     def leaf_neighbours(self, forest: int) -> DataFrame:
@@ -135,19 +138,25 @@ class Descent:
 
         in_trees = F.posexplode_outer(map_column("sketch", codes, "array<bigint>")).alias("tree", "code")
         coded = self.sketches.df.select("node", "sketch", in_trees)
-        ordered = sort_into_parts(coded, "tree", "code", F.xxhash64("node", "tree", F.lit(forest)))
+        # Spark sorts by a single integer without comparing rows.
+        tie = f"pmod(xxhash64(node, tree, {forest}), {2**_TIE_BITS})"
+        place = f"shiftleft(shiftleft(bigint(tree), {_CODE_BITS}) + code, {_TIE_BITS}) + {tie} AS place"
+        ordered = sort_into_parts(coded.selectExpr("node", "sketch", "tree", place), "place")
         members = ordered.select("node", "sketch", "tree", F.lit(NO_BAR).alias("bar"))
         return map_partitions(members, compare_leaves, OFFERS, _LEAF_SLAB_BYTES)
 
-    def neighbours_of_neighbours(self, graph: Pinned, is_active: str) -> DataFrame:
-        """Compare all neighbours of each end of an active edge, in both directions.
+    def neighbours_of_neighbours(self, graph: Pinned, is_wide: bool) -> DataFrame:
+        """Compare all neighbours, in both directions, of each end of a new link, or of any new edge if ``is_wide``.
 
         A hub is listed by any number of vectors. They meet its own list in groups of bounded size.
         """
         rules, edges = self._rules(), _edges(graph)
         listings = edges.where("NOT is_crowded")
+        is_active = "is_new" if is_wide else "is_new AND may_link"
+        has_active = "array_contains(neighbours.is_new, true)" if is_wide else "has_new_link"
         splits = pin(
-            listings.selectExpr(f"{is_active} AS is_active", "stack(2, node, 0, other, 1) AS (pivot, n_listers)")
+            listings.selectExpr("other AS pivot", f"{is_active} AS is_active", "1 AS n_listers")
+            .union(graph.df.where(f"{has_active} AND NOT is_crowded").selectExpr("node", "true", "0"))
             .groupBy("pivot")
             .agg(F.max("is_active").alias("is_active"), F.sum("n_listers").alias("n_listers"))
             .where("is_active")
@@ -159,19 +168,15 @@ class Descent:
         forward = splits.attach(edges.selectExpr("node AS pivot", "other AS node"), ["pivot"], skewed=False).selectExpr(
             "pivot", "explode(sequence(0, n_groups - 1)) AS part", "node"
         )
-        barred = self.sketches.df.select("node", "sketch").join(graph.df.select("node", "bar"), "node")
-        groups = (
-            self.sketches.reduced_to(barred)
-            .attach(forward.unionByName(backward).repartition("pivot", "part").distinct(), ["node"])
-            .groupBy("pivot", "part")
-            .agg(F.collect_list(F.struct("node", "sketch", "bar")).alias("members"))
-        )
-
-        def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from rules.offers(batch["members"].flatten(), batch["members"].value_lengths().to_numpy())
-
-        return map_partitions(groups.select("members"), compare_groups, OFFERS, _LEAF_SLAB_BYTES)
+        # Two groups with the same hash are compared as one, which loses nothing.
+        members = forward.unionByName(backward).select(F.xxhash64("pivot", "part").alias("group"), "node")
+        bars = graph.df.select("node", "bar")
+        barred = self.sketches.reduced_to(self.sketches.df.select("node", "sketch").join(bars, "node"))
+        if barred.is_small:
+            members = barred.attach(members.repartition("group"), ["node"])
+        else:
+            members = barred.attach(members, ["node"]).repartition("group")
+        return map_partitions(members.sortWithinPartitions("group"), rules.offers_in_groups, OFFERS, _LEAF_SLAB_BYTES)
 
     def merge(self, graph: Pinned | None, offers: DataFrame) -> Pinned:
         """Each vector's best of its list and the offers, after one shuffle. The old graph is released."""

@@ -23,6 +23,7 @@ NO_BAR = -2.0
 
 _ENTRY = np.dtype([("node", np.int64), ("other", np.int64), ("cosine", np.float32), ("is_new", bool)])
 _MAX_COSINES = 2**20
+_LOAD_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,17 @@ class ListRules:
             for stack in np.array_split(groups, min(groups.size * size // _MAX_COSINES + 1, len(groups))):
                 yield self._offers(nodes[stack], vectors[stack], bars[stack].ravel())
 
+    def offers_in_groups(
+        self, batches: Iterator[pa.RecordBatch], load_bytes: int = _LOAD_BYTES
+    ) -> Iterator[pa.RecordBatch]:
+        """``offers`` among members that are sorted by ``group``. A group may span batches and hold a member twice."""
+        for members in filter(len, _whole_groups(batches, load_bytes)):
+            group, node = members["group"].to_numpy(), members["node"].to_numpy()
+            order = np.lexsort((node, group))
+            distinct = order[np.append(True, (np.diff(group) != 0) | (np.diff(node[order]) != 0))]
+            sizes = np.unique(group[distinct], return_counts=True)[1]
+            yield from self.offers(members.take(distinct).to_struct_array(), sizes)
+
     def merged(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lists from rows of ``OFFERS`` and ``is_new`` that are sorted by node, of which a node may have any number."""
         held = np.empty(0, _ENTRY)
@@ -102,3 +114,18 @@ class ListRules:
                 "weakest_link": pa.array(cosine[starts + n_links - 1], mask=n_links == 0),
             }
         )
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], load_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``group``, in loads of about ``load_bytes`` that end where a group does."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= load_bytes:
+            load = pa.concat_batches(held)
+            group = load["group"].to_numpy()
+            last = np.searchsorted(group, group[-1])
+            yield load.slice(0, last)
+            held = [load.slice(last)]
+    if held:
+        yield pa.concat_batches(held)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,9 +28,36 @@ def matrix(vectors: pa.ListArray | pa.ChunkedArray, width: int, dtype: type = np
     return rows
 
 
-def directions(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
-    """``matrix`` with rows of length 1, however large or small the components; a zero row stays zero."""
-    rows = matrix(vectors, width)
+def packed(vectors: pa.ListArray) -> pa.BinaryArray:
+    """Each vector of floats or doubles as bytes: the size of a component, then the components.
+
+    Spark groups, stores and hands over bytes as one value, but an array component by component.
+    Equal vectors get equal bytes. One that isn't usable, or that has no direction, becomes null.
+    """
+    values = vectors.flatten().to_numpy(zero_copy_only=False) + 0.0
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    owner, has_direction = np.repeat(np.arange(len(vectors)), lengths), np.zeros(len(vectors), bool)
+    has_direction[owner[values != 0]] = True
+    has_direction[owner[~np.isfinite(values)]] = False
+    head, content = bytes([values.itemsize]), values.tobytes()
+    bounds = pairwise([0, *(np.cumsum(lengths) * values.itemsize).tolist()])
+    return pa.array([head + content[start:stop] for start, stop in bounds], pa.binary(), mask=~has_direction)
+
+
+def unpacked(vectors: pa.BinaryArray | pa.ChunkedArray) -> pa.ListArray:
+    """The components of one or more vectors, none of them null, that were ``packed`` from the same column."""
+    contents = vectors.to_numpy(zero_copy_only=False)
+    size = contents[0][0]
+    offsets = np.cumsum([0, *(len(content) // size for content in contents)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(content[1:] for content in contents), f"f{size}"))
+
+
+def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """``matrix`` with rows of length 1, however large or small the components; a zero row stays zero.
+
+    The vectors may be lists or ``packed``.
+    """
+    rows = matrix(vectors if pa.types.is_nested(vectors.type) else unpacked(vectors), width)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True, initial=0))[1])
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 0.5)
 
@@ -44,5 +73,7 @@ def sketch(vectors: pa.ListArray, width: int) -> pa.StructArray:
 
 def sketched_directions(sketches: pa.BinaryArray) -> np.ndarray:
     """One row of length 1, in single precision, for each sketch."""
-    rows = np.frombuffer(b"".join(sketches.to_pylist()), np.int8).reshape(len(sketches), -1).astype(np.float32)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    content = b"".join(sketches.to_numpy(zero_copy_only=False))
+    rows = np.frombuffer(content, np.int8).reshape(len(sketches), -1).astype(np.float32)
+    rows /= np.sqrt(np.vecdot(rows, rows))[:, None]
+    return rows

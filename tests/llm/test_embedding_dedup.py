@@ -1,18 +1,23 @@
 """NN-descent and the exact counts of crowds, against all-pairs comparison."""
 
+from itertools import permutations
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from softbins.llm import recall_audit
 from softbins.llm.crowds import balls_in_reach, count_crowd_links
 from softbins.llm.embedding_dedup import embedding_groups
 from softbins.llm.neighbour_descent import Descent, DescentSettings
+from softbins.llm.neighbour_lists import NO_BAR, ListRules
+from softbins.llm.vectors import packed, sketch, unpacked
 from softbins.operators.pinned import pin
 from tests.comparing import assert_rows, rows_of, shuffled_rows
+from tests.conftest import tight_limits
 from tests.llm import brute_force
 from tests.llm.samples import EMBEDDINGS, UNUSABLE_VECTORS, cluster, frame, with_clashing_columns
 
@@ -43,6 +48,36 @@ def test_pairs_groups_crowds_and_odd_rows(spark):
     check(spark, [*rows, rows[2], (None, vectors[3]), (None, None), (rows[4][0], vectors[5])])
 
 
+@pytest.mark.parametrize("kind", [pa.float32(), pa.float64()])
+def test_packing_keeps_every_component_and_drops_vectors_without_a_direction(kind):
+    usable = [[0.1, -0.0, 1e-40], [0.1, 0.0, 1e-40], [3e38], list(range(1000))]
+    vectors = pa.array([[9.0], *usable, *UNUSABLE_VECTORS, [], [0.0, -0.0]], pa.list_(kind)).slice(1)
+    contents = packed(vectors)
+    assert contents[0] == contents[1] and contents.null_count == len(vectors) - len(usable)
+    assert unpacked(contents[: len(usable)]).to_pylist() == vectors[: len(usable)].to_pylist()
+
+
+def test_results_reach_their_rows_without_the_vectors_when_nothing_is_broadcast(spark):
+    rows = [(at, [7, 0, 0]) for at in range(90)] + [(90, [70, 1, 0]), (91, [0, 1, 0]), (92, [0, None, 1]), (93, None)]
+    with tight_limits(spark):
+        found = embedding_groups(frame(spark, rows, "vec_id bigint, embedding array<int>")).drop("audited_recall")
+        assert_rows(found, brute_force.embedding_groups(rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert any("digest#" in line for line in exchanges) and not any("vector#" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("batch_rows, load_bytes", [(1, 1), (3, 150), (100, 2**20)])
+def test_a_group_is_compared_whole_and_once_however_its_rows_are_batched(batch_rows, load_bytes):
+    groups = {-(2**63): [3, 1, 3, 0], 0: [2], 5: [4, 4], 2**63 - 1: [0, 5, 6, 7, 5, 1]}
+    group, node = zip(*((name, member) for name, members in groups.items() for member in members))
+    sketches = sketch(pa.array(cluster(np.random.default_rng(13), 8, 0.01).tolist()), 16).field("sketch")
+    rows = pa.table({"group": group, "node": node, "sketch": sketches.take(list(node)), "bar": [NO_BAR] * len(node)})
+    offers = ListRules(0.9, 8, 64).offers_in_groups(iter(rows.to_batches(batch_rows)), load_bytes)
+    found = [(row["node"], other) for batch in offers for row in batch.to_pylist() for other in row["others"]]
+    assert sorted(found) == sorted(pair for members in groups.values() for pair in permutations(set(members), 2))
+
+
 def test_the_descent_finds_links_that_the_leaves_miss_and_grows_full_lists(spark):
     generator = np.random.default_rng(1)
     vectors = np.vstack([cluster(generator, 20, 0.25) for _ in range(25)])
