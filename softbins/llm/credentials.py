@@ -83,17 +83,18 @@ _MASKED_KINDS = (*KINDS, _EXTENT)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", reach: int | None = None) -> DataFrame:
-    """Add ``secrets``: a list of ``start, end, kind, role, linked_to``, ordered by start.
+    """Add ``secrets``: a list of ``start, end, kind, role, linked_to, match_start``, ordered by start.
 
     A span covers the value, not the name that it is assigned to. Offsets count code points and
     exclude the end. Matches of one kind are the leftmost that don't overlap; those of different
     kinds may overlap. ``linked_to`` is the start of the nearest complementary part in the scope, and
     null for a strong finding. Parts link at any distance unless a ``reach`` in code points is given.
+    ``match_start`` is where the whole match begins, which for an assignment is at its name.
 
     Every row stays, repeated or not. A null or empty text gets an empty list, no other column is
     read, and a column named ``secrets`` is replaced.
     """
-    span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "linked_to")
+    span = F.struct("start", "end", _of_kind("name").alias("kind"), "role", "linked_to", "match_start")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))["span"]
     suspects = _suspects(docs, text)
     lists = pin(_findings(suspects, text, reach, KINDS).groupBy("digest").agg(in_order.alias("secrets")))
@@ -194,6 +195,7 @@ def _parts(suspects: DataFrame, text: str, kinds: Sequence[Kind]) -> DataFrame:
             "kind",
             "nth",
             "length(gap) + length(whole) AS step",
+            "length(whole) AS match_length",
             "length(value) AS value_length",
             "octet_length(gap) + octet_length(whole) AS byte_step",
             "octet_length(value) AS value_bytes",
@@ -211,6 +213,7 @@ def _parts(suspects: DataFrame, text: str, kinds: Sequence[Kind]) -> DataFrame:
             "kind",
             "role",
             "is_strong",
+            "int(end - match_length) AS match_start",
             "int(end - value_length) AS start",
             "int(end) AS end",
             "int(end_byte - value_bytes) AS start_byte",

@@ -57,10 +57,10 @@ def jump_hash(key, n_shards):
     return shard
 
 
-def strong_spans(text):
-    """``(kind, start, end)`` by start, then by kind."""
+def strong_spans(text, group=2):
+    """``(kind, start, end)`` by start, then by kind. An assignment spans this ``group`` of its match."""
     text = text or ""
-    spans = [("assign", *match.span(2)) for match in _ASSIGN.finditer(text) if len(match[2]) >= 12]
+    spans = [("assign", *match.span(group)) for match in _ASSIGN.finditer(text) if len(match[2]) >= 12]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])

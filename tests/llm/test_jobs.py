@@ -112,12 +112,23 @@ def test_scan_secrets(spark, folder, texts):
         return n, kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(":".join(map(str, s)) for s in spans))
 
     def listed(text):
-        return ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in brute_force.linked_spans(text))
+        linked = [span[:3] for span in brute_force.linked_spans(text) if span[3] is not None]
+        spans = sorted(brute_force.strong_spans(text, group=0) + linked, key=lambda span: span[1])
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
-    expected = [(*report(n, brute_force.strong_spans(text)), listed(text)) for n, text in texts.items()]
+    expected = [(*report(n, brute_force.strong_spans(text, group=0)), listed(text)) for n, text in texts.items()]
     assert_rows(assert_native(jobs.scan_secrets(spark, folder)), expected)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # The token and the account are made up for this test.
+    docs = [(1, "😀 Token = '0123456789abcdef' user: anna"), (2, None)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:27,hex:11:27"
+    expected = [(1, 1, 0, 1, sha256(base), f"{base},account:35:39"), (2, 0, 0, 0, sha256(""), "")]
+    assert_rows(jobs.scan_secrets(spark, str(tmp_path)), expected)
+
+
 def test_shard_documents(spark, folder, texts):
     slots, expected = Counter(), []
     for n, key in rows_of(jobs.read(spark, folder, "documents").select("doc_id", F.xxhash64("doc_id"))):
