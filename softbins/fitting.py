@@ -2,9 +2,9 @@
 
 It makes three passes over the rows: one to check and measure them, one to propose edges and one
 to count by bin and class. The search then works on the counts alone. Any number of groups
-share those passes, and groups that are their own shards propose and count in one. Exact
-equal-frequency edges of a shard too large for a task take one more, which shuffles only a small
-sample, to find where to slice it.
+share those passes, and groups that are their own shards propose and count in one. For exact
+equal-frequency edges, a shard too large for a task is tallied first, and a small sample of that
+tally shows where to slice it.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ())
     if by and is_sorted and not settings.shard_by and settings.sample_fraction == 1:
         require_free_names(by)
         values = finite_values(rows, [*by, "label"], settings.categorical)
-        table = count_on_own_edges(values, settings.max_bins, by, shard_rows, data.n_classes)
+        n_values = data.n_rows * len(settings.continuous(data.n_features))
+        table = count_on_own_edges(values, settings.max_bins, by, shard_rows, data.n_classes, n_values=n_values)
     else:
         table = _propose_and_count(rows, settings, by, data.n_rows, shard_rows, data.n_classes)
     cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)

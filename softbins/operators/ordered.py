@@ -7,6 +7,7 @@ per slice supplies what the other slices contribute.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -47,6 +48,19 @@ def longest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return largest["count"] if largest else 0
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring equal keys together, in so many tasks that each sorts or tallies a bounded share of ``n_rows``.
+
+    Spark itself would start a fixed number of tasks and merge them by compressed size, which says
+    little about the memory that a chain of sorts takes. It leaves a stated number alone.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / Limits.of(spark).sort_rows)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def count_below(rows: DataFrame, points: str, value: str, name: str, longest: int) -> DataFrame:
     """Add column ``name``: how many entries of the sorted array ``points`` lie below ``value``.
 

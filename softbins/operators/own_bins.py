@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from softbins.operators.contingency import ContingencyTable
 from softbins.operators.edges import MAY_HOLD_EDGE, RANKS, carry_slack, edges_at_value, judge_gaps
 from softbins.operators.grid import Grid
-from softbins.operators.ordered import SLICE, WHOLE, Running, running, slice_keys, with_slices
-from softbins.operators.pinned import pin
+from softbins.operators.ordered import SLICE, Running, dealt_by, running, slice_keys, with_slices
+from softbins.operators.pinned import pin, pin_as_table
 from softbins.session import Limits
 
 
@@ -27,33 +27,63 @@ def count_on_own_edges(
     n_rows: int,
     num_classes: int | None = None,
     weight: str | None = None,
+    n_values: int | None = None,
 ) -> ContingencyTable:
     """The table of labelled values on ``equi_frequency_edges`` of each group, of at most ``n_rows`` rows.
 
-    A row stands for ``weight`` equal values, if that column is named.
+    A row stands for ``weight`` equal values, if that column is named. ``n_values`` is a known
+    bound on the rows of all groups and features together, which saves counting them.
     """
-    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows, weight)).df
+    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows, weight, n_values)).df
     edges = placed.where("is_edge").withColumnsRenamed({"bin": "pos", "value": "edge"})
     grid = Grid.of_edges(edges, by, min(max_bins, n_rows) + 1)
     return ContingencyTable(grid, placed.where("NOT is_edge").drop("is_edge", "value"), num_classes)
 
 
 def cells_and_edges(
-    values: DataFrame, max_bins: int, keys: Sequence[str], n_rows: int, weight: str | None = None
+    values: DataFrame,
+    max_bins: int,
+    keys: Sequence[str],
+    n_rows: int,
+    weight: str | None = None,
+    n_values: int | None = None,
 ) -> DataFrame:
-    """``keys, bin, is_edge, label, n, value``: each non-empty cell, and each edge with the bin that it closes."""
-    sliced = with_slices(values, keys, "value", n_rows)
-    if SLICE not in sliced.columns:
-        # Where every group's rows fit in a task, the tally and the sort share one shuffle.
-        fits_a_task = n_rows <= Limits.of(values.sparkSession).task_rows
-        gathered = values.repartition(*keys) if fits_a_task else values
-        return _place(_marks(_judged_tally(gathered, max_bins, keys, weight), keys), keys)
-
-    whole = _judged_tally(sliced.where(F.col(SLICE) == WHOLE).drop(SLICE), max_bins, keys, weight)
+    """``keys, bin, is_edge, label, n, value``: each non-empty cell, and each edge with the bin that it closes.
+
+    A group whose rows fit in a task is shuffled once, as it is. Larger ones are tallied first.
+    """
+    task_rows = Limits.of(values.sparkSession).task_rows
+    if n_values is None:
+        n_values = values.count()
+    if n_rows <= task_rows:
+        return _in_one_sort(values, max_bins, keys, weight, n_values)
+
+    crowded = pin(values.groupBy(*keys).count().where(F.col("count") > task_rows), n_values=F.sum("count"))
+    if not crowded.n_rows:
+        return _in_one_sort(values, max_bins, keys, weight, n_values)
+    others = crowded.attach(values, keys, "anti")
+    whole = _in_one_sort(others, max_bins, keys, weight, n_values - crowded.stats["n_values"])
+    tally = pin_as_table(_tally(crowded.attach(values, keys, "semi"), keys, weight))
+    sliced = with_slices(tally.df, keys, "value", min(n_rows, tally.n_rows))
+    plan = _in_slices if SLICE in sliced.columns else _in_one_sort
+    return whole.unionByName(plan(sliced, max_bins, keys, "count", tally.n_rows))
+
+
+def _in_one_sort(values: DataFrame, max_bins: int, keys: Sequence[str], weight: str | None, n_values: int) -> DataFrame:
+    """``cells_and_edges`` of groups that each fit in a task, so that the tally and the sort share one shuffle."""
+    return _place(_marks(_judged_tally(dealt_by(values, keys, n_values), max_bins, keys, weight), keys), keys)
+
+
+def _in_slices(values: DataFrame, max_bins: int, keys: Sequence[str], weight: str | None, n_values: int) -> DataFrame:
+    """``cells_and_edges`` of sliced groups."""
     piece = [*keys, SLICE]
-    condensed = pin(_condense(_judged_tally(sliced.where(F.col(SLICE) != WHOLE), max_bins, keys, weight), piece))
-    oversized = with_slices(_marks(carry_slack(condensed.df, piece), keys), keys, "value", 2 * condensed.n_rows)
-    return _place(_marks(whole, keys), keys).unionByName(_place(oversized, keys))
+    condensed = pin(_condense(_judged_tally(dealt_by(values, piece, n_values), max_bins, keys, weight), piece))
+    marks = _marks(carry_slack(condensed.df, piece), keys)
+    return _place(with_slices(marks, keys, "value", 2 * condensed.n_rows), keys)
+
+
+def _tally(values: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
+    return values.groupBy(*keys, "value", "label").agg((F.sum(weight) if weight else F.count("*")).alias("count"))
 
 
 def _judged_tally(values: DataFrame, max_bins: int, keys: Sequence[str], weight: str | None) -> DataFrame:
@@ -62,8 +92,7 @@ def _judged_tally(values: DataFrame, max_bins: int, keys: Sequence[str], weight:
     upward = Window.partitionBy(*piece).orderBy("value")
     is_repeat = F.lag("value").over(upward) == F.col("value")
     n = F.when(is_repeat, 0).otherwise(F.sum("count").over(upward.rangeBetween(0, 0)))
-    count = F.sum(weight) if weight else F.count("*")
-    tally = values.groupBy(*piece, "value", "label").agg(count.alias("count")).withColumn("n", n)
+    tally = _tally(values, piece, weight).withColumn("n", n)
     return judge_gaps(running(tally, keys, "value", **RANKS), piece, F.lit(max_bins))
 
 

@@ -215,5 +215,5 @@ def _for_each(
 
 
 def _n_tasks(table: ContingencyTable) -> int:
-    n_cells = table.grid.pages.n_bytes // 8 * table.n_classes
-    return min(n_cells // _CELLS_PER_TASK + 1, max_tasks(table.counts.sparkSession))
+    spark, n_cells = table.counts.sparkSession, table.grid.pages.n_bytes // 8 * table.n_classes
+    return max(min(n_cells // _CELLS_PER_TASK + 1, max_tasks(spark)), n_cells // Limits.of(spark).sort_rows)

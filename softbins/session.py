@@ -15,6 +15,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 OUTPUT_DIR = "spark.softbins.outputDir"
 TASK_ROWS = "spark.softbins.taskRows"
 BROADCAST_BYTES = "spark.softbins.broadcastBytes"
+SORT_ROWS = "spark.softbins.sortRows"
 
 SLICES_PER_TASK = 4
 
@@ -25,6 +26,7 @@ class Limits:
 
     task_rows: int = 1_000_000
     broadcast_bytes: int = 64 * 2**20
+    sort_rows: int = 500_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -32,6 +34,7 @@ class Limits:
         return cls(
             int(spark.conf.get(TASK_ROWS, str(cls.task_rows))),
             int(spark.conf.get(BROADCAST_BYTES, str(cls.broadcast_bytes))),
+            int(spark.conf.get(SORT_ROWS, str(cls.sort_rows))),
         )
 
     @property
