@@ -14,6 +14,7 @@ from tests.samples import table
 SHARE = 1000
 JOBS = [
     upkeep.apply_station_models,
+    upkeep.average_fuzzy_sets,
 ]
 
 
