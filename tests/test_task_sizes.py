@@ -15,6 +15,7 @@ SHARE = 1000
 JOBS = [
     upkeep.apply_station_models,
     upkeep.average_fuzzy_sets,
+    upkeep.fit_per_station,
 ]
 
 
