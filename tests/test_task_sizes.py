@@ -16,6 +16,7 @@ JOBS = [
     upkeep.apply_station_models,
     upkeep.average_fuzzy_sets,
     upkeep.fit_per_station,
+    upkeep.max_fuzzy_sets,
 ]
 
 
