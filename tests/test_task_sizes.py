@@ -17,6 +17,7 @@ JOBS = [
     upkeep.average_fuzzy_sets,
     upkeep.fit_per_station,
     upkeep.max_fuzzy_sets,
+    upkeep.min_fuzzy_sets,
 ]
 
 
