@@ -18,6 +18,7 @@ JOBS = [
     upkeep.fit_per_station,
     upkeep.max_fuzzy_sets,
     upkeep.min_fuzzy_sets,
+    upkeep.total_fuzzy_sets,
 ]
 
 
