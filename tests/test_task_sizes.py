@@ -19,6 +19,7 @@ JOBS = [
     upkeep.max_fuzzy_sets,
     upkeep.min_fuzzy_sets,
     upkeep.total_fuzzy_sets,
+    upkeep.upsert_station_models,
 ]
 
 
