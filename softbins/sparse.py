@@ -48,17 +48,18 @@ def fit_sparse(
     if classes.n_rows > MAX_EXACT_CLASSES:
         raise InvalidInput(f"a sparse fit takes at most {MAX_EXACT_CLASSES} classes, not {classes.n_rows}")
 
+    # Few entries are equal, so they are added up only in the sort, whose tasks are of bounded size.
     tallies = stage(
         labelled.select("label", F.inline_outer("entries").alias("feature", "value"))
         .withColumn("value", as_double("value"))
         .where(is_finite("value") & (F.col("value") != 0))
-        .groupBy("feature", "value", "label")
-        .count()
+        .selectExpr("feature", "value", "label", "1L AS count")
     )
     features = pin_as_table(_screened_features(tallies, classes), longest=F.max("n_tallies"))
-    values = stage(_with_zeros(tallies, pin_as_table(features.df.where("may_split").select("feature")), classes))
+    searched = pin_as_table(features.df.where("may_split").select("feature"))
+    values = pin_as_table(_with_zeros(tallies, searched, classes))
     longest = (features.stats["longest"] or 0) + classes.n_rows
-    table = count_on_own_edges(values, max_bins, [], longest, classes.n_rows, weight="count")
+    table = count_on_own_edges(values.df, max_bins, [], longest, classes.n_rows, "count", values.n_rows)
     cores = partition_cores(table, min_instances_ratio, min_info_gain)
     fitted = features.df.join(cores.hint("merge"), "feature", "left")
     return fitted.select("feature", F.coalesce("cores", F.array()).alias("cores"), "n_nonzero")

@@ -20,6 +20,7 @@ JOBS = [
     upkeep.min_fuzzy_sets,
     upkeep.total_fuzzy_sets,
     upkeep.upsert_station_models,
+    fits.fit_sparse_words,
 ]
 
 
