@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from softbins.classifiers.votes import CONSTANT, elect, for_each_model, with_constant_feature
 from softbins.operators.grid import Grid
 from softbins.operators.membership import gather_at_peaks, list_sets, memberships, set_masses
-from softbins.operators.pinned import Pinned, pin
+from softbins.operators.ordered import dealt_by
+from softbins.operators.pinned import Pinned, pin, pin_as_table
 from softbins.operators.values import feature_values
 
 
@@ -48,8 +49,15 @@ class FuzzyBayes:
         return cls(sets, pin(factors.selectExpr(*keys, "set_id", "label AS candidate", "factor")), models)
 
     def predict(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """The likeliest class of each usable row, under each model: ``row_id, by, predicted, probability``."""
-        shares = memberships(for_each_model(_values(rows, row_id), self.sets, self.models), self.sets, above=0.0)
+        """The likeliest class of each usable row, under each model: ``row_id, by, predicted, probability``.
+
+        A row has a term for each model, feature and class. The rows are dealt out by id before
+        they multiply, so those terms are added up in the task that makes them.
+        """
+        asked = pin_as_table(rows.select(*dict.fromkeys([*row_id, "features"])))
+        n_terms = self.factors.df.select(*self.sets.keys, "candidate").distinct().count()
+        values = _values(dealt_by(asked.df, row_id, asked.n_rows * n_terms), row_id)
+        shares = memberships(for_each_model(values, self.sets, self.models), self.sets, above=0.0)
         case = [*row_id, *self.sets.keys[:-1]]
         log_scores = (
             self.factors.attach(shares, [*self.sets.keys, "set_id"])

@@ -16,7 +16,7 @@ from softbins.classifiers.tree import FuzzyTree
 from softbins.classifiers.votes import accuracy, elect
 from softbins.ml import ENCODINGS, FuzzyDiscretizer, FuzzyEncoder
 from tests.brute_force import membership
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffled_rows
 from tests.samples import NAN, ROW_SCHEMA, iris, table, usable_rows
 
 CORES = {0: [-1.0, 0.0, 1.5, 3.0, 4.5, 6.0, 40.0], 1: [0.0, 3.0, 7.0], 2: [0.0, 2.0, 4.0], 3: []}
@@ -59,6 +59,13 @@ def test_bayes_matches_its_definition(spark, cores):
     assert_rows(bayes.predict(table(spark, HELD_OUT, ROW_SCHEMA), ["row_id"]), expected)
 
 
+def test_bayes_shuffles_the_rows_that_it_predicts_and_not_their_terms(spark):
+    bayes = FuzzyBayes.train(table(spark, TRAINING, ROW_SCHEMA), sets_of(spark))
+    with shuffled_rows(spark) as shuffled:
+        assert len(rows_of(bayes.predict(table(spark, HELD_OUT, ROW_SCHEMA), ["row_id"]))) == len(HELD_OUT)
+    assert sum(shuffled) < 2 * len(HELD_OUT)
+
+
 def test_rules_match_their_definition(spark, either_plan):
     expected = []
     for first, second in product(range(len(CORES[0])), range(len(CORES[2]))):
