@@ -16,13 +16,15 @@ from softbins.operators.grid import Grid
 from softbins.operators.ordered import (
     SLICE,
     Running,
+    dealt_by,
     longest_group,
     numbered,
     running,
     scan_pieces,
+    slice_keys,
     with_slices,
 )
-from softbins.operators.pinned import pin
+from softbins.operators.pinned import pin, pin_as_table
 from softbins.operators.values import finite_values
 from softbins.session import Limits, max_tasks
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
@@ -141,24 +143,40 @@ def equi_frequency_edges(
     longest = 2 * n_rows
     if not shard_by and isinstance(max_bins, int):
         longest = min(longest, max_bins + 1)
-    ranked = rank_values(values, by, shard_by, shard_rows or n_rows)
+    ranked = rank_values(values, by, shard_by, shard_rows or n_rows, all_rows=n_rows)
     return Grid.of_points(cut_ranked_values(ranked, budget), "edge", by, longest)
 
 
 def rank_values(
-    values: DataFrame, by: Sequence[str], shard_by: Sequence[str], n_rows: int, weight: str | None = None
+    values: DataFrame,
+    by: Sequence[str],
+    shard_by: Sequence[str],
+    n_rows: int,
+    weight: str | None = None,
+    all_rows: int | None = None,
+    n_budgets: int = 1,
 ) -> DataFrame:
     """One row per distinct value of each shard and feature, of at most ``n_rows`` values each.
 
     It tells the value's ``index``, the ``previous`` value, and how many values are equal (``n``),
     how many lie ``below`` and how many there are in ``total``. A row stands for ``weight`` values.
+
+    ``all_rows`` bounds the rows of all shards together, if ``n_rows`` doesn't. The tally of many
+    rows is saved and measured, so that its sort gets as many tasks as it needs, also if each value is
+    then judged under ``n_budgets`` bin budgets.
     """
     keys = [*by, "feature"]
     if shard_by:
         values = values.withColumn("shard_key", F.struct(*shard_by))
         keys.append("shard_key")
     tally = values.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
-    return running(with_slices(tally, keys, "value", n_rows), keys, "value", **RANKS)
+    sort_rows = Limits.of(values.sparkSession).sort_rows
+    if (all_rows or n_rows) <= sort_rows:
+        return running(with_slices(tally, keys, "value", n_rows), keys, "value", **RANKS)
+    saved = pin_as_table(tally)
+    # Chance puts several pieces in one task, so each must be well below a task's share.
+    sliced = with_slices(saved.df, keys, "value", n_rows, sort_rows // (2 * n_budgets))
+    return running(dealt_by(sliced, slice_keys(sliced, keys), saved.n_rows * n_budgets), keys, "value", **RANKS)
 
 
 def cut_ranked_values(ranked: DataFrame, n_bins: Column) -> DataFrame:

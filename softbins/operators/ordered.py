@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -75,13 +76,17 @@ def count_below(rows: DataFrame, points: str, value: str, name: str, longest: in
     return rows.withColumn(name, F.explode(F.array(name)))
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: str, longest: int) -> DataFrame:
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: str, longest: int, max_rows: int | None = None
+) -> DataFrame:
     """Add a ``slice`` column if a group is too large for one task; otherwise change nothing.
 
     A slice has a bounded number of distinct ``order`` values, and no group may exceed ``longest``
     rows. The boundaries are evenly spaced in a sample picked by hash, so they follow any distribution.
+    ``max_rows`` lowers the size up to which a group stays whole.
     """
     limits = Limits.of(rows.sparkSession)
+    limits = replace(limits, task_rows=min(limits.task_rows, max_rows or limits.task_rows))
     if longest <= limits.task_rows:
         return rows
     slice_rows = max(limits.slice_rows, longest // _MAX_SLICES_PER_GROUP)

@@ -96,7 +96,7 @@ class _Family:
         for index, member in enumerate(self.members):
             users[member.sample].append(index)
         values = feature_values(_copies(rows, "sample", users), ["sample", *shared.shard_by], self._categorical())
-        ranked = rank_values(values, ["sample"], shared.shard_by, n_rows)
+        ranked = rank_values(values, ["sample"], shared.shard_by, n_rows, n_budgets=max(map(len, users.values())))
         for_each_user = F.explode(_pick("sample", map(index_array, users.values())))
         edges = cut_ranked_values(ranked.withColumn("member", for_each_user), self._setting("max_bins"))
         return Grid.of_points(edges, "edge", ["member"], 2 * n_rows)

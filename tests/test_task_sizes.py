@@ -21,6 +21,7 @@ JOBS = [
     upkeep.total_fuzzy_sets,
     upkeep.upsert_station_models,
     fits.fit_sparse_words,
+    fits.fit_by_settings,
 ]
 
 
