@@ -22,6 +22,7 @@ JOBS = [
     upkeep.upsert_station_models,
     fits.fit_sparse_words,
     fits.fit_by_settings,
+    experiments.compare_strategies,
 ]
 
 
