@@ -2,6 +2,7 @@
 
 Adding a set to a pattern can only lower its support, so patterns are grown level by level from
 the frequent ones, as in Apriori. Each level is one pass that shuffles only partial sums.
+A row follows only those patterns that lead to a candidate: a pattern whose parts are all frequent.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from softbins.operators.grid import Grid
 from softbins.operators.membership import baskets
-from softbins.operators.pinned import pin_as_table, stage
+from softbins.operators.pinned import Pinned, pin_as_table, stage
 from softbins.operators.validation import TrainingSet
 
 _SHORTFALL = 1e-12
 _IMPROVEMENT = 1e-9
+_PARTS = "explode(transform(items, item -> array_remove(items, item)))"
 
 
 def association_rules(data: TrainingSet, sets: Grid, min_support: float, min_confidence: float) -> DataFrame:
@@ -31,13 +33,10 @@ def association_rules(data: TrainingSet, sets: Grid, min_support: float, min_con
     if min_support <= _SHORTFALL:
         raise ValueError(f"min_support must be positive, not {min_support}")
     items = stage(baskets(data.rows, sets, ["label"]))
-    matches = items.selectExpr("*", "0L AS prefix", "-1 AS last_feature", "1D AS match")
+    singles = _extended(items.selectExpr("*", "0L AS key", "-1 AS feature", "1D AS match"))
 
-    levels = []
+    levels, longer = [], singles
     while True:
-        longer = matches.selectExpr("*", "inline(basket)").where("feature > last_feature")
-        key = F.xxhash64("prefix", "feature", "set_id")
-        longer = longer.withColumns({"match": F.expr("match * membership"), "key": key})
         frequent = (
             longer.groupBy("key", "prefix", "feature", "set_id", "label")
             .agg((F.sum("match") / data.n_rows).alias("support"))
@@ -49,14 +48,60 @@ def association_rules(data: TrainingSet, sets: Grid, min_support: float, min_con
         levels.append(level.df)
         if not level.n_rows:
             break
-        matches = level.reduced_to(level.df.select("key")).attach(longer, ["key"], "semi")
-        matches = matches.selectExpr("label", "basket", "key AS prefix", "feature AS last_feature", "match")
+        if len(levels) == 1:
+            # Any two frequent sets are a candidate, so listing them would rule out nothing.
+            longer = _extended(level.reduced_to(level.df.select("key")).attach(singles, ["key"], "semi"))
+            continue
+        trails = pin_as_table(_prefix_keys(_candidates(level.df)))
+        if not trails.n_rows:
+            break
+        longer = _followed(singles, trails, len(levels))
 
     rules = reduce(DataFrame.unionByName, levels).where(F.col("as_rule") > F.expr("coalesce(rival, -1)") + _IMPROVEMENT)
     pattern = "array_join(transform(items, item -> concat_ws(':', item.feature, item.set_id)), ',') AS pattern"
     return rules.selectExpr(pattern, "label", "size(items) AS n_conditions", "support", "confidence")
 
 
+def _extended(matches: DataFrame) -> DataFrame:
+    """Lengthen each row's pattern by each of its sets of a later feature."""
+    return (
+        matches.selectExpr("label", "basket", "key AS prefix", "feature AS last_feature", "match")
+        .selectExpr("*", "inline(basket)")
+        .where("feature > last_feature")
+        .withColumns({"match": F.expr("match * membership"), "key": F.xxhash64("prefix", "feature", "set_id")})
+    )
+
+
+def _followed(singles: DataFrame, trails: Pinned, n_steps: int) -> DataFrame:
+    """Lengthen the patterns of one set ``n_steps`` times, never leaving the keys in ``trails``."""
+    matches = trails.attach(singles, ["key"], "semi")
+    for _ in range(n_steps):
+        matches = trails.attach(_extended(matches), ["key"], "semi")
+    return matches
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """The ``items`` of the patterns with one more set whose parts are all frequent in one class."""
+    split = frequent.selectExpr("label", "slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS tip")
+    return (
+        split.join(split.withColumnRenamed("tip", "added"), ["label", "stem"])
+        .where("tip.feature < added.feature")
+        .selectExpr("label", "concat(stem, array(tip, added)) AS items")
+        .withColumn("part", F.expr(_PARTS))
+        .join(frequent.selectExpr("items AS part", "label"), ["part", "label"], "semi")
+        .groupBy("label", "items")
+        .count()
+        .where("count = size(items)")
+        .select("items")
+    )
+
+
+def _prefix_keys(patterns: DataFrame) -> DataFrame:
+    """The distinct keys of the patterns and of all their beginnings."""
+    key = "aggregate(slice(items, 1, n), 0L, (prefix, item) -> xxhash64(prefix, item.feature, item.set_id)) AS key"
+    return patterns.selectExpr("items", "explode(sequence(1, size(items))) AS n").selectExpr(key).distinct()
+
+
 def _with_rivals(frequent: DataFrame, shorter: DataFrame | None) -> DataFrame:
     """Add the pattern's ``items`` and ``rival``: the best confidence of a rule on a proper part of it."""
     last = F.array(F.struct("feature", "set_id"))
@@ -66,7 +111,7 @@ def _with_rivals(frequent: DataFrame, shorter: DataFrame | None) -> DataFrame:
     return (
         frequent.join(shorter.selectExpr("key AS prefix", "label", "items"), ["prefix", "label"])
         .select(*own, F.concat("items", last).alias("items"))
-        .withColumn("part", F.expr("explode(transform(items, item -> array_remove(items, item)))"))
+        .withColumn("part", F.expr(_PARTS))
         .join(shorter.selectExpr("items AS part", "label", "greatest(as_rule, rival) AS best"), ["part", "label"])
         .groupBy(*own, "items")
         .agg(F.max("best").alias("rival"))
