@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from softbins.classifiers.votes import CONSTANT, elect, with_constant_feature
 from softbins.functions.entropy import entropy
 from softbins.operators.grid import Grid
-from softbins.operators.membership import memberships, set_masses
+from softbins.operators.membership import memberships, vector_masses
+from softbins.operators.ordered import dealt_by
 from softbins.operators.pinned import Pinned, pin, pin_as_table
-from softbins.operators.values import feature_values
+from softbins.session import Limits
 
 _CHILD = "concat(node, '/', feature, ':', set_id)"
 
@@ -111,12 +112,24 @@ def _descend(tested: DataFrame, sets: Grid) -> DataFrame:
     return memberships(values, sets).withColumns(step).drop("feature", "set_id", "membership")
 
 
+def _by_node(rows: DataFrame, n_sums: int) -> DataFrame:
+    """Give each task the rows of a few nodes, if a level has too many sums for every task to keep them all.
+
+    A node with a large ``total`` mass is shared among several tasks.
+    """
+    limits = Limits.of(rows.sparkSession)
+    if n_sums <= limits.task_rows:
+        return rows
+    salt = F.pmod(F.xxhash64("features"), F.ceil(F.col("total") / limits.slice_rows)).alias("salt")
+    return dealt_by(rows.select("node", "label", "weight", "features", salt), ["node", "salt"], n_sums)
+
+
 def _children(reached: DataFrame, level: Pinned, sets: Grid, min_mass: float, min_gain: float) -> DataFrame:
     """Split the nodes of a level: ``parent, feature, node, label, mass`` for each new child."""
     sizes = level.df.groupBy("node").agg(F.sum("mass").alias("total"), entropy("mass").alias("prior"))
     parents = level.reduced_to(sizes.where((sizes["total"] >= min_mass) & (sizes["prior"] > min_gain)))
-    values = feature_values(parents.attach(reached, ["node"]), ["node", "label", "weight"])
-    trials = set_masses(values, sets, ["node", "label"], weight="weight")
+    rows = _by_node(parents.attach(reached, ["node"]), level.n_rows * (sets.pages.n_bytes // 8))
+    trials = vector_masses(rows, sets, ["node", "label"], "weight")
 
     # A node has one trial row per set and class, so these windows are as small as the model.
     set_mass = F.sum("mass").over(Window.partitionBy("node", "feature", "set_id"))

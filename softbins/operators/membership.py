@@ -8,11 +8,15 @@ A value is therefore in one or two sets, and its memberships sum to 1.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from softbins.functions.entropy import entropy, total_bits
+from softbins.functions.masses import MASS_FIELDS, partial_masses
 from softbins.functions.numeric import as_double, midpoint, progress_sql
 from softbins.operators.grid import Grid
 from softbins.operators.pinned import pin
@@ -23,6 +27,8 @@ NEGLIGIBLE_MEMBERSHIP = 1e-9
 
 # A set_id that no real set has.
 _ALL_SETS = -2
+# A task holds 32 MiB of sums at most.
+_MASSES_PER_TASK = 2**22
 
 
 def memberships(values: DataFrame, sets: Grid, above: float = NEGLIGIBLE_MEMBERSHIP) -> DataFrame:
@@ -107,6 +113,26 @@ def set_masses(values: DataFrame, sets: Grid, by: Sequence[str] = (), weight: st
     return share_out(gap_masses(values, sets, by, weight), [*sets.keys, *by])
 
 
+def vector_masses(rows: DataFrame, sets: Grid, by: Sequence[str], weight: str) -> DataFrame:
+    """``set_masses`` of all values of usable rows, in the sets of a single model.
+
+    Where the sets are small enough to broadcast, each task adds up whole vectors, which saves a row
+    and a hash lookup for every value.
+    """
+    if sets.is_paged or not sets.pages.is_small or not sets.longest:
+        return set_masses(feature_values(rows, [*by, weight]), sets, by, weight)
+    peaks = {page.feature: np.array(page.points) for page in sets.pages.df.collect()}
+    narrow = rows.select(
+        *by,
+        F.xxhash64(*by).alias("group"),
+        F.col(weight).cast("double").alias("weight"),
+        F.col("features").cast("array<double>"),
+    )
+    schema = StructType([*narrow.schema[: len(by)], *StructType.fromDDL(MASS_FIELDS)])
+    parts = narrow.mapInArrow(partial(partial_masses, peaks=peaks, by=list(by), max_cells=_MASSES_PER_TASK), schema)
+    return parts.groupBy("feature", *by, "set_id").agg(F.sum("mass").alias("mass"))
+
+
 def gather_at_peaks(values: DataFrame, sets: Grid, by: Sequence[str]) -> DataFrame:
     """Share out the values between their neighbouring peaks: ``keys, by, value, weight``.
 
