@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from softbins.model import FuzzyModel
 from softbins.operators.contingency import ContingencyTable, assign_bins, contingency_table, count_cells
 from softbins.operators.edges import approx_frequency_edges, candidate_edges
 from softbins.operators.grid import Grid
-from softbins.operators.own_bins import count_on_own_edges
+from softbins.operators.own_bins import Packing, count_on_own_edges
 from softbins.operators.pinned import pin
 from softbins.operators.reports import with_features
 from softbins.operators.search import partition_cores
@@ -86,9 +87,12 @@ def fit_model(data: TrainingSet, settings: FitSettings, by: Sequence[str] = ())
     shard_rows = data.group_rows([*by, *settings.shard_by] if is_sorted else [])
     if by and is_sorted and not settings.shard_by and settings.sample_fraction == 1:
         require_free_names(by)
-        values = finite_values(rows, [*by, "label"], settings.categorical)
-        n_values = data.n_rows * len(settings.continuous(data.n_features))
-        table = count_on_own_edges(values, settings.max_bins, by, shard_rows, data.n_classes, n_values=n_values)
+        keep, width = [*by, "label"], len(settings.continuous(data.n_features))
+        vectors = rows.select(*dict.fromkeys(keep), "features")
+        packing = Packing(width, partial(finite_values, keep=keep, categorical=settings.categorical))
+        table = count_on_own_edges(
+            vectors, settings.max_bins, by, shard_rows, data.n_classes, n_values=data.n_rows * width, packing=packing
+        )
     else:
         table = _propose_and_count(rows, settings, by, data.n_rows, shard_rows, data.n_classes)
     cores = partition_cores(table, settings.min_instances_ratio, settings.min_info_gain)

@@ -87,6 +87,14 @@ def edges_or_tallies(
     yield from _lists(groups.values(), skipped, is_whole)
 
 
+def partial_counts(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Sum the last column over rows that agree in the others, within each load of about ``max_bytes``."""
+    for rows in _loads(batches, max_bytes):
+        *keys, weight = places = [str(place) for place in range(rows.num_columns)]
+        sums = rows.rename_columns(places).group_by(keys, use_threads=False).aggregate([(weight, "sum")])
+        yield from sums.select([*keys, f"{weight}_sum"]).rename_columns(rows.column_names).to_batches(_VALUES_PER_ROW)
+
+
 def _loads(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in filter(len, batches):

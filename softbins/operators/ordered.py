@@ -25,6 +25,8 @@ WHOLE = 0
 # Together these bound the sample that is gathered for a group, however large the group is.
 _MAX_SLICES_PER_GROUP = 50_000
 _SAMPLES_PER_SLICE = 32
+# A task can send this many rows to a shuffle in less memory than a chain of sorts takes for one.
+_SENT_PER_SORTED_ROW = 8
 # Spark evaluates a frame that ends at the last row in quadratic time, so "after" scans backward.
 _FRAMES = {
     "before": ("ASC", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
@@ -62,6 +64,17 @@ def dealt_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_out(rows: DataFrame, n_values: int) -> DataFrame:
+    """Share out rows that are about to become ``n_values`` rows and be shuffled, so that no task makes too many.
+
+    A task holds all that it sends to a wide shuffle, and an input split of vectors is many times
+    larger as single values. Input that gives each core a small enough share stays where it is.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_values / (_SENT_PER_SORTED_ROW * Limits.of(spark).sort_rows))
+    return rows.repartition(n_tasks) if n_tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def count_below(rows: DataFrame, points: str, value: str, name: str, longest: int) -> DataFrame:
     """Add column ``name``: how many entries of the sorted array ``points`` lie below ``value``.
 

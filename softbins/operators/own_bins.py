@@ -7,7 +7,8 @@ its own, and a value's bin is the number of such rows before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,19 @@ from pyspark.sql import functions as F
 from softbins.operators.contingency import ContingencyTable
 from softbins.operators.edges import MAY_HOLD_EDGE, RANKS, carry_slack, edges_at_value, judge_gaps
 from softbins.operators.grid import Grid
-from softbins.operators.ordered import SLICE, Running, dealt_by, running, slice_keys, with_slices
-from softbins.operators.pinned import pin, pin_as_table
+from softbins.operators.ordered import SLICE, Running, dealt_by, running, slice_keys, spread_out, with_slices
+from softbins.operators.pinned import pin
+from softbins.operators.tallies import pin_tally
 from softbins.session import Limits
 
 
+class Packing(NamedTuple):
+    """How rows that each hold one value of ``width`` features become a row for each value."""
+
+    width: int
+    unpack: Callable[[DataFrame], DataFrame]
+
+
 def count_on_own_edges(
     values: DataFrame,
     max_bins: int,
@@ -28,13 +37,15 @@ def count_on_own_edges(
     num_classes: int | None = None,
     weight: str | None = None,
     n_values: int | None = None,
+    packing: Packing | None = None,
 ) -> ContingencyTable:
     """The table of labelled values on ``equi_frequency_edges`` of each group, of at most ``n_rows`` rows.
 
     A row stands for ``weight`` equal values, if that column is named. ``n_values`` is a known
-    bound on the rows of all groups and features together, which saves counting them.
+    bound on the rows of all groups and features together, which saves counting them. With
+    ``packing`` the values come as vectors, of which each task unpacks a bounded share.
     """
-    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows, weight, n_values)).df
+    placed = pin(cells_and_edges(values, max_bins, [*by, "feature"], n_rows, weight, n_values, packing)).df
     edges = placed.where("is_edge").withColumnsRenamed({"bin": "pos", "value": "edge"})
     grid = Grid.of_edges(edges, by, min(max_bins, n_rows) + 1)
     return ContingencyTable(grid, placed.where("NOT is_edge").drop("is_edge", "value"), num_classes)
@@ -47,24 +58,34 @@ def cells_and_edges(
     n_rows: int,
     weight: str | None = None,
     n_values: int | None = None,
+    packing: Packing | None = None,
 ) -> DataFrame:
     """``keys, bin, is_edge, label, n, value``: each non-empty cell, and each edge with the bin that it closes.
 
-    A group whose rows fit in a task is shuffled once, as it is. Larger ones are tallied first.
+    A group of up to half a task's share is shuffled as it is. Larger ones are tallied first.
     """
-    task_rows = Limits.of(values.sparkSession).task_rows
+    limits = Limits.of(values.sparkSession)
+    # Chance puts several groups in one task, so each must be well below a task's share.
+    max_rows = min(limits.task_rows, limits.sort_rows // 2)
+    group, width = ([key for key in keys if key != "feature"], packing.width) if packing else (keys, 1)
     if n_values is None:
-        n_values = values.count()
-    if n_rows <= task_rows:
-        return _in_one_sort(values, max_bins, keys, weight, n_values)
-
-    crowded = pin(values.groupBy(*keys).count().where(F.col("count") > task_rows), n_values=F.sum("count"))
-    if not crowded.n_rows:
-        return _in_one_sort(values, max_bins, keys, weight, n_values)
-    others = crowded.attach(values, keys, "anti")
-    whole = _in_one_sort(others, max_bins, keys, weight, n_values - crowded.stats["n_values"])
-    tally = pin_as_table(_tally(crowded.attach(values, keys, "semi"), keys, weight))
-    sliced = with_slices(tally.df, keys, "value", min(n_rows, tally.n_rows))
+        n_values = values.count() * width
+
+    def unpacked(rows: DataFrame, n: int) -> DataFrame:
+        return packing.unpack(spread_out(rows, n)) if packing else rows
+
+    crowded = None
+    if n_rows > max_rows:
+        crowded = pin(values.groupBy(*group).count().where(F.col("count") > max_rows), n_rows=F.sum("count"))
+    if crowded is None or not crowded.n_rows:
+        return _in_one_sort(unpacked(values, n_values), max_bins, keys, weight, n_values)
+
+    n_crowded = crowded.stats["n_rows"] * width
+    others = unpacked(crowded.attach(values, group, "anti"), n_values - n_crowded)
+    whole = _in_one_sort(others, max_bins, keys, weight, n_values - n_crowded)
+    large = unpacked(crowded.attach(values, group, "semi"), n_crowded)
+    tally = pin_tally(large, [*keys, "value", "label"], "count", weight)
+    sliced = with_slices(tally.df, keys, "value", min(n_rows, tally.n_rows), max_rows)
     plan = _in_slices if SLICE in sliced.columns else _in_one_sort
     return whole.unionByName(plan(sliced, max_bins, keys, "count", tally.n_rows))
 
@@ -78,8 +99,8 @@ def _in_slices(values: DataFrame, max_bins: int, keys: Sequence[str], weight: st
     """``cells_and_edges`` of sliced groups."""
     piece = [*keys, SLICE]
     condensed = pin(_condense(_judged_tally(dealt_by(values, piece, n_values), max_bins, keys, weight), piece))
-    marks = _marks(carry_slack(condensed.df, piece), keys)
-    return _place(with_slices(marks, keys, "value", 2 * condensed.n_rows), keys)
+    marks = with_slices(_marks(carry_slack(condensed.df, piece), keys), keys, "value", 2 * condensed.n_rows)
+    return _place(dealt_by(marks, slice_keys(marks, keys), condensed.n_rows), keys)
 
 
 def _tally(values: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:

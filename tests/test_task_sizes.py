@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from softbins.operators import edges, own_bins
-from softbins.plans import experiments, fits, upkeep
+from softbins.plans import experiments, fits, upkeep, upkeep_sql
 from softbins.session import SORT_ROWS, TASK_ROWS
 from softbins.sources.tables import SCHEMAS, write_table
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.conftest import configured
 from tests.samples import table
 
@@ -24,6 +24,9 @@ JOBS = [
     fits.fit_by_settings,
     experiments.compare_strategies,
 ]
+STATION_JOBS = [
+    "fit_per_station",
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +50,26 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def large_station(spark, tmp_path_factory):
+    """Readings made up for the test: a station with four shares of distinct values, and two small ones."""
+    folder = tmp_path_factory.mktemp("large_station")
+    spark.range(0, 4 * SHARE + 100, numPartitions=1).selectExpr(
+        "id AS point_id",
+        "id % 2 AS batch_id",
+        "if(id < 100, id div 50, 9) AS station_id",
+        "timestamp'2025-02-01' AS observed_at",
+        "timestamp'2025-02-01' AS received_at",
+        "double(id % 2) AS label",
+        "transform(sequence(1, 12), i -> round(id % 2 + sin(id * i), 1) + if(i = 1, id * 1e-6, 0)) AS features",
+    ).write.parquet(f"{folder}/labeled_points.parquet")
+    return str(folder)
+
+
+def task_sizes(rows):
+    return [n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 @pytest.fixture
 def sorted_rows(monkeypatch):
     """A list that receives the number of values that each task ranks."""
@@ -76,3 +99,21 @@ def test_small_groups_beside_an_oversized_one_are_dealt_out_too(spark, sorted_ro
     assert sum(sorted_rows) == 9000 and max(sorted_rows) < 1500
     plain = own_bins.count_on_own_edges(values, 10, ["site"], 3000)
     assert rows_of(dealt.counts) == rows_of(plain.counts) and rows_of(dealt.grid.edges()) == rows_of(plain.grid.edges())
+
+
+@pytest.mark.parametrize("name", STATION_JOBS)
+def test_a_station_of_several_shares_is_not_sorted_in_one_task(spark, large_station, sorted_rows, name):
+    with configured(spark, {SORT_ROWS: SHARE, "spark.sql.shuffle.partitions": 2}):
+        found = getattr(upkeep, name)(spark, large_station)
+        assert_matches_sql(found, getattr(upkeep_sql, name.upper()), large_station)
+    assert sum(sorted_rows) > 4 * SHARE and max(sorted_rows) < 2 * SHARE
+
+
+def test_no_task_unpacks_a_whole_split_of_vectors(spark, folder, monkeypatch):
+    sizes, dealt_by = [], own_bins.dealt_by
+    monkeypatch.setattr(own_bins, "dealt_by", lambda *given: sizes.extend(task_sizes(given[0])) or dealt_by(*given))
+    share = SHARE // max(spark.sparkContext.defaultParallelism, 8)
+    with configured(spark, {SORT_ROWS: share}):
+        found = rows_of(upkeep.fit_per_station(spark, folder))
+    assert sum(sizes) >= 11_000 and max(sizes) < 2 * SHARE
+    assert found == rows_of(upkeep.fit_per_station(spark, folder))
