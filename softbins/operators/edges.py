@@ -24,7 +24,8 @@ from softbins.operators.ordered import (
     slice_keys,
     with_slices,
 )
-from softbins.operators.pinned import pin, pin_as_table
+from softbins.operators.pinned import pin
+from softbins.operators.tallies import pin_tally
 from softbins.operators.values import finite_values
 from softbins.session import Limits, max_tasks
 from softbins.settings import EQUI_WIDTH, canonical_name, require_in_range
@@ -165,17 +166,17 @@ def rank_values(
     rows is saved and measured, so that its sort gets as many tasks as it needs, also if each value is
     then judged under ``n_budgets`` bin budgets.
     """
-    keys = [*by, "feature"]
-    if shard_by:
-        values = values.withColumn("shard_key", F.struct(*shard_by))
-        keys.append("shard_key")
-    tally = values.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+    shard = {"shard_key": F.struct(*shard_by)} if shard_by else {}
+    keys = [*by, "feature", *shard]
     sort_rows = Limits.of(values.sparkSession).sort_rows
     if (all_rows or n_rows) <= sort_rows:
+        n = F.sum(weight) if weight else F.count("*")
+        tally = values.withColumns(shard).groupBy(*keys, "value").agg(n.alias("n"))
         return running(with_slices(tally, keys, "value", n_rows), keys, "value", **RANKS)
-    saved = pin_as_table(tally)
+    saved = pin_tally(values, list(dict.fromkeys([*by, "feature", *shard_by, "value"])), "n", weight)
+    tally = saved.df.withColumns(shard).select(*keys, "value", "n")
     # Chance puts several pieces in one task, so each must be well below a task's share.
-    sliced = with_slices(saved.df, keys, "value", n_rows, sort_rows // (2 * n_budgets))
+    sliced = with_slices(tally, keys, "value", n_rows, sort_rows // (2 * n_budgets))
     return running(dealt_by(sliced, slice_keys(sliced, keys), saved.n_rows * n_budgets), keys, "value", **RANKS)
 
 

@@ -117,3 +117,16 @@ def test_no_task_unpacks_a_whole_split_of_vectors(spark, folder, monkeypatch):
         found = rows_of(upkeep.fit_per_station(spark, folder))
     assert sum(sizes) >= 11_000 and max(sizes) < 2 * SHARE
     assert found == rows_of(upkeep.fit_per_station(spark, folder))
+
+
+def test_distinct_values_are_tallied_in_as_many_tasks_as_they_need(spark, folder, monkeypatch):
+    sizes, with_slices = [], edges.with_slices
+
+    def measured(tally, *rest):
+        sizes.extend(n for _, n in rows_of(tally.groupBy(F.input_file_name()).count()))
+        return with_slices(tally, *rest)
+
+    monkeypatch.setattr(edges, "with_slices", measured)
+    with configured(spark, {SORT_ROWS: SHARE, "spark.sql.shuffle.partitions": 2}):
+        assert len(rows_of(experiments.compare_strategies(spark, folder))) == 60
+    assert sum(sizes) == 11_000 and max(sizes) < 3 * SHARE
