@@ -26,6 +26,7 @@ JOBS = [
 ]
 STATION_JOBS = [
     "fit_per_station",
+    "average_fuzzy_sets",
 ]
 
 
