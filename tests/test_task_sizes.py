@@ -27,6 +27,7 @@ JOBS = [
 STATION_JOBS = [
     "fit_per_station",
     "average_fuzzy_sets",
+    "max_fuzzy_sets",
 ]
 
 
