@@ -28,6 +28,7 @@ STATION_JOBS = [
     "fit_per_station",
     "average_fuzzy_sets",
     "max_fuzzy_sets",
+    "min_fuzzy_sets",
 ]
 
 
