@@ -29,6 +29,7 @@ STATION_JOBS = [
     "average_fuzzy_sets",
     "max_fuzzy_sets",
     "min_fuzzy_sets",
+    "total_fuzzy_sets",
 ]
 
 
